@@ -1,0 +1,47 @@
+"""Nearly the best targets of every subject, from its most promising cells only."""
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+from venuelens.functions.vectors import to_matrix
+from venuelens.retrieval.cells import Cells, CellSummary, bounded_sample
+from venuelens.retrieval.exact import best_targets, ranked
+from venuelens.retrieval.grouped import shortlist
+
+_CALIBRATION_SUBJECTS = 256
+
+
+def nearly_best_targets(
+    subjects: DataFrame, targets: DataFrame, k: int, recall: float = 0.9
+) -> DataFrame:
+    """Like ``best_targets``, but only about ``recall`` of the listed targets are truly the best.
+
+    How many cells that takes depends on how clustered the vectors are, so the depth is measured
+    on a few subjects that are searched exactly. Scores are exact and lists are never short.
+    """
+    subjects = subjects.toDF("subject_id", "features")
+    targets = targets.toDF("target_id", "features")
+    n_subjects, n_targets = subjects.count(), targets.count()
+    if n_targets <= k or not n_subjects:
+        return best_targets(subjects, targets, k)
+    cells = Cells.of(targets, n_targets)
+    examples = bounded_sample(subjects, "subject_id", n_subjects, _CALIBRATION_SUBJECTS)
+    depth = max(k, _depth_for_recall(examples, cells, k, recall))
+
+    def within_depth(summary: CellSummary, tile: pa.RecordBatch) -> np.ndarray:
+        return summary.targets_before(to_matrix(tile["features"])) < depth
+
+    return ranked(shortlist(cells.visits(subjects, within_depth), cells.members, k), k)
+
+
+def _depth_for_recall(examples: pa.Table, cells: Cells, k: int, recall: float) -> int:
+    """How many targets the examples have to pass to meet that share of their true best."""
+    members = cells.members
+    truth = best_targets(members.sparkSession.createDataFrame(examples), members.drop("cell"), k)
+    homes = members.join(truth, "target_id").select("subject_id", "cell").toArrow()
+    rows = pc.index_in(homes["subject_id"], examples["subject_id"].combine_chunks()).to_numpy()
+    columns = np.searchsorted(cells.summary.numbers, homes["cell"].to_numpy())
+    passed = cells.summary.targets_before(to_matrix(examples["features"]))[rows, columns]
+    return int(np.quantile(passed, recall, method="higher")) + 1

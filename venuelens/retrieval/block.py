@@ -1,0 +1,112 @@
+"""Scoring subjects against one bounded block of targets, inside a task."""
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+from venuelens.functions.vectors import to_matrix
+
+# Scores are computed in tiles of this many subjects and targets, which fit a processor's cache.
+_TILE = 512
+
+
+def result_schema(subjects: DataFrame, targets: DataFrame) -> str:
+    """The schema of ranked results for tables with ``subject_id`` and ``target_id``."""
+    subject_type = subjects.schema["subject_id"].dataType.simpleString()
+    target_type = targets.schema["target_id"].dataType.simpleString()
+    return f"subject_id {subject_type}, rank int, target_id {target_type}, score double"
+
+
+class TargetBlock:
+    """Targets in order of falling length.
+
+    A score is at most the product of the two lengths, so a subject can stop as soon as the
+    remaining targets are too short to enter its list (Teflioudi, Gemulla and Mykytiuk, 2015).
+    Learned vectors differ widely in length, and most subjects stop after the first tiles.
+    """
+
+    def __init__(self, targets: pa.Table):
+        by_id = targets.sort_by("target_id")
+        vectors = to_matrix(by_id["features"])
+        lengths = np.linalg.norm(vectors, axis=1)
+        # A target is known by its position in id order, so ties go to the lower position.
+        self._ids = by_id["target_id"].combine_chunks()
+        self._positions = np.argsort(-lengths, kind="stable")
+        self._slots = np.argsort(self._positions)
+        self._vectors, self._lengths = vectors[self._positions], lengths[self._positions]
+
+    def best(self, subjects: pa.RecordBatch, k: int, decimals: int | None) -> pa.RecordBatch:
+        """Rank the best ``k`` targets of each subject, leaving out those it lists as ``excluded``."""
+        queries = to_matrix(subjects["features"])
+        barred_rows, barred_slots = self._exclusions(subjects)
+        positions = np.empty((len(queries), k), dtype=np.int64)
+        scores = np.empty((len(queries), k))
+        for start in range(0, len(queries), _TILE):
+            tile = slice(start, start + _TILE)
+            barred = slice(*np.searchsorted(barred_rows, [start, start + _TILE]))
+            positions[tile], scores[tile] = self._scan(
+                queries[tile], barred_rows[barred] - start, barred_slots[barred], k, decimals
+            )
+        rows, ranks = np.nonzero(scores > -np.inf)
+        return pa.record_batch(
+            {
+                "subject_id": subjects["subject_id"].take(rows),
+                "rank": (ranks + 1).astype(np.int32),
+                "target_id": self._ids.take(positions[rows, ranks]),
+                "score": scores[rows, ranks],
+            }
+        )
+
+    def _exclusions(self, subjects: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        if "excluded" not in subjects.schema.names:
+            return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+        positions = pc.index_in(subjects["excluded"].flatten(), self._ids)
+        rows = subjects["excluded"].value_parent_indices().filter(positions.is_valid())
+        return rows.to_numpy(), self._slots[positions.drop_null().to_numpy()]
+
+    def _scan(
+        self,
+        queries: np.ndarray,
+        barred_rows: np.ndarray,
+        barred_slots: np.ndarray,
+        k: int,
+        decimals: int | None,
+    ) -> tuple[np.ndarray, np.ndarray]:
+        best_positions = np.zeros((len(queries), k), dtype=np.int64)
+        best_scores = np.full((len(queries), k), -np.inf)
+        reach = np.linalg.norm(queries, axis=1) * (1 + 1e-12)
+        tie_width = 0.0 if decimals is None else 10.0**-decimals
+        for start in range(0, len(self._ids), _TILE):
+            to_beat = best_scores[:, -1] - tie_width
+            is_active = reach * self._lengths[start] >= to_beat
+            active = np.flatnonzero(is_active)
+            if not len(active):
+                break
+            scores = queries[active] @ self._vectors[start : start + _TILE].T
+            here = (barred_slots // _TILE == start // _TILE) & is_active[barred_rows]
+            scores[np.searchsorted(active, barred_rows[here]), barred_slots[here] - start] = -np.inf
+            improves = scores.max(axis=1) >= to_beat[active]
+            rows, scores = active[improves], scores[improves]
+            offered = np.broadcast_to(self._positions[start : start + _TILE], scores.shape)
+            best_positions[rows], best_scores[rows] = _top_of_rows(
+                np.hstack([best_positions[rows], offered]),
+                np.hstack([best_scores[rows], scores]),
+                k,
+                decimals,
+            )
+        return best_positions, best_scores
+
+
+def _top_of_rows(
+    positions: np.ndarray, scores: np.ndarray, k: int, decimals: int | None
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ``k`` best entries of each row, by falling score and then rising position."""
+    keys = scores
+    if decimals is not None:
+        keys = np.trunc(scores * 10.0**decimals + np.copysign(0.5, scores))
+    rows, columns = np.nonzero(keys >= np.partition(keys, -k, axis=1)[:, -k, None])
+    order = np.lexsort((positions[rows, columns], -keys[rows, columns], rows))
+    firsts = np.searchsorted(rows, np.arange(len(scores)))
+    chosen = columns[order[firsts[:, None] + np.arange(k)]]
+    return np.take_along_axis(positions, chosen, 1), np.take_along_axis(scores, chosen, 1)

@@ -1,0 +1,97 @@
+"""The exact best targets of every subject among all targets."""
+
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from venuelens.functions.vectors import to_matrix
+from venuelens.limits import BROADCAST_BYTES
+from venuelens.operators.ranking import top_per_group
+from venuelens.retrieval.block import TargetBlock, result_schema
+from venuelens.retrieval.cells import Cells, CellSummary
+from venuelens.retrieval.grouped import score_order, shortlist
+from venuelens.sources.scratch import materialize
+
+
+def best_targets(
+    subjects: DataFrame,
+    targets: DataFrame,
+    k: int,
+    excluded: DataFrame | None = None,
+    decimals: int | None = None,
+) -> DataFrame:
+    """``(subject_id, rank, target_id, score)`` from two ``(id, array<double>)`` tables.
+
+    ``excluded`` holds pairs of a subject and a target that must not be listed. Scores are
+    compared at ``decimals`` if given, and ties go to the smaller target id. Targets that pass a
+    size check are broadcast; more of them are searched cell by cell.
+    """
+    if k < 1:
+        raise ValueError("A list must have room for at least one target.")
+    subjects = subjects.toDF("subject_id", "features")
+    targets = targets.toDF("target_id", "features")
+    if excluded is not None:
+        excluded = excluded.toDF("subject_id", "target_id")
+    row_bytes = F.expr("8 * size(features) + octet_length(string(target_id)) + 32")
+    n_targets, n_bytes = targets.agg(F.count("*"), F.sum(row_bytes)).first()
+    if (n_bytes or 0) <= BROADCAST_BYTES.of(subjects.sparkSession):
+        return _against_broadcast(subjects, targets, k, excluded, decimals)
+    return _against_cells(subjects, Cells.of(targets, n_targets), k, excluded, decimals)
+
+
+def _against_broadcast(
+    subjects: DataFrame,
+    targets: DataFrame,
+    k: int,
+    excluded: DataFrame | None,
+    decimals: int | None,
+) -> DataFrame:
+    shared = subjects.sparkSession.sparkContext.broadcast(targets.toArrow())
+    if excluded is not None:
+        # A subject's distinct exclusions are no more than the targets, whose size was checked.
+        barred = excluded.groupBy("subject_id").agg(F.collect_set("target_id").alias("excluded"))
+        subjects = subjects.join(barred, "subject_id", "left")
+
+    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = TargetBlock(shared.value)
+        for batch in batches:
+            yield block.best(batch, k, decimals)
+
+    return subjects.mapInArrow(score, result_schema(subjects, targets))
+
+
+def _against_cells(
+    subjects: DataFrame, cells: Cells, k: int, excluded: DataFrame | None, decimals: int | None
+) -> DataFrame:
+    """Search in two visits.
+
+    A subject's most promising cells give a first list. Its last score is a floor for the true
+    list, so the second visit takes only the cells whose upper bound reaches that floor.
+    """
+    subjects = materialize(subjects, "subjects")
+    tie_width = 0.0 if decimals is None else 10.0**-decimals
+
+    def most_promising(summary: CellSummary, tile: pa.RecordBatch) -> np.ndarray:
+        return summary.targets_before(to_matrix(tile["features"])) < 4 * k
+
+    def could_improve(summary: CellSummary, tile: pa.RecordBatch) -> np.ndarray:
+        floors = tile["floor"].fill_null(-np.inf).to_numpy()[:, None] - tie_width
+        in_reach = summary.upper_bounds(to_matrix(tile["features"])) >= floors
+        return in_reach & ~most_promising(summary, tile)
+
+    def search(visits: DataFrame) -> DataFrame:
+        return shortlist(visits, cells.members, k, excluded, decimals).drop("group")
+
+    first = materialize(ranked(search(cells.visits(subjects, most_promising)), k, decimals), "lists")
+    floors = first.where(F.col("rank") == k).select("subject_id", F.col("score").alias("floor"))
+    second = search(cells.visits(subjects.join(floors, "subject_id", "left"), could_improve))
+    return ranked(first.drop("rank").unionByName(second), k, decimals)
+
+
+def ranked(shortlists: DataFrame, k: int, decimals: int | None = None) -> DataFrame:
+    """Merge the shortlists that a subject got from several cells into one list."""
+    best = top_per_group(shortlists, "subject_id", score_order(decimals), k)
+    return best.select("subject_id", "rank", "target_id", "score")

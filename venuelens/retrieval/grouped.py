@@ -1,0 +1,78 @@
+"""The best targets among those that share a group with the subject."""
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from venuelens.limits import ROWS_PER_TASK
+from venuelens.operators.ranking import top_per_group
+from venuelens.operators.skew import lookup
+from venuelens.retrieval.block import TargetBlock, result_schema
+
+_SHARD_PAIR = ["group", "subject_shard", "target_shard"]
+
+
+def score_order(decimals: int | None) -> list[Column]:
+    """Falling score, compared at ``decimals`` if given, and then rising target id."""
+    score = F.col("score") if decimals is None else F.round("score", decimals)
+    return [score.desc(), F.asc("target_id")]
+
+
+def best_within_groups(subjects: DataFrame, targets: DataFrame, k: int) -> DataFrame:
+    """``(group, subject_id, rank, target_id, score)`` from two ``(group, id, features)`` tables."""
+    shortlists = shortlist(subjects, targets, k)
+    best = top_per_group(shortlists, ["group", "subject_id"], score_order(None), k)
+    return best.select("group", "subject_id", "rank", "target_id", "score")
+
+
+def shortlist(
+    subjects: DataFrame,
+    targets: DataFrame,
+    k: int,
+    excluded: DataFrame | None = None,
+    decimals: int | None = None,
+) -> DataFrame:
+    """Unranked ``(group, subject_id, target_id, score)`` rows that include each group's best.
+
+    Both sides of a large group are cut into shards of bounded size. Each pair of shards is one
+    matrix product in one task, which passes on only ``k`` rows per subject.
+    """
+    subjects = subjects.toDF("group", "subject_id", "features")
+    targets = targets.toDF("group", "target_id", "features")
+    # A row with a vector is about ten times as large as a plain one.
+    shard_size = max(1, ROWS_PER_TASK.of(subjects.sparkSession) // 10)
+    n_shards = F.ceil(F.count("*") / shard_size)
+    layout = (
+        subjects.groupBy("group")
+        .agg(n_shards.alias("n_subject_shards"))
+        .join(targets.groupBy("group").agg(n_shards.alias("n_target_shards")), "group")
+    )
+    subjects, targets = _sharded(subjects, layout, "subject"), _sharded(targets, layout, "target")
+    asking = _copied_to_shards(subjects, "target")
+    if excluded is not None:
+        # Exclusions are listed per target shard, so that no list outgrows a shard.
+        homes = targets.select("target_id", "group", "target_shard")
+        place = ["group", "target_shard", "subject_id"]
+        barred = lookup(excluded, homes, "target_id").groupBy(*place)
+        asking = asking.join(barred.agg(F.collect_set("target_id").alias("excluded")), place, "left")
+
+    def score(asked: pa.Table, offered: pa.Table) -> pa.Table:
+        best = TargetBlock(offered).best(asked.combine_chunks().to_batches()[0], k, decimals)
+        group = pa.repeat(asked["group"][0], best.num_rows)
+        return pa.Table.from_batches([best.add_column(0, "group", group)])
+
+    group_type = subjects.schema["group"].dataType.simpleString()
+    schema = f"group {group_type}, {result_schema(subjects, targets)}"
+    offering = _copied_to_shards(targets, "subject")
+    pairs = asking.groupBy(*_SHARD_PAIR).cogroup(offering.groupBy(*_SHARD_PAIR))
+    return pairs.applyInArrow(score, schema).drop("rank")
+
+
+def _sharded(rows: DataFrame, layout: DataFrame, side: str) -> DataFrame:
+    shard = F.pmod(F.xxhash64(f"{side}_id"), f"n_{side}_shards")
+    return lookup(rows, layout, "group").withColumn(f"{side}_shard", shard)
+
+
+def _copied_to_shards(rows: DataFrame, side: str) -> DataFrame:
+    shards = F.expr(f"explode(sequence(0L, n_{side}_shards - 1))")
+    return rows.withColumn(f"{side}_shard", shards).drop("n_subject_shards", "n_target_shards")
