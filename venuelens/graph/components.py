@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from venuelens.graph.friends import FriendGraph
 from venuelens.graph.propagation import sending_along
 from venuelens.limits import ROWS_PER_TASK, task_count
-from venuelens.operators.skew import lookup
+from venuelens.operators.skew import lookup, lookup_each
 from venuelens.sources.scratch import discard, materialize, materialize_measured
 
 _HOPS_PER_TABLE = 5
@@ -40,10 +40,9 @@ def strong_components(graph: FriendGraph) -> DataFrame:
 def component_summary(graph: FriendGraph, components: DataFrame) -> DataFrame:
     """Each component's size and the number of others that it links to and that link to it."""
     labels = materialize(components.select("id", "component_id"), "component-ids")
-    edges = graph.edges
-    for end in ("src", "dst"):
-        edges = lookup(edges, labels.toDF(end, f"{end}_component"), end).drop(end)
-    links = edges.where("src_component != dst_component").distinct()
+    of_ends = {end: labels.toDF(end, f"{end}_component") for end in ("src", "dst")}
+    crossing = lookup_each(graph.edges, of_ends).where("src_component != dst_component")
+    links = crossing.drop("src", "dst").distinct()
     counts = ["n_users", "n_links_out", "n_links_in"]
     ends = links.selectExpr("stack(2, src_component, 0, 1, 0, dst_component, 0, 0, 1)")
     tallies = labels.selectExpr("component_id", "1", "0", "0").union(ends)
@@ -105,11 +104,10 @@ def _reach_labels(edges: DataFrame) -> DataFrame:
 
 def _jump(labels: DataFrame) -> DataFrame:
     """Adopt the ancestor's ancestor and the descendant's descendant, to cross long paths fast."""
-    jumped = labels.select("id", "ancestor", "descendant")
-    for label in ("ancestor", "descendant"):
-        onward = labels.select("id", label).toDF(label, "onward")
-        jumped = lookup(jumped, onward, label).drop(label).withColumnRenamed("onward", label)
-    return jumped
+    names = ("ancestor", "descendant")
+    onward = {name: labels.select("id", name).toDF(name, f"next_{name}") for name in names}
+    jumped = lookup_each(labels.select("id", *names), onward)
+    return jumped.select("id", "next_ancestor", "next_descendant").toDF("id", *names)
 
 
 def _edges_within_parts(edges: DataFrame, labels: DataFrame) -> DataFrame:

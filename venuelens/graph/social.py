@@ -14,7 +14,7 @@ from venuelens.operators.labels import with_every_label
 from venuelens.operators.ranking import falling, top_per_group
 from venuelens.operators.ratings import mean_ratings
 from venuelens.operators.sampling import SAMPLE_SALT
-from venuelens.operators.skew import lookup
+from venuelens.operators.skew import lookup, lookup_each
 from venuelens.sources.scratch import materialize
 
 # 2**12 registers give a standard error of 1.6%; small sets are held almost exactly.
@@ -89,10 +89,9 @@ def sampling_summary(graph: FriendGraph, percents: Sequence[int]) -> DataFrame:
     }
     drawn = draws.select(F.lit("n_users").alias("shape"), "draw")
     for name, rows in shapes.items():
-        ends = rows.columns
-        for end in ends:
-            rows = lookup(rows, draws.toDF(end, f"draw_{end}"), end)
-        drawn = drawn.union(rows.select(F.lit(name), F.greatest(*[f"draw_{end}" for end in ends])))
+        with_draws = lookup_each(rows, {end: draws.toDF(end, f"draw_{end}") for end in rows.columns})
+        highest = F.greatest(*[f"draw_{end}" for end in rows.columns])
+        drawn = drawn.union(with_draws.select(F.lit(name), highest))
     counts = ["n_users", *shapes]
     summary = (
         drawn.withColumn("sample_percent", F.explode(F.lit(list(percents))))

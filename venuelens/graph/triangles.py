@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuelens.operators.sampling import DEFAULT_SEED
-from venuelens.operators.skew import lookup
+from venuelens.operators.skew import lookup, lookup_each
 from venuelens.sources.scratch import materialize, materialize_measured
 
 # With this many closed wedges in a sample, the estimate's standard error is at most 2%.
@@ -36,9 +36,8 @@ class Neighborhoods:
             .groupBy("id")
             .agg(F.count("*").alias("n_neighbors"))
         )
-        for end in "ab":
-            links = lookup(links, degrees.toDF(end, f"degree_{end}"), end)
-        oriented = links.selectExpr(
+        weighed = lookup_each(links, {end: degrees.toDF(end, f"degree_{end}") for end in "ab"})
+        oriented = weighed.selectExpr(
             "if(degree_a <= degree_b, a, b) AS id", "if(degree_a <= degree_b, b, a) AS other"
         )
         forward, found = materialize_measured(

@@ -41,6 +41,12 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
 
 
+def will_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's own size check lets it broadcast these rows in a join."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+
+
 def task_count(spark: SparkSession, n_rows: int, smallest_task: int) -> int:
     """Enough tasks to bound each one, and more to fill the cluster while tasks stay worthwhile."""
     needed = math.ceil(n_rows / max(ROWS_PER_TASK.of(spark), smallest_task))

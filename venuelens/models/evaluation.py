@@ -16,7 +16,7 @@ from venuelens.operators.dictionaries import KINDS
 from venuelens.operators.labels import with_every_label
 from venuelens.operators.ratings import PAIR
 from venuelens.operators.sampling import review_fold
-from venuelens.operators.skew import lookup
+from venuelens.operators.skew import lookup_each
 from venuelens.retrieval.exact import best_targets
 from venuelens.session import map_concurrently
 from venuelens.sources.scratch import materialize
@@ -41,10 +41,11 @@ def prediction_error(scored: DataFrame, label: str, *by: str) -> DataFrame:
 
 def _with_training_means(test: DataFrame, train: DataFrame, how: str) -> DataFrame:
     """Add ``user_mean`` and ``business_mean``, which are null for ids that training lacks."""
-    for kind in KINDS:
-        means = train.groupBy(f"{kind}_id").agg(F.avg("stars").alias(f"{kind}_mean"))
-        test = lookup(test, means, f"{kind}_id", how)
-    return test
+    means = {
+        f"{kind}_id": train.groupBy(f"{kind}_id").agg(F.avg("stars").alias(f"{kind}_mean"))
+        for kind in KINDS
+    }
+    return lookup_each(test, means, how)
 
 
 def cold_start_counts(train: DataFrame, test: DataFrame) -> DataFrame:

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from venuelens.functions.vectors import dot, unit_vector
 from venuelens.operators.dictionaries import KINDS
-from venuelens.operators.skew import lookup
+from venuelens.operators.skew import lookup_each
 from venuelens.retrieval.exact import best_targets
 from venuelens.sources.stored import StoredTable
 
 PARTNER = {"user": "business", "business": "user"}
+USER_LISTS_SCHEMA = "user_id string, recommendations array<struct<business_id string, score double>>"
 
 
 def factor_table(spark: SparkSession, path: str) -> StoredTable:
@@ -48,10 +49,11 @@ class FactorModel:
 
     def with_vectors(self, pairs: DataFrame, how: str = "inner") -> DataFrame:
         """Add ``user_features`` and ``business_features`` to rows that hold both ids."""
-        for kind in KINDS:
-            vectors = self.vectors(kind).withColumnRenamed("features", f"{kind}_features")
-            pairs = lookup(pairs, vectors, f"{kind}_id", how)
-        return pairs
+        vectors = {
+            f"{kind}_id": self.vectors(kind).withColumnRenamed("features", f"{kind}_features")
+            for kind in KINDS
+        }
+        return lookup_each(pairs, vectors, how)
 
     def predict(self, pairs: DataFrame, unknown: float | None = None) -> DataFrame:
         """Add ``prediction``. Pairs with an untrained id are dropped, or given ``unknown``."""

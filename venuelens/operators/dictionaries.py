@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuelens.operators.numbering import number_rows
-from venuelens.operators.skew import lookup
+from venuelens.operators.skew import lookup_each
 from venuelens.sources.stored import StoredTable
 
 KINDS = ("user", "business")
@@ -30,9 +30,7 @@ class IdDictionary:
 
     def encode(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Add ``user_idx`` and ``business_idx``. A left join keeps null and unknown ids."""
-        for kind in KINDS:
-            rows = lookup(rows, self.of(kind), f"{kind}_id", how)
-        return rows
+        return lookup_each(rows, {f"{kind}_id": self.of(kind) for kind in KINDS}, how)
 
 
 def entity_mentions(rows: DataFrame, *keep: str) -> DataFrame:
@@ -60,7 +58,7 @@ def frequency_dictionary(rows: DataFrame) -> IdDictionary:
 def dictionary_table(spark: SparkSession, path: str) -> StoredTable:
     """The stored dictionaries. ``is_new`` marks ids that were appended after the first load."""
     schema = "kind string, entity_id string, idx bigint, is_new boolean"
-    return StoredTable(spark, path, schema, key=("kind", "entity_id"))
+    return StoredTable(spark, path, schema)
 
 
 def extend_dictionary(table: StoredTable, arrivals: DataFrame, arrival_order: str) -> None:
@@ -80,4 +78,4 @@ def extend_dictionary(table: StoredTable, arrivals: DataFrame, arrival_order: st
         # The counts have one row per kind.
         added = added.join(F.broadcast(known.groupBy("kind").count()), "kind", "left")
         idx = F.col("idx") + F.coalesce("count", F.lit(0))
-        table.upsert(added.withColumns({"idx": idx, "is_new": F.lit(True)}))
+        table.append(added.withColumns({"idx": idx, "is_new": F.lit(True)}))

@@ -16,10 +16,12 @@ from venuelens.functions.strict_json import (
 from venuelens.operators.ratings import has_valid_stars
 from venuelens.operators.skew import lookup
 from venuelens.sources.schemas import REVIEW_COLUMNS, SCHEMAS
-from venuelens.sources.scratch import materialize_measured
+from venuelens.sources.scratch import materialize, materialize_measured
 
 QUARANTINE_SCHEMA = "line_id bigint, reason string, line string"
 
+_MEMBERS = "map<string, variant>"
+
 # Numbers are first read as variants, so that a mistyped one spoils only its own column.
 _NUMBER_READERS = {DoubleType(): json_number, LongType(): json_integer}
 
@@ -50,7 +52,7 @@ def parse_lines(feed: DataFrame) -> DataFrame:
 
 
 def judge_lines(feed: DataFrame) -> DataFrame:
-    """Every line with its review columns and the first ``reason`` to reject it, if any."""
+    """Every line's review columns. A rejected one also has its ``line`` and the first ``reason``."""
     lacks_id = F.isnull("review_id") | F.isnull("user_id") | F.isnull("business_id")
     reason = (
         F.when(is_blank("line"), "blank")
@@ -58,7 +60,8 @@ def judge_lines(feed: DataFrame) -> DataFrame:
         .when(lacks_id, "missing_id")
         .when(F.isnull("stars") | ~has_valid_stars(), "bad_stars")
     )
-    return _with_review_columns(feed).withColumn("reason", reason).drop("is_object")
+    judged = _with_review_columns(feed).withColumn("reason", reason).drop("is_object")
+    return judged.withColumn("line", F.when(F.isnotnull("reason"), F.col("line")))
 
 
 def accepted(judged: DataFrame) -> DataFrame:
@@ -79,10 +82,10 @@ def valid_reviews(feed: DataFrame) -> DataFrame:
 def profile_fields(feed: DataFrame) -> DataFrame:
     """Every field of the feed with its inferred ``data_type`` and the lines that fill it.
 
-    Each level of nesting takes one pass. Only a field that holds nothing but objects is entered;
-    its inner fields are named ``outer.inner``.
+    Only a field that holds nothing but objects is entered; its inner fields are named
+    ``outer.inner``. Each level of nesting works on the objects set aside by the level above.
     """
-    objects = feed.select(F.lit("").alias("prefix"), F.col("line").alias("json"))
+    objects = feed.select(F.lit("").alias("prefix"), parse_object("line", _MEMBERS).alias("members"))
     levels = []
     while True:
         values = _members(objects)
@@ -92,23 +95,23 @@ def profile_fields(feed: DataFrame) -> DataFrame:
         levels.append(level)
         if not found["n_nested"]:
             return reduce(DataFrame.unionByName, levels)
-        nested = level.where("data_type = 'struct'").select("field")
-        objects = lookup(values.where("kind = 'struct'"), nested, "field", "left_semi").select(
-            F.concat("field", F.lit(".")).alias("prefix"), "json"
+        entered = level.where("data_type = 'struct'").select("field")
+        nested = lookup(values.where("kind = 'struct'"), entered, "field", "left_semi")
+        objects = materialize(nested, "objects").select(
+            F.concat("field", F.lit(".")).alias("prefix"),
+            F.col("value").cast(_MEMBERS).alias("members"),
         )
 
 
 def _members(objects: DataFrame) -> DataFrame:
-    """One ``(field, kind, json)`` row per member of each well-formed object."""
-    members = F.explode_outer(parse_object("json", "map<string, variant>"))
+    """One ``(field, kind, value)`` row per member. Of a repeated name, the last one counts."""
+    parsed = objects.select("prefix", _evaluated_once(F.col("members")).alias("members"))
+    named = parsed.withColumn("names_backwards", F.reverse(F.map_keys("members")))
+    is_last = "array_position(names_backwards, key) + pos = size(names_backwards)"
     return (
-        objects.select("prefix", members)
-        .where(F.isnotnull("key"))
-        .select(
-            F.concat("prefix", "key").alias("field"),
-            json_kind("value").alias("kind"),
-            F.col("value").cast("string").alias("json"),
-        )
+        named.select("prefix", "names_backwards", F.posexplode_outer("members"))
+        .where(is_last)
+        .select(F.concat("prefix", "key").alias("field"), json_kind("value").alias("kind"), "value")
     )
 
 

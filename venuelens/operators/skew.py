@@ -5,13 +5,14 @@ later step reuses the join's partitioning. A join with an aggregate of the same
 qualifies, so heavy keys are found and salted here.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType
 
-from venuelens.limits import ROWS_PER_TASK, SMALL_INPUT_BYTES, input_bytes
+from venuelens.limits import ROWS_PER_TASK, SMALL_INPUT_BYTES, input_bytes, will_broadcast
 
 # Bounds the broadcast list of heavy keys. A key beyond it holds under 0.01% of the rows and is
 # joined without salt.
@@ -26,10 +27,14 @@ class Salting:
     heavy_keys: DataFrame | None = None
 
     @classmethod
-    def measure(cls, rows: DataFrame, *on: str) -> "Salting":
-        """Find the keys with more rows than one task should take, in one narrow pass."""
+    def measure(cls, rows: DataFrame, *on: str, dimension: DataFrame | None = None) -> "Salting":
+        """Find the keys with more rows than one task should take, in one narrow pass.
+
+        The pass is skipped for a small input, and for a ``dimension`` that will be broadcast.
+        """
         spark = rows.sparkSession
-        if input_bytes(rows) <= SMALL_INPUT_BYTES.of(spark):
+        is_small = input_bytes(rows) <= SMALL_INPUT_BYTES.of(spark)
+        if is_small or (dimension is not None and will_broadcast(dimension)):
             return cls(on)
         shards = F.ceil(F.col("count") / ROWS_PER_TASK.of(spark))
         heavy = (
@@ -57,7 +62,8 @@ class Salting:
         """
         if self.heavy_keys is None:
             return rows
-        drawn = rows.withColumn("_salt", F.xxhash64(F.spark_partition_id(), *rows.columns))
+        plain = [f.name for f in rows.schema if isinstance(f.dataType, NumericType | StringType)]
+        drawn = rows.withColumn("_salt", F.xxhash64(F.spark_partition_id(), *plain))
         salt = F.pmod("_salt", "_shards")
         return self._with_shards(drawn).withColumn("_salt", salt).drop("_shards")
 
@@ -72,7 +78,7 @@ class Salting:
         """An inner, left, semi or anti join of the measured rows with a dimension."""
         if self.heavy_keys is None:
             return rows.join(dimension, self.keys, how)
-        same_types = {key: F.col(key).cast(rows.schema[key].dataType) for key in self.on}
+        same_types = {key: F.col(key).cast(dict(rows.dtypes)[key]) for key in self.on}
         copies = self.replicate(dimension.withColumns(same_types))
         return self.spread(rows).join(copies, self.keys, how).drop("_salt")
 
@@ -87,4 +93,12 @@ def lookup(
 ) -> DataFrame:
     """Join rows whose keys may be skewed with a dimension that has few rows per key."""
     keys = [on] if isinstance(on, str) else on
-    return Salting.measure(rows, *keys).join(rows, dimension, how)
+    return Salting.measure(rows, *keys, dimension=dimension).join(rows, dimension, how)
+
+
+def lookup_each(rows: DataFrame, dimensions: Mapping[str, DataFrame], how: str = "inner") -> DataFrame:
+    """Look up several key columns in turn. All are measured first, so no join runs twice."""
+    saltings = [Salting.measure(rows, key, dimension=table) for key, table in dimensions.items()]
+    for salting, table in zip(saltings, dimensions.values()):
+        rows = salting.join(rows, table, how)
+    return rows

@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuelens.operators.ratings import usable_ratings
+from venuelens.sources.scratch import materialize
+from venuelens.sources.stored import StoredTable
 
 RATING_VERSION_SCHEMA = (
     "review_id string, user_id string, business_id string, stars double, date string, line_id long"
@@ -56,6 +58,19 @@ def superseding(
     return contest.where(F.isnull("replaced") | (_recency() > old_recency))
 
 
+def merge_versions(table: StoredTable, incoming: DataFrame, batch: int) -> DataFrame:
+    """Write the ``superseding`` versions of one batch to a table, and return them.
+
+    They are judged against the table as it was before the batch, so a repeated batch returns the
+    same rows and writes nothing.
+    """
+    incoming = materialize(incoming.select(*table.columns), "incoming")
+    winners = superseding(incoming, table.rows_for(incoming, batch - 1), table.key)
+    winners = materialize(winners, "winners")
+    table.upsert(winners, batch)
+    return winners
+
+
 def current_ratings(reviews: DataFrame, feed_versions: DataFrame) -> DataFrame:
     """The usable ratings once the feed's versions are merged into the dump, each review once."""
     dumped = rating_versions(reviews)

@@ -8,7 +8,8 @@ from venuelens.plans.inputs import read_ratings
 from venuelens.plans.shared_sql import RATINGS
 from venuelens.sources.csv_files import read_csv, read_headerless_csv, write_csv
 from venuelens.sources.scratch import scratch_path
-from venuelens.sources.tables import read_table
+from venuelens.sources.tables import read_table, table_path
+from venuelens.sources.text_files import read_saved_lists
 
 
 def review_csv_reload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,9 +43,13 @@ WITH {RATINGS}
 SELECT nullif(user_id, '') AS user_id, nullif(business_id, '') AS business_id, stars FROM ratings"""
 
 
+def _read_saved_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_saved_lists(spark, table_path(data_dir, "saved_lists"))
+
+
 def saved_list_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strip the brackets and the wrapper word from every saved recommendation line."""
-    return saved_lists.clean_lines(read_table(spark, data_dir, "saved_lists"))
+    return saved_lists.clean_lines(_read_saved_lists(spark, data_dir))
 
 
 SAVED_LIST_CLEANUP_SQL = r"""
@@ -67,7 +72,7 @@ lists AS (
 
 def saved_list_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover subject, rank, target and score from every complete saved line."""
-    return saved_lists.list_entries(read_table(spark, data_dir, "saved_lists"))
+    return saved_lists.list_entries(_read_saved_lists(spark, data_dir))
 
 
 SAVED_LIST_ENTRIES_SQL = f"""
@@ -80,6 +85,6 @@ FROM (SELECT *, unnest(pairs) AS pair, generate_subscripts(pairs, 1) AS rank FRO
 
 def saved_list_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the complete saved lists as JSON lines, in one folder per kind of subject."""
-    lists = saved_lists.lists_as_json(read_table(spark, data_dir, "saved_lists"))
+    lists = saved_lists.lists_as_json(_read_saved_lists(spark, data_dir))
     saved_lists.write_json_lists(lists, scratch_path(spark, "lists-json"))
     return lists

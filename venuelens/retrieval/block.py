@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from venuelens.functions.vectors import to_matrix
 
@@ -11,11 +12,15 @@ from venuelens.functions.vectors import to_matrix
 _TILE = 512
 
 
-def result_schema(subjects: DataFrame, targets: DataFrame) -> str:
+def result_schema(subjects: DataFrame, targets: DataFrame) -> StructType:
     """The schema of ranked results for tables with ``subject_id`` and ``target_id``."""
-    subject_type = subjects.schema["subject_id"].dataType.simpleString()
-    target_type = targets.schema["target_id"].dataType.simpleString()
-    return f"subject_id {subject_type}, rank int, target_id {target_type}, score double"
+    return (
+        StructType()
+        .add("subject_id", subjects.schema["subject_id"].dataType)
+        .add("rank", "integer")
+        .add("target_id", targets.schema["target_id"].dataType)
+        .add("score", "double")
+    )
 
 
 class TargetBlock:

@@ -3,6 +3,8 @@
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from venuelens.limits import ROWS_PER_TASK
 from venuelens.operators.ranking import top_per_group
@@ -56,13 +58,16 @@ def shortlist(
         barred = lookup(excluded, homes, "target_id").groupBy(*place)
         asking = asking.join(barred.agg(F.collect_set("target_id").alias("excluded")), place, "left")
 
+    schema = StructType([subjects.schema["group"], *result_schema(subjects, targets)]).toNullable()
+    nothing = to_arrow_schema(schema).empty_table()
+
     def score(asked: pa.Table, offered: pa.Table) -> pa.Table:
+        if not asked.num_rows or not offered.num_rows:
+            return nothing
         best = TargetBlock(offered).best(asked.combine_chunks().to_batches()[0], k, decimals)
         group = pa.repeat(asked["group"][0], best.num_rows)
         return pa.Table.from_batches([best.add_column(0, "group", group)])
 
-    group_type = subjects.schema["group"].dataType.simpleString()
-    schema = f"group {group_type}, {result_schema(subjects, targets)}"
     offering = _copied_to_shards(targets, "subject")
     pairs = asking.groupBy(*_SHARD_PAIR).cogroup(offering.groupBy(*_SHARD_PAIR))
     return pairs.applyInArrow(score, schema).drop("rank")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from venuelens.sources.schemas import SCHEMAS, extended
+from venuelens.sources.tables import is_parquet
 
 CORRUPT_RECORD = "corrupt_record"
 
@@ -29,7 +30,7 @@ def read_entity(spark: SparkSession, path: str, entity: str) -> DataFrame:
     A mistyped field becomes null. A line so malformed that it yields no id is left out.
     """
     schema = SCHEMAS[entity]
-    if path.rstrip("/").endswith(".parquet"):
+    if is_parquet(path):
         return spark.read.schema(schema).parquet(path)
     readable = F.col(CORRUPT_RECORD).isNull() | F.col(schema.names[0]).isNotNull()
     return read_json_lines(spark, path, schema).where(readable).drop(CORRUPT_RECORD)

@@ -2,23 +2,22 @@
 
 Every write goes to a new folder under ``data/``. It counts only once an empty marker of the
 same name exists under ``commits/``. Readers therefore see a write wholly or not at all, on any
-file system, and a stopped write leaves the table as it was. Nothing is renamed or removed.
+file system, and a stopped write leaves the table as it was. Nothing is overwritten or removed.
 A table has one writer at a time.
 """
 
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, LongType, StructType
 
 from venuelens.sources.files import SharedPath
+from venuelens.sources.schemas import extended
 
-_FULL, _CHANGES = "full", "changes"
+_FULL, _ADDED, _CHANGED = "full", "added", "changed"
 
 
 class _Commit(NamedTuple):
@@ -27,19 +26,25 @@ class _Commit(NamedTuple):
     name: str
 
 
-@dataclass(frozen=True)
 class StoredTable:
-    """A versioned table. ``key`` names the non-null columns that ``upsert`` matches rows by.
+    """A versioned table. ``key`` names the non-null columns that identify a row.
 
     Writes may name their version, such as a stream's batch number. Writing a version that is
     already there does nothing, which makes a repeated step harmless.
     """
 
-    spark: SparkSession
-    path: str
-    schema: StructType | str
-    key: Sequence[str] = ()
-    max_change_sets: int = 16
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        key: Sequence[str] = (),
+        max_change_sets: int = 64,
+    ):
+        self.spark, self.path, self.key = spark, path, list(key)
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.columns = self.schema.names
+        self._max_change_sets = max_change_sets
 
     @property
     def version(self) -> int:
@@ -52,18 +57,27 @@ class StoredTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as of a version, by default the latest. Later writes do not affect them."""
-        return self._merged(*self._parts(version))
+        commits = self._in_force(version)
+        base = self._scan([commit for commit in commits if commit.kind != _CHANGED])
+        change_sets = [commit for commit in commits if commit.kind == _CHANGED]
+        if not change_sets:
+            return base.select(*self.columns)
+        return self._changed(base, self._scan(change_sets))
 
     def rows_for(self, keys: DataFrame, version: int | None = None) -> DataFrame:
-        """The stored rows whose key occurs in ``keys``."""
+        """The stored rows whose key occurs in ``keys``. For few keys, the table is not shuffled."""
         wanted = keys.select(*self.key).distinct()
-        return self.read(version).join(wanted, list(self.key), "left_semi")
+        return self._newest(self._scan(self._in_force(version)).join(wanted, self.key, "left_semi"))
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table."""
-        version = self._next(version)
-        if version is not None:
-            self._commit(rows.select(*self._struct().names), version, _FULL)
+        if (version := self._due(version)) is not None:
+            self._commit(rows.select(*self.columns), version, _FULL)
+
+    def append(self, rows: DataFrame, version: int | None = None) -> None:
+        """Add rows whose keys the table has never held."""
+        if (version := self._due(version)) is not None:
+            self._commit(rows.select(*self.columns), version, _ADDED)
 
     def upsert(
         self, rows: DataFrame, version: int | None = None, delete_if: Column | None = None
@@ -73,21 +87,19 @@ class StoredTable:
         Only the changed rows are written, until enough change sets have piled up to be worth
         folding into a new full copy.
         """
-        version = self._next(version)
-        if version is None:
+        if (version := self._due(version)) is None:
             return
-        deleted = F.lit(False) if delete_if is None else delete_if
-        change_set = rows.select(*self._struct().names, deleted.alias("_deleted"))
-        base, change_sets = self._parts(None)
-        if len(change_sets) < self.max_change_sets:
-            self._commit(change_set, version, _CHANGES)
+        changes = rows.select(
+            *self.columns,
+            F.lit(version).cast("bigint").alias("_version"),
+            (F.lit(False) if delete_if is None else delete_if).alias("_deleted"),
+        )
+        if len(self._in_force(None)) <= self._max_change_sets:
+            self._commit(changes, version, _CHANGED)
         else:
-            self._commit(self._merged(base, [*change_sets, change_set]), version, _FULL)
-
-    def _struct(self) -> StructType:
-        return StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
+            self._commit(self._changed(self.read(), changes), version, _FULL)
 
-    def _next(self, version: int | None) -> int | None:
+    def _due(self, version: int | None) -> int | None:
         latest = self.version
         if version is None:
             return latest + 1
@@ -102,31 +114,23 @@ class StoredTable:
         names = sorted(SharedPath(self.spark, f"{self.path}/commits").child_names())
         return [_Commit(int(name.split("-")[0]), name.split("-")[1], name) for name in names]
 
-    def _parts(self, version: int | None) -> tuple[DataFrame, list[DataFrame]]:
-        """The last full copy up to a version and the change sets after it, oldest first."""
-        full, changes = None, []
-        for commit in self._commits():
-            if version is None or commit.version <= version:
-                if commit.kind == _FULL:
-                    full, changes = commit, []
-                else:
-                    changes.append(commit)
-        schema = self._struct()
-        if full:
-            base = self.spark.read.schema(schema).parquet(f"{self.path}/data/{full.name}")
-        else:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            base = self.spark.range(0).select(*nulls).limit(0)
-        reader = self.spark.read.schema(StructType(list(schema)).add("_deleted", "boolean"))
-        return base, [reader.parquet(f"{self.path}/data/{commit.name}") for commit in changes]
-
-    def _merged(self, base: DataFrame, change_sets: list[DataFrame]) -> DataFrame:
-        if not change_sets:
-            return base
-        numbered = [rows.withColumn("_set", F.lit(i)) for i, rows in enumerate(change_sets)]
-        changes = reduce(DataFrame.unionByName, numbered)
-        untouched = base.join(changes.select(*self.key), list(self.key), "left_anti")
-        if len(change_sets) > 1:
-            newest = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_set")))
-            changes = changes.withColumn("_age", newest).where("_age = 1")
-        return changes.where("NOT _deleted").select(*base.columns).unionByName(untouched)
+    def _in_force(self, version: int | None) -> list[_Commit]:
+        """The last full copy up to a version, and the writes after it."""
+        commits = [c for c in self._commits() if version is None or c.version <= version]
+        start = max((i for i, commit in enumerate(commits) if commit.kind == _FULL), default=0)
+        return commits[start:]
+
+    def _scan(self, commits: list[_Commit]) -> DataFrame:
+        """All rows of some writes. ``_version`` and ``_deleted`` are null outside change sets."""
+        schema = extended(self.schema, _version=LongType(), _deleted=BooleanType())
+        folders = [f"{self.path}/data/{commit.name}" for commit in commits]
+        return self.spark.read.schema(schema).parquet(*folders)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
+        current = rows.withColumn("_age", age).where("_age = 1 AND _deleted IS NOT TRUE")
+        return current.select(*self.columns)
+
+    def _changed(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        untouched = base.join(changes.select(*self.key), self.key, "left_anti")
+        return untouched.select(*self.columns).union(self._newest(changes))

@@ -3,6 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from venuelens.sources.schemas import SCHEMAS
+from venuelens.sources.tables import is_parquet
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line of the files below a folder: ``line_id``, ``folder`` and ``line``.
@@ -10,13 +13,21 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     ``folder`` names the folder that holds the file. ``line_id`` is unique within the result.
     """
     lines = spark.read.text(path, recursiveFileLookup=True)
+    encoded_folder = F.element_at(F.split("_metadata.file_path", "/"), -2)
     return lines.select(
         F.monotonically_increasing_id().alias("line_id"),
-        F.element_at(F.split("_metadata.file_path", "/"), -2).alias("folder"),
+        F.url_decode(F.regexp_replace(encoded_folder, r"\+", "%2B")).alias("folder"),
         F.col("value").alias("line"),
     )
 
 
+def read_saved_lists(spark: SparkSession, path: str) -> DataFrame:
+    """Saved recommendation lines from a text folder, or from a Parquet table of such lines."""
+    if is_parquet(path):
+        return spark.read.schema(SCHEMAS["saved_lists"]).parquet(path)
+    return read_lines(spark, path)
+
+
 def on_one_line(text: Column | str) -> Column:
     """Text with its tabs and line breaks turned into spaces."""
     return F.translate(text, "\t\n\r", "   ")

@@ -7,8 +7,8 @@ from pyspark.sql.types import LongType
 
 from venuelens.operators.feed import QUARANTINE_SCHEMA, accepted, judge_lines, rejected
 from venuelens.operators.versions import latest_versions
-from venuelens.session import cached
 from venuelens.sources.schemas import SCHEMAS, extended
+from venuelens.sources.scratch import materialize
 from venuelens.sources.stored import StoredTable
 from venuelens.streaming.runner import start_batches
 
@@ -20,9 +20,7 @@ class ReviewIngest:
         self.output_path = output_path
         schema = extended(SCHEMAS["reviews"], line_id=LongType(), n_lines=LongType())
         self.reviews = StoredTable(spark, f"{output_path}/reviews", schema, key=("review_id",))
-        self.quarantine = StoredTable(
-            spark, f"{output_path}/quarantine", QUARANTINE_SCHEMA, key=("line_id",)
-        )
+        self.quarantine = StoredTable(spark, f"{output_path}/quarantine", QUARANTINE_SCHEMA)
 
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume ingesting a stream of feed lines."""
@@ -34,9 +32,9 @@ class ReviewIngest:
 
     def apply(self, lines: DataFrame, version: int) -> None:
         """Merge one batch of lines, rewriting only the reviews that it names."""
-        with cached(judge_lines(lines)) as judged:
-            self.quarantine.upsert(rejected(judged), version)
-            incoming = accepted(judged).withColumn("n_lines", F.lit(1))
-            known = self.reviews.rows_for(incoming, version - 1)
-            merged = latest_versions(known.unionByName(incoming), summed=["n_lines"])
-            self.reviews.upsert(merged, version)
+        judged = materialize(judge_lines(lines), "lines")
+        self.quarantine.append(rejected(judged), version)
+        incoming = accepted(judged).withColumn("n_lines", F.lit(1))
+        known = self.reviews.rows_for(incoming, version - 1)
+        merged = latest_versions(known.unionByName(incoming), summed=["n_lines"])
+        self.reviews.upsert(merged, version)

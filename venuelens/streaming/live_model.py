@@ -5,19 +5,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from venuelens.models.als import fit_als, stack_kinds
-from venuelens.models.factors import FactorModel, factor_table
+from venuelens.models.factors import USER_LISTS_SCHEMA, FactorModel, factor_table
 from venuelens.models.least_squares import AlsSettings, VectorSolver
 from venuelens.operators.feed import valid_reviews
 from venuelens.operators.ranking import LONG_LIST, pack_lists, unpack_lists
 from venuelens.operators.ratings import usable_ratings
 from venuelens.operators.skew import lookup
-from venuelens.operators.versions import RATING_VERSION_SCHEMA, rating_versions, superseding
+from venuelens.operators.versions import RATING_VERSION_SCHEMA, merge_versions, rating_versions
 from venuelens.sources.scratch import materialize
 from venuelens.sources.stored import StoredTable
 from venuelens.streaming.runner import start_batches
 
-_LISTS = "user_id string, recommendations array<struct<business_id: string, score: double>>"
-
 
 class LiveRecommender:
     """Trains once, then refits only the businesses and users whose ratings a batch changes.
@@ -32,7 +30,7 @@ class LiveRecommender:
             spark, f"{output_path}/ratings", RATING_VERSION_SCHEMA, key=("review_id",)
         )
         self.factors = factor_table(spark, f"{output_path}/model")
-        self.lists = StoredTable(spark, f"{output_path}/lists", _LISTS, key=("user_id",))
+        self.lists = StoredTable(spark, f"{output_path}/lists", USER_LISTS_SCHEMA, key=("user_id",))
 
     def start(
         self, feed: DataFrame, reviews: DataFrame, interval: str | None = None
@@ -59,11 +57,7 @@ class LiveRecommender:
 
     def apply(self, lines: DataFrame, version: int) -> None:
         """Merge one batch of lines into the ratings, the vectors and the lists."""
-        stored = self.ratings.read(version - 1)
-        winners = superseding(valid_reviews(lines).select(*stored.columns), stored)
-        winners = materialize(winners, "winners")
-        self.ratings.upsert(winners, version)
-
+        winners = merge_versions(self.ratings, valid_reviews(lines), version)
         ratings, before = usable_ratings(self.ratings.read(version)), self.model(version - 1)
         businesses = self._refitted("business", winners, ratings, before.vectors("user"))
         unchanged = before.vectors("business").join(businesses, "business_id", "left_anti")

@@ -9,9 +9,8 @@ from pyspark.sql.types import DecimalType, LongType, StructType
 
 from venuelens.operators.feed import valid_reviews
 from venuelens.operators.ratings import PAIR, has_valid_stars
-from venuelens.operators.versions import RATING_VERSION_SCHEMA, rating_versions, superseding
+from venuelens.operators.versions import RATING_VERSION_SCHEMA, merge_versions, rating_versions
 from venuelens.sources.schemas import extended
-from venuelens.sources.scratch import materialize
 from venuelens.sources.stored import StoredTable
 from venuelens.streaming.runner import start_batches
 
@@ -42,12 +41,9 @@ class RunningMeans:
 
     def apply(self, incoming: DataFrame, version: int) -> None:
         """Merge one batch of versions."""
-        stored = self.versions.read(version - 1)
-        winners = superseding(incoming.select(*stored.columns), stored, self.versions.key)
-        winners = materialize(winners, "winners")
+        winners = merge_versions(self.versions, incoming, version)
         shares = self._shares(winners, +1).union(self._shares(winners.select("replaced.*"), -1))
         totals = self._added_up(shares.unionByName(self.totals.rows_for(shares, version - 1)))
-        self.versions.upsert(winners, version)
         self.totals.upsert(totals, version, delete_if=F.col("n") == 0)
 
     def means(self, mean: str, count: str) -> DataFrame:

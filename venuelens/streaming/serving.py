@@ -1,7 +1,7 @@
 """Answer streams of requests from tables that are prepared once.
 
 A batch costs one lookup, and equal requests get equal answers across batches and restarts.
-Spark's state store drops redelivered requests, and its file sink writes each answer once.
+Spark's state store drops redelivered requests, so each answer is written once.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,27 +9,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from venuelens.models.als import fit_als
-from venuelens.models.factors import FactorModel, factor_table
-from venuelens.operators.ranking import SHORT_LIST
+from venuelens.models.factors import USER_LISTS_SCHEMA, FactorModel, factor_table
+from venuelens.operators.ranking import SHORT_LIST, pack_lists, unpack_lists
 from venuelens.operators.ratings import usable_ratings
 from venuelens.operators.search import first_pages, search_key
+from venuelens.operators.skew import lookup
+from venuelens.sources.scratch import materialize
 from venuelens.sources.stored import StoredTable
-from venuelens.streaming.runner import start
-
-
-def _write_answers(answers: DataFrame, output_path: str, interval: str | None) -> StreamingQuery:
-    writer = answers.writeStream.format("parquet").option("path", f"{output_path}/answers")
-    return start(writer, output_path, interval)
+from venuelens.streaming.runner import start_batches
 
 
 class SearchService:
     """Answers each search request with its number of matches and their first page."""
 
     def __init__(self, spark: SparkSession, output_path: str):
-        self.spark, self.output_path = spark, output_path
+        self.output_path = output_path
         search = "search struct<category: string, city: string, state: string>"
-        self._answer = "n_matches bigint, first_page array<string>"
-        self.pages = StoredTable(spark, f"{output_path}/pages", f"{search}, {self._answer}")
+        page = "n_matches bigint, first_page array<string>"
+        self.pages = StoredTable(spark, f"{output_path}/pages", f"{search}, {page}", ["search"])
+        self.answers = StoredTable(spark, f"{output_path}/answers", f"request_id bigint, {page}")
 
     def start(
         self, requests: DataFrame, businesses: DataFrame, interval: str | None = None
@@ -37,17 +35,21 @@ class SearchService:
         """Index the catalog unless that has been done, and start or resume answering."""
         self.pages.replace(first_pages(businesses), version=0)
         asked = requests.select("request_id", search_key()).dropDuplicates(["request_id"])
-        answers = asked.join(self.pages.read(), "search", "left").select(
+        return start_batches(asked, self.apply, self.output_path, interval)
+
+    def result(self) -> DataFrame:
+        """All answers given so far."""
+        return self.answers.read()
+
+    def apply(self, requests: DataFrame, version: int) -> None:
+        """Answer one batch of new ``(request_id, search)`` requests."""
+        asked = materialize(requests, "requests")
+        answers = lookup(asked, self.pages.rows_for(asked), "search", "left").select(
             "request_id",
             F.coalesce("n_matches", F.lit(0)).alias("n_matches"),
             F.coalesce("first_page", F.array()).alias("first_page"),
         )
-        return _write_answers(answers, self.output_path, interval)
-
-    def result(self) -> DataFrame:
-        """All answers given so far."""
-        reader = self.spark.read.schema(f"request_id bigint, {self._answer}")
-        return reader.parquet(f"{self.output_path}/answers")
+        self.answers.append(answers, version)
 
 
 class RecommendationService:
@@ -56,8 +58,9 @@ class RecommendationService:
     def __init__(self, spark: SparkSession, output_path: str):
         self.spark, self.output_path = spark, output_path
         self.model_path = f"{output_path}/model"
-        self._answer = "rank int, user_id string, business_id string, score double"
-        self.lists = StoredTable(spark, f"{output_path}/lists", self._answer)
+        answer = "request_id bigint, rank int, user_id string, business_id string, score double"
+        self.lists = StoredTable(spark, f"{output_path}/lists", USER_LISTS_SCHEMA, ["user_id"])
+        self.answers = StoredTable(spark, f"{output_path}/answers", answer)
 
     def start(
         self, requests: DataFrame, reviews: DataFrame, interval: str | None = None
@@ -66,13 +69,17 @@ class RecommendationService:
         if not factor_table(self.spark, self.model_path).exists():
             fit_als(usable_ratings(reviews)).save(self.model_path)
         if not self.lists.exists():
-            self.lists.replace(FactorModel.load(self.spark, self.model_path).recommend(SHORT_LIST))
-        lists = self.lists.read()
+            best = FactorModel.load(self.spark, self.model_path).recommend(SHORT_LIST)
+            self.lists.replace(pack_lists(best, "user_id", "business_id"))
         asked = requests.select("request_id", "user_id").dropDuplicates(["request_id"])
-        answers = asked.join(lists, "user_id").select("request_id", *lists.columns)
-        return _write_answers(answers, self.output_path, interval)
+        return start_batches(asked, self.apply, self.output_path, interval)
 
     def result(self) -> DataFrame:
         """All answers given so far."""
-        reader = self.spark.read.schema(f"request_id bigint, {self._answer}")
-        return reader.parquet(f"{self.output_path}/answers")
+        return self.answers.read()
+
+    def apply(self, requests: DataFrame, version: int) -> None:
+        """Answer one batch of new ``(request_id, user_id)`` requests."""
+        asked = materialize(requests, "requests")
+        answers = unpack_lists(lookup(asked, self.lists.rows_for(asked), "user_id"))
+        self.answers.append(answers, version)
