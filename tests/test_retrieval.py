@@ -10,13 +10,13 @@ from hypothesis import strategies as st
 from tests import brute_force
 from tests.support import assert_close, plan_of, ranked_lists, rows, settings, sql_rows
 from venuelens.functions.vectors import to_vectors
-from venuelens.limits import BROADCAST_BYTES
+from venuelens.limits import BROADCAST_BYTES, ROWS_PER_TASK
 from venuelens.plans import stored_factors
-from venuelens.retrieval.approximate import nearly_best_targets
-from venuelens.retrieval.block import TargetBlock
+from venuelens.retrieval.best import best_targets
+from venuelens.retrieval.blocks import Wanted
 from venuelens.retrieval.cells import Cells
-from venuelens.retrieval.exact import best_targets
 from venuelens.retrieval.grouped import best_within_groups
+from venuelens.retrieval.standings import Standings
 from venuelens.sources.tables import small_table
 
 
@@ -32,8 +32,12 @@ def clustered_vectors(seed: int, count: int) -> np.ndarray:
     return centers[draw.integers(0, 12, count)] + draw.normal(scale=0.15, size=(count, 8))
 
 
-def frame(spark, vectors: np.ndarray, name: str = "id"):
-    return small_table(spark, enumerate(vectors.tolist()), f"{name} long, features array<double>")
+def frame(spark, vectors: np.ndarray):
+    return small_table(spark, enumerate(vectors.tolist()), "id long, features array<double>")
+
+
+def batch(name: str, vectors: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({name: range(len(vectors)), "features": to_vectors(vectors)})
 
 
 def by_id(vectors: np.ndarray) -> dict:
@@ -41,15 +45,14 @@ def by_id(vectors: np.ndarray) -> dict:
 
 
 @hypothesis_settings(max_examples=25, deadline=None, database=None, derandomize=True)
-@given(st.integers(0, 999), st.integers(1, 700), st.integers(1, 1_500), st.integers(1, 12))
+@given(st.integers(0, 999), st.integers(1, 700), st.integers(1, 4_000), st.integers(1, 12))
 def test_a_block_ranks_like_brute_force(seed, n_subjects, n_targets, k):
     subjects, targets = coarse_vectors(seed, n_subjects), coarse_vectors(seed + 1, n_targets)
     draw = np.random.default_rng(seed)
     barred = [draw.integers(0, n_targets + 5, draw.choice([0, 5, 400])).tolist() for _ in subjects]
-    asked = {"subject_id": range(n_subjects), "features": to_vectors(subjects)}
-    asked["excluded"] = pa.array([ids or None for ids in barred], pa.list_(pa.int64()))
-    block = TargetBlock(pa.table({"target_id": range(n_targets), "features": to_vectors(targets)}))
-    actual = block.best(pa.record_batch(asked), k, decimals=None)
+    lists = pa.array([ids or None for ids in barred], pa.list_(pa.int64()))
+    block = Wanted(k).block(pa.table(batch("target_id", targets)))
+    actual = block.search(batch("subject_id", subjects).append_column("excluded", lists)).as_batch()
     excluded = {(subject, target) for subject, ids in enumerate(barred) for target in ids}
     expected = brute_force.best_targets(by_id(subjects), by_id(targets), k, excluded)
     assert list(zip(*actual.to_pydict().values())) == expected
@@ -72,22 +75,40 @@ def test_lists_are_exact_with_ties_and_exclusions(spark, any_size):
 
 def test_scores_that_round_alike_are_ordered_by_id(spark, any_size):
     targets = np.array([[0.5], [1.0], [1.0000004], [1.0000002], [1.0000006]])
-    best = best_targets(frame(spark, np.array([[1.0]])), frame(spark, targets), k=3, decimals=6)
+    best = best_targets(frame(spark, np.array([[1.0]])), frame(spark, targets), k=3, rounded=True)
     assert rows(best) == [(0, 1, 4, 1.0000006), (0, 2, 1, 1.0), (0, 3, 2, 1.0000004)]
 
 
-def test_cell_bounds_hold_and_spare_most_targets(spark):
+def test_subjects_visit_few_cells(spark, monkeypatch):
     subjects, targets = clustered_vectors(1, 200), clustered_vectors(2, 3_000)
-    cells = Cells.of(frame(spark, targets, "target_id"), len(targets))
-    homes = [cell for _, cell in rows(cells.members.select("target_id", "cell"))]
-    bounds = cells.summary.upper_bounds(subjects)[:, np.searchsorted(cells.summary.numbers, homes)]
-    scores = subjects @ targets.T
-    assert (scores <= bounds).all()
-    assert (bounds >= np.sort(scores)[:, [-10]]).mean() < 0.2
-
-    with settings(spark, {BROADCAST_BYTES.setting: 1_000}):
+    route, visits = Cells.visits, []
+    monkeypatch.setattr(Cells, "visits", lambda *given: visits.append(route(*given)) or visits[-1])
+    with settings(spark, {BROADCAST_BYTES.setting: 1_000, ROWS_PER_TASK.setting: 500}):
         actual = rows(best_targets(frame(spark, subjects), frame(spark, targets), k=10))
     assert_close(actual, brute_force.best_targets(by_id(subjects), by_id(targets), 10))
+    n_cells = 64
+    assert sum(table.count() for table in visits) < 0.2 * n_cells * len(subjects)
+
+
+@pytest.mark.parametrize(
+    ("recall", "draw", "share"),
+    [
+        (1.0, clustered_vectors, 0.2),
+        (0.9, clustered_vectors, 0.1),
+        (0.9, lambda seed, count: np.random.default_rng(seed).normal(size=(count, 32)), 0.5),
+    ],
+)
+def test_a_block_scores_only_a_share_of_all_pairs(monkeypatch, recall, draw, share):
+    offer, scored = Standings.offer, []
+
+    def counting_offer(standings, subjects, positions, vectors):
+        scored.append(len(subjects) * len(positions))
+        offer(standings, subjects, positions, vectors)
+
+    monkeypatch.setattr(Standings, "offer", counting_offer)
+    block = Wanted(10, recall=recall).block(pa.table(batch("target_id", draw(1, 40_000))))
+    block.search(batch("subject_id", draw(2, 5_000)))
+    assert sum(scored) < share * 5_000 * 40_000
 
 
 def test_groups_are_ranked_apart(spark, any_size):
@@ -119,10 +140,12 @@ def assert_recall(actual: list[tuple], exact: list[tuple], at_least: float) -> N
     assert np.mean(good) >= at_least
 
 
-@pytest.mark.parametrize("n_targets", [7, 11, 2_000])
+@pytest.mark.parametrize("n_targets", [7, 11, 2_000, 4_000])
 def test_approximate_lists_are_full_and_mostly_right(spark, n_targets):
     subjects, targets = clustered_vectors(1, 600), clustered_vectors(2, n_targets)
-    actual = rows(nearly_best_targets(frame(spark, subjects), frame(spark, targets), k=10))
+    # Only the largest set of targets is too large to broadcast.
+    with settings(spark, {BROADCAST_BYTES.setting: 200_000}):
+        actual = rows(best_targets(frame(spark, subjects), frame(spark, targets), 10, recall=0.9))
     assert all(score == pytest.approx(subjects[s] @ targets[t]) for s, _, t, score in actual)
     assert_recall(actual, brute_force.best_targets(by_id(subjects), by_id(targets), 10), 0.85)
 

@@ -107,11 +107,14 @@ def _digest(column: Column | str) -> Column:
 
 def _with_shared_hubs(pairs: DataFrame) -> DataFrame:
     """Add the number and total weight of the ``steps`` that start at one of the ``hubs``."""
-    shared = F.expr("filter(steps, step -> array_contains(hubs, step.via))")
-    return pairs.withColumn("shared", shared).withColumns(
+    # Most pairs share no hub, and the cheap test spares them the two loops.
+    shares_any = F.arrays_overlap("hubs", "steps.via")
+    count = F.size(F.array_intersect("hubs", "steps.via"))
+    weight = F.expr("aggregate(steps, 0D, (sum, s) -> sum + if(array_contains(hubs, s.via), s.weight, 0))")
+    return pairs.withColumns(
         {
-            "n_shared": F.expr("coalesce(array_size(shared), 0L)"),
-            "shared_weight": F.expr("coalesce(aggregate(shared.weight, 0D, (a, b) -> a + b), 0D)"),
+            "n_shared": F.when(shares_any, count).otherwise(0),
+            "shared_weight": F.when(shares_any, weight).otherwise(0.0),
         }
     )
 

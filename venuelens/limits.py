@@ -47,6 +47,11 @@ def will_broadcast(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of partitions that the session shuffles into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def task_count(spark: SparkSession, n_rows: int, smallest_task: int) -> int:
     """Enough tasks to bound each one, and more to fill the cluster while tasks stay worthwhile."""
     needed = math.ceil(n_rows / max(ROWS_PER_TASK.of(spark), smallest_task))

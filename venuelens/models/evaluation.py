@@ -17,7 +17,7 @@ from venuelens.operators.labels import with_every_label
 from venuelens.operators.ratings import PAIR
 from venuelens.operators.sampling import review_fold
 from venuelens.operators.skew import lookup_each
-from venuelens.retrieval.exact import best_targets
+from venuelens.retrieval.best import best_targets
 from venuelens.session import map_concurrently
 from venuelens.sources.scratch import materialize
 from venuelens.sources.tables import small_table

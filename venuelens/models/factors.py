@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from venuelens.functions.vectors import dot, unit_vector
 from venuelens.operators.dictionaries import KINDS
 from venuelens.operators.skew import lookup_each
-from venuelens.retrieval.exact import best_targets
+from venuelens.retrieval.best import best_targets
 from venuelens.sources.stored import StoredTable
 
 PARTNER = {"user": "business", "business": "user"}

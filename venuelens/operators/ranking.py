@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from venuelens.operators.numbering import number_rows
 from venuelens.operators.skew import lookup
 
-# Scores are compared at this many decimals, so that the order of a sum cannot change a ranking.
-RANKING_DECIMALS = 6
+# Scores are compared at six decimals, so that the order of a sum cannot change a ranking. The
+# nudge makes exact halves round away from zero.
+RANKING_SCALE = 1e6 * (1 + 1e-15)
 
 # The length of published lists and leaderboards, and of lists made for one request.
 LONG_LIST = 10
@@ -18,9 +19,9 @@ SHORT_LIST = 7
 _PAGE_ROWS = 10_000
 
 
-def falling(score: Column | str) -> Column:
-    """Order by a floating-point score, highest first and nulls last."""
-    return F.round(score, RANKING_DECIMALS).desc_nulls_last()
+def falling(score: str) -> Column:
+    """Order by a rounded score, highest first and nulls last. ``round`` would be far slower."""
+    return F.rint(F.col(score) * RANKING_SCALE).desc_nulls_last()
 
 
 def top_overall(rows: DataFrame, order: Sequence[Column | str], k: int) -> DataFrame:

@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuelens.functions.vectors import is_finite_vector
-from venuelens.operators.ranking import LONG_LIST, RANKING_DECIMALS
-from venuelens.retrieval.approximate import nearly_best_targets
-from venuelens.retrieval.exact import best_targets
+from venuelens.operators.ranking import LONG_LIST
+from venuelens.retrieval.best import best_targets
 from venuelens.sources.tables import read_table
 
 VECTOR_WIDTH = 64
@@ -27,7 +26,7 @@ def _users_and_businesses(spark: SparkSession, data_dir: str) -> tuple[DataFrame
 def stored_factor_top_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve every user's exact ten best businesses from stored vectors."""
     users, businesses = _users_and_businesses(spark, data_dir)
-    return best_targets(users, businesses, LONG_LIST, decimals=RANKING_DECIMALS).toDF(*_COLUMNS)
+    return best_targets(users, businesses, LONG_LIST, rounded=True).toDF(*_COLUMNS)
 
 
 STORED_FACTOR_TOP_BUSINESSES_SQL = """
@@ -47,4 +46,4 @@ FROM scores QUALIFY rank <= 10"""
 def stored_factor_top_businesses_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve nearly exact top-ten lists, scoring only the businesses that look promising."""
     users, businesses = _users_and_businesses(spark, data_dir)
-    return nearly_best_targets(users, businesses, LONG_LIST).toDF(*_COLUMNS)
+    return best_targets(users, businesses, LONG_LIST, recall=0.9).toDF(*_COLUMNS)

@@ -1,4 +1,4 @@
-"""Targets divided into cells of similar direction and length, for subjects to visit selectively."""
+"""A large table of targets divided into cells, so that a subject need visit only a few."""
 
 import math
 from collections.abc import Callable, Iterable, Iterator
@@ -6,133 +6,115 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from venuelens.functions.vectors import to_matrix
+from venuelens.functions.vectors import to_matrix, to_vectors
+from venuelens.retrieval.geometry import Frame, best_cut, upper_bounds
+from venuelens.retrieval.grouped import shard_size
 from venuelens.sources.scratch import materialize
 
-# These bound the summary that every task receives, whatever the number of targets.
-_MAX_DIRECTIONS = 2_048
-_LENGTH_BANDS = 8
-
-_EXAMPLES_PER_DIRECTION = 32
-_CLUSTERING_STEPS = 8
-_TILE = 512
-
-
-@dataclass(frozen=True)
-class CellSummary:
-    """Per cell: its number, size, axis, widest angle from the axis and range of lengths."""
-
-    numbers: np.ndarray
-    sizes: np.ndarray
-    axes: np.ndarray
-    spreads: np.ndarray
-    shortest: np.ndarray
-    longest: np.ndarray
-
-    def upper_bounds(self, queries: np.ndarray) -> np.ndarray:
-        """For each query and cell, a score that no target of the cell exceeds."""
-        angles = np.arccos(np.clip(_unit(queries) @ self.axes.T, -1, 1))
-        # The margin covers the error of the arc cosine near 0.
-        cosines = np.cos(np.maximum(angles - self.spreads, 0)) + 1e-6
-        lengths = np.where(cosines > 0, self.longest, self.shortest)
-        return np.linalg.norm(queries, axis=1, keepdims=True) * lengths * cosines
-
-    def targets_before(self, queries: np.ndarray) -> np.ndarray:
-        """For each query and cell, how many targets lie in cells that look more promising."""
-        order = np.argsort(-(queries @ self.axes.T) * self.longest, axis=1, kind="stable")
-        sizes = self.sizes[order]
-        before = np.empty_like(sizes)
-        np.put_along_axis(before, order, np.cumsum(sizes, axis=1) - sizes, axis=1)
-        return before
-
-
-# Chooses the cells to visit for a tile of subjects, as a subjects-by-cells mask.
-Chooser = Callable[[CellSummary, pa.RecordBatch], np.ndarray]
+# This bounds the sample and the summary. Cells then grow with the targets, and are sharded.
+_MAX_CELLS = 4_096
+_EXAMPLES_PER_CELL = 32
+_TILE = 2_048
 
 
 @dataclass(frozen=True)
 class Cells:
-    """The stored ``(cell, target_id, features)`` members and a summary of bounded size."""
+    """The stored ``(cell, target_id, features)`` members, and each cell's size, center and box."""
 
     members: DataFrame
-    summary: CellSummary
+    frame: Frame
+    summary: pa.Table
 
     @classmethod
     def of(cls, targets: DataFrame, n_targets: int) -> "Cells":
-        """Cluster a bounded sample by direction, then assign every target to a cell."""
-        n_directions = min(_MAX_DIRECTIONS, n_targets, 2 * math.isqrt(n_targets))
-        examples = bounded_sample(targets, "target_id", n_targets, n_directions * _EXAMPLES_PER_DIRECTION)
-        examples = to_matrix(examples["features"])
-        axes = _cluster(_unit(examples), n_directions)
-        top_length = np.linalg.norm(examples, axis=1).max()
-        band_edges = top_length / 2.0 ** np.arange(_LENGTH_BANDS - 1.5, 0, -1) * 2
+        """Choose cuts from a sample, like a range partitioner, and apply them to all targets."""
+        n_cells = min(_MAX_CELLS, 1 + math.ceil(n_targets / shard_size(targets.sparkSession)))
+        examples = _sample(targets, n_targets, n_cells * _EXAMPLES_PER_CELL)
+        frame, width = Frame(examples), examples.shape[1]
+        cuts = _choose_cuts(frame.place_targets(examples), n_cells)
 
         def assign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for tile in _tiles(batches):
-                vectors = to_matrix(tile["features"])
-                lengths = np.linalg.norm(vectors, axis=1)
-                cosines = _unit(vectors) @ axes.T
-                cells = cosines.argmax(axis=1) * _LENGTH_BANDS + np.searchsorted(band_edges, lengths)
-                placed = {"cell": cells, "length": lengths, "cosine": cosines.max(axis=1)}
-                yield pa.record_batch({**dict(zip(tile.schema.names, tile.columns)), **placed})
-
-        schema = f"{targets.schema.toDDL()}, cell bigint, length double, cosine double"
+            for batch in batches:
+                places = frame.place_targets(to_matrix(batch["features"]))
+                cells = np.zeros(len(places), dtype=np.int64)
+                for new_cell, (cell, axis, cut) in enumerate(cuts, start=1):
+                    cells[(cells == cell) & (places[:, axis] > cut)] = new_cell
+                yield batch.append_column("cell", cells).append_column("place", to_vectors(places))
+
+        schema = f"{targets.schema.toDDL()}, cell bigint, place array<double>"
         members = materialize(targets.mapInArrow(assign, schema), "cells")
-        extents = members.groupBy("cell").agg(
-            F.count("*"), F.min("cosine"), F.min("length"), F.max("length")
+        summary = members.groupBy("cell").agg(
+            F.count("*").alias("size"),
+            _per_component("avg", "features", width).alias("center"),
+            _per_component("min", "place", 2 * width + 1).alias("low"),
+            _per_component("max", "place", 2 * width + 1).alias("high"),
         )
-        numbers, sizes, cosines, shortest, longest = (
-            column.to_numpy() for column in extents.toArrow().sort_by("cell").columns
-        )
-        spreads = np.arccos(np.clip(cosines, -1, 1))
-        summary = CellSummary(numbers, sizes, axes[numbers // _LENGTH_BANDS], spreads, shortest, longest)
-        return cls(members.select("cell", "target_id", "features"), summary)
+        return cls(members.select("cell", "target_id", "features"), frame, summary.toArrow())
+
+    def first_visits(self, subjects: DataFrame, k: int) -> DataFrame:
+        """Send each subject to the cell of best mean score among those that can fill a list."""
+        sizes, centers = self.summary["size"].to_numpy(), to_matrix(self.summary["center"])
+        handicaps = np.where(sizes >= min(k, sizes.max()), 0, np.inf)
+
+        def choose(tile: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+            promise = to_matrix(tile["features"]) @ centers.T - handicaps
+            return np.arange(len(tile)), promise.argmax(axis=1)
+
+        return self.visits(subjects, choose)
+
+    def further_visits(self, first_visits: DataFrame) -> DataFrame:
+        """Send each subject to every other cell that might hold a score of its ``floor`` or more."""
+        frame, numbers = self.frame, self.summary["cell"].to_numpy()
+        lows, highs = to_matrix(self.summary["low"]), to_matrix(self.summary["high"])
 
-    def visits(self, subjects: DataFrame, choose: Chooser) -> DataFrame:
-        """One stored ``(cell, subject_id, features)`` row for each cell chosen for a subject."""
-        shared = subjects.sparkSession.sparkContext.broadcast(vars(self.summary))
+        def choose(tile: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+            places = frame.place_queries(to_matrix(tile["features"]))
+            floors, visited = tile["floor"].fill_null(-np.inf).to_numpy(), tile["cell"].to_numpy()
+            in_reach = [upper_bounds(places, low, high) >= floors for low, high in zip(lows, highs)]
+            return np.nonzero(np.transpose(in_reach) & (numbers != visited[:, None]))
+
+        return self.visits(first_visits, choose)
+
+    def visits(self, subjects: DataFrame, choose: Callable[[pa.RecordBatch], tuple]) -> DataFrame:
+        """A stored ``(cell, subject_id, features)`` for each row and cell that ``choose`` pairs."""
+        numbers = self.summary["cell"].to_numpy()
 
         def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            summary = CellSummary(**shared.value)
-            for tile in _tiles(batches):
-                rows, cells = np.nonzero(choose(summary, tile))
-                visitors = tile.select(["subject_id", "features"]).take(rows)
-                yield visitors.add_column(0, "cell", pa.array(summary.numbers[cells]))
+            for batch in batches:
+                for tile in pa.Table.from_batches([batch]).to_batches(_TILE):
+                    rows, cells = choose(tile)
+                    visitors = tile.select(["subject_id", "features"]).take(rows)
+                    yield visitors.add_column(0, "cell", numbers[cells])
 
         schema = f"cell bigint, {subjects.select('subject_id', 'features').schema.toDDL()}"
         return materialize(subjects.mapInArrow(route, schema), "visits")
 
 
-def bounded_sample(rows: DataFrame, key: str, n_rows: int, size: int) -> pa.Table:
-    """At most ``size`` rows, chosen by a hash of their key, to tune a search on."""
-    draw = F.pmod(F.xxhash64(F.lit("examples"), key), F.lit(1 << 40)) / float(1 << 40)
-    likely = rows.where(draw < (2 * size + 100) / max(n_rows, 1))
-    return likely.orderBy(draw, key).limit(size).toArrow()
-
-
-def _tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, batch.num_rows, _TILE):
-            yield batch.slice(start, _TILE)
+def _per_component(aggregate: str, vector: str, width: int) -> Column:
+    return F.array(*[F.expr(f"{aggregate}({vector}[{i}])") for i in range(width)])
 
 
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    """Rows scaled to length 1. A zero row gets the first axis, as any direction serves for it."""
-    lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
-    first_axis = np.tile(np.eye(1, vectors.shape[1]), (len(vectors), 1))
-    return np.divide(vectors, lengths, out=first_axis, where=lengths > 0)
+def _sample(targets: DataFrame, n_targets: int, size: int) -> np.ndarray:
+    draw = F.pmod(F.xxhash64(F.lit("cells"), "target_id"), F.lit(n_targets))
+    chosen = targets.where(draw < 2 * size).orderBy(draw, "target_id").limit(size)
+    return to_matrix(chosen.toArrow()["features"])
 
 
-def _cluster(directions: np.ndarray, n_clusters: int) -> np.ndarray:
-    """Spherical k-means over examples that come in random order."""
-    axes = directions[:n_clusters]
-    pieces = np.array_split(directions, math.ceil(len(directions) / _TILE))
-    for _ in range(_CLUSTERING_STEPS):
-        nearest = np.concatenate([(piece @ axes.T).argmax(axis=1) for piece in pieces])
-        sums = axes * 1e-6
-        np.add.at(sums, nearest, directions)
-        axes = _unit(sums)
-    return axes
+def _choose_cuts(places: np.ndarray, n_cells: int) -> list[tuple[int, int, float]]:
+    """Cuts as ``(cell, axis, value)``. Each moves the top of the fullest cell into a new one."""
+    cells, cuts = np.zeros(len(places), dtype=np.int64), []
+    divisible = {0: len(places)}
+    while len(cuts) + 1 < n_cells and max(divisible.values(), default=0) > 1:
+        fullest = max(divisible, key=divisible.get)
+        axis, cut = best_cut(places[cells == fullest])
+        moved = np.flatnonzero((cells == fullest) & (places[:, axis] > cut))
+        if 0 < len(moved) < divisible[fullest]:
+            cuts.append((fullest, axis, cut))
+            cells[moved] = len(cuts)
+            divisible |= {fullest: divisible[fullest] - len(moved), len(cuts): len(moved)}
+        else:
+            del divisible[fullest]
+    return cuts

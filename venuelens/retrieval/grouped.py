@@ -1,49 +1,58 @@
 """The best targets among those that share a group with the subject."""
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from venuelens.limits import ROWS_PER_TASK
-from venuelens.operators.ranking import top_per_group
+from venuelens.operators.ranking import falling, top_per_group
 from venuelens.operators.skew import lookup
-from venuelens.retrieval.block import TargetBlock, result_schema
+from venuelens.retrieval.blocks import Wanted
 
 _SHARD_PAIR = ["group", "subject_shard", "target_shard"]
 
 
-def score_order(decimals: int | None) -> list[Column]:
-    """Falling score, compared at ``decimals`` if given, and then rising target id."""
-    score = F.col("score") if decimals is None else F.round("score", decimals)
-    return [score.desc(), F.asc("target_id")]
+def shard_size(spark: SparkSession) -> int:
+    """How many vectors one task takes. A row with one is about ten times the size of a plain row."""
+    return max(1, ROWS_PER_TASK.of(spark) // 10)
+
+
+def result_schema(subjects: DataFrame, targets: DataFrame) -> StructType:
+    """The schema of ranked results for tables with ``subject_id`` and ``target_id``."""
+    return (
+        StructType()
+        .add("subject_id", subjects.schema["subject_id"].dataType)
+        .add("rank", "integer")
+        .add("target_id", targets.schema["target_id"].dataType)
+        .add("score", "double")
+    )
 
 
 def best_within_groups(subjects: DataFrame, targets: DataFrame, k: int) -> DataFrame:
     """``(group, subject_id, rank, target_id, score)`` from two ``(group, id, features)`` tables."""
-    shortlists = shortlist(subjects, targets, k)
-    best = top_per_group(shortlists, ["group", "subject_id"], score_order(None), k)
-    return best.select("group", "subject_id", "rank", "target_id", "score")
+    return merge_shortlists(shortlist(subjects, targets, Wanted(k)), Wanted(k), "group")
+
+
+def merge_shortlists(shortlists: DataFrame, wanted: Wanted, *within: str) -> DataFrame:
+    """Merge the shortlists that a subject got from several shards into one ranked list."""
+    order = [falling("score") if wanted.rounded else F.desc("score"), "target_id"]
+    best = top_per_group(shortlists, [*within, "subject_id"], order, wanted.k)
+    return best.select(*within, "subject_id", "rank", "target_id", "score")
 
 
 def shortlist(
-    subjects: DataFrame,
-    targets: DataFrame,
-    k: int,
-    excluded: DataFrame | None = None,
-    decimals: int | None = None,
+    subjects: DataFrame, targets: DataFrame, wanted: Wanted, excluded: DataFrame | None = None
 ) -> DataFrame:
     """Unranked ``(group, subject_id, target_id, score)`` rows that include each group's best.
 
-    Both sides of a large group are cut into shards of bounded size. Each pair of shards is one
-    matrix product in one task, which passes on only ``k`` rows per subject.
+    Both sides of a large group are cut into shards of bounded size. Each pair of shards meets in
+    one task, which passes on only one short list per subject.
     """
     subjects = subjects.toDF("group", "subject_id", "features")
     targets = targets.toDF("group", "target_id", "features")
-    # A row with a vector is about ten times as large as a plain one.
-    shard_size = max(1, ROWS_PER_TASK.of(subjects.sparkSession) // 10)
-    n_shards = F.ceil(F.count("*") / shard_size)
+    n_shards = F.ceil(F.count("*") / shard_size(subjects.sparkSession))
     layout = (
         subjects.groupBy("group")
         .agg(n_shards.alias("n_subject_shards"))
@@ -64,7 +73,7 @@ def shortlist(
     def score(asked: pa.Table, offered: pa.Table) -> pa.Table:
         if not asked.num_rows or not offered.num_rows:
             return nothing
-        best = TargetBlock(offered).best(asked.combine_chunks().to_batches()[0], k, decimals)
+        best = wanted.block(offered).search(asked.combine_chunks().to_batches()[0]).as_batch()
         group = pa.repeat(asked["group"][0], best.num_rows)
         return pa.Table.from_batches([best.add_column(0, "group", group)])
 

@@ -1,0 +1,88 @@
+"""The running top-k lists of one Arrow batch of subjects."""
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from venuelens.functions.vectors import to_matrix
+from venuelens.operators.ranking import RANKING_SCALE
+
+# Scores are computed for this many subjects at a time, so that they stay in the processor's cache.
+_TILE = 512
+
+
+class Standings:
+    """The best targets offered so far to each subject, except those it lists as ``excluded``.
+
+    A target is known by its position among the sorted ``target_ids``, and ties go to the lower.
+    """
+
+    def __init__(self, subjects: pa.RecordBatch, target_ids: pa.Array, k: int, rounded: bool):
+        self.subjects, self.k = subjects, k
+        self.queries = to_matrix(subjects["features"])
+        self.positions = np.zeros((len(self.queries), k), dtype=np.int64)
+        self.scores = np.full((len(self.queries), k), -np.inf)
+        self._target_ids = target_ids
+        self._tie_width = 1 / RANKING_SCALE if rounded else 0.0
+        # The excluded pairs as sorted numbers, ending in one that no pair has.
+        self._barred = np.array([np.iinfo(np.int64).max])
+        if "excluded" in subjects.schema.names:
+            found = pc.index_in(subjects["excluded"].flatten(), target_ids)
+            rows = subjects["excluded"].value_parent_indices().filter(found.is_valid())
+            pairs = self._pair_numbers(rows.to_numpy(), found.drop_null().to_numpy())
+            self._barred = np.append(np.sort(pairs), self._barred)
+
+    def floors(self, rows: np.ndarray) -> np.ndarray:
+        """The lowest score that could still enter each of these subjects' lists."""
+        return self.scores[rows, -1] - self._tie_width
+
+    def offer(self, rows: np.ndarray, positions: np.ndarray, vectors: np.ndarray) -> None:
+        """Score targets that are new to the subjects in ``rows``, which must be ascending."""
+        for start in range(0, len(rows), _TILE):
+            tile = rows[start : start + _TILE]
+            scores = self.queries[tile] @ vectors.T
+            hits = np.flatnonzero(scores >= self._cutoffs(tile, scores)[:, None])
+            hit_rows, hit_positions = tile[hits // len(vectors)], positions[hits % len(vectors)]
+            pairs = self._pair_numbers(hit_rows, hit_positions)
+            allowed = self._barred[np.searchsorted(self._barred, pairs)] != pairs
+            if allowed.any():
+                self._merge(hit_rows[allowed], hit_positions[allowed], scores.take(hits[allowed]))
+
+    def as_batch(self) -> pa.RecordBatch:
+        """The lists as ``(subject_id, rank, target_id, score)`` rows."""
+        rows, ranks = np.nonzero(self.scores > -np.inf)
+        return pa.record_batch(
+            {
+                "subject_id": self.subjects["subject_id"].take(rows),
+                "rank": (ranks + 1).astype(np.int32),
+                "target_id": self._target_ids.take(self.positions[rows, ranks]),
+                "score": self.scores[rows, ranks],
+            }
+        )
+
+    def _pair_numbers(self, rows: np.ndarray, positions: np.ndarray | int) -> np.ndarray:
+        return rows * len(self._target_ids) + positions
+
+    def _cutoffs(self, rows: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        """The floors. For a list that is not full yet, one is read off the offered scores."""
+        floors = self.floors(rows)
+        unfilled = np.flatnonzero(floors == -np.inf)
+        if len(unfilled):
+            ends = np.searchsorted(self._barred, self._pair_numbers(rows[unfilled] + [[0], [1]], 0))
+            depth = np.minimum(self.k + ends[1] - ends[0], scores.shape[1])
+            ascending = np.sort(scores[unfilled], axis=1)
+            floors[unfilled] = ascending[np.arange(len(unfilled)), -depth] - self._tie_width
+        return floors
+
+    def _merge(self, rows: np.ndarray, positions: np.ndarray, scores: np.ndarray) -> None:
+        changed, starts, counts = np.unique(rows, return_index=True, return_counts=True)
+        room = (len(changed), counts.max())
+        all_positions = np.hstack([self.positions[changed], np.zeros(room, dtype=np.int64)])
+        all_scores = np.hstack([self.scores[changed], np.full(room, -np.inf)])
+        lines = np.repeat(np.arange(len(changed)), counts)
+        slots = (lines, self.k + np.arange(len(rows)) - starts[lines])
+        all_positions[slots], all_scores[slots] = positions, scores
+        keys = np.rint(all_scores * RANKING_SCALE) if self._tie_width else all_scores
+        best = np.lexsort((all_positions, -keys))[:, : self.k]
+        self.positions[changed] = np.take_along_axis(all_positions, best, axis=1)
+        self.scores[changed] = np.take_along_axis(all_scores, best, axis=1)
