@@ -51,7 +51,7 @@ def two_hop(first: Iterable[tuple], second: Sequence[tuple], excluded: Collectio
                 weights[subject][target].append(weight)
     best = []
     for subject, targets in weights.items():
-        scored = [(target, len(found), sum(found) / len(found)) for target, found in targets.items()]
+        scored = [(key, len(found), sum(found) / len(found)) for key, found in targets.items()]
         scored.sort(key=lambda entry: (-entry[1], -round(entry[2], 6), entry[0]))
         best += [(subject, rank, *entry) for rank, entry in enumerate(scored[:k], start=1)]
     return best

@@ -2,7 +2,7 @@
 
 import json
 import random
-from itertools import cycle
+from itertools import cycle, product
 
 from tests.support import feed_of
 
@@ -80,7 +80,13 @@ def _businesses() -> list[dict]:
         )
     ]
     alike = {"categories": "Bars", "city": "Elm", "state": "AA", "is_open": 1}
-    return varied + [{"business_id": f"m{i}", **alike} for i in range(25)]
+    eateries = [
+        {"business_id": f"e{i}", "categories": listed, "city": "Varnholt", "state": state}
+        for i, (listed, state) in enumerate(
+            product(["Restaurants, Restaurants, ", "Pop-Up Restaurants"], ["QV", "XR", None])
+        )
+    ]
+    return varied + eateries + [{"business_id": f"m{i}", **alike} for i in range(25)]
 
 
 def _feed() -> list[dict]:

@@ -11,7 +11,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from venuelens import limits
 from venuelens.sources.schemas import SCHEMAS
@@ -122,7 +122,7 @@ def sql_rows(data_dir: str, sql: str) -> list[tuple]:
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     """Check names, types and rows of a result against SQL."""
     expected = run_sql(data_dir, sql)
-    assert result.dtypes == result.sparkSession.createDataFrame(expected.slice(0, 1)).dtypes
+    assert result.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
     assert_close(rows(result), _sorted_rows(expected))
 
 

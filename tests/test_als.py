@@ -46,7 +46,8 @@ def assert_same_vectors(actual: dict, expected: dict, tolerance: float) -> None:
 def assert_same_scores(actual: list[tuple], expected: list[tuple], tolerance=1e-3) -> None:
     """Lists of separately trained models agree in their scores; near-ties may swap places."""
     ranked_lists(actual)
-    assert_close(*([(s, rank, x) for s, rank, _, x in side] for side in (actual, expected)), tolerance)
+    scores = ([(subject, rank, x) for subject, rank, _, x in side] for side in (actual, expected))
+    assert_close(*scores, tolerance)
 
 
 class TestSmallModels:
@@ -173,7 +174,8 @@ class TestNamedQueries:
                 asker = {(request, user, len(offered)): users[user]}
                 expected += brute_force.best_targets(asker, offered, 7)
         actual = rows(als.search_personalized(spark, data_dir))
-        assert_same_scores([((r, user, n), rank, b, x) for r, rank, user, n, b, x in actual], expected)
+        listed = [((request, user, n), rank, b, x) for request, rank, user, n, b, x in actual]
+        assert_same_scores(listed, expected)
 
     def test_implicit_predictions_cover_the_warm_test_reviews(self, spark, data_dir):
         actual = rows(als.als_test_predictions(spark, data_dir))

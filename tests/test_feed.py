@@ -23,7 +23,8 @@ def test_exactly_the_lines_of_standard_json_are_accepted(spark):
     whole = json.dumps({**REVIEW, "client": {"tags": [1, None, "x"]}})
     endings = [" ", "\r\n", "x", "}", "]", ",", whole, f",{whole}", ',"a":1', "],[1", " "]
     lines = [whole + ending for ending in endings] + [whole[:n] for n in range(1, len(whole))]
-    lines += ["{'a':1}", '{"a":NaN}', '{"a":01}', '{"a":1,}', "{a:1}", '{"text":"\t"}', '""', "[{}]"]
+    lines += ["{'a':1}", '{"a":NaN}', '{"a":01}', '{"a":1,}', "{a:1}", '{"text":"\t"}']
+    lines += ['""', "[{}]"]
     draw = random.Random(0)
     for _ in range(3_000):
         at = draw.randrange(len(whole))

@@ -97,7 +97,8 @@ class TestTriangles:
         across = [(a, b) for a in range(150) for b in range(150, 300)]
         inside = [(a, b) for a, b in combinations(range(150), 2) if (a + b) % 2]
         links = across + random.Random(0).sample(inside, n_inner_links)
-        totals = Neighborhoods.of(small_table(spark, links, "src long, dst long")).estimated_totals()
+        edges = small_table(spark, links, "src long, dst long")
+        totals = Neighborhoods.of(edges).estimated_totals()
         assert totals.first().n_triangles == pytest.approx(150 * n_inner_links, rel=0.06)
 
     def test_the_named_estimate(self, spark, data_dir):
@@ -120,6 +121,10 @@ class TestStrongComponents:
         actual = dict(rows(strong_components(graph_of(spark, lists)).drop("id")))
         assert actual == brute_force.strong_components(map(str, lists), edges_of(lists))
 
+    def test_unfinished_components_are_never_returned(self, spark):
+        with pytest.raises(RuntimeError, match="not settled"):
+            strong_components(graph_of(spark, EXAMPLE), max_passes=0)
+
     def test_named_queries(self, spark, data_dir, vertices, edges):
         home = brute_force.strong_components(vertices, edges)
         assert dict(rows(friends.strong_components(spark, data_dir))) == home
@@ -161,7 +166,8 @@ class TestTwoHops:
 
     def test_a_hub_with_a_billion_paths_through_it(self, spark):
         fans = [f"u{i:05d}" for i in range(32_000)]
-        profiles = table(spark, "user_profiles", profiles_of({"hub": fans} | {u: ["hub"] for u in fans}))
+        star = {"hub": fans} | {fan: ["hub"] for fan in fans}
+        profiles = table(spark, "user_profiles", profiles_of(star))
         expected = [
             (user, rank, other, 1)
             for user in fans

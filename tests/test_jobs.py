@@ -59,7 +59,8 @@ class TestSearch:
     def test_matches_are_exact_and_the_state_is_optional(self, spark, tmp_path):
         path = write_json_lines(tmp_path / "businesses.json", DAMAGE + self.CATALOG)
         in_state = search_catalog(spark, path, "Bars", "Elm", "AA")
-        assert rows(in_state.select("business_id", "categories")) == [("b1", ["Pizza", "Bars", "Bars"])]
+        listed = rows(in_state.select("business_id", "categories"))
+        assert listed == [("b1", ["Pizza", "Bars", "Bars"])]
         anywhere = search_catalog(spark, path, "Bars", "Elm")
         assert rows(anywhere.select("business_id")) == [("b1",), ("b2",), ("b7",)]
 
@@ -85,7 +86,8 @@ def test_recommendation_job(spark, tmp_path):
         assert [score for _, score in listed] == pytest.approx(scores[:7])
     assert error == {"test": [(None, pytest.approx(2.5, abs=1.5))]}
     for name, lists in (("requested", requested), ("audience", audience)):
-        assert sorted(line.split("\t")[0] for line in text_lines(tmp_path / "out" / name)) == [*lists]
+        subjects = [line.split("\t")[0] for line in text_lines(tmp_path / "out" / name)]
+        assert sorted(subjects) == sorted(lists)
 
 
 def test_influence_report(spark, tmp_path):
@@ -158,7 +160,7 @@ class TestDump:
         assert set_aside == sorted(zip(DAMAGE[1:]))
         assert report["tips", "text"] == (4, 1, 0)
         assert report["tips", "compliment_count"] == (4, 0, None)
-        assert report["businesses", "attributes"] == (38, 8, None)
+        assert report["businesses", "attributes"] == (len(ODD_TABLES["businesses"]), 8, None)
 
     def test_only_fields_with_a_value_are_described(self, spark, dump):
         described = rows(describe_dump(spark, dump))

@@ -8,11 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import plan_of, rows, sql_rows, table
+from tests.support import assert_matches_sql, plan_of, rows, sql_rows, table
 from venuelens.models.text_stars import TextStarsModel
 from venuelens.operators import terms
 from venuelens.operators.dictionaries import dictionary_table, extend_dictionary
-from venuelens.operators.sampling import keyed_sample, random_sample, split_reviews
+from venuelens.operators.sampling import keyed_sample, random_sample, random_split, split_reviews
 from venuelens.plans import exchange, quality, ratings, text
 from venuelens.plans.shared_sql import RATINGS
 from venuelens.sources.tables import small_table
@@ -93,6 +93,17 @@ class TestSampling:
         train, test = split_reviews(keyed_sample(reviews, "review_id", 0.1))
         assert train.count() / test.count() == pytest.approx(4, rel=0.2)
 
+    def test_a_random_split_follows_its_weights_and_seed(self, reviews):
+        weights = {"a": 1, "b": 2, "c": 7}
+        sizes = dict(rows(random_split(reviews, weights).groupBy("subset").count()))
+        assert sizes == pytest.approx({"a": 2_000, "b": 4_000, "c": 14_000}, rel=0.1)
+        first, again, other = (rows(random_split(reviews, weights, seed)) for seed in (1, 1, 2))
+        assert first == again != other
+
+    def test_the_stored_random_split_holds_every_row_once(self, spark, folder):
+        split = ratings.review_random_split(spark, folder).drop("subset")
+        assert_matches_sql(split, folder, f"SELECT {', '.join(split.columns)} FROM reviews")
+
     @pytest.mark.parametrize("fraction", [-0.1, 1.5])
     def test_impossible_fractions_are_refused(self, reviews, fraction):
         with pytest.raises(ValueError):

@@ -43,12 +43,14 @@ class TestCsv:
         records = [(text, 1.5) for text in awkward_texts()]
         original = small_table(spark, records, "id string, stars double")
         write_csv(original, f"{tmp_path}/out", header=False, files=20)
-        assert rows(read_headerless_csv(spark, f"{tmp_path}/out", original.schema)) == rows(original)
+        reloaded = read_headerless_csv(spark, f"{tmp_path}/out", original.schema)
+        assert rows(reloaded) == rows(original)
 
     def test_other_tools_can_read_the_file(self, spark, tmp_path):
         texts = [text for text in awkward_texts() if text]
-        write_csv(small_table(spark, enumerate(texts), "n int, text string"), f"{tmp_path}/o", files=1)
-        (part,) = tmp_path.glob("o/part-*")
+        numbered = small_table(spark, enumerate(texts), "n int, text string")
+        write_csv(numbered, f"{tmp_path}/out", files=1)
+        (part,) = tmp_path.glob("out/part-*")
         with part.open(newline="", encoding="utf-8") as file:
             assert sorted(record["text"] for record in csv.DictReader(file)) == sorted(texts)
 

@@ -179,6 +179,7 @@ def test_the_live_model_follows_the_ratings(spark, tmp_path, feed, run_with_a_st
 
     expected, published = brute_force.best_targets(users, businesses, 10), rows(job.result())
     assert {row[0] for row in published} == set(users)
-    assert_close(*([row for row in side if row[0] in in_last_batch] for side in (published, expected)))
+    renewed = ([row for row in side if row[0] in in_last_batch] for side in (published, expected))
+    assert_close(*renewed)
     job.republish()
     assert_close(rows(job.result()), expected)

@@ -19,12 +19,11 @@ def scaled(vector: str, factors: np.ndarray) -> Column:
 
 def unit_vector(vector: str) -> Column:
     """A vector scaled to length 1. The zero vector stays zero."""
-    return F.aggregate(
-        vector,
-        F.lit(0.0),
-        lambda total, x: total + x * x,
-        lambda total: F.transform(vector, lambda x: F.when(total > 0, x / F.sqrt(total)).otherwise(0.0)),
-    )
+
+    def divided(squares: Column) -> Column:
+        return F.transform(vector, lambda x: F.when(squares > 0, x / F.sqrt(squares)).otherwise(x))
+
+    return F.aggregate(vector, F.lit(0.0), lambda squares, x: squares + x * x, divided)
 
 
 def weighted_sum(weight: str, vector: str, width: int) -> Column:

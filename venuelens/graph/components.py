@@ -10,6 +10,7 @@ Numbers are scrambled, so a long chain of components is cut at random and needs
 from collections import defaultdict
 from collections.abc import Iterable
 from functools import reduce
+from itertools import count, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,12 +25,15 @@ from venuelens.sources.scratch import discard, materialize, materialize_measured
 _HOPS_PER_TABLE = 5
 
 
-def strong_components(graph: FriendGraph) -> DataFrame:
-    """``(id, user_id, component_id)`` for every vertex, naming a component by its least user id."""
+def strong_components(graph: FriendGraph, max_passes: int | None = None) -> DataFrame:
+    """``(id, user_id, component_id)`` for every vertex, naming a component by its least user id.
+
+    If ``max_passes`` are not enough, this raises rather than return unfinished components.
+    """
     # Hashing a single 64-bit number is one-to-one, so scrambled numbers stay distinct.
     edges = graph.edges.where("src != dst").selectExpr("xxhash64(src) src", "xxhash64(dst) dst")
     vertices = graph.vertices.select("id", "user_id", F.xxhash64("id").alias("vertex"))
-    rooted = vertices.join(_roots(edges), "vertex", "left").selectExpr(
+    rooted = vertices.join(_roots(edges, max_passes), "vertex", "left").selectExpr(
         "id", "user_id", "coalesce(root, vertex) AS root"
     )
     rooted = materialize(rooted, "components")
@@ -53,12 +57,12 @@ def component_summary(graph: FriendGraph, components: DataFrame) -> DataFrame:
     )
 
 
-def _roots(edges: DataFrame) -> DataFrame:
+def _roots(edges: DataFrame, max_passes: int | None) -> DataFrame:
     """``(vertex, root)``, with one root per component. Vertices on no cycle may be missing."""
     spark = edges.sparkSession
     fits_one_task = F.col("n_edges") <= ROWS_PER_TASK.of(spark)
     settled = []
-    while True:
+    for _ in islice(count(), max_passes):
         labels = _reach_labels(edges)
         settled.append(labels.where("ancestor = descendant").select("id", "ancestor"))
         open_edges = _edges_within_parts(edges, labels)
@@ -73,6 +77,7 @@ def _roots(edges: DataFrame) -> DataFrame:
         if found["n_small"] == found["n_rows"]:
             return reduce(DataFrame.union, settled).toDF("vertex", "root")
         edges = parts.where(~fits_one_task).select("src", "dst")
+    raise RuntimeError(f"The components were not settled after {max_passes} passes.")
 
 
 def _reach_labels(edges: DataFrame) -> DataFrame:

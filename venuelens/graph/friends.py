@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from venuelens.functions.lists import friend_list
 from venuelens.operators.numbering import with_surrogate_ids
-from venuelens.operators.skew import lookup
+from venuelens.operators.skew import Salting, lookup
 from venuelens.sources.scratch import materialize
 
 
@@ -27,9 +27,11 @@ class FriendGraph:
         """Build and store the graph, so that several algorithms can share it."""
         vertices = with_surrogate_ids(members(profiles), "id")
         numbers = vertices.select("user_id", "id")
+        # Listers are numbered before their lists are expanded, so only one join sees every entry.
         listers = lookup(profiles.select("user_id", "friends"), numbers, "user_id")
-        entries = listers.select("id", F.explode(friend_list())).toDF("src", "user_id")
-        edges = lookup(entries, numbers.toDF("user_id", "dst"), "user_id").select("src", "dst")
+        entries = listers.select("id", F.explode(friend_list())).toDF("src", "dst_id")
+        salting = Salting.measure(listed_friends(profiles), "dst_id", dimension=numbers)
+        edges = salting.join(entries, numbers.toDF("dst_id", "dst")).select("src", "dst")
         return cls(vertices, materialize(edges, "edges"))
 
     def with_profiles(self, metric: DataFrame) -> DataFrame:

@@ -33,16 +33,21 @@ def quick_pagerank(graph: FriendGraph, tolerance: float = 0.1, reset: float = RE
     is_active = F.col("delta") > tolerance + _SLACK
     received = (F.sum(F.col("delta") * F.col("share")) * (1 - reset)).alias("delta")
     deltas = [graph.vertices.select("id", F.lit(reset).alias("delta"))]
+    n_vertices = graph.vertices.count()
+    total = reset * n_vertices
     with sending_along(_shares(graph.edges.withColumn("weight", F.lit(1.0)))) as send:
         while True:
             sent = send(deltas[-1].where(is_active))
             step = sent.groupBy("dst").agg(received).withColumnRenamed("dst", "id")
-            delta, found = materialize_measured(step, "deltas", n_active=F.count_if(is_active))
+            delta, found = materialize_measured(
+                step, "deltas", n_active=F.count_if(is_active), total=F.sum("delta")
+            )
             deltas.append(delta)
+            total += found["total"] or 0.0
             if not found["n_active"]:
                 break
-    totals = reduce(DataFrame.unionByName, deltas).groupBy("id").agg(F.sum("delta").alias("value"))
-    return _normalized(totals)
+    pagerank = F.sum("delta") * n_vertices / total
+    return reduce(DataFrame.union, deltas).groupBy("id").agg(pagerank.alias("pagerank"))
 
 
 def fan_weighted_edges(graph: FriendGraph) -> DataFrame:
@@ -81,7 +86,8 @@ def converged_pagerank(
             stored = iterates
             values, largest_change = _extrapolate(iterates, overlaps)
             if largest_change <= allowed_change:
-                return _normalized(values)
+                mean = values.agg(F.avg("value")).scalar()
+                return values.select("id", (F.col("value") / mean).alias("pagerank"))
 
 
 def _shares(edges: DataFrame) -> DataFrame:
@@ -91,11 +97,6 @@ def _shares(edges: DataFrame) -> DataFrame:
     return lookup(carrying, totals, "src").selectExpr("src", "dst", "weight / total AS share")
 
 
-def _normalized(values: DataFrame) -> DataFrame:
-    mean = values.agg(F.avg("value")).scalar()
-    return values.select("id", (F.col("value") / mean).alias("pagerank"))
-
-
 def _change(step: int) -> str:
     return f"(x{step + 1} - x{step})"
 

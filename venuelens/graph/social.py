@@ -89,9 +89,9 @@ def sampling_summary(graph: FriendGraph, percents: Sequence[int]) -> DataFrame:
     }
     drawn = draws.select(F.lit("n_users").alias("shape"), "draw")
     for name, rows in shapes.items():
-        with_draws = lookup_each(rows, {end: draws.toDF(end, f"draw_{end}") for end in rows.columns})
+        of_ends = {end: draws.toDF(end, f"draw_{end}") for end in rows.columns}
         highest = F.greatest(*[f"draw_{end}" for end in rows.columns])
-        drawn = drawn.union(with_draws.select(F.lit(name), highest))
+        drawn = drawn.union(lookup_each(rows, of_ends).select(F.lit(name), highest))
     counts = ["n_users", *shapes]
     summary = (
         drawn.withColumn("sample_percent", F.explode(F.lit(list(percents))))

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from venuelens.limits import HUB_DEGREE
 from venuelens.operators.ranking import falling, take_heads, top_per_group
-from venuelens.operators.skew import lookup
-from venuelens.sources.scratch import materialize, materialize_measured
+from venuelens.operators.skew import Salting, lookup, lookup_each
+from venuelens.sources.scratch import materialize
 
 _ENDS = ["subject", "target"]
 
@@ -31,9 +31,8 @@ def best_two_hop(first: DataFrame, second: DataFrame, excluded: DataFrame, k: in
     steps with a ``weight``. The ``(subject, target)`` pairs of ``excluded`` are never offered.
     """
     fan_out = second.groupBy("via").agg(F.count("*").alias("fan_out"))
-    is_hub = F.col("fan_out") > HUB_DEGREE.of(first.sparkSession)
-    hubs, found = materialize_measured(fan_out.where(is_hub), "hubs")
-    if found["n_rows"]:
+    if smallest_hub := _smallest_hub(fan_out):
+        hubs = materialize(fan_out.where(F.col("fan_out") >= smallest_hub), "hubs")
         candidates = _candidates_with_hubs(first, second, excluded, hubs, k)
     else:
         candidates = _merged(_paths(first, second), excluded)
@@ -42,6 +41,23 @@ def best_two_hop(first: DataFrame, second: DataFrame, excluded: DataFrame, k: in
     return best.select("subject", "rank", "target", "n_paths", "weight")
 
 
+def _smallest_hub(fan_out: DataFrame) -> int | None:
+    """The degree from which someone is a hub, or None if no one is.
+
+    Above the configured degree, hubs are admitted from the top until they would outnumber their
+    own degree. With ``m`` steps, neither a list of hubs nor the list of anyone else then grows
+    beyond that setting or ``sqrt(m)``. There are at most ``sqrt(2m)`` different degrees to fetch.
+    """
+    large = fan_out.where(F.col("fan_out") > HUB_DEGREE.of(fan_out.sparkSession))
+    smallest, n_hubs = None, 0
+    for degree, n_people in sorted(large.groupBy("fan_out").count().collect(), reverse=True):
+        n_hubs += n_people
+        if n_hubs > degree:
+            break
+        smallest = degree
+    return smallest
+
+
 def _best_first() -> list[Column]:
     return [F.desc("n_paths"), falling("weight"), F.asc("target")]
 
@@ -77,15 +93,17 @@ def _candidates_with_hubs(
     nominees = _nominees(subjects, targets, from_hubs).selectExpr(*_ENDS, "0L n_paths", "0D weight")
     ordinary = _paths(first, lookup(second, hubs, "via", "left_anti"))
     pairs = materialize(_merged(ordinary.unionByName(nominees), excluded), "candidates")
-    pairs = lookup(pairs, subjects.select("subject", "hubs"), "subject", "left")
-    pairs = lookup(pairs, targets.select("target", "steps"), "target", "left")
-    return _with_shared_hubs(pairs).selectExpr(
+    of_ends = {
+        "subject": subjects.select("subject", "hubs"),
+        "target": targets.select("target", "steps"),
+    }
+    return _with_shared_hubs(lookup_each(pairs, of_ends, "left")).selectExpr(
         *_ENDS, "n_paths + n_shared AS n_paths", "weight + shared_weight AS weight"
     )
 
 
 def _subjects_of_hubs(to_hubs: DataFrame, excluded: DataFrame, k: int) -> DataFrame:
-    """Each subject's ``hubs``, largest first, and the ``depth`` that yields ``k`` allowed targets."""
+    """Each subject's ``hubs``, largest first, and a ``depth`` that holds ``k`` allowed rows."""
     by_size = F.sort_array(F.collect_list(F.struct("fan_out", "via")), asc=False)
     subjects = to_hubs.groupBy("subject").agg(by_size["via"].alias("hubs"))
     counted = subjects.join(excluded.groupBy("subject").count(), "subject", "left")
@@ -110,7 +128,9 @@ def _with_shared_hubs(pairs: DataFrame) -> DataFrame:
     # Most pairs share no hub, and the cheap test spares them the two loops.
     shares_any = F.arrays_overlap("hubs", "steps.via")
     count = F.size(F.array_intersect("hubs", "steps.via"))
-    weight = F.expr("aggregate(steps, 0D, (sum, s) -> sum + if(array_contains(hubs, s.via), s.weight, 0))")
+    weight = F.expr(
+        "aggregate(steps, 0D, (total, s) -> total + if(array_contains(hubs, s.via), s.weight, 0))"
+    )
     return pairs.withColumns(
         {
             "n_shared": F.when(shares_any, count).otherwise(0),
@@ -133,7 +153,7 @@ def _nominees(subjects: DataFrame, targets: DataFrame, from_hubs: DataFrame) ->
 
 
 def _rankings_of_combinations(subjects: DataFrame, targets: DataFrame) -> DataFrame:
-    """Per combination of hubs, the leading targets of each class that shares two or more of them."""
+    """Per combination of hubs, the leading targets of each class that shares several."""
     combinations = (
         subjects.where("size(hubs) > 1")
         .groupBy(F.col("subject_class").alias("ranking"), "hubs")
@@ -142,16 +162,14 @@ def _rankings_of_combinations(subjects: DataFrame, targets: DataFrame) -> DataFr
     members = targets.where("size(steps) > 1")
     classes = members.select("target_class", "steps").distinct()
     # Of two shared hubs at least one is not the combination's largest, so that one is skipped.
-    touching = lookup(
-        combinations.withColumn("via", F.expr("explode(slice(hubs, 2, size(hubs)))")),
-        classes.withColumn("via", F.explode("steps.via")),
-        "via",
-    )
+    seeking = combinations.withColumn("via", F.expr("explode(slice(hubs, 2, size(hubs)))"))
+    salting = Salting.measure(seeking, "via", matches_per_row=HUB_DEGREE.of(seeking.sparkSession))
+    touching = salting.join(seeking, classes.withColumn("via", F.explode("steps.via")))
     related = (
         _with_shared_hubs(touching)
         .where("n_shared > 1")
         .groupBy("ranking", "target_class", "depth")
         .agg(F.max("n_shared").alias("n_paths"), F.expr("max(shared_weight / n_shared) AS weight"))
     )
-    heads = take_heads(related, members.select("target_class", "target"), "target_class", ["target"])
+    heads = take_heads(related, members.drop("steps"), "target_class", ["target"])
     return heads.select("ranking", "target", "n_paths", "weight")

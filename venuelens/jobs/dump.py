@@ -37,7 +37,8 @@ def load_dump(spark: SparkSession, dump_path: str, output_path: str) -> DataFram
 
     def load(entity: str) -> DataFrame:
         table = loaded_table(spark, output_path, entity)
-        with cached(read_json_lines(spark, entity_path(dump_path, entity), SCHEMAS[entity])) as lines:
+        lines = read_json_lines(spark, entity_path(dump_path, entity), SCHEMAS[entity])
+        with cached(lines):
             malformed_table(spark, output_path, entity).replace(lines.dropna(subset=CORRUPT_RECORD))
             table.replace(lines.where(F.isnull(CORRUPT_RECORD)))
         return column_profile(table.read()).select(F.lit(entity).alias("entity"), "*")

@@ -27,7 +27,9 @@ def review_table(spark: SparkSession, path: str) -> StoredTable:
     return StoredTable(spark, path, schema, key=("review_id",))
 
 
-def merge_feed(spark: SparkSession, reviews_path: str, feed_path: str, table_path: str) -> DataFrame:
+def merge_feed(
+    spark: SparkSession, reviews_path: str, feed_path: str, table_path: str
+) -> DataFrame:
     """Merge the feed's new and edited reviews into a stored table, and return all its rows.
 
     The first run fills the table from the dumped reviews. A merge compares only ids and dates

@@ -80,7 +80,8 @@ def report_lines(boards: DataFrame, k: int = LONG_LIST) -> DataFrame:
     for position, (section, (heading, sentence, value_type)) in enumerate(SECTIONS.items()):
         top = position * section_height
         fixed += [(top, ""), (top + 1, heading.format(k=k))]
-        text = F.format_string(f"\t{sentence}", on_one_line("name"), F.col("value").cast(value_type))
+        value = F.col("value").cast(value_type)
+        text = F.format_string(f"\t{sentence}", on_one_line("name"), value)
         numbered = F.struct((F.col("rank") + top + 1).alias("line_no"), text.alias("line"))
         sentences.append(F.when(F.col("section") == section, numbered))
     ranks = boards.select(F.coalesce(*sentences).alias("sentence")).select("sentence.*")

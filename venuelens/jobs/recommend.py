@@ -39,8 +39,8 @@ def deliver_recommendations(
     require_unused(spark, output_path)
     if not isinstance(user_ids, DataFrame):
         user_ids = small_table(spark, zip(user_ids), "user_id string")
-    reviews = random_sample(usable_ratings(read_entity(spark, input_path, "reviews")), fraction, seed)
-    ratings = materialize(with_subset(reviews).drop("review_id"), "ratings")
+    reviews = random_sample(read_entity(spark, input_path, "reviews"), fraction, seed)
+    ratings = materialize(with_subset(usable_ratings(reviews)).drop("review_id"), "ratings")
     model = fit_als(ratings.where("subset = 'train'"), AlsSettings(seed=seed))
 
     error = prediction_error(model.predict(ratings.where("subset = 'test'")), "stars")
@@ -51,10 +51,11 @@ def deliver_recommendations(
         "audience": model.audiences(SHORT_LIST, businesses=of_users(ratings, user_ids)),
         "rmse": error.selectExpr("'test'", "1", "string(NULL)", "rmse"),
     }
-    stacked = reduce(DataFrame.union, [rows.select(F.lit(name), "*") for name, rows in sections.items()])
-    results = write_table(
-        stacked.toDF("section", "subject_id", "rank", "target_id", "value"), f"{output_path}/results"
-    )
+    labeled = [
+        rows.select(F.lit(name), "*").toDF("section", "subject_id", "rank", "target_id", "value")
+        for name, rows in sections.items()
+    ]
+    results = write_table(reduce(DataFrame.union, labeled), f"{output_path}/results")
     for name in ("requested", "audience"):
         section = results.where(F.col("section") == name).withColumnRenamed("value", "score")
         write_list_lines(pack_lists(section, "subject_id", "target_id"), f"{output_path}/{name}")

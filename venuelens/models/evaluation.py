@@ -31,7 +31,7 @@ def squared_error(label: str, prediction: str = "prediction") -> Column:
 
 
 def prediction_error(scored: DataFrame, label: str, *by: str) -> DataFrame:
-    """``n_scored``, the summed ``squared_error`` and the ``rmse``; both errors null without rows."""
+    """``n_scored``, the summed ``squared_error`` and the ``rmse``, null without any row."""
     return scored.groupBy(*by).agg(
         F.count("*").alias("n_scored"),
         F.sum(squared_error(label)).alias("squared_error"),

@@ -12,7 +12,9 @@ from venuelens.retrieval.best import best_targets
 from venuelens.sources.stored import StoredTable
 
 PARTNER = {"user": "business", "business": "user"}
-USER_LISTS_SCHEMA = "user_id string, recommendations array<struct<business_id string, score double>>"
+USER_LISTS_SCHEMA = (
+    "user_id string, recommendations array<struct<business_id string, score double>>"
+)
 
 
 def factor_table(spark: SparkSession, path: str) -> StoredTable:
@@ -72,7 +74,7 @@ class FactorModel:
         return self._best_partners("business", k, businesses, None)
 
     def similar_businesses(self, k: int) -> DataFrame:
-        """For each business, the ``k`` others whose vectors have the highest cosine with its own."""
+        """For each business, the ``k`` others whose vectors are closest to its own by cosine."""
         directions = self.vectors("business").withColumn("features", unit_vector("features"))
         itself = directions.select("business_id", "business_id").toDF("subject_id", "target_id")
         nearest = best_targets(directions, directions, k, excluded=itself)

@@ -54,7 +54,8 @@ class VectorSolver:
         """
         rank, regularization = self._settings.rank, self._settings.regularization
         background = gram_matrix(partners, rank) if self._settings.implicit else 0.0
-        rated = self._by_partner.join(self._ratings, partners.select(*self._by_partner.on, "features"))
+        partners = partners.select(*self._by_partner.on, "features")
+        rated = self._by_partner.join(self._ratings, partners)
         # Vectors are smaller than their outer products, so they are shuffled before summing.
         placed = self._by_subject.spread(rated).repartition(*self._by_subject.keys)
         equations = placed.groupBy(self._id).agg(*self._sums(), F.count("*").alias("n_ratings"))

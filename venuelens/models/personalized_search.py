@@ -21,7 +21,8 @@ def personalized_matches(
     asked = distinct_requests(requests, "user_id")
     asked = asked.select("request_id", "user_id", F.to_json("search").alias("group"))
     askers = lookup(asked.select("group", "user_id").distinct(), model.vectors("user"), "user_id")
-    index = search_index(businesses.join(model.vectors("business"), "business_id"), "business_id", "features")
+    trained = businesses.join(model.vectors("business"), "business_id")
+    index = search_index(trained, "business_id", "features")
     index = index.select(F.to_json("search").alias("group"), "business_id", "features")
     candidates = lookup(index, asked.select("group").distinct(), "group", "left_semi")
     candidates = materialize(candidates, "candidates")

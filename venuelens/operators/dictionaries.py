@@ -18,7 +18,7 @@ KINDS = ("user", "business")
 
 @dataclass(frozen=True)
 class IdDictionary:
-    """``(kind, entity_id, n_rows, idx)`` entries, numbered from 0 in each kind, and their counts."""
+    """``(kind, entity_id, n_rows, idx)`` entries, numbered from 0 per kind, and their counts."""
 
     entries: DataFrame
     sizes: Counter

@@ -52,7 +52,7 @@ def parse_lines(feed: DataFrame) -> DataFrame:
 
 
 def judge_lines(feed: DataFrame) -> DataFrame:
-    """Every line's review columns. A rejected one also has its ``line`` and the first ``reason``."""
+    """Every line's review columns. A rejected one keeps its ``line`` and gets a ``reason``."""
     lacks_id = F.isnull("review_id") | F.isnull("user_id") | F.isnull("business_id")
     reason = (
         F.when(is_blank("line"), "blank")
@@ -85,7 +85,7 @@ def profile_fields(feed: DataFrame) -> DataFrame:
     Only a field that holds nothing but objects is entered; its inner fields are named
     ``outer.inner``. Each level of nesting works on the objects set aside by the level above.
     """
-    objects = feed.select(F.lit("").alias("prefix"), parse_object("line", _MEMBERS).alias("members"))
+    objects = feed.select(F.lit(""), parse_object("line", _MEMBERS)).toDF("prefix", "members")
     levels = []
     while True:
         values = _members(objects)

@@ -70,9 +70,9 @@ def audit_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
         .groupBy("field")
         .agg(
             F.sum("count").alias("n_values"),
-            F.expr("sum(count) FILTER (WHERE value IS NULL)").alias("n_null"),
+            F.expr("sum(count) FILTER (WHERE value IS NULL) AS n_null"),
             F.count("value").alias("n_distinct"),
-            F.expr("sum(count) FILTER (WHERE value IS NOT NULL AND NOT is_known)").alias("n_unknown"),
+            F.expr("sum(count) FILTER (WHERE value IS NOT NULL AND NOT is_known) AS n_unknown"),
         )
     )
     whole = with_every_label(report, "field", list(fields), zeros=report.columns[1:])

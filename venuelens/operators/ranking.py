@@ -12,11 +12,13 @@ from venuelens.operators.skew import lookup
 # nudge makes exact halves round away from zero.
 RANKING_SCALE = 1e6 * (1 + 1e-15)
 
-# The length of published lists and leaderboards, and of lists made for one request.
+# The length of published lists and leaderboards, of lists made for one request, and of a page.
 LONG_LIST = 10
 SHORT_LIST = 7
+PAGE_SIZE = 20
 
-_PAGE_ROWS = 10_000
+# A deep request is fetched in stretches of this many rows, each by any task.
+_STRETCH = 10_000
 
 
 def falling(score: str) -> Column:
@@ -55,9 +57,9 @@ def take_heads(
     positions = (
         lookup(requests.where("depth > 0"), extents, on)
         .withColumn("_last", F.expr("least(_last, _first + depth - 1)"))
-        .withColumn("_first", F.expr(f"explode(sequence(_first, _last, {_PAGE_ROWS}))"))
+        .withColumn("_first", F.expr(f"explode(sequence(_first, _last, {_STRETCH}))"))
         .repartition(*requests.columns, "_first")
-        .withColumn("_last", F.expr(f"least(_last, _first + {_PAGE_ROWS - 1})"))
+        .withColumn("_last", F.expr(f"least(_last, _first + {_STRETCH - 1})"))
         .select(*requests.columns, F.explode(F.sequence("_first", "_last")).alias("idx"))
     )
     return lookup(positions, numbered.drop(on), "idx").drop("idx")

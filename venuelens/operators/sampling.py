@@ -5,7 +5,8 @@ and adding rows never moves an old one. Samples and splits use different salts,
 sample would fall wholly into the training set.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +34,22 @@ def random_sample(rows: DataFrame, fraction: float, seed: int = DEFAULT_SEED) ->
     return rows if fraction == 1 else rows.sample(False, float(fraction), seed)
 
 
+def random_split(
+    rows: DataFrame, weights: Mapping[str, float], seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Label each row with a ``subset`` drawn independently, in proportion to the weights.
+
+    Unlike ``randomSplit`` this takes one scan and no sort. Store the result before using its
+    subsets apart, because the draw depends on the order of the rows.
+    """
+    if not weights or min(weights.values()) <= 0:
+        raise ValueError("Every subset needs a positive weight.")
+    *edges, total = accumulate(weights.values())
+    position = sum(((F.col("subset") >= edge / total).cast("int") for edge in edges), F.lit(0))
+    drawn = rows.withColumn("subset", F.rand(seed))
+    return drawn.withColumn("subset", F.get(F.lit(list(weights)), position))
+
+
 def keyed_sample(rows: DataFrame, key: str, fraction: float) -> DataFrame:
     """Keep all rows of a share of the keys. A larger fraction only adds rows."""
     _check_fraction(fraction)

@@ -11,12 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuelens.functions.lists import split_list
-from venuelens.operators.ranking import falling, top_per_group
+from venuelens.operators.ranking import PAGE_SIZE, falling, top_per_group
 from venuelens.operators.ratings import business_ratings
 from venuelens.operators.skew import lookup
 
-PAGE_SIZE = 20
-
 
 def find_businesses(
     businesses: DataFrame, category: str, city: str | None = None, state: str | None = None

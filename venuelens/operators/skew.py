@@ -27,16 +27,23 @@ class Salting:
     heavy_keys: DataFrame | None = None
 
     @classmethod
-    def measure(cls, rows: DataFrame, *on: str, dimension: DataFrame | None = None) -> "Salting":
+    def measure(
+        cls,
+        rows: DataFrame,
+        *on: str,
+        dimension: DataFrame | None = None,
+        matches_per_row: int = 1,
+    ) -> "Salting":
         """Find the keys with more rows than one task should take, in one narrow pass.
 
         The pass is skipped for a small input, and for a ``dimension`` that will be broadcast.
+        Where a row finds many matches, a task takes that many times fewer rows.
         """
         spark = rows.sparkSession
-        is_small = input_bytes(rows) <= SMALL_INPUT_BYTES.of(spark)
+        is_small = input_bytes(rows) * matches_per_row <= SMALL_INPUT_BYTES.of(spark)
         if is_small or (dimension is not None and will_broadcast(dimension)):
             return cls(on)
-        shards = F.ceil(F.col("count") / ROWS_PER_TASK.of(spark))
+        shards = F.ceil(F.col("count") * matches_per_row / ROWS_PER_TASK.of(spark))
         heavy = (
             rows.groupBy(*on)
             .count()
@@ -96,7 +103,9 @@ def lookup(
     return Salting.measure(rows, *keys, dimension=dimension).join(rows, dimension, how)
 
 
-def lookup_each(rows: DataFrame, dimensions: Mapping[str, DataFrame], how: str = "inner") -> DataFrame:
+def lookup_each(
+    rows: DataFrame, dimensions: Mapping[str, DataFrame], how: str = "inner"
+) -> DataFrame:
     """Look up several key columns in turn. All are measured first, so no join runs twice."""
     saltings = [Salting.measure(rows, key, dimension=table) for key, table in dimensions.items()]
     for salting, table in zip(saltings, dimensions.values()):

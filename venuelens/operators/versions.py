@@ -51,7 +51,7 @@ def latest_versions(
 def superseding(
     incoming: DataFrame, stored: DataFrame, key: Sequence[str] = ("review_id",)
 ) -> DataFrame:
-    """The incoming winners that are new or beat the stored row, which they carry as ``replaced``."""
+    """The incoming winners that are new or beat a stored row, which is kept as ``replaced``."""
     old = stored.select(*key, F.struct(*stored.columns).alias("replaced"))
     contest = latest_versions(incoming, key).join(old, list(key), "left")
     old_recency = F.struct("replaced.date", "replaced.line_id")

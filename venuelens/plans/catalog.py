@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from venuelens.operators import search
 from venuelens.operators.profiling import activity_profile
-from venuelens.operators.ranking import LONG_LIST, top_overall
+from venuelens.operators.ranking import LONG_LIST, PAGE_SIZE, top_overall
 from venuelens.plans.inputs import read_ratings
 from venuelens.plans.shared_sql import MATCHES, RATINGS
 from venuelens.sources.tables import read_dump_tables, read_table
@@ -13,7 +13,7 @@ from venuelens.sources.tables import read_dump_tables, read_table
 def business_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the address, attributes and categories of the first page of businesses, by id."""
     businesses = read_table(spark, data_dir, "businesses")
-    first = top_overall(businesses, ["business_id"], search.PAGE_SIZE)
+    first = top_overall(businesses, ["business_id"], PAGE_SIZE)
     return first.select("rank", "business_id", "address", "attributes", "categories")
 
 
@@ -23,6 +23,19 @@ SELECT row_number() OVER (ORDER BY business_id)::INT AS rank,
 FROM businesses QUALIFY rank <= 20"""
 
 
+def business_search_any_state(
+    spark: SparkSession, data_dir: str, category: str = "Restaurants", city: str = "Varnholt"
+) -> DataFrame:
+    """Find the businesses of a category in every city of one name, whatever its state."""
+    return search.find_businesses(read_table(spark, data_dir, "businesses"), category, city)
+
+
+BUSINESS_SEARCH_ANY_STATE_SQL = """
+SELECT * REPLACE (string_split(categories, ', ') AS categories) FROM businesses
+WHERE list_contains(string_split(businesses.categories, ', '), 'Restaurants')
+  AND city = 'Varnholt'"""
+
+
 def business_search_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """List all businesses that match each distinct logged search."""
     return search.match_searches(

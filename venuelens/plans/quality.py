@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from venuelens.operators import profiling
+from venuelens.operators.ranking import PAGE_SIZE, top_overall
 from venuelens.sources.tables import read_dump_tables, read_table
 
 
@@ -11,27 +12,24 @@ def dump_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.audit_keys(read_dump_tables(spark, data_dir))
 
 
-DUMP_KEY_AUDIT_SQL = """
-WITH b AS (SELECT business_id FROM businesses), u AS (SELECT user_id FROM user_profiles),
-listed AS (
-    SELECT unnest(string_split(friends, ', ')) AS id FROM user_profiles WHERE friends != 'None'),
-ids(field, id, is_pointer, is_known) AS (
-    SELECT 'businesses.business_id', business_id, false, true FROM businesses
-    UNION ALL SELECT 'user_profiles.user_id', user_id, false, true FROM user_profiles
-    UNION ALL SELECT 'reviews.review_id', review_id, false, true FROM reviews
-    UNION ALL SELECT 'photos.photo_id', photo_id, false, true FROM photos
-    UNION ALL SELECT 'reviews.business_id', business_id, true, business_id IN (FROM b) FROM reviews
-    UNION ALL SELECT 'tips.business_id', business_id, true, business_id IN (FROM b) FROM tips
-    UNION ALL SELECT 'photos.business_id', business_id, true, business_id IN (FROM b) FROM photos
-    UNION ALL
-    SELECT 'checkins.business_id', business_id, true, business_id IN (FROM b) FROM checkins
-    UNION ALL SELECT 'reviews.user_id', user_id, true, user_id IN (FROM u) FROM reviews
-    UNION ALL SELECT 'tips.user_id', user_id, true, user_id IN (FROM u) FROM tips
-    UNION ALL SELECT 'user_profiles.friends', id, true, id IN (FROM u) FROM listed)
-SELECT field, count(*) AS n_values, count(*) - count(id) AS n_null,
-       count(DISTINCT id) AS n_distinct,
-       CASE WHEN is_pointer THEN count(id) FILTER (NOT is_known) END AS n_unknown
-FROM ids GROUP BY field, is_pointer"""
+def _audit_sql(field: str, key: str) -> str:
+    known_ids = f"SELECT {key} FROM {key.split('.')[0]}"
+    n_unknown = "NULL" if field == key else f"count({field}) FILTER ({field} NOT IN ({known_ids}))"
+    rows = field.split(".")[0]
+    if field == "user_profiles.friends":
+        rows = """(SELECT unnest(string_split(friends, ', ')) AS friends
+                   FROM user_profiles WHERE user_profiles.friends != 'None') user_profiles"""
+    return f"""
+        SELECT '{field}' AS field, count(*) AS n_values, count(*) - count({field}) AS n_null,
+               count(DISTINCT {field}) AS n_distinct, ({n_unknown})::BIGINT AS n_unknown
+        FROM {rows}"""
+
+
+DUMP_KEY_AUDIT_SQL = " UNION ALL ".join(
+    _audit_sql(field, key)
+    for key, pointers in profiling.KEYS_AND_POINTERS.items()
+    for field in (key, *pointers)
+)
 
 
 def approx_entity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,3 +42,43 @@ def approx_activity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.activity_quantiles(
         read_table(spark, data_dir, "reviews"), read_table(spark, data_dir, "user_profiles")
     )
+
+
+def _preview(rows: DataFrame, *columns: str) -> DataFrame:
+    return top_overall(rows.select(*columns), columns, PAGE_SIZE).select("rank", *columns)
+
+
+def _preview_sql(table: str, *columns: str) -> str:
+    order = ", ".join(f"{column} NULLS FIRST" for column in columns)
+    return f"""
+        SELECT row_number() OVER (ORDER BY {order})::INT AS rank, {", ".join(columns)}
+        FROM {table} QUALIFY rank <= 20"""
+
+
+_SHOWN_OF_REVIEWS = ("review_id", "funny", "business_id", "user_id", "stars")
+_SHOWN_OF_PROFILES = (
+    "user_id",
+    "compliment_cool",
+    "compliment_note",
+    "elite",
+    "fans",
+    "friends",
+    "useful",
+    "member_since",
+)
+
+
+def review_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show who rated what in the first page of reviews, by id, to check a load by eye."""
+    return _preview(read_table(spark, data_dir, "reviews"), *_SHOWN_OF_REVIEWS)
+
+
+REVIEW_PREVIEW_SQL = _preview_sql("reviews", *_SHOWN_OF_REVIEWS)
+
+
+def user_profile_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the standing and friends in the first page of profiles, by id."""
+    return _preview(read_table(spark, data_dir, "user_profiles"), *_SHOWN_OF_PROFILES)
+
+
+USER_PROFILE_PREVIEW_SQL = _preview_sql("user_profiles", *_SHOWN_OF_PROFILES)

@@ -8,7 +8,7 @@ from venuelens.operators import dictionaries, ratings
 from venuelens.operators.feed import valid_reviews
 from venuelens.operators.numbering import with_surrogate_ids
 from venuelens.operators.ranking import SHORT_LIST
-from venuelens.operators.sampling import keyed_sample, split_reviews, with_subset
+from venuelens.operators.sampling import keyed_sample, random_split, split_reviews, with_subset
 from venuelens.operators.skew import lookup
 from venuelens.plans.inputs import read_ratings
 from venuelens.plans.shared_sql import FEED, RATINGS, key_fraction_sql
@@ -138,8 +138,15 @@ SELECT review_id, user_id, business_id, stars,
 FROM reviews"""
 
 
+def review_random_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the reviews 80/20 by seeded chance, row by row, and store the two sets apart."""
+    reviews = read_table(spark, data_dir, "reviews").select("review_id", *ratings.PAIR, "stars")
+    labeled = random_split(reviews, {"train": 0.8, "test": 0.2})
+    return write_table(labeled, scratch_path(spark, "split"), "subset")
+
+
 def cold_start_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the test reviews that cannot be scored because training lacks their user or business."""
+    """Count the test reviews that cannot be scored, as training lacks their user or business."""
     return cold_start_counts(*split_reviews(read_ratings(spark, data_dir)))
 
 
@@ -183,8 +190,8 @@ def requested_user_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the businesses that the users who ask for recommendations have already reviewed."""
     requests = read_table(spark, data_dir, "recommendation_requests")
     history = ratings.mean_ratings(ratings.of_users(read_ratings(spark, data_dir), requests))
-    names = read_table(spark, data_dir, "businesses").selectExpr("business_id", "name business_name")
-    named = lookup(history, names, "business_id", "left")
+    names = read_table(spark, data_dir, "businesses").select("business_id", "name")
+    named = lookup(history, names.withColumnRenamed("name", "business_name"), "business_id", "left")
     return named.select("user_id", "business_id", "business_name", "n_reviews", "rating")
 
 

@@ -66,7 +66,7 @@ class Cells:
         return self.visits(subjects, choose)
 
     def further_visits(self, first_visits: DataFrame) -> DataFrame:
-        """Send each subject to every other cell that might hold a score of its ``floor`` or more."""
+        """Send each subject to every other cell whose scores might reach its ``floor``."""
         frame, numbers = self.frame, self.summary["cell"].to_numpy()
         lows, highs = to_matrix(self.summary["low"]), to_matrix(self.summary["high"])
 

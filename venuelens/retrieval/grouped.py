@@ -15,7 +15,7 @@ _SHARD_PAIR = ["group", "subject_shard", "target_shard"]
 
 
 def shard_size(spark: SparkSession) -> int:
-    """How many vectors one task takes. A row with one is about ten times the size of a plain row."""
+    """How many vectors one task takes. Each weighs about as much as ten plain rows."""
     return max(1, ROWS_PER_TASK.of(spark) // 10)
 
 
@@ -64,8 +64,9 @@ def shortlist(
         # Exclusions are listed per target shard, so that no list outgrows a shard.
         homes = targets.select("target_id", "group", "target_shard")
         place = ["group", "target_shard", "subject_id"]
-        barred = lookup(excluded, homes, "target_id").groupBy(*place)
-        asking = asking.join(barred.agg(F.collect_set("target_id").alias("excluded")), place, "left")
+        located = lookup(excluded, homes, "target_id")
+        barred = located.groupBy(*place).agg(F.collect_set("target_id").alias("excluded"))
+        asking = asking.join(barred, place, "left")
 
     schema = StructType([subjects.schema["group"], *result_schema(subjects, targets)]).toNullable()
     nothing = to_arrow_schema(schema).empty_table()

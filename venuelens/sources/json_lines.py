@@ -37,7 +37,7 @@ def read_entity(spark: SparkSession, path: str, entity: str) -> DataFrame:
 
 
 def infer_fields(spark: SparkSession, path: str) -> list[StructField]:
-    """Infer a schema from every line and list its leaves by name, nested ones as ``outer.inner``."""
+    """The fields inferred from every line, in order of name. Nested ones are ``outer.inner``."""
     inferred = spark.read.json(path, mode="DROPMALFORMED", samplingRatio=1.0).schema
     return sorted(_leaves(inferred, ""), key=lambda field: field.name)
 

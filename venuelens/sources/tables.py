@@ -44,7 +44,9 @@ def require_unused(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"{path} exists already and will not be overwritten.")
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+def small_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """A few known rows as a DataFrame. Passed as Arrow, they need no Python worker to be read."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

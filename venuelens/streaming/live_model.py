@@ -24,7 +24,9 @@ class LiveRecommender:
     those users. Other users' lists age slowly as businesses move; ``republish`` renews them all.
     """
 
-    def __init__(self, spark: SparkSession, output_path: str, settings: AlsSettings = AlsSettings()):
+    def __init__(
+        self, spark: SparkSession, output_path: str, settings: AlsSettings = AlsSettings()
+    ):
         self.output_path, self.settings = output_path, settings
         self.ratings = StoredTable(
             spark, f"{output_path}/ratings", RATING_VERSION_SCHEMA, key=("review_id",)
@@ -38,7 +40,8 @@ class LiveRecommender:
         """Train on the dumped reviews, or resume, and follow a stream of feed lines."""
         self.ratings.replace(rating_versions(reviews).distinct(), version=0)
         if not self.factors.exists():
-            self.factors.replace(fit_als(usable_ratings(self.ratings.read(0)), self.settings).factors)
+            trained = fit_als(usable_ratings(self.ratings.read(0)), self.settings)
+            self.factors.replace(trained.factors)
         if not self.lists.exists():
             self.republish()
         return start_batches(feed, self.apply, self.output_path, interval)
@@ -83,7 +86,8 @@ class LiveRecommender:
         key = f"{kind}_id"
         mentions = winners.select(F.explode(F.array(key, f"replaced.{key}")).alias(key))
         touched = mentions.dropna().distinct()
-        theirs = materialize(lookup(ratings.drop("review_id"), touched, key, "left_semi"), "ratings")
+        theirs = lookup(ratings.drop("review_id"), touched, key, "left_semi")
+        theirs = materialize(theirs, "ratings")
         solved = VectorSolver(theirs, kind, self.settings).solve(partners).drop("n_ratings")
         refitted = touched.join(theirs.groupBy(key).count(), key, "left").join(solved, key, "left")
         return materialize(

@@ -7,7 +7,7 @@ job uses a watermark, because lines and requests have to count however late they
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from venuelens.sources.schemas import SCHEMAS
 from venuelens.sources.scratch import scratch_scope
@@ -21,12 +21,6 @@ def read_stream(
     return reader.parquet(path)
 
 
-def start(writer: DataStreamWriter, output_path: str, interval: str | None) -> StreamingQuery:
-    """Start or resume a stream. It runs every ``interval``, or else until it has caught up."""
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{output_path}/checkpoint").trigger(**trigger).start()
-
-
 def start_batches(
     stream: DataFrame,
     apply: Callable[[DataFrame, int], None],
@@ -35,12 +29,19 @@ def start_batches(
 ) -> StreamingQuery:
     """Call ``apply(batch, version)`` for each batch, with versions counted from 1.
 
-    After a stop Spark repeats the last batch under the same number. A job that reads its tables
-    at ``version - 1`` and writes them at ``version`` therefore applies every batch once.
+    The stream runs every ``interval``, or without one until it has caught up. After a stop, Spark
+    repeats the last batch under the same number. A job that reads its tables at ``version - 1``
+    and writes them at ``version`` therefore applies every batch once.
     """
 
     def apply_in_scope(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(batch.sparkSession):
             apply(batch, batch_id + 1)
 
-    return start(stream.writeStream.foreachBatch(apply_in_scope), output_path, interval)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    return (
+        stream.writeStream.foreachBatch(apply_in_scope)
+        .option("checkpointLocation", f"{output_path}/checkpoint")
+        .trigger(**trigger)
+        .start()
+    )
