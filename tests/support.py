@@ -2,7 +2,7 @@
 
 import json
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
@@ -145,6 +145,14 @@ def ranked_lists(ranked: Iterable[tuple]) -> dict[object, list[tuple]]:
     return dict(lists)
 
 
+def beats_popularity(lists: Mapping[object, list[tuple]], rated: list[tuple]) -> bool:
+    """Whether lists hold as many ``(subject, target)`` pairs as one list of bestsellers would."""
+    length = max(map(len, lists.values()))
+    popular = dict(Counter(target for _, target in rated).most_common(length))
+    listed = {(subject, target) for subject in lists for target, _ in lists[subject]}
+    return len(listed & set(rated)) >= sum(target in popular for _, target in set(rated))
+
+
 def _sorted_rows(result: pa.Table) -> list[tuple]:
     return sorted(zip(*(column.to_pylist() for column in result.columns)), key=_sort_key)
 

@@ -2,7 +2,7 @@
 
 import json
 from collections import Counter
-from dataclasses import replace
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -11,6 +11,7 @@ from tests import brute_force
 from tests.support import (
     AS_IF_LARGE,
     assert_close,
+    beats_popularity,
     ranked_lists,
     reviews_of,
     rows,
@@ -53,8 +54,8 @@ def assert_same_scores(actual: list[tuple], expected: list[tuple], tolerance=1e-
 class TestSmallModels:
     def test_planted_groups_are_found(self, spark, any_size):
         ratings = PLANTED + PLANTED[:1] * 10
-        settings = AlsSettings(rank=2, iterations=4)
-        model = fit_als(table(spark, "reviews", reviews_of(ratings)), settings)
+        reviews = table(spark, "reviews", reviews_of(ratings))
+        model = fit_als(reviews, AlsSettings(rank=2, iterations=4))
         users, businesses = vectors_of(model, "user"), vectors_of(model, "business")
         assert_same_vectors(users, brute_force.als_vectors(ratings, businesses), 1e-5)
         best = brute_force.best_targets(users, businesses, 7)
@@ -82,7 +83,7 @@ class TestSmallModels:
         new = [("n1", "b1", 5.0)] * 50 + [("n1", "b12", 1.5), ("n2", "b1", 2.0), ("n3", "?", 4.0)]
         arrivals = table(spark, "reviews", reviews_of([*new, ("u1", "b19", 5.0)]))
         with settings(spark, AS_IF_LARGE):
-            folded = fold_in_users(model, arrivals, replace(AlsSettings(rank=3), implicit=implicit))
+            folded = fold_in_users(model, arrivals, AlsSettings(rank=3, implicit=implicit))
         expected = brute_force.als_vectors(new, vectors_of(model, "business"), implicit)
         assert_same_vectors(vectors_of(folded, "user"), expected, 1e-8)
 
@@ -125,7 +126,7 @@ class TestNamedQueries:
         assert {(kind, key): n for kind, key, n, _ in factors} == counts
         assert_same_vectors(users, brute_force.als_vectors(ratings["all"], businesses), 1e-4)
 
-    def test_audiences(self, spark, data_dir, users, businesses, output):
+    def test_audiences(self, spark, data_dir, ratings, users, businesses, output):
         actual = rows(als.als_business_audiences(spark, data_dir))
         assert_same_scores(actual, brute_force.best_targets(businesses, users, 10))
         written = {
@@ -133,6 +134,7 @@ class TestNamedQueries:
             for subject, *cells in (line.split("\t") for line in text_lines(output))
         }
         assert written == ranked_lists(actual)
+        assert beats_popularity(written, [(business, user) for user, business, _ in ratings["all"]])
 
     def test_spot_check(self, spark, data_dir, users, businesses):
         actual = rows(als.als_spot_check(spark, data_dir))
@@ -141,12 +143,15 @@ class TestNamedQueries:
             listed = [row[1:] for row in actual if row[0] == kind]
             assert_same_scores(listed, brute_force.best_targets(first, others, 7))
 
-    def test_similar_businesses(self, spark, data_dir, businesses):
+    def test_similar_businesses(self, spark, data_dir, ratings, businesses):
         units = {key: v / (np.linalg.norm(v) or 1) for key, v in businesses.items()}
         expected = brute_force.best_targets(units, units, 10, {(key, key) for key in units})
         actual = rows(als.als_similar_businesses(spark, data_dir))
         assert_same_scores(actual, expected)
         assert all(business != other and -1 <= x <= 1 for business, _, other, x in actual)
+        raters = brute_force.successors((business, user) for user, business, _ in ratings["all"])
+        among_listed = np.mean([bool(raters[a] & raters[b]) for a, _, b, _ in actual])
+        assert among_listed >= np.mean([bool(a & b) for a, b in combinations(raters.values(), 2)])
 
     def test_fold_in(self, spark, data_dir, users, businesses):
         arrivals = sql_rows(
@@ -160,6 +165,7 @@ class TestNamedQueries:
         assert {row[0]: row[2] for row in actual} == Counter(row[0] for row in arrivals)
         listed = [(user, rank, business, score) for user, rank, _, business, score in actual]
         assert_same_scores(listed, brute_force.best_targets(newcomers, businesses, 7))
+        assert beats_popularity(ranked_lists(listed), [row[:2] for row in arrivals])
 
     def test_personalized_search(self, spark, data_dir, users, businesses):
         matches = sql_rows(
@@ -248,6 +254,4 @@ class TestNamedQueries:
         )
         actual = rows(als.als_refresh(spark, data_dir))
         assert {row[0]: row[2] for row in actual} == Counter(user for user, _ in merged)
-        popular = dict(Counter(business for _, business in merged).most_common(10))
-        hits = set(merged) & {(row[0], row[3]) for row in actual}
-        assert len(hits) >= sum(business in popular for _, business in set(merged))
+        assert beats_popularity(ranked_lists((*row[:2], *row[3:]) for row in actual), merged)
