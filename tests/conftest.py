@@ -14,7 +14,7 @@ from venuelens.session import session_builder
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     # The tests run thousands of tiny jobs, for which the optimizing JIT compiler is only a cost.
-    quick_start = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    quick_start = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms3g"
     return (
         session_builder("venuelens-tests")
         .master("local[4]")
@@ -22,6 +22,7 @@ def spark() -> SparkSession:
         .config("spark.driver.extraJavaOptions", quick_start)
         .config("spark.buffer.pageSize", "1m")
         .config("spark.sql.shuffle.partitions", "3")
+        .config("spark.sql.ui.explainMode", "simple")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.log.level", "FATAL")

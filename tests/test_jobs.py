@@ -27,7 +27,7 @@ from venuelens.jobs.sample import export_sample
 from venuelens.jobs.search import search_catalog
 from venuelens.plans.feed import REVIEW_UPSERT_SQL
 from venuelens.sources.files import SharedPath
-from venuelens.sources.schemas import DUMP_ENTITIES
+from venuelens.sources.schemas import DUMP_ENTITIES, REVIEW_COLUMNS
 from venuelens.sources.tables import table_path
 
 DAMAGE = ["", '{"cut off', "upstream timed out"]
@@ -64,6 +64,12 @@ class TestSearch:
         anywhere = search_catalog(spark, path, "Bars", "Elm")
         assert rows(anywhere.select("business_id")) == [("b1",), ("b2",), ("b7",)]
 
+    def test_undeclared_fields_are_kept_on_request(self, spark, tmp_path):
+        with_hours = [business | {"hours": {"monday": "9-17"}} for business in self.CATALOG]
+        path = write_json_lines(tmp_path / "businesses.json", DAMAGE + with_hours)
+        found = search_catalog(spark, path, "Bars", "Elm", "AA", all_fields=True)
+        assert rows(found.select("business_id", "hours.monday")) == [("b1", "9-17")]
+
     def test_the_place_is_filtered_in_the_scan(self, spark, odd_dir):
         found = search_catalog(spark, table_path(odd_dir, "businesses"), "Bars", "Elm")
         assert "EqualTo(city,Elm)" in plan_of(found)
@@ -141,13 +147,16 @@ def test_sample_export(spark, tmp_path):
         assert sorted((line["review_id"], line["text"]) for line in csv.DictReader(file)) == sample
     with pytest.raises(FileExistsError):
         run("sample", path, tmp_path / "out", "--fraction", 0.5, "--seed", 1)
+    run("sample", path, tmp_path / "none", "--fraction", 0)
+    assert text_lines(tmp_path / "none") == [",".join(REVIEW_COLUMNS)]
 
 
 class TestDump:
     @pytest.fixture
     def dump(self, tmp_path) -> str:
         for entity in DUMP_ENTITIES:
-            write_json_lines(tmp_path / f"{entity}.json", DAMAGE + ODD_TABLES[entity])
+            name = {"tips": "tip", "user_profiles": "user"}.get(entity, entity)
+            write_json_lines(tmp_path / f"{name}.json", DAMAGE + ODD_TABLES[entity])
         return str(tmp_path)
 
     def test_loading_changes_nothing_even_when_repeated(self, spark, dump):

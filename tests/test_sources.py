@@ -46,6 +46,12 @@ class TestCsv:
         reloaded = read_headerless_csv(spark, f"{tmp_path}/out", original.schema)
         assert rows(reloaded) == rows(original)
 
+    def test_columns_named_by_position_get_inferred_types(self, spark, tmp_path):
+        (tmp_path / "ratings.csv").write_text("007,1,4.5\n-1,2,3\n")
+        loaded = read_headerless_csv(spark, str(tmp_path), ["id", "n", "stars"], ["id"])
+        assert loaded.dtypes == [("id", "string"), ("n", "bigint"), ("stars", "double")]
+        assert rows(loaded) == [("-1", 2, 3.0), ("007", 1, 4.5)]
+
     def test_other_tools_can_read_the_file(self, spark, tmp_path):
         texts = [text for text in awkward_texts() if text]
         numbered = small_table(spark, enumerate(texts), "n int, text string")

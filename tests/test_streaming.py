@@ -114,6 +114,20 @@ def test_ingest_keeps_the_latest_version_and_counts_lines(spark, tmp_path, feed,
     assert reasons == [(9, "bad_stars"), (10, "malformed"), (11, "blank")]
 
 
+def test_a_running_stream_picks_up_new_files(spark, tmp_path):
+    arrivals = arrive(tmp_path / "in", "review_feed", [])
+    job = ReviewIngest(spark, f"{tmp_path}/out")
+    query = job.start(read_stream(spark, arrivals, "review_feed"), interval="100 milliseconds")
+    try:
+        arrive(tmp_path / "staged", "review_feed", BATCHES[:1])
+        (tmp_path / "staged/0.parquet").rename(tmp_path / "in/0.parquet")
+        query.processAllAvailable()
+        assert query.isActive
+        assert rows(job.result().select("review_id")) == [("a",), ("b",)]
+    finally:
+        query.stop()
+
+
 def test_edits_move_ratings_between_cells(spark, tmp_path, feed, run_with_a_stop):
     job = LiveRatingMatrix(spark, f"{tmp_path}/out")
     run_with_a_stop(lambda: job.start(feed, table(spark, "reviews", DUMPED * 2)))

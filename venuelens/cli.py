@@ -98,7 +98,8 @@ def build_parser() -> argparse.ArgumentParser:
         return arguments
 
     paths = ("input_path", "output_path")
-    command("search", search_catalog, "input_path", "category", "city", state=str)
+    search = command("search", search_catalog, "input_path", "category", "city", state=str)
+    search.add_argument("--all-fields", action="store_true")
     recommend = command("recommend", deliver_recommendations, *paths, fraction=float, seed=int)
     recommend.add_argument("user_ids", nargs="+", help="put -- first if an id starts with a dash")
     command("influence", report_influence, *paths, fraction=float)

@@ -7,15 +7,27 @@ from pyspark.sql import functions as F
 
 from venuelens.operators.profiling import column_profile
 from venuelens.session import cached, map_concurrently
+from venuelens.sources.files import SharedPath
 from venuelens.sources.json_lines import CORRUPT_RECORD, infer_fields, read_json_lines
 from venuelens.sources.schemas import DUMP_ENTITIES, SCHEMAS
 from venuelens.sources.stored import StoredTable
 from venuelens.sources.tables import small_table
 
+# Dumps often name their files in the singular.
+_SINGULAR_NAMES = {
+    "businesses": "business",
+    "reviews": "review",
+    "user_profiles": "user",
+    "tips": "tip",
+    "photos": "photo",
+    "checkins": "checkin",
+}
 
-def entity_path(dump_path: str, entity: str) -> str:
+
+def entity_path(spark: SparkSession, dump_path: str, entity: str) -> str:
     """The file or folder with an entity's lines."""
-    return f"{dump_path}/{entity}.json"
+    singular = f"{dump_path}/{_SINGULAR_NAMES[entity]}.json"
+    return singular if SharedPath(spark, singular).exists() else f"{dump_path}/{entity}.json"
 
 
 def loaded_table(spark: SparkSession, output_path: str, entity: str) -> StoredTable:
@@ -37,7 +49,7 @@ def load_dump(spark: SparkSession, dump_path: str, output_path: str) -> DataFram
 
     def load(entity: str) -> DataFrame:
         table = loaded_table(spark, output_path, entity)
-        lines = read_json_lines(spark, entity_path(dump_path, entity), SCHEMAS[entity])
+        lines = read_json_lines(spark, entity_path(spark, dump_path, entity), SCHEMAS[entity])
         with cached(lines):
             malformed_table(spark, output_path, entity).replace(lines.dropna(subset=CORRUPT_RECORD))
             table.replace(lines.where(F.isnull(CORRUPT_RECORD)))
@@ -48,9 +60,8 @@ def load_dump(spark: SparkSession, dump_path: str, output_path: str) -> DataFram
 
 def describe_dump(spark: SparkSession, dump_path: str) -> DataFrame:
     """Infer the fields of every entity from all of its lines, to see whether the dump changed."""
-    schemas = map_concurrently(
-        spark, lambda entity: infer_fields(spark, entity_path(dump_path, entity)), DUMP_ENTITIES
-    )
+    paths = [entity_path(spark, dump_path, entity) for entity in DUMP_ENTITIES]
+    schemas = map_concurrently(spark, lambda path: infer_fields(spark, path), paths)
     rows = [
         (entity, field.name, ordinal, field.dataType.simpleString(), field.nullable)
         for entity, fields in zip(DUMP_ENTITIES, schemas)

@@ -7,7 +7,16 @@ from venuelens.sources.json_lines import read_entity
 
 
 def search_catalog(
-    spark: SparkSession, input_path: str, category: str, city: str, state: str | None = None
+    spark: SparkSession,
+    input_path: str,
+    category: str,
+    city: str,
+    state: str | None = None,
+    all_fields: bool = False,
 ) -> DataFrame:
-    """Find the businesses of a category in a city, in one state or in any."""
-    return find_businesses(read_entity(spark, input_path, "businesses"), category, city, state)
+    """Find the businesses of a category in a city, in one state or in any.
+
+    With ``all_fields`` the result also has the input's fields that the schema does not declare.
+    """
+    businesses = read_entity(spark, input_path, "businesses", infer=all_fields)
+    return find_businesses(businesses, category, city, state)

@@ -56,6 +56,8 @@ class TrainingSet:
 
     def _fit_with_mllib(self, settings: AlsSettings) -> DataFrame:
         blocks = task_count(self.ratings.sparkSession, self.n_ratings, _SMALLEST_BLOCK)
+        # MLlib evaluates its input more than once, which would repeat the two joins.
+        encoded = self.dictionary.encode(self.ratings).drop("user_id", "business_id")
         model = ALS(
             rank=settings.rank,
             maxIter=settings.iterations,
@@ -68,7 +70,7 @@ class TrainingSet:
             ratingCol="stars",
             numUserBlocks=blocks,
             numItemBlocks=blocks,
-        ).fit(self.dictionary.encode(self.ratings))
+        ).fit(materialize(encoded, "encoded-ratings"))
         both = stack_kinds(model.userFactors, model.itemFactors)
         return both.selectExpr("kind", "entity_id AS idx", "CAST(features AS array<double>)")
 

@@ -106,6 +106,7 @@ def sampled_graph_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SAMPLED_GRAPH_SUMMARY_SQL = f"""
 WITH {GRAPH},
+triangles AS MATERIALIZED (FROM corners WHERE a < b),
 percents(p) AS (VALUES (1), (10), (50), (100)),
 kept AS (
     SELECT p, user_id FROM percents, vertices
@@ -115,10 +116,10 @@ SELECT s.p AS sample_percent,
        (SELECT count(*) FROM edges
         JOIN kept x ON x.user_id = src JOIN kept y ON y.user_id = dst AND y.p = x.p
         WHERE x.p = s.p) AS n_edges,
-       (SELECT count(*) FROM corners
+       (SELECT count(*) FROM triangles
         JOIN kept x ON x.user_id = a JOIN kept y ON y.user_id = b AND y.p = x.p
         JOIN kept z ON z.user_id = c AND z.p = x.p
-        WHERE a < b AND x.p = s.p) AS n_triangles
+        WHERE x.p = s.p) AS n_triangles
 FROM percents s"""
 
 

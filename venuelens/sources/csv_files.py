@@ -4,10 +4,10 @@ Spark's defaults trim values, escape with backslashes and split rows at line bre
 are doubled as in RFC 4180, white space is kept and a quoted value may span lines.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.types import IntegerType, LongType, StringType, StructType
 
 _DIALECT = {
     "escape": '"',
@@ -31,17 +31,30 @@ def read_csv(spark: SparkSession, path: str, text_columns: Collection[str] = ())
     Naming the text columns keeps an id such as ``007`` from turning into a number. Whole
     numbers come back as bigint and empty strings as null.
     """
-    reader = spark.read.options(**_DIALECT, header="true", multiLine="true")
-    inferred = reader.csv(path, inferSchema=True).schema
+    reader = _reader(spark, header=True)
+    return reader.csv(path, _settled(reader.csv(path, inferSchema=True).schema, text_columns))
 
-    def settled(field: StructField) -> StructField:
-        if field.name in text_columns:
-            return StructField(field.name, StringType())
-        return StructField(field.name, LongType()) if field.dataType == IntegerType() else field
 
-    return reader.csv(path, StructType([settled(field) for field in inferred]))
+def read_headerless_csv(
+    spark: SparkSession,
+    path: str,
+    columns: StructType | Sequence[str],
+    text_columns: Collection[str] = (),
+) -> DataFrame:
+    """Read CSV files without a header by position. Given only names, infer as ``read_csv`` does."""
+    reader = _reader(spark, header=False)
+    if not isinstance(columns, StructType):
+        columns = _settled(reader.csv(path, inferSchema=True).toDF(*columns).schema, text_columns)
+    return reader.csv(path, columns)
 
 
-def read_headerless_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read CSV files without a header, naming and typing the columns by position."""
-    return spark.read.options(**_DIALECT).csv(path, schema, header=False, multiLine=True)
+def _reader(spark: SparkSession, header: bool) -> DataFrameReader:
+    return spark.read.options(**_DIALECT, header=header, multiLine=True)
+
+
+def _settled(inferred: StructType, text_columns: Collection[str]) -> StructType:
+    settled = StructType()
+    for field in inferred:
+        widened = LongType() if field.dataType == IntegerType() else field.dataType
+        settled.add(field.name, StringType() if field.name in text_columns else widened)
+    return settled

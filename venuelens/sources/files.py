@@ -7,7 +7,8 @@ class SharedPath:
     """A path on the local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._jvm = spark._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -18,19 +19,11 @@ class SharedPath:
         """The names in this folder, or none if it does not exist."""
         if not self.exists():
             return []
-        return [status.getPath().getName() for status in self._files.listStatus(self._path)]
+        # Joined in the JVM, a long listing costs one call instead of several per entry.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._path))
+        listing = self._jvm.scala.collection.mutable.ArraySeq.make(paths).mkString("\n")
+        return [path.rpartition("/")[2] for path in listing.splitlines()]
 
     def create_empty(self) -> None:
         """Create an empty file, and fail if one is there already."""
         self._files.create(self._path, False).close()
-
-    def create_temporary_folder(self) -> None:
-        """Create a new folder that is removed when the application ends."""
-        if self.exists():
-            raise FileExistsError(self._path.toString())
-        self._files.mkdirs(self._path)
-        self._files.deleteOnExit(self._path)
-
-    def remove(self) -> None:
-        """Remove this path and everything below it."""
-        self._files.delete(self._path, True)

@@ -24,22 +24,29 @@ def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataF
     )
 
 
-def read_entity(spark: SparkSession, path: str, entity: str) -> DataFrame:
+def read_entity(spark: SparkSession, path: str, entity: str, infer: bool = False) -> DataFrame:
     """Read a job's input: JSON lines, or Parquet if the path ends in ``.parquet``.
 
-    A mistyped field becomes null. A line so malformed that it yields no id is left out.
+    A mistyped field becomes null. A line so malformed that it yields no id is left out. ``infer``
+    spends a pass on finding the input's own fields, to keep those that are not declared.
     """
-    schema = SCHEMAS[entity]
+    schema, id_column = SCHEMAS[entity], SCHEMAS[entity].names[0]
     if is_parquet(path):
-        return spark.read.schema(schema).parquet(path)
-    readable = F.col(CORRUPT_RECORD).isNull() | F.col(schema.names[0]).isNotNull()
+        return (spark.read if infer else spark.read.schema(schema)).parquet(path)
+    if infer:
+        schema = infer_schema(spark, path)
+    readable = F.isnull(CORRUPT_RECORD) | F.isnotnull(id_column)
     return read_json_lines(spark, path, schema).where(readable).drop(CORRUPT_RECORD)
 
 
+def infer_schema(spark: SparkSession, path: str) -> StructType:
+    """The schema that fits every well-formed line."""
+    return spark.read.json(path, mode="DROPMALFORMED", samplingRatio=1.0).schema
+
+
 def infer_fields(spark: SparkSession, path: str) -> list[StructField]:
-    """The fields inferred from every line, in order of name. Nested ones are ``outer.inner``."""
-    inferred = spark.read.json(path, mode="DROPMALFORMED", samplingRatio=1.0).schema
-    return sorted(_leaves(inferred, ""), key=lambda field: field.name)
+    """The inferred fields in order of name. Nested ones are named ``outer.inner``."""
+    return sorted(_leaves(infer_schema(spark, path), ""), key=lambda field: field.name)
 
 
 def _leaves(schema: StructType, prefix: str) -> Iterator[StructField]:

@@ -20,10 +20,26 @@ from pyspark.sql import functions as F
 from venuelens.sources.files import SharedPath
 from venuelens.sources.tables import write_table
 
+
+class _OwnFolder(SharedPath):
+    """A folder under a new random name. Nothing else can be removed through this module."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.path = _new_path(parent, label)
+        super().__init__(spark, self.path)
+
+    def create_until_exit(self) -> None:
+        self._files.mkdirs(self._path)
+        self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+
+
 _lock = threading.Lock()
-_application_folders: dict[tuple[str, str], str] = {}
-_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
-_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_application_folders: dict[tuple[str, str], _OwnFolder] = {}
+_scope_folder: ContextVar[_OwnFolder | None] = ContextVar("scope_folder", default=None)
+_table_folders: WeakKeyDictionary[DataFrame, _OwnFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,39 +56,45 @@ def shared_folder(spark: SparkSession) -> str:
     return configured or context.getCheckpointDir()
 
 
-def _application_folder(spark: SparkSession) -> str:
+def _new_path(parent: str, label: str) -> str:
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
+
+
+def _current_folder(spark: SparkSession) -> str:
+    """The folder of the enclosing scope, or else that of the application."""
+    if scope := _scope_folder.get():
+        return scope.path
     with _lock:
         root = shared_folder(spark)
         owner = (spark.sparkContext.applicationId, root)
         if owner not in _application_folders:
-            folder = f"{root}/venuelens-{uuid.uuid4().hex}"
-            SharedPath(spark, folder).create_temporary_folder()
-            _application_folders[owner] = folder
-        return _application_folders[owner]
+            _application_folders[owner] = _OwnFolder(spark, root, "venuelens")
+            _application_folders[owner].create_until_exit()
+        return _application_folders[owner].path
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path whose contents last until the application or the current scope ends."""
-    return f"{_scope_folder.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return _new_path(_current_folder(spark), label)
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch tables made inside the block, as a never-ending stream has to."""
-    folder = scratch_path(spark, "scope")
+    folder = _OwnFolder(spark, _current_folder(spark), "scope")
     token = _scope_folder.set(folder)
     try:
         yield
     finally:
         _scope_folder.reset(token)
-        SharedPath(spark, folder).remove()
+        folder.remove()
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once, into a scratch table, and return that table."""
-    path = scratch_path(rows.sparkSession, label)
-    table = write_table(rows, path)
-    _written[table] = path
+    folder = _OwnFolder(rows.sparkSession, _current_folder(rows.sparkSession), label)
+    table = write_table(rows, folder.path)
+    _table_folders[table] = folder
     return table
 
 
@@ -89,5 +111,5 @@ def materialize_measured(
 def discard(*tables: DataFrame) -> None:
     """Free scratch tables that ``materialize`` returned. Any other DataFrame is left alone."""
     for table in tables:
-        if table in _written:
-            SharedPath(table.sparkSession, _written.pop(table)).remove()
+        if table in _table_folders:
+            _table_folders.pop(table).remove()
