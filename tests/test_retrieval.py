@@ -16,7 +16,6 @@ from venuelens.retrieval.best import best_targets
 from venuelens.retrieval.blocks import Wanted
 from venuelens.retrieval.cells import Cells
 from venuelens.retrieval.grouped import best_within_groups
-from venuelens.retrieval.standings import Standings
 from venuelens.sources.tables import small_table
 
 
@@ -98,17 +97,21 @@ def test_subjects_visit_few_cells(spark, monkeypatch):
         (0.9, lambda seed, count: np.random.default_rng(seed).normal(size=(count, 32)), 0.5),
     ],
 )
-def test_a_block_scores_only_a_share_of_all_pairs(monkeypatch, recall, draw, share):
-    offer, scored = Standings.offer, []
+def test_a_block_scores_only_a_share_of_all_pairs(recall, draw, share):
+    block = Wanted(10, recall=recall).block(pa.table(batch("target_id", draw(1, 40_000))))
+    assert block.search(batch("subject_id", draw(2, 5_000))).n_scored < share * 5_000 * 40_000
 
-    def counting_offer(standings, subjects, positions, vectors):
-        scored.append(len(subjects) * len(positions))
-        offer(standings, subjects, positions, vectors)
 
-    monkeypatch.setattr(Standings, "offer", counting_offer)
-    block = Wanted(10, recall=recall).block(pa.table(batch("target_id", draw(1, 40_000))))
-    block.search(batch("subject_id", draw(2, 5_000)))
-    assert sum(scored) < share * 5_000 * 40_000
+def test_a_list_does_not_depend_on_the_batch_it_is_in():
+    draw = np.random.default_rng(0)
+    subjects = batch("subject_id", draw.normal(size=(100, 25)))
+    targets = np.tile(draw.normal(size=(301, 25)), (7, 1))
+    block = Wanted(10).block(pa.table(batch("target_id", targets)))
+    together = block.search(subjects).as_batch()
+    one_by_one = [block.search(subjects.slice(i, 1)).as_batch() for i in range(len(subjects))]
+    assert pa.Table.from_batches(one_by_one).equals(pa.table(together))
+    copies_of_the_best = together["target_id"].to_numpy().reshape(-1, 10)[:, :7]
+    assert (np.diff(copies_of_the_best) == 301).all()
 
 
 def test_groups_are_ranked_apart(spark, any_size):
@@ -144,12 +147,24 @@ def assert_recall(actual: list[tuple], exact: list[tuple], at_least: float) -> N
 def test_approximate_lists_are_full_and_mostly_right(spark, n_targets):
     subjects, targets = clustered_vectors(1, 600), clustered_vectors(2, n_targets)
     # Only the largest set of targets is too large to broadcast.
-    with settings(spark, {BROADCAST_BYTES.setting: 200_000}):
+    with settings(spark, {BROADCAST_BYTES.setting: 200_000, ROWS_PER_TASK.setting: 1_000}):
         actual = rows(best_targets(frame(spark, subjects), frame(spark, targets), 10, recall=0.9))
     assert all(score == pytest.approx(subjects[s] @ targets[t]) for s, _, t, score in actual)
     assert_recall(actual, brute_force.best_targets(by_id(subjects), by_id(targets), 10), 0.85)
 
 
+def test_approximate_lists_stay_full_when_the_best_targets_are_excluded(spark, any_size):
+    subjects, targets = clustered_vectors(1, 4), clustered_vectors(2, 40)
+    ranking = brute_force.best_targets(by_id(subjects), by_id(targets), 37)
+    excluded = [(subject, target) for subject, _, target, _ in ranking if subject == 0]
+    barred = small_table(spark, excluded, "subject long, target long")
+    lists = best_targets(frame(spark, subjects), frame(spark, targets), 3, barred, recall=0.3)
+    actual = rows(lists)
+    assert not {(subject, target) for subject, _, target, _ in actual} & set(excluded)
+    exact = brute_force.best_targets(by_id(subjects), by_id(targets), 3, excluded)
+    assert_recall(actual, exact, 0.3)
+
+
 @pytest.mark.parametrize("folder", ["data_dir", "odd_dir"])
 def test_the_named_approximate_lists(spark, request, folder):
     data_dir = request.getfixturevalue(folder)

@@ -31,7 +31,10 @@ SMALL_INPUT_BYTES = Limit("spark.venuelens.smallInputBytes", 32 << 20)
 # The largest matrix of vectors that is broadcast. Larger ones are joined instead.
 BROADCAST_BYTES = Limit("spark.venuelens.broadcastBytes", 64 << 20)
 
-# Paths through a person with more onward links than this are counted without being listed.
+# MLlib's ALS packs all ratings of one id into one task's memory, at about 70 bytes each.
+MLLIB_RATINGS_PER_ID = Limit("spark.venuelens.mllibRatingsPerId", 5_000_000)
+
+# Paths through a person with more onward links than this may be counted without being listed.
 HUB_DEGREE = Limit("spark.venuelens.hubDegree", 1_000)
 
 

@@ -6,7 +6,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from venuelens.limits import ROWS_PER_TASK, task_count
+from venuelens.limits import MLLIB_RATINGS_PER_ID, task_count
 from venuelens.models.factors import FactorModel
 from venuelens.models.least_squares import AlsSettings, VectorSolver
 from venuelens.operators.dictionaries import IdDictionary, frequency_dictionary
@@ -41,7 +41,7 @@ class TrainingSet:
         either limit the same objective is minimized by alternating aggregations.
         """
         fits_mllib = (
-            0 < self.heaviest <= ROWS_PER_TASK.of(self.ratings.sparkSession)
+            0 < self.heaviest <= MLLIB_RATINGS_PER_ID.of(self.ratings.sparkSession)
             and max(self.dictionary.sizes.values()) <= _MAX_MLLIB_IDS
         )
         entries = self.dictionary.entries.withColumnRenamed("n_rows", "n_ratings")

@@ -1,4 +1,4 @@
-"""Queries that train, judge and apply the ALS recommender."""
+"""Queries that train, evaluate and apply the ALS recommender."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -1,17 +1,20 @@
 """The best targets of every subject among all targets."""
 
 from collections.abc import Iterable, Iterator
+from dataclasses import replace
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from venuelens.functions.vectors import to_matrix
 from venuelens.limits import BROADCAST_BYTES, shuffle_width
 from venuelens.operators.ranking import RANKING_SCALE
-from venuelens.retrieval.blocks import Wanted
-from venuelens.retrieval.cells import Cells
+from venuelens.retrieval.blocks import CALIBRATION_SUBJECTS, Wanted
+from venuelens.retrieval.cells import Cells, example_rows
 from venuelens.retrieval.grouped import merge_shortlists, result_schema, shortlist
-from venuelens.sources.scratch import materialize
+from venuelens.sources.scratch import materialize, materialize_measured
 from venuelens.sources.tables import small_table
 
 # From this many targets on, scoring a subject costs far more than shuffling it.
@@ -45,7 +48,8 @@ def best_targets(
     if not n_targets:
         return small_table(spark, [], result_schema(subjects, targets))
     if n_bytes > BROADCAST_BYTES.of(spark):
-        return _against_cells(subjects, Cells.of(targets, n_targets), wanted, excluded)
+        search = _against_cells if recall == 1 else _against_promising_cells
+        return search(subjects, Cells.of(targets, n_targets), wanted, excluded)
     if excluded is not None:
         # A subject's distinct exclusions are no more than the targets, whose size was checked.
         barred = excluded.groupBy("subject_id").agg(F.collect_set("target_id").alias("excluded"))
@@ -82,3 +86,30 @@ def _against_cells(
     second_visits = cells.further_visits(first_visits.join(floors, "subject_id", "left"))
     second = shortlist(second_visits, cells.members, wanted, excluded).drop("group")
     return merge_shortlists(first.drop("rank").unionByName(second), wanted)
+
+
+def _against_promising_cells(
+    subjects: DataFrame, cells: Cells, wanted: Wanted, excluded: DataFrame | None
+) -> DataFrame:
+    """Visit only as many cells as the recall needs, then search exactly where lists stay short.
+
+    Choosing cells and searching within them share the allowed loss equally.
+    """
+    subjects, found = materialize_measured(subjects, "subjects")
+    exact, partial = replace(wanted, recall=1.0), replace(wanted, recall=wanted.recall**0.5)
+    examples = example_rows(subjects, "subject_id", found["n_rows"], CALIBRATION_SUBJECTS)
+    truth = _against_cells(examples, cells, exact, excluded).join(examples, "subject_id")
+    homes = truth.join(cells.members.drop("features"), "target_id").toArrow()
+    in_order = cells.promise_order(wanted.k)
+    depth = 1
+    if homes.num_rows:
+        visited = cells.summary["cell"].to_numpy()[in_order(to_matrix(homes["features"]))]
+        turns = (visited == homes["cell"].to_numpy()[:, None]).argmax(axis=1)
+        depth += int(np.quantile(turns, partial.recall, method="higher"))
+
+    visits = cells.first_visits(subjects, wanted.k, depth)
+    lists = merge_shortlists(shortlist(visits, cells.members, partial, excluded), wanted)
+    lists = materialize(lists, "lists")
+    full = lists.where(F.col("rank") == wanted.k)
+    redone = _against_cells(subjects.join(full, "subject_id", "left_anti"), cells, exact, excluded)
+    return lists.join(full, "subject_id", "left_semi").union(redone)

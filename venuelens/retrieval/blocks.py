@@ -11,8 +11,11 @@ from venuelens.functions.vectors import to_matrix
 from venuelens.retrieval.geometry import Frame, best_cut, directions, upper_bounds
 from venuelens.retrieval.standings import Standings
 
-_LEAF_TARGETS = 700
-_CALIBRATION_SUBJECTS = 256
+# Lists for this many subjects tell a recall to about one percent.
+CALIBRATION_SUBJECTS = 256
+
+# Wider vectors get larger leaves, because their bounds cost more and rule out less.
+_LEAF_TARGETS_PER_COMPONENT = 64
 
 
 @dataclass(frozen=True)
@@ -77,7 +80,7 @@ class ExactBlock:
 
     def _boxed(self, places: np.ndarray, positions: np.ndarray) -> _Box:
         halves = []
-        if len(places) > _LEAF_TARGETS:
+        if len(places) > _LEAF_TARGETS_PER_COMPONENT * self._vectors.shape[1]:
             axis, cut = best_cut(places)
             is_above = places[:, axis] > cut
             if is_above.all() or not is_above.any():
@@ -95,7 +98,8 @@ class ProbedBlock(ExactBlock):
     """Targets in clusters, of which a subject sees only the most promising.
 
     How many that takes for the wanted recall depends on how clustered the vectors are. It is
-    measured on a few subjects of each batch, which are also searched exactly.
+    measured on a few subjects of each batch, which are also searched exactly. Where that exact
+    search turns out to be the cheaper one, the whole batch gets it.
     """
 
     def __init__(self, targets: pa.Table, wanted: Wanted):
@@ -109,10 +113,12 @@ class ProbedBlock(ExactBlock):
         """Offer each subject its leading clusters, and all the rest if its list is not full."""
         standings = Standings(subjects, self._ids, self._wanted.k, self._wanted.rounded)
         turns = np.argsort(np.argsort(-standings.queries @ self._centers.T))
-        examples = np.arange(0, len(subjects), max(1, len(subjects) // _CALIBRATION_SUBJECTS))
+        examples = np.arange(0, len(subjects), max(1, len(subjects) // CALIBRATION_SUBJECTS))
         truth = super().search(subjects.take(examples))
         needed = turns[examples[:, None], self._homes[truth.positions]]
         is_leading = turns <= np.quantile(needed, self._wanted.recall, method="higher")
+        if truth.n_scored <= (is_leading[examples] @ self._sizes).sum():
+            return super().search(subjects)
         self._offer_clusters(standings, is_leading)
         self._offer_clusters(standings, ~is_leading & (standings.scores[:, -1:] == -np.inf))
         return standings

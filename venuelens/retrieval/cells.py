@@ -32,7 +32,8 @@ class Cells:
     def of(cls, targets: DataFrame, n_targets: int) -> "Cells":
         """Choose cuts from a sample, like a range partitioner, and apply them to all targets."""
         n_cells = min(_MAX_CELLS, 1 + math.ceil(n_targets / shard_size(targets.sparkSession)))
-        examples = _sample(targets, n_targets, n_cells * _EXAMPLES_PER_CELL)
+        sample = example_rows(targets, "target_id", n_targets, n_cells * _EXAMPLES_PER_CELL)
+        examples = to_matrix(sample.toArrow()["features"])
         frame, width = Frame(examples), examples.shape[1]
         cuts = _choose_cuts(frame.place_targets(examples), n_cells)
 
@@ -54,14 +55,22 @@ class Cells:
         )
         return cls(members.select("cell", "target_id", "features"), frame, summary.toArrow())
 
-    def first_visits(self, subjects: DataFrame, k: int) -> DataFrame:
-        """Send each subject to the cell of best mean score among those that can fill a list."""
+    def promise_order(self, k: int) -> Callable[[np.ndarray], np.ndarray]:
+        """A function that lists the summary's rows for each query, from the best mean score down.
+
+        Cells too small to fill a list of ``k`` come last.
+        """
         sizes, centers = self.summary["size"].to_numpy(), to_matrix(self.summary["center"])
         handicaps = np.where(sizes >= min(k, sizes.max()), 0, np.inf)
+        return lambda queries: np.argsort(handicaps - queries @ centers.T)
+
+    def first_visits(self, subjects: DataFrame, k: int, depth: int = 1) -> DataFrame:
+        """Send each subject to its ``depth`` most promising cells."""
+        in_order = self.promise_order(k)
 
         def choose(tile: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-            promise = to_matrix(tile["features"]) @ centers.T - handicaps
-            return np.arange(len(tile)), promise.argmax(axis=1)
+            leading = in_order(to_matrix(tile["features"]))[:, :depth]
+            return np.arange(len(tile)).repeat(leading.shape[1]), leading.ravel()
 
         return self.visits(subjects, choose)
 
@@ -93,14 +102,14 @@ class Cells:
         return materialize(subjects.mapInArrow(route, schema), "visits")
 
 
-def _per_component(aggregate: str, vector: str, width: int) -> Column:
-    return F.array(*[F.expr(f"{aggregate}({vector}[{i}])") for i in range(width)])
+def example_rows(rows: DataFrame, key: str, n_rows: int, size: int) -> DataFrame:
+    """At most ``size`` of ``n_rows`` rows, drawn by their key, to tune a search on."""
+    draw = F.pmod(F.xxhash64(F.lit("examples"), key), F.lit(n_rows))
+    return rows.where(draw < 2 * size).orderBy(draw, key).limit(size)
 
 
-def _sample(targets: DataFrame, n_targets: int, size: int) -> np.ndarray:
-    draw = F.pmod(F.xxhash64(F.lit("cells"), "target_id"), F.lit(n_targets))
-    chosen = targets.where(draw < 2 * size).orderBy(draw, "target_id").limit(size)
-    return to_matrix(chosen.toArrow()["features"])
+def _per_component(aggregate: str, vector: str, width: int) -> Column:
+    return F.array(*[F.expr(f"{aggregate}({vector}[{i}])") for i in range(width)])
 
 
 def _choose_cuts(places: np.ndarray, n_cells: int) -> list[tuple[int, int, float]]:

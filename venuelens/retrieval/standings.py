@@ -15,6 +15,8 @@ class Standings:
     """The best targets offered so far to each subject, except those it lists as ``excluded``.
 
     A target is known by its position among the sorted ``target_ids``, and ties go to the lower.
+    A matrix product finds the contenders. Its last digits depend on the shape of the batch, so
+    contenders are scored again pair by pair: a pair's score is then the same everywhere.
     """
 
     def __init__(self, subjects: pa.RecordBatch, target_ids: pa.Array, k: int, rounded: bool):
@@ -22,6 +24,7 @@ class Standings:
         self.queries = to_matrix(subjects["features"])
         self.positions = np.zeros((len(self.queries), k), dtype=np.int64)
         self.scores = np.full((len(self.queries), k), -np.inf)
+        self.n_scored = 0
         self._target_ids = target_ids
         self._tie_width = 1 / RANKING_SCALE if rounded else 0.0
         # The excluded pairs as sorted numbers, ending in one that no pair has.
@@ -34,19 +37,22 @@ class Standings:
 
     def floors(self, rows: np.ndarray) -> np.ndarray:
         """The lowest score that could still enter each of these subjects' lists."""
-        return self.scores[rows, -1] - self._tie_width
+        return self._just_below(self.scores[rows, -1])
 
     def offer(self, rows: np.ndarray, positions: np.ndarray, vectors: np.ndarray) -> None:
         """Score targets that are new to the subjects in ``rows``, which must be ascending."""
         for start in range(0, len(rows), _TILE):
             tile = rows[start : start + _TILE]
             scores = self.queries[tile] @ vectors.T
+            self.n_scored += scores.size
             hits = np.flatnonzero(scores >= self._cutoffs(tile, scores)[:, None])
-            hit_rows, hit_positions = tile[hits // len(vectors)], positions[hits % len(vectors)]
-            pairs = self._pair_numbers(hit_rows, hit_positions)
+            hit_rows, columns = tile[hits // len(vectors)], hits % len(vectors)
+            pairs = self._pair_numbers(hit_rows, positions[columns])
             allowed = self._barred[np.searchsorted(self._barred, pairs)] != pairs
-            if allowed.any():
-                self._merge(hit_rows[allowed], hit_positions[allowed], scores.take(hits[allowed]))
+            hit_rows, columns = hit_rows[allowed], columns[allowed]
+            if len(columns):
+                rescored = (self.queries[hit_rows] * vectors[columns]).sum(axis=1)
+                self._merge(hit_rows, positions[columns], rescored)
 
     def as_batch(self) -> pa.RecordBatch:
         """The lists as ``(subject_id, rank, target_id, score)`` rows."""
@@ -63,6 +69,9 @@ class Standings:
     def _pair_numbers(self, rows: np.ndarray, positions: np.ndarray | int) -> np.ndarray:
         return rows * len(self._target_ids) + positions
 
+    def _just_below(self, scores: np.ndarray) -> np.ndarray:
+        return scores - self._tie_width - 1e-11 * abs(scores)
+
     def _cutoffs(self, rows: np.ndarray, scores: np.ndarray) -> np.ndarray:
         """The floors. For a list that is not full yet, one is read off the offered scores."""
         floors = self.floors(rows)
@@ -71,7 +80,7 @@ class Standings:
             ends = np.searchsorted(self._barred, self._pair_numbers(rows[unfilled] + [[0], [1]], 0))
             depth = np.minimum(self.k + ends[1] - ends[0], scores.shape[1])
             ascending = np.sort(scores[unfilled], axis=1)
-            floors[unfilled] = ascending[np.arange(len(unfilled)), -depth] - self._tie_width
+            floors[unfilled] = self._just_below(ascending[np.arange(len(unfilled)), -depth])
         return floors
 
     def _merge(self, rows: np.ndarray, positions: np.ndarray, scores: np.ndarray) -> None:

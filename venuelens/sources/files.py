@@ -19,8 +19,9 @@ class SharedPath:
         """The names in this folder, or none if it does not exist."""
         if not self.exists():
             return []
+        statuses = self._files.listStatus(self._path)
         # Joined in the JVM, a long listing costs one call instead of several per entry.
-        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._path))
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
         listing = self._jvm.scala.collection.mutable.ArraySeq.make(paths).mkString("\n")
         return [path.rpartition("/")[2] for path in listing.splitlines()]
 
