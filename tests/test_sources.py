@@ -116,15 +116,18 @@ class TestStoredTable:
         assert stored.read().columns == ["key", "value"]
         assert rows(stored.read()) == rows(stored.rows_for(self.pairs(spark, a=1))) == []
 
-    def test_follows_a_dictionary_through_upserts_deletes_and_compaction(self, spark, tmp_path):
+    @pytest.mark.parametrize(("n_others", "compaction"), [(0, "full"), (5_000, "folded")])
+    def test_follows_a_dictionary_through_upserts(self, spark, tmp_path, n_others, compaction):
         stored = StoredTable(spark, str(tmp_path), self.SCHEMA, ["key"], max_change_sets=2)
-        draw, states = random.Random(0), [{}]
+        draw = random.Random(0)
+        states = [dict.fromkeys("abcd", 9) | {f"other{i}": i + 1 for i in range(n_others)}]
+        stored.replace(self.pairs(spark, **states[0]))
         for _ in range(6):
             changes = {key: draw.randrange(4) for key in draw.sample("abcdef", 3)}
             stored.upsert(self.pairs(spark, **changes), delete_if=F.col("value") == 0)
             states.append({key: value for key, value in (states[-1] | changes).items() if value})
-        assert list(tmp_path.glob("commits/*full*"))
-        for version, state in enumerate(states[1:]):
+        assert list(tmp_path.glob(f"commits/*3-{compaction}-*"))
+        for version, state in enumerate(states):
             assert dict(rows(stored.read(version))) == state
             some = dict(rows(stored.rows_for(self.pairs(spark, a=0, c=0, d=0), version)))
             assert some == {key: value for key, value in state.items() if key in "acd"}

@@ -22,13 +22,13 @@ from tests.support import (
     table,
 )
 from venuelens import cli
-from venuelens.models.factors import FactorModel
+from venuelens.models.factors import FactorModel, factor_table
 from venuelens.plans.shared_sql import MATCHES
 from venuelens.sources.stored import StoredTable
-from venuelens.sources.tables import table_path
+from venuelens.sources.tables import small_table, table_path
 from venuelens.streaming import serving
 from venuelens.streaming.ingest import ReviewIngest
-from venuelens.streaming.live_model import LiveRecommender
+from venuelens.streaming.live_model import LiveRecommender, due_for_refit
 from venuelens.streaming.means import DailyRatings, LiveRatingMatrix
 from venuelens.streaming.runner import read_stream
 
@@ -197,3 +197,14 @@ def test_the_live_model_follows_the_ratings(spark, tmp_path, feed, run_with_a_st
     assert_close(*renewed)
     job.republish()
     assert_close(rows(job.result()), expected)
+
+
+def test_a_vector_with_very_many_ratings_is_refitted_in_turns(spark, tmp_path):
+    factors = factor_table(spark, str(tmp_path))
+    known = [("business", "busy", 0, 3_000, [0.0]), ("user", "u1", 0, 5, [0.0])]
+    factors.replace(small_table(spark, known, factors.schema))
+    ids = "user_id string, business_id string"
+    winners = small_table(spark, [("u1", "busy", None)], f"{ids}, replaced struct<{ids}>")
+    batches = [due_for_refit(winners, factors, number) for number in (1, 2, 3)]
+    assert [due["user"].count() for due in batches] == [1, 1, 1]
+    assert sorted(due["business"].count() for due in batches) == [0, 0, 1]

@@ -7,8 +7,8 @@ import pyarrow.compute as pc
 from venuelens.functions.vectors import to_matrix
 from venuelens.operators.ranking import RANKING_SCALE
 
-# Scores are computed for this many subjects at a time, so that they stay in the processor's cache.
-_TILE = 512
+# This many scores are computed at a time, so that they stay in the processor's cache.
+_TILE_SCORES = 1 << 18
 
 
 class Standings:
@@ -41,8 +41,9 @@ class Standings:
 
     def offer(self, rows: np.ndarray, positions: np.ndarray, vectors: np.ndarray) -> None:
         """Score targets that are new to the subjects in ``rows``, which must be ascending."""
-        for start in range(0, len(rows), _TILE):
-            tile = rows[start : start + _TILE]
+        step = 1 + _TILE_SCORES // len(vectors)
+        for start in range(0, len(rows), step):
+            tile = rows[start : start + step]
             scores = self.queries[tile] @ vectors.T
             self.n_scored += scores.size
             hits = np.flatnonzero(scores >= self._cutoffs(tile, scores)[:, None])

@@ -14,10 +14,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
+from venuelens.limits import input_bytes
 from venuelens.sources.files import SharedPath
 from venuelens.sources.schemas import extended
 
-_FULL, _ADDED, _CHANGED = "full", "added", "changed"
+# What a write holds: the whole table, new rows, one set of changes, or all changes since the
+# last whole table.
+_FULL, _ADDED, _CHANGED, _FOLDED = "full", "added", "changed", "folded"
+
+# The table is rewritten once its changes have grown to this share of its size.
+_REWRITE_SHARE = 0.25
 
 
 class _Commit(NamedTuple):
@@ -57,17 +63,16 @@ class StoredTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as of a version, by default the latest. Later writes do not affect them."""
-        commits = self._in_force(version)
-        base = self._scan([commit for commit in commits if commit.kind != _CHANGED])
-        change_sets = [commit for commit in commits if commit.kind == _CHANGED]
+        base, change_sets = self._in_force(version)
         if not change_sets:
-            return base.select(*self.columns)
-        return self._changed(base, self._scan(change_sets))
+            return self._scan(base).select(*self.columns)
+        return self._changed(self._scan(base), self._scan(change_sets))
 
     def rows_for(self, keys: DataFrame, version: int | None = None) -> DataFrame:
         """The stored rows whose key occurs in ``keys``. For few keys, the table is not shuffled."""
+        base, change_sets = self._in_force(version)
         wanted = keys.select(*self.key).distinct()
-        return self._newest(self._scan(self._in_force(version)).join(wanted, self.key, "left_semi"))
+        return self._current(self._scan(base + change_sets).join(wanted, self.key, "left_semi"))
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table."""
@@ -84,8 +89,8 @@ class StoredTable:
     ) -> None:
         """Insert or replace rows with distinct keys; those matching ``delete_if`` are removed.
 
-        Only the changed rows are written, until enough change sets have piled up to be worth
-        folding into a new full copy.
+        Only the changed rows are written. Change sets that have piled up are folded into one, so
+        the cost of a write follows the size of the changes and not that of the table.
         """
         if (version := self._due(version)) is None:
             return
@@ -94,10 +99,15 @@ class StoredTable:
             F.lit(version).cast("bigint").alias("_version"),
             (F.lit(False) if delete_if is None else delete_if).alias("_deleted"),
         )
-        if len(self._in_force(None)) <= self._max_change_sets:
+        base, change_sets = self._in_force(None)
+        if len(change_sets) < self._max_change_sets:
             self._commit(changes, version, _CHANGED)
+            return
+        unchanged, earlier = self._scan(base), self._scan(change_sets)
+        if input_bytes(earlier) < _REWRITE_SHARE * input_bytes(unchanged):
+            self._commit(self._newest(earlier.union(changes)), version, _FOLDED)
         else:
-            self._commit(self._changed(self.read(), changes), version, _FULL)
+            self._commit(self._changed(unchanged, earlier.union(changes)), version, _FULL)
 
     def _due(self, version: int | None) -> int | None:
         latest = self.version
@@ -114,11 +124,19 @@ class StoredTable:
         names = sorted(SharedPath(self.spark, f"{self.path}/commits").child_names())
         return [_Commit(int(name.split("-")[0]), name.split("-")[1], name) for name in names]
 
-    def _in_force(self, version: int | None) -> list[_Commit]:
-        """The last full copy up to a version, and the writes after it."""
-        commits = [c for c in self._commits() if version is None or c.version <= version]
-        start = max((i for i, commit in enumerate(commits) if commit.kind == _FULL), default=0)
-        return commits[start:]
+    def _in_force(self, version: int | None) -> tuple[list[_Commit], list[_Commit]]:
+        """The writes of whole rows and the change sets that together make up a version."""
+        base, change_sets = [], []
+        for commit in self._commits():
+            if version is not None and commit.version > version:
+                break
+            if commit.kind == _FULL:
+                base, change_sets = [commit], []
+            elif commit.kind == _FOLDED:
+                change_sets = [commit]
+            else:
+                (base if commit.kind == _ADDED else change_sets).append(commit)
+        return base, change_sets
 
     def _scan(self, commits: list[_Commit]) -> DataFrame:
         """All rows of some writes. ``_version`` and ``_deleted`` are null outside change sets."""
@@ -128,9 +146,11 @@ class StoredTable:
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
-        current = rows.withColumn("_age", age).where("_age = 1 AND _deleted IS NOT TRUE")
-        return current.select(*self.columns)
+        return rows.withColumn("_age", age).where("_age = 1").drop("_age")
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        return self._newest(rows).where("_deleted IS NOT TRUE").select(*self.columns)
 
     def _changed(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         untouched = base.join(changes.select(*self.key), self.key, "left_anti")
-        return untouched.select(*self.columns).union(self._newest(changes))
+        return untouched.select(*self.columns).union(self._current(changes))

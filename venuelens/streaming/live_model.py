@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from venuelens.models.als import fit_als, stack_kinds
 from venuelens.models.factors import USER_LISTS_SCHEMA, FactorModel, factor_table
 from venuelens.models.least_squares import AlsSettings, VectorSolver
+from venuelens.operators.dictionaries import KINDS, entity_mentions
 from venuelens.operators.feed import valid_reviews
 from venuelens.operators.ranking import LONG_LIST, pack_lists, unpack_lists
 from venuelens.operators.ratings import usable_ratings
@@ -16,6 +17,9 @@ from venuelens.sources.scratch import materialize
 from venuelens.sources.stored import StoredTable
 from venuelens.streaming.runner import start_batches
 
+# A batch spends about this many ratings of refitting on each rating that it changes.
+_WORK_PER_CHANGE = 1_000
+
 
 class LiveRecommender:
     """Trains once, then refits only the businesses and users whose ratings a batch changes.
@@ -62,11 +66,12 @@ class LiveRecommender:
         """Merge one batch of lines into the ratings, the vectors and the lists."""
         winners = merge_versions(self.ratings, valid_reviews(lines), version)
         ratings, before = usable_ratings(self.ratings.read(version)), self.model(version - 1)
-        businesses = self._refitted("business", winners, ratings, before.vectors("user"))
+        due = due_for_refit(winners, self.factors, version)
+        businesses = self._refitted("business", due["business"], ratings, before.vectors("user"))
         unchanged = before.vectors("business").join(businesses, "business_id", "left_anti")
         catalog = unchanged.unionByName(businesses.where("n_ratings > 0").drop("n_ratings"))
         catalog = materialize(catalog, "catalog")
-        users = self._refitted("user", winners, ratings, catalog)
+        users = self._refitted("user", due["user"], ratings, catalog)
         refitted = stack_kinds(users, businesses).withColumn("idx", F.lit(None).cast("bigint"))
         self.factors.upsert(refitted, version, delete_if=F.col("n_ratings") == 0)
 
@@ -76,20 +81,17 @@ class LiveRecommender:
         self.lists.upsert(lists, delete_if=F.isnull("recommendations"))
 
     def _refitted(
-        self, kind: str, winners: DataFrame, ratings: DataFrame, partners: DataFrame
+        self, kind: str, ids: DataFrame, ratings: DataFrame, partners: DataFrame
     ) -> DataFrame:
-        """New vectors for the ids that gained or lost a rating, from all of their ratings.
+        """New vectors for some ids, from all of their ratings.
 
         An id that has no rating left gets ``n_ratings`` 0. One whose partners are all new starts
         at the zero vector.
         """
         key = f"{kind}_id"
-        mentions = winners.select(F.explode(F.array(key, f"replaced.{key}")).alias(key))
-        touched = mentions.dropna().distinct()
-        theirs = lookup(ratings.drop("review_id"), touched, key, "left_semi")
-        theirs = materialize(theirs, "ratings")
+        theirs = materialize(lookup(ratings.drop("review_id"), ids, key, "left_semi"), "ratings")
         solved = VectorSolver(theirs, kind, self.settings).solve(partners).drop("n_ratings")
-        refitted = touched.join(theirs.groupBy(key).count(), key, "left").join(solved, key, "left")
+        refitted = ids.join(theirs.groupBy(key).count(), key, "left").join(solved, key, "left")
         return materialize(
             refitted.selectExpr(
                 key,
@@ -98,3 +100,18 @@ class LiveRecommender:
             ),
             "refitted",
         )
+
+
+def due_for_refit(winners: DataFrame, factors: StoredTable, version: int) -> dict[str, DataFrame]:
+    """The users and the businesses to refit, among those that gained or lost a rating.
+
+    A few changes hardly move a vector that rests on millions of ratings, while refitting it reads
+    them all. Such a vector takes its turn only every so many batches.
+    """
+    mentions = entity_mentions(winners).union(entity_mentions(winners.select("replaced.*")))
+    changed = mentions.groupBy("kind", "entity_id").count()
+    period = F.expr(f"ceil(coalesce(n_ratings, 1) / (count * {_WORK_PER_CHANGE}))")
+    has_turn = F.pmod(F.hash("entity_id").cast("bigint") + version, period) == 0
+    due = changed.join(factors.rows_for(changed, version - 1), factors.key, "left").where(has_turn)
+    due = materialize(due.select("kind", "entity_id"), "due")
+    return {kind: due.where(due.kind == kind).drop("kind").toDF(f"{kind}_id") for kind in KINDS}
