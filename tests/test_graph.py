@@ -14,9 +14,10 @@ from venuelens.graph.pagerank import converged_pagerank, quick_pagerank
 from venuelens.graph.social import estimate_reach, suggest_friends
 from venuelens.graph.triangles import Neighborhoods
 from venuelens.graph.two_hop import best_two_hop
-from venuelens.limits import HUB_DEGREE
+from venuelens.limits import HUB_DEGREE, ROWS_PER_TASK
 from venuelens.plans import friends
 from venuelens.plans.shared_sql import GRAPH
+from venuelens.sources.scratch import materialize_measured
 from venuelens.sources.tables import small_table
 
 EXAMPLE = {1: [2, 3, 4], 2: [1, 3, "ghost"], 3: [1, 2, 4], 4: [5, 5], 5: [], 6: [6, 1], 7: []}
@@ -61,6 +62,19 @@ class TestPageRank:
         expected = [1.274886, 1.140759, 1.108517, 1.140759, 1.010502, 0.778359, 0.546217]
         assert_close(by_user(graph, quick_pagerank(graph)), zip("1234567", expected), 1e-6)
 
+    def test_losing_every_cached_block_only_costs_time(self, spark, monkeypatch):
+        graph = graph_of(spark, EXAMPLE)
+        undisturbed, evicted = by_user(graph, quick_pagerank(graph)), []
+
+        def after_an_eviction(*arguments, **measures):
+            for blocks in spark.sparkContext._jsc.getPersistentRDDs().values():
+                evicted.append(blocks.unpersist(True))
+            return materialize_measured(*arguments, **measures)
+
+        monkeypatch.setattr("venuelens.graph.pagerank.materialize_measured", after_an_eviction)
+        assert_close(by_user(graph, quick_pagerank(graph)), undisturbed)
+        assert evicted
+
     def test_converges_on_rings_hubs_and_dead_ends(self, spark, any_size):
         ring = {f"r{i}": [f"r{(i + 1) % 7}"] for i in range(7)}
         star = {f"s{i}": ["hub"] for i in range(50)}
@@ -121,6 +135,16 @@ class TestStrongComponents:
         actual = dict(rows(strong_components(graph_of(spark, lists)).drop("id")))
         assert actual == brute_force.strong_components(map(str, lists), edges_of(lists))
 
+    def test_paths_of_thousands_of_edges_take_few_passes(self, spark):
+        n = 3_001
+        both_ways = {f"p{i}": [f"p{i - 1}", f"p{i + 1}"] for i in range(n)}
+        # Going back takes a detour: only every tenth vertex has an edge to an earlier one.
+        detours = {f"d{i}": [f"d{i + 1}"] + [f"d{i - 15}"] * (i % 10 == 0) for i in range(n)}
+        with settings(spark, {ROWS_PER_TASK.setting: 2_000}):
+            found = strong_components(graph_of(spark, both_ways | detours), max_passes=3)
+        sizes = dict(rows(found.groupBy("component_id").count()))
+        assert sizes == {"p0": n, "d10": n - 5} | {f"d{i}": 1 for i in range(5)}
+
     def test_unfinished_components_are_never_returned(self, spark):
         with pytest.raises(RuntimeError, match="not settled"):
             strong_components(graph_of(spark, EXAMPLE), max_passes=0)

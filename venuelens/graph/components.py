@@ -5,11 +5,13 @@ the two agree, it is in that number's component; this usually takes the giant co
 the first pass. No component spans two different pairs of these labels, so the rest falls into
 independent parts. A part that fits one task is finished there, and larger ones are split again.
 Numbers are scrambled, so a long chain of components is cut at random and needs few passes.
+
+If the labels are slow to settle, the cycles found so far are contracted to single vertices and
+the search starts anew on the smaller graph, so very long paths do not cost a step per edge.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable
-from functools import reduce
+from collections.abc import Iterable, Iterator
 from itertools import count, islice
 
 import pyarrow as pa
@@ -22,7 +24,10 @@ from venuelens.limits import ROWS_PER_TASK, task_count
 from venuelens.operators.skew import lookup, lookup_each
 from venuelens.sources.scratch import discard, materialize, materialize_measured
 
+_LABELS = ("ancestor", "descendant")
 _HOPS_PER_TABLE = 5
+# How many tables of labels the first pass may take. Each later pass gets twice as many.
+_FIRST_PATIENCE = 3
 
 
 def strong_components(graph: FriendGraph, max_passes: int | None = None) -> DataFrame:
@@ -32,11 +37,10 @@ def strong_components(graph: FriendGraph, max_passes: int | None = None) -> Data
     """
     # Hashing a single 64-bit number is one-to-one, so scrambled numbers stay distinct.
     edges = graph.edges.where("src != dst").selectExpr("xxhash64(src) src", "xxhash64(dst) dst")
-    vertices = graph.vertices.select("id", "user_id", F.xxhash64("id").alias("vertex"))
-    rooted = vertices.join(_roots(edges, max_passes), "vertex", "left").selectExpr(
-        "id", "user_id", "coalesce(root, vertex) AS root"
-    )
-    rooted = materialize(rooted, "components")
+    rooted = graph.vertices.select("id", "user_id", F.xxhash64("id").alias("root"))
+    for merges in _merges_by_pass(edges, max_passes):
+        merged = lookup(rooted, merges.toDF("root", "merged"), "root", "left")
+        rooted = materialize(merged.selectExpr("id", "user_id", "nvl(merged, root) root"), "roots")
     names = rooted.groupBy("root").agg(F.min("user_id").alias("component_id"))
     return lookup(rooted, names, "root").select("id", "user_id", "component_id")
 
@@ -57,69 +61,96 @@ def component_summary(graph: FriendGraph, components: DataFrame) -> DataFrame:
     )
 
 
-def _roots(edges: DataFrame, max_passes: int | None) -> DataFrame:
-    """``(vertex, root)``, with one root per component. Vertices on no cycle may be missing."""
-    spark = edges.sparkSession
-    fits_one_task = F.col("n_edges") <= ROWS_PER_TASK.of(spark)
-    settled = []
-    for _ in islice(count(), max_passes):
-        labels = _reach_labels(edges)
-        settled.append(labels.where("ancestor = descendant").select("id", "ancestor"))
-        open_edges = _edges_within_parts(edges, labels)
-        sizes = open_edges.groupBy("part").agg(F.count("*").alias("n_edges"))
+def _merges_by_pass(edges: DataFrame, max_passes: int | None) -> Iterator[DataFrame]:
+    """Tables of ``(id, root)`` that, applied in turn, leave one root per component."""
+    task_edges = ROWS_PER_TASK.of(edges.sparkSession)
+    is_small = F.col("n_edges") <= task_edges
+    for n_passes in islice(count(), max_passes):
+        labels, are_final = _reach_labels(edges, _FIRST_PATIENCE << n_passes)
         parts, found = materialize_measured(
-            lookup(open_edges, sizes, "part"), "parts", n_small=F.count_if(fits_one_task)
+            _edges_within_parts(edges, labels), "parts", n_small=F.count_if(is_small)
         )
-        if found["n_small"]:
-            bundle = F.pmod(F.xxhash64("part"), F.lit(task_count(spark, found["n_small"], 20_000)))
-            bundles = parts.where(fits_one_task).select(bundle.alias("bundle"), "src", "dst")
-            settled.append(bundles.groupBy("bundle").applyInArrow(_finish, "id long, root long"))
-        if found["n_small"] == found["n_rows"]:
-            return reduce(DataFrame.union, settled).toDF("vertex", "root")
-        edges = parts.where(~fits_one_task).select("src", "dst")
+        merges = labels.where("ancestor = descendant").select("id", "ancestor")
+        merges = merges.union(_solved_locally(parts.where(is_small), found["n_small"]))
+        if are_final:
+            edges = parts.where(~is_small).select("src", "dst")
+            n_edges = found["n_rows"] - found["n_small"]
+        else:
+            merges = materialize(merges, "merges")
+            edges, found = materialize_measured(_contracted(edges, merges), "contracted")
+            n_edges = found["n_rows"]
+        yield merges
+        if n_edges <= task_edges:
+            if n_edges:
+                yield _solved_locally(edges.withColumn("part", F.lit(0)), n_edges)
+            return
     raise RuntimeError(f"The components were not settled after {max_passes} passes.")
 
 
-def _reach_labels(edges: DataFrame) -> DataFrame:
-    """Each vertex's smallest ``ancestor`` and smallest ``descendant``, itself included."""
+def _reach_labels(edges: DataFrame, max_tables: int) -> tuple[DataFrame, bool]:
+    """Each vertex's smallest known ``ancestor`` and ``descendant``, and whether these are final."""
     # Ancestors flow with the edges (1), descendants against them (-1), and both along loops (0).
     arcs = edges.selectExpr(
         "stack(4, src, dst, 1, dst, src, -1, src, src, 0, dst, dst, 0) AS (src, dst, way)"
     ).distinct()
-    labels = arcs.where("way = 0").select("src", "src", "src").toDF("id", "ancestor", "descendant")
+    labels = arcs.where("way = 0").select("src", "src", "src").toDF("id", *_LABELS)
     smallest = [
         F.expr("min(if(way >= 0, ancestor, NULL))").alias("ancestor"),
         F.expr("min(if(way <= 0, descendant, NULL))").alias("descendant"),
         F.expr("min(if(way = 0, ancestor, NULL))").alias("old_ancestor"),
         F.expr("min(if(way = 0, descendant, NULL))").alias("old_descendant"),
     ]
-    n_changed = F.expr("count_if(ancestor < old_ancestor OR descendant < old_descendant)")
+    changed = F.expr("ancestor < old_ancestor OR descendant < old_descendant")
     stored = labels
     with sending_along(arcs) as send:
-        while True:
+        for _ in range(max_tables):
             for _ in range(_HOPS_PER_TABLE):
                 labels = send(labels).groupBy("dst").agg(*smallest).withColumnRenamed("dst", "id")
-            labels, found = materialize_measured(labels, "labels", n_changed=n_changed)
-            discard(stored)
-            stored = labels
+            outdated = stored
+            stored, found = materialize_measured(labels, "labels", n_changed=F.count_if(changed))
+            discard(outdated)
             if not found["n_changed"]:
-                return labels.select("id", "ancestor", "descendant")
-            labels = _jump(labels)
+                break
+            labels = _shortcut(stored, stored.where(changed))
+    return stored.select("id", *_LABELS), not found["n_changed"]
+
 
+def _shortcut(labels: DataFrame, just_changed: DataFrame) -> DataFrame:
+    """Pass labels along known paths rather than edges, which crosses long paths in a few steps.
 
-def _jump(labels: DataFrame) -> DataFrame:
-    """Adopt the ancestor's ancestor and the descendant's descendant, to cross long paths fast."""
-    names = ("ancestor", "descendant")
-    onward = {name: labels.select("id", name).toDF(name, f"next_{name}") for name in names}
-    jumped = lookup_each(labels.select("id", *names), onward)
-    return jumped.select("id", "next_ancestor", "next_descendant").toDF("id", *names)
+    A vertex hands its new ancestor to its former descendant, and the reverse. Then every vertex
+    adopts its ancestor's ancestor and its descendant's descendant.
+    """
+    labels = labels.select("id", *_LABELS)
+    handed = just_changed.selectExpr(
+        "stack(2, old_descendant, ancestor, NULL, old_ancestor, NULL, descendant)"
+    )
+    best = labels.union(handed).groupBy("id").agg(*[F.min(name).alias(name) for name in _LABELS])
+    onward = {name: best.select("id", name).toDF(name, f"next_{name}") for name in _LABELS}
+    adopted = lookup_each(labels, onward).select("id", "next_ancestor", "next_descendant")
+    return adopted.toDF("id", *_LABELS)
 
 
 def _edges_within_parts(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """The edges between unsettled vertices that have the same pair of labels, their ``part``."""
-    parts = labels.where("ancestor != descendant").select("id", F.struct("ancestor", "descendant"))
+    """The edges between unsettled vertices with equal labels, with that ``part`` and its size."""
+    parts = labels.where("ancestor != descendant").select("id", F.struct(*_LABELS))
     leaving = lookup(edges, parts.toDF("src", "part"), "src")
-    return lookup(leaving, parts.toDF("dst", "part"), ["dst", "part"], "left_semi")
+    within = lookup(leaving, parts.toDF("dst", "part"), ["dst", "part"], "left_semi")
+    return lookup(within, within.groupBy("part").agg(F.count("*").alias("n_edges")), "part")
+
+
+def _contracted(edges: DataFrame, merges: DataFrame) -> DataFrame:
+    """The distinct edges that remain when merged vertices are replaced by their roots."""
+    roots = {end: merges.toDF(end, f"{end}_root") for end in ("src", "dst")}
+    moved = lookup_each(edges, roots, "left").selectExpr("nvl(src_root, src)", "nvl(dst_root, dst)")
+    return moved.toDF("src", "dst").where("src != dst").distinct()
+
+
+def _solved_locally(edges: DataFrame, n_edges: int) -> DataFrame:
+    """``(id, root)`` within parts that each fit a task. Many small parts share one."""
+    bundle = F.pmod(F.xxhash64("part"), F.lit(task_count(edges.sparkSession, n_edges, 20_000)))
+    bundles = edges.select(bundle.alias("bundle"), "src", "dst").groupBy("bundle")
+    return bundles.applyInArrow(_finish, "id long, root long")
 
 
 def _finish(edges: pa.Table) -> pa.Table:

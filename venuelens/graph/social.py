@@ -1,6 +1,7 @@
 """What the friend graph says about whom to meet, where to go and who is heard."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -78,25 +79,30 @@ def estimate_reach(graph: FriendGraph) -> DataFrame:
 def sampling_summary(graph: FriendGraph, percents: Sequence[int]) -> DataFrame:
     """The users, edges and triangles that keyed user samples of several sizes would keep.
 
-    Keyed samples are nested, so the graph is analyzed once: an edge or triangle survives
-    wherever its corner with the highest draw does.
+    Keyed samples are nested, so the graph is analyzed once. Each vertex number is extended by the
+    smallest whole percentage that keeps the vertex, and an edge or triangle needs the highest
+    one among its corners. No triangle has to be joined to anything.
     """
-    draws = graph.vertices.select("id", key_fraction(SAMPLE_SALT, "user_id").alias("draw"))
-    corners = Neighborhoods.of(graph.edges).triangles()
+    least_percent = F.floor(key_fraction(SAMPLE_SALT, "user_id") * 100) + 1
+    marks = graph.vertices.select("id", (F.col("id") * 128 + least_percent).alias("marked"))
+    of_ends = {end: marks.toDF(end, f"marked_{end}") for end in ("src", "dst")}
+    edges = lookup_each(graph.edges, of_ends).select("marked_src", "marked_dst").toDF("src", "dst")
     shapes = {
-        "n_edges": graph.edges,
-        "n_triangles": corners.selectExpr(*[f"corners[{i}] AS corner{i}" for i in range(3)]),
+        "n_users": marks.select(F.array("marked")),
+        "n_edges": edges.select(F.array("src", "dst")),
+        "n_triangles": Neighborhoods.of(edges).triangles(),
     }
-    drawn = draws.select(F.lit("n_users").alias("shape"), "draw")
-    for name, rows in shapes.items():
-        of_ends = {end: draws.toDF(end, f"draw_{end}") for end in rows.columns}
-        highest = F.greatest(*[f"draw_{end}" for end in rows.columns])
-        drawn = drawn.union(lookup_each(rows, of_ends).select(F.lit(name), highest))
-    counts = ["n_users", *shapes]
+    needed = F.expr("greatest(corners[0] % 128, get(corners, 1) % 128, get(corners, 2) % 128)")
+    tallies = [
+        rows.toDF("corners").groupBy(F.lit(name).alias("shape"), needed.alias("needed")).count()
+        for name, rows in shapes.items()
+    ]
     summary = (
-        drawn.withColumn("sample_percent", F.explode(F.lit(list(percents))))
-        .where("draw < sample_percent / 100")
+        reduce(DataFrame.union, tallies)
+        .withColumn("sample_percent", F.explode(F.lit(list(percents))))
+        .where("needed <= sample_percent")
         .groupBy("sample_percent")
-        .agg(*[F.count_if(F.col("shape") == name).alias(name) for name in counts])
+        .pivot("shape", list(shapes))
+        .sum("count")
     )
-    return with_every_label(summary, "sample_percent", percents, zeros=counts)
+    return with_every_label(summary, "sample_percent", percents, zeros=list(shapes))

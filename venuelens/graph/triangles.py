@@ -49,15 +49,18 @@ class Neighborhoods:
 
     def triangles(self) -> DataFrame:
         """Each triangle once, as an array of its three ``corners``."""
-        links = self.forward.select("id", "ahead", F.explode("ahead").alias("second"))
-        both = lookup(links.where("size(ahead) > 1"), self._ahead_of_second(), "second")
-        closed = both.withColumn("third", F.explode(F.array_intersect("ahead", "second_ahead")))
-        return closed.select(F.array("id", "second", "third").alias("corners"))
+        closed = self._closed_links().select("id", "second", F.explode_outer("thirds")).dropna()
+        return closed.select(F.array(*closed.columns).alias("corners"))
 
     def triangle_counts(self) -> DataFrame:
         """``n_triangles`` of each vertex that lies on any."""
-        corners = self.triangles().select(F.explode("corners").alias("id"))
-        return corners.groupBy("id").agg(F.count("*").alias("n_triangles"))
+        # A link's two ends are credited with all of its triangles at once, and each third with one.
+        credits = self._closed_links().selectExpr(
+            "size(thirds) AS n_closed", "concat(array(id, second), thirds) AS corners"
+        )
+        corners = credits.selectExpr("n_closed", "posexplode_outer(corners) AS (position, id)")
+        total = F.expr("sum(if(position < 2, n_closed, 1)) AS n_triangles")
+        return corners.groupBy("id").agg(total).where("n_triangles > 0")
 
     def clustering(self) -> DataFrame:
         """Neighbors, triangles and the share of closed wedges for each vertex with a neighbor."""
@@ -80,8 +83,12 @@ class Neighborhoods:
             f"{closed * stride}L AS n_triangles",
         )
 
-    def _ahead_of_second(self) -> DataFrame:
-        return self.forward.toDF("second", "second_ahead")
+    def _closed_links(self) -> DataFrame:
+        """Forward links ``(id, second)`` with the ``thirds`` that lie ahead of both ends."""
+        opening = self.forward.where("size(ahead) > 1")
+        links = opening.withColumn("second", F.explode("ahead"))
+        both = lookup(links, self.forward.toDF("second", "beyond"), "second")
+        return both.select("id", "second", F.array_intersect("ahead", "beyond").alias("thirds"))
 
     def _closed_wedges(self, stride: int, seed: int) -> int:
         """Draw one of every ``stride`` forward wedges by number, and count the closed ones."""
