@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_tables import ODD_TABLES
-from tests.support import AS_IF_LARGE, settings, write_tables
-from venuelens.session import session_builder
+from tests.support import AS_IF_LARGE, write_tables
+from venuelens.session import session_builder, settings
 
 
 @pytest.fixture(scope="session")

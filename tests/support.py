@@ -3,8 +3,7 @@
 import json
 import math
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping
 from pathlib import Path
 
 import duckdb
@@ -27,22 +26,6 @@ AS_IF_LARGE = {
 }
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
-    """Apply session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, str(value))
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def arrow_table(name: str, records: Iterable[dict]) -> pa.Table:
     """Records in the declared schema of a table. Fields that are left out are null."""
     return pa.Table.from_pylist(list(records), to_arrow_schema(SCHEMAS[name]))

@@ -15,7 +15,6 @@ from tests.support import (
     ranked_lists,
     reviews_of,
     rows,
-    settings,
     sql_rows,
     table,
     text_lines,
@@ -25,6 +24,7 @@ from venuelens.models.factors import FactorModel
 from venuelens.models.least_squares import AlsSettings
 from venuelens.plans import als
 from venuelens.plans.shared_sql import FEED, MATCHES, MERGED_REVIEWS, RATINGS
+from venuelens.session import settings
 
 # Two groups of 20 users, each of whom likes eight of their own group's ten businesses.
 PLANTED = [

@@ -57,7 +57,8 @@ def test_fields_are_typed_by_all_of_their_values(spark, any_size):
         *[nested] * 30,
         '{"whole":2,"Whole":true,"real":1,"mixed":{"hidden":1},"huge":9223372036854775808}',
         '{"whole":"twice","whole":3,"real":1e0,"mixed":1,"outer":null,"none":null}',
-        '{"outer":{},"number_text":"5"}',
+        '{"outer":{},"number_text":"5","outer.x":7}',
+        '{"outer":{"x":"twice","x":1}}',
         '{"cut":1',
         '{"glued":1}{}',
         "[]",
@@ -69,11 +70,11 @@ def test_fields_are_typed_by_all_of_their_values(spark, any_size):
         ("mixed", "string", 2),
         ("none", "string", 0),
         ("number_text", "string", 1),
-        ("outer", "struct", 31),
+        ("outer", "struct", 32),
         ("outer.inner", "struct", 30),
         ("outer.inner.n", "bigint", 30),
         ("outer.inner.none", "string", 0),
-        ("outer.x", "double", 30),
+        ("outer.x", "double", 32),
         ("real", "double", 2),
         ("whole", "bigint", 32),
     ]

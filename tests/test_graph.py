@@ -7,16 +7,18 @@ from itertools import combinations
 import pytest
 
 from tests import brute_force
-from tests.support import assert_close, profiles_of, rows, settings, sql_rows, table
-from venuelens.graph.components import strong_components
+from tests.support import assert_close, plan_of, profiles_of, rows, sql_rows, table
+from venuelens.graph.components import kosaraju, strong_components
 from venuelens.graph.friends import FriendGraph, members
 from venuelens.graph.pagerank import converged_pagerank, quick_pagerank
+from venuelens.graph.propagation import sending_along
 from venuelens.graph.social import estimate_reach, suggest_friends
 from venuelens.graph.triangles import Neighborhoods
 from venuelens.graph.two_hop import best_two_hop
 from venuelens.limits import HUB_DEGREE, ROWS_PER_TASK
 from venuelens.plans import friends
 from venuelens.plans.shared_sql import GRAPH
+from venuelens.session import settings
 from venuelens.sources.scratch import materialize_measured
 from venuelens.sources.tables import small_table
 
@@ -56,6 +58,15 @@ def test_a_member_is_described_by_the_row_with_most_fans(spark):
     assert chosen == [("a", "B", 5), ("b", "Z", -(2**63))]
 
 
+def test_edges_are_not_shuffled_again_in_a_step(spark, any_size):
+    star = spark.range(100).selectExpr("if(id < 60, 0L, id) AS src", "id AS dst")
+    with sending_along(star) as send:
+        sent = send(spark.range(100).selectExpr("id", "id AS value"))
+        assert sent.count() == 100
+        above_the_edges, found, _ = plan_of(sent).partition("InMemoryTableScan")
+    assert found and "Exchange" not in above_the_edges and "Sort [" not in above_the_edges
+
+
 class TestPageRank:
     def test_quick_ranks_equal_those_of_graphx(self, spark):
         graph = graph_of(spark, EXAMPLE)
@@ -145,6 +156,14 @@ class TestStrongComponents:
         sizes = dict(rows(found.groupBy("component_id").count()))
         assert sizes == {"p0": n, "d10": n - 5} | {f"d{i}": 1 for i in range(5)}
 
+    def test_a_part_is_solved_like_brute_force(self):
+        draw = random.Random(0)
+        for _ in range(500):
+            edges = [(draw.randrange(12), draw.randrange(12)) for _ in range(draw.randrange(30))]
+            roots, exact = kosaraju(edges), brute_force.strong_components(range(12), edges)
+            for a, b in combinations(range(12), 2):
+                assert (roots.get(a, a) == roots.get(b, b)) == (exact[a] == exact[b])
+
     def test_unfinished_components_are_never_returned(self, spark):
         with pytest.raises(RuntimeError, match="not settled"):
             strong_components(graph_of(spark, EXAMPLE), max_passes=0)

@@ -8,7 +8,7 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
 from tests import brute_force
-from tests.support import assert_close, plan_of, ranked_lists, rows, settings, sql_rows
+from tests.support import assert_close, plan_of, ranked_lists, rows, sql_rows
 from venuelens.functions.vectors import to_vectors
 from venuelens.limits import BROADCAST_BYTES, ROWS_PER_TASK
 from venuelens.plans import stored_factors
@@ -16,6 +16,7 @@ from venuelens.retrieval.best import best_targets
 from venuelens.retrieval.blocks import Wanted
 from venuelens.retrieval.cells import Cells
 from venuelens.retrieval.grouped import best_within_groups
+from venuelens.session import settings
 from venuelens.sources.tables import small_table
 
 

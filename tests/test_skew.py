@@ -3,11 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import AS_IF_LARGE, plan_of, rows, settings
+from tests.support import AS_IF_LARGE, plan_of, rows
 from venuelens.limits import ROWS_PER_TASK
 from venuelens.operators.numbering import number_rows, with_surrogate_ids
 from venuelens.operators.ranking import take_heads, top_overall, top_per_group
 from venuelens.operators.skew import Salting, lookup
+from venuelens.session import settings
 from venuelens.sources.tables import small_table
 
 

@@ -10,7 +10,8 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tests.support import rows, settings, text_lines, write_json_lines
+from tests.support import rows, text_lines, write_json_lines
+from venuelens.session import settings
 from venuelens.sources import scratch
 from venuelens.sources.csv_files import read_csv, read_headerless_csv, write_csv
 from venuelens.sources.json_lines import infer_fields, read_entity

@@ -4,8 +4,9 @@ import sys
 
 import pytest
 
-from tests.support import AS_IF_LARGE, assert_matches_sql, plan_of, settings
+from tests.support import AS_IF_LARGE, assert_matches_sql, plan_of
 from venuelens.cli import named_queries
+from venuelens.session import settings
 
 CASES = [
     pytest.param(query, sql, id=name)

@@ -154,11 +154,11 @@ def _solved_locally(edges: DataFrame, n_edges: int) -> DataFrame:
 
 
 def _finish(edges: pa.Table) -> pa.Table:
-    roots = _kosaraju(zip(edges["src"].to_pylist(), edges["dst"].to_pylist()))
+    roots = kosaraju(zip(edges["src"].to_pylist(), edges["dst"].to_pylist()))
     return pa.table({"id": list(roots), "root": list(roots.values())})
 
 
-def _kosaraju(edges: Iterable[tuple[int, int]]) -> dict[int, int]:
+def kosaraju(edges: Iterable[tuple[int, int]]) -> dict[int, int]:
     """The root of each vertex's component in a graph of bounded size, without recursion."""
     unvisited, incoming = defaultdict(list), defaultdict(list)
     for src, dst in edges:

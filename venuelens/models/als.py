@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuelens.limits import MLLIB_RATINGS_PER_ID, task_count
-from venuelens.models.factors import FactorModel
+from venuelens.models.factors import FactorModel, stack_kinds
 from venuelens.models.least_squares import AlsSettings, VectorSolver
 from venuelens.operators.dictionaries import IdDictionary, frequency_dictionary
 from venuelens.operators.skew import lookup
@@ -94,15 +94,6 @@ class TrainingSet:
         return stack_kinds(users, businesses).drop("n_ratings")
 
 
-def stack_kinds(users: DataFrame, businesses: DataFrame) -> DataFrame:
-    """One table of ``kind`` and ``entity_id`` from two tables whose first column is the id."""
-    users, businesses = (
-        rows.withColumnRenamed(rows.columns[0], "entity_id").withColumn("kind", F.lit(kind))
-        for kind, rows in (("user", users), ("business", businesses))
-    )
-    return users.unionByName(businesses, allowMissingColumns=True)
-
-
 def fit_als(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> FactorModel:
     """Train a recommender on usable ``(user_id, business_id, stars)`` ratings."""
     return TrainingSet.of(ratings).fit(settings)

@@ -1,5 +1,6 @@
 """The review feed: raw ``(line_id, line)`` rows that should each hold one review as JSON."""
 
+from collections.abc import Iterator
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,7 @@ from venuelens.functions.strict_json import (
 )
 from venuelens.operators.ratings import has_valid_stars
 from venuelens.operators.skew import lookup
+from venuelens.session import settings
 from venuelens.sources.schemas import REVIEW_COLUMNS, SCHEMAS
 from venuelens.sources.scratch import materialize, materialize_measured
 
@@ -83,19 +85,26 @@ def profile_fields(feed: DataFrame) -> DataFrame:
     """Every field of the feed with its inferred ``data_type`` and the lines that fill it.
 
     Only a field that holds nothing but objects is entered; its inner fields are named
-    ``outer.inner``. Each level of nesting works on the objects set aside by the level above.
+    ``outer.inner``.
     """
+    with settings(feed.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+        return _field_types(reduce(DataFrame.union, _kinds_by_level(feed)))
+
+
+def _kinds_by_level(feed: DataFrame) -> Iterator[DataFrame]:
+    """Stored ``(field, kind, n_lines)`` counts. Each level reads the objects of the one above."""
     objects = feed.select(F.lit(""), parse_object("line", _MEMBERS)).toDF("prefix", "members")
-    levels = []
     while True:
         values = _members(objects)
         level, found = materialize_measured(
-            _field_types(values), "fields", n_nested=F.count_if(F.col("data_type") == "struct")
+            values.groupBy("field", "kind").agg(F.count("kind").alias("n_lines")),
+            "fields",
+            n_nested=F.count_if(F.col("kind") == "struct"),
         )
-        levels.append(level)
+        yield level
         if not found["n_nested"]:
-            return reduce(DataFrame.unionByName, levels)
-        entered = level.where("data_type = 'struct'").select("field")
+            return
+        entered = _field_types(level).where("data_type = 'struct'").select("field")
         nested = lookup(values.where("kind = 'struct'"), entered, "field", "left_semi")
         objects = materialize(nested, "objects").select(
             F.concat("field", F.lit(".")).alias("prefix"),
@@ -115,8 +124,7 @@ def _members(objects: DataFrame) -> DataFrame:
     )
 
 
-def _field_types(values: DataFrame) -> DataFrame:
-    per_kind = values.groupBy("field", "kind").agg(F.count("kind").alias("n_lines"))
+def _field_types(per_kind: DataFrame) -> DataFrame:
     fields = per_kind.groupBy("field").agg(
         F.sort_array(F.collect_set("kind")).alias("kinds"), F.sum("n_lines").alias("n_lines")
     )

@@ -75,5 +75,7 @@ def pack_lists(ranked: DataFrame, subject: str, target: str) -> DataFrame:
 def unpack_lists(lists: DataFrame, entries: str = "recommendations") -> DataFrame:
     """One row per struct of an array column, with its fields and its ``rank`` from 1."""
     others = [name for name in lists.columns if name != entries]
-    flat = lists.select(*others, F.posexplode(entries).alias("_position", "_entry"))
+    # For an inner explode Spark adds a filter that would compute the array twice more.
+    flat = lists.select(*others, F.posexplode_outer(entries).alias("_position", "_entry"))
+    flat = flat.where(F.isnotnull("_position"))
     return flat.select(*others, (F.col("_position") + 1).alias("rank"), "_entry.*")

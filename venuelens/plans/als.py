@@ -1,5 +1,7 @@
 """Queries that train, evaluate and apply the ALS recommender."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,13 +56,11 @@ def als_business_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
 def als_spot_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the lists of the first three users and the first three businesses, to check by eye."""
     model = fit_als(read_ratings(spark, data_dir))
-    users, businesses = (
-        best_for(SHORT_LIST, model.vectors(kind).orderBy(f"{kind}_id").limit(_SPOT_CHECKED))
-        .select(F.lit(kind), "*")
-        .toDF("kind", "subject_id", "rank", "target_id", "score")
-        for kind, best_for in (("user", model.recommend), ("business", model.audiences))
-    )
-    return users.union(businesses)
+    lists = []
+    for kind, best_for in (("user", model.recommend), ("business", model.audiences)):
+        first = model.vectors(kind).orderBy(f"{kind}_id").limit(_SPOT_CHECKED)
+        lists.append(best_for(SHORT_LIST, first).select(F.lit(kind), "*"))
+    return reduce(DataFrame.union, lists).toDF("kind", "subject_id", "rank", "target_id", "score")
 
 
 def als_unseen_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from venuelens.models.als import fit_als, stack_kinds
-from venuelens.models.factors import USER_LISTS_SCHEMA, FactorModel, factor_table
+from venuelens.models.als import fit_als
+from venuelens.models.factors import USER_LISTS_SCHEMA, FactorModel, factor_table, stack_kinds
 from venuelens.models.least_squares import AlsSettings, VectorSolver
 from venuelens.operators.dictionaries import KINDS, entity_mentions
 from venuelens.operators.feed import valid_reviews
