@@ -43,6 +43,8 @@ def report_influence(
     """
     require_unused(spark, output_path)
     profiles = keyed_sample(read_entity(spark, input_path, "user_profiles"), "user_id", fraction)
+    # Building the graph takes several passes, which should not each parse the input.
+    profiles = materialize(profiles.select("user_id", "name", "fans", "friends"), "profiles")
     boards = materialize(leaderboards(FriendGraph.of(profiles)), "leaderboards")
     write_report(report_lines(boards), output_path)
     return boards

@@ -2,19 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from venuelens.operators.sampling import DEFAULT_SEED, random_sample
+from venuelens.operators.sampling import random_sample
 from venuelens.sources.csv_files import write_csv
 from venuelens.sources.json_lines import read_entity
 from venuelens.sources.scratch import materialize
 from venuelens.sources.tables import require_unused
 
+# Not the usual 42, with which Spark's 0.1% sample happens to skip the first 7,000 rows.
+SAMPLE_SEED = 0
+
 
 def export_sample(
     spark: SparkSession,
     input_path: str,
     output_path: str,
     fraction: float = 0.001,
-    seed: int = DEFAULT_SEED,
+    seed: int = SAMPLE_SEED,
     files: int = 1,
 ) -> DataFrame:
     """Export a random sample of the reviews as CSV with a header, to a folder that is new.

@@ -18,17 +18,20 @@ def personalized_matches(
     Each user is scored once per search, against that search's candidates only, and no row is
     made for a pair that is not among the best.
     """
-    asked = distinct_requests(requests, "user_id")
-    asked = asked.select("request_id", "user_id", F.to_json("search").alias("group"))
+    group = F.to_json("search").alias("group")
+    asked = distinct_requests(requests, "user_id").select("request_id", "user_id", group)
+    asked = materialize(asked, "requests")
     askers = lookup(asked.select("group", "user_id").distinct(), model.vectors("user"), "user_id")
+    askers = materialize(askers.select("group", "user_id", "features"), "askers")
+
     trained = businesses.join(model.vectors("business"), "business_id")
-    index = search_index(trained, "business_id", "features")
-    index = index.select(F.to_json("search").alias("group"), "business_id", "features")
+    offered = ("business_id", "features")
+    index = search_index(trained, *offered).select(group, *offered)
     candidates = lookup(index, asked.select("group").distinct(), "group", "left_semi")
     candidates = materialize(candidates, "candidates")
-    best = best_within_groups(
-        materialize(askers.select("group", "user_id", "features"), "askers"), candidates, k
-    ).toDF("group", "user_id", "rank", "business_id", "score")
+
+    best = best_within_groups(askers, candidates, k)
+    best = best.toDF("group", "user_id", "rank", "business_id", "score")
     sizes = candidates.groupBy("group").agg(F.count("*").alias("n_candidates"))
     answers = lookup(lookup(asked, sizes, "group"), best, ["group", "user_id"])
     return answers.select("request_id", "rank", "user_id", "n_candidates", "business_id", "score")

@@ -9,8 +9,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from venuelens.limits import will_broadcast
 from venuelens.operators.numbering import number_rows
-from venuelens.operators.skew import lookup_each
+from venuelens.operators.skew import lookup, lookup_each
 from venuelens.sources.stored import StoredTable
 
 KINDS = ("user", "business")
@@ -32,6 +33,15 @@ class IdDictionary:
         """Add ``user_idx`` and ``business_idx``. A left join keeps null and unknown ids."""
         return lookup_each(rows, {f"{kind}_id": self.of(kind) for kind in KINDS}, how)
 
+    def encode_wide(self, rows: DataFrame) -> DataFrame:
+        """Like a left ``encode`` for rows with a payload such as text, which moves at most once."""
+        if any(will_broadcast(self.of(kind)) for kind in KINDS):
+            return self.encode(rows, "left")
+        pair = F.struct("user_id", "business_id").alias("_pair")
+        pairs = self.encode(rows.select("user_id", "business_id").distinct(), "left")
+        indexes = pairs.select(pair, "user_idx", "business_idx")
+        return lookup(rows.select("*", pair), indexes, "_pair").drop("_pair")
+
 
 def entity_mentions(rows: DataFrame, *keep: str) -> DataFrame:
     """One ``(kind, entity_id)`` row for each non-null user id and business id."""

@@ -25,7 +25,7 @@ def stop_word_set(stop_words: DataFrame) -> frozenset[str]:
 
 def prepare_reviews(reviews: DataFrame, stop_words: Collection[str]) -> DataFrame:
     """Add frequency indexes for user and business, the ``words`` and the ``filtered`` words."""
-    indexed = frequency_dictionary(reviews).encode(reviews, how="left")
+    indexed = frequency_dictionary(reviews).encode_wide(reviews)
     tokenized = indexed.withColumn("words", tokenize("text"))
     return tokenized.withColumn("filtered", without_words("words", stop_words))
 

@@ -13,6 +13,7 @@ from venuelens.models.least_squares import AlsSettings
 from venuelens.models.personalized_search import personalized_matches
 from venuelens.operators.feed import valid_reviews
 from venuelens.operators.ranking import LONG_LIST, SHORT_LIST, pack_lists
+from venuelens.operators.ratings import usable_ratings
 from venuelens.operators.sampling import split_reviews, with_subset
 from venuelens.operators.versions import latest_versions
 from venuelens.plans.inputs import read_ratings
@@ -86,6 +87,7 @@ def als_fold_in_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommend seven businesses to each user who first appears in the feed, without retraining."""
     versions = valid_reviews(read_table(spark, data_dir, "review_feed"))
     arrivals = latest_versions(versions.drop("useful", "funny", "cool", "text"))
+    arrivals = materialize(usable_ratings(arrivals), "arrivals")
     newcomers = fold_in_users(fit_als(read_ratings(spark, data_dir)), arrivals)
     lists = newcomers.recommend(SHORT_LIST).join(newcomers.vectors("user", "n_ratings"), "user_id")
     return lists.select("user_id", "rank", "n_ratings", "business_id", "score")
