@@ -31,6 +31,9 @@ SMALL_INPUT_BYTES = Limit("spark.venuelens.smallInputBytes", 32 << 20)
 # The largest matrix of vectors that is broadcast. Larger ones are joined instead.
 BROADCAST_BYTES = Limit("spark.venuelens.broadcastBytes", 64 << 20)
 
+# The largest measured table, uncompressed, that is broadcast in a join instead of shuffled.
+JOIN_BROADCAST_BYTES = Limit("spark.venuelens.joinBroadcastBytes", 32 << 20)
+
 # MLlib's ALS packs all ratings of one id into one task's memory, at about 70 bytes each.
 MLLIB_RATINGS_PER_ID = Limit("spark.venuelens.mllibRatingsPerId", 5_000_000)
 
@@ -45,7 +48,10 @@ def input_bytes(rows: DataFrame) -> int:
 
 
 def will_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's own size check lets it broadcast these rows in a join."""
+    """Whether a join will broadcast these rows, by Spark's size check or an earlier one."""
+    plan = rows._jdf.queryExecution().analyzed()
+    if plan.nodeName() == "ResolvedHint" and "broadcast" in plan.hints().toString():
+        return True
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 

@@ -13,10 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from venuelens.limits import ROWS_PER_TASK, SMALL_INPUT_BYTES, input_bytes, will_broadcast
-
-# Bounds the broadcast list of heavy keys. A key beyond it holds under 0.01% of the rows and is
-# joined without salt.
-_MAX_HEAVY_KEYS = 10_000
+from venuelens.sources.scratch import discard, materialize_for_join
 
 
 @dataclass(frozen=True)
@@ -43,18 +40,24 @@ class Salting:
         is_small = input_bytes(rows) * matches_per_row <= SMALL_INPUT_BYTES.of(spark)
         if is_small or (dimension is not None and will_broadcast(dimension)):
             return cls(on)
-        shards = F.ceil(F.col("count") * matches_per_row / ROWS_PER_TASK.of(spark))
+        sizes = rows.groupBy(*on).agg((F.count("*") * matches_per_row).alias("_n_rows"))
+        return cls.from_sizes(sizes, *on, size="_n_rows")
+
+    @classmethod
+    def from_sizes(cls, sizes: DataFrame, *on: str, size: str) -> "Salting":
+        """Take the heavy keys, however many, from a table that has the row count of each key."""
+        shards = F.ceil(F.col(size) / ROWS_PER_TASK.of(sizes.sparkSession))
         heavy = (
-            rows.groupBy(*on)
-            .count()
-            .select(F.xxhash64(*on).alias("_key"), shards.alias("_shards"))
+            sizes.select(F.xxhash64(*on).alias("_key"), shards.alias("_shards"))
             .where("_shards > 1")
-            .orderBy(F.desc("_shards"))
-            .limit(_MAX_HEAVY_KEYS)
-            .dropDuplicates(["_key"])
-            .toArrow()
+            .groupBy("_key")
+            .agg(F.max("_shards").alias("_shards"))
         )
-        return cls(on, spark.createDataFrame(heavy) if heavy.num_rows else None)
+        heavy = materialize_for_join(heavy, "heavy-keys")
+        if heavy.isEmpty():
+            discard(heavy)
+            return cls(on)
+        return cls(on, heavy)
 
     @property
     def keys(self) -> list[str]:
@@ -91,7 +94,7 @@ class Salting:
 
     def _with_shards(self, rows: DataFrame) -> DataFrame:
         keyed = rows.withColumn("_key", F.xxhash64(*self.on))
-        marked = keyed.join(F.broadcast(self.heavy_keys), "_key", "left")
+        marked = keyed.join(self.heavy_keys, "_key", "left")
         return marked.drop("_key").fillna({"_shards": 1})
 
 

@@ -17,6 +17,7 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from venuelens.limits import JOIN_BROADCAST_BYTES
 from venuelens.sources.files import SharedPath
 from venuelens.sources.tables import write_table
 
@@ -108,6 +109,20 @@ def materialize_measured(
     return table, observation.get
 
 
+def materialize_for_join(rows: DataFrame, label: str) -> DataFrame:
+    """Like ``materialize``, and mark the table for broadcast if its measured size allows that.
+
+    The size is that of the rows as JSON, as a compressed file says little about memory.
+    """
+    size = F.sum(F.octet_length(F.to_json(F.struct("*"))))
+    table, measured = materialize_measured(rows, label, n_bytes=size)
+    if (measured["n_bytes"] or 0) > JOIN_BROADCAST_BYTES.of(rows.sparkSession):
+        return table
+    marked = F.broadcast(table)
+    _table_folders[marked] = _table_folders.pop(table)
+    return marked
+
+
 def discard(*tables: DataFrame) -> None:
     """Free scratch tables that ``materialize`` returned. Any other DataFrame is left alone."""
     for table in tables:
