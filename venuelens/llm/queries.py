@@ -8,9 +8,17 @@ from pyspark.sql import functions as F
 from venuelens.llm.boosted_trees import Forest
 from venuelens.llm.byte_bpe import Tokenizer, round_trip
 from venuelens.llm.corpus import id_fold, read_corpus_table
+from venuelens.llm.decontamination import contamination_report
+from venuelens.llm.embedding_dedup import group_embeddings
+from venuelens.llm.language_model import score_documents
 from venuelens.llm.licenses import scan_licenses
 from venuelens.llm.main_text import extract_main_text
 from venuelens.llm.quality import fit_quality_model, score_quality
+from venuelens.llm.repeated_passages import remove_repeated_passages
+from venuelens.llm.simhash import simhash_groups
+from venuelens.llm.surrogates import replace_personal_data
+
+SURROGATE_KEY_SETTING = "spark.venuelens.llm.surrogateSecret"
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +78,62 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", _is_held_out_label().alias("held_out"), "score", predicted)
 
 
+def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint each document's four-word shingles, and group those within four bits."""
+    groups = simhash_groups(_documents(spark, data_dir), shingle_words=4, max_distance=4)
+    digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint")
+    return groups.select("doc_id", digits, "component_id")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each document's words that lie in a ten-word window of a benchmark item."""
+    benchmark = read_corpus_table(spark, data_dir, "benchmark")
+    report = contamination_report(_documents(spark, data_dir), benchmark, window_words=10)
+    return report.select(
+        "doc_id",
+        "n_words",
+        F.size("hit_positions").cast("long").alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        _sha256(_listing(F.col("items"))).alias("items_sha256"),
+        (F.size("hit_positions") > 0).alias("contaminated"),
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a trigram model of nine tenths of them, one tenth for tuning."""
+    fold = id_fold(10)
+    scored = score_documents(_documents(spark, data_dir), fold != 0, fold == 1, order=3)
+    measures = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
+    return scored.select("doc_id", fold.eqNullSafe(0).alias("held_out"), *measures)
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut the passages of 50 words or more that an earlier document has, and checksum the rest."""
+    cleaned = remove_repeated_passages(_documents(spark, data_dir), window_words=50)
+    n_removed = F.expr("aggregate(removed, 0L, (n, span) -> n + span.end - span.start)")
+    kept = _sha256(F.col("text")).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", n_removed.alias("n_removed"), kept)
+
+
+def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the vectors that are linked by a cosine of 0.9 or more, and keep the first of each."""
+    groups = group_embeddings(read_corpus_table(spark, data_dir, "embeddings"), min_cosine=0.9)
+    return groups.rows.withColumn("audited_recall", F.lit(groups.recall))
+
+
+def surrogate_key(spark: SparkSession) -> str:
+    """The session's key for surrogates. The default is public, and only fit for trying things."""
+    return spark.conf.get(SURROGATE_KEY_SETTING, "public demonstration key")
+
+
+def personal_data_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return each text with surrogates in place of its personal data, and what kinds it had."""
+    replaced = replace_personal_data(_documents(spark, data_dir), surrogate_key(spark), "changes")
+    n_replaced = F.size("changes").cast("long").alias("n_replaced")
+    kinds = _listing(F.col("changes.kind")).alias("kinds")
+    return replaced.select("doc_id", "text", n_replaced, kinds)
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
 
