@@ -99,6 +99,31 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+BENCHMARK_CONTAMINATION_SQL = r"""
+WITH texts AS (
+    SELECT 'document' AS side, doc_id, NULL AS item, text FROM documents
+    UNION ALL SELECT 'item', NULL, item_id::VARCHAR, text FROM benchmark),
+split AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, side, doc_id, item, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM texts),
+widths AS (SELECT DISTINCT least(len(words), 10) AS n FROM split WHERE side = 'item' AND n > 0),
+windows AS MATERIALIZED (
+    SELECT row_no, side, item, n, unnest(range(len(words) - n + 1)) AS start,
+           unnest([array_to_string(words[i + 1:i + n], ' ') FOR i IN range(len(words) - n + 1)]) phrase
+    FROM split, widths),
+hits AS (
+    SELECT found.row_no, sought.item, unnest(range(found.start, found.start + found.n)) AS place
+    FROM windows found JOIN windows sought USING (phrase)
+    WHERE found.side = 'document' AND sought.side = 'item')
+SELECT doc_id, len(words) AS n_words, count(DISTINCT place) AS n_hit,
+       count(DISTINCT hits.item) AS n_items,
+       sha256(coalesce(string_agg(DISTINCT hits.item, ',' ORDER BY hits.item), '')) AS items_sha256,
+       n_hit > 0 AS contaminated
+FROM split LEFT JOIN hits USING (row_no) WHERE side = 'document' GROUP BY row_no, doc_id, n_words"""
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a trigram model of nine tenths of them, one tenth for tuning."""
     fold = id_fold(10)
@@ -115,6 +140,29 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", n_removed.alias("n_removed"), kept)
 
 
+REPEATED_PASSAGE_REMOVAL_SQL = r"""
+WITH split AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, doc_id,
+           regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents),
+placed AS (SELECT row_no, doc_id, unnest(range(len(words))) AS place, unnest(words) word FROM split),
+windows AS (
+    SELECT *, CASE WHEN count(*) OVER ahead = 50 THEN md5(string_agg(word, ' ') OVER ahead) END passage
+    FROM placed
+    WINDOW ahead AS (PARTITION BY row_no ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)),
+judged AS (
+    SELECT *, passage IS NOT NULL AND doc_id > min(doc_id) OVER (PARTITION BY passage) AS repeats
+    FROM windows),
+kept AS (
+    SELECT row_no, place, word FROM judged
+    QUALIFY bool_or(repeats) OVER (PARTITION BY row_no ORDER BY place ROWS 49 PRECEDING) IS NOT TRUE)
+SELECT doc_id, len(words) AS n_words, n_words - coalesce(n_kept, 0) AS n_removed,
+       sha256(coalesce(text, '')) AS kept_sha256
+FROM split LEFT JOIN (
+    SELECT row_no, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS text
+    FROM kept GROUP BY row_no) USING (row_no)"""
+
+
 def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the vectors that are linked by a cosine of 0.9 or more, and keep the first of each."""
     groups = group_embeddings(read_corpus_table(spark, data_dir, "embeddings"), min_cosine=0.9)
