@@ -10,12 +10,11 @@ from hypothesis import strategies as st
 from tests import brute_force
 from tests.support import assert_close, plan_of, ranked_lists, rows, sql_rows
 from venuelens.functions.vectors import to_vectors
-from venuelens.limits import BROADCAST_BYTES, ROWS_PER_TASK
+from venuelens.limits import ROWS_PER_TASK
 from venuelens.plans import stored_factors
-from venuelens.retrieval.best import best_targets
-from venuelens.retrieval.blocks import Wanted
-from venuelens.retrieval.cells import Cells
-from venuelens.retrieval.grouped import best_within_groups
+from venuelens.retrieval import best
+from venuelens.retrieval.best import best_targets, best_within_groups
+from venuelens.retrieval.blocks import best_in_block
 from venuelens.session import settings
 from venuelens.sources.tables import small_table
 
@@ -36,8 +35,14 @@ def frame(spark, vectors: np.ndarray):
     return small_table(spark, enumerate(vectors.tolist()), "id long, features array<double>")
 
 
-def batch(name: str, vectors: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({name: range(len(vectors)), "features": to_vectors(vectors)})
+def packed(name: str, vectors: np.ndarray, depth: int = 10) -> pa.StructArray:
+    columns = [np.arange(len(vectors)), to_vectors(vectors), np.full(len(vectors), depth)]
+    return pa.StructArray.from_arrays(columns, [name, "features", "depth"])
+
+
+def scored(subjects: pa.StructArray, targets: pa.StructArray) -> list[tuple]:
+    found = best_in_block(subjects, np.full(len(subjects), -np.inf), targets, rounded=False)
+    return [tuple(row.values()) for batch in found for row in batch.to_pylist()]
 
 
 def by_id(vectors: np.ndarray) -> dict:
@@ -48,14 +53,9 @@ def by_id(vectors: np.ndarray) -> dict:
 @given(st.integers(0, 999), st.integers(1, 700), st.integers(1, 4_000), st.integers(1, 12))
 def test_a_block_ranks_like_brute_force(seed, n_subjects, n_targets, k):
     subjects, targets = coarse_vectors(seed, n_subjects), coarse_vectors(seed + 1, n_targets)
-    draw = np.random.default_rng(seed)
-    barred = [draw.integers(0, n_targets + 5, draw.choice([0, 5, 400])).tolist() for _ in subjects]
-    lists = pa.array([ids or None for ids in barred], pa.list_(pa.int64()))
-    block = Wanted(k).block(pa.table(batch("target_id", targets)))
-    actual = block.search(batch("subject_id", subjects).append_column("excluded", lists)).as_batch()
-    excluded = {(subject, target) for subject, ids in enumerate(barred) for target in ids}
-    expected = brute_force.best_targets(by_id(subjects), by_id(targets), k, excluded)
-    assert list(zip(*actual.to_pydict().values())) == expected
+    actual = scored(packed("subject_id", subjects, k), packed("target_id", targets))
+    expected = brute_force.best_targets(by_id(subjects), by_id(targets), k)
+    assert actual == [(subject, target, score) for subject, _, target, score in expected]
 
 
 def test_lists_are_exact_with_ties_and_exclusions(spark, any_size):
@@ -75,43 +75,70 @@ def test_lists_are_exact_with_ties_and_exclusions(spark, any_size):
 
 def test_scores_that_round_alike_are_ordered_by_id(spark, any_size):
     targets = np.array([[0.5], [1.0], [1.0000004], [1.0000002], [1.0000006]])
-    best = best_targets(frame(spark, np.array([[1.0]])), frame(spark, targets), k=3, rounded=True)
-    assert rows(best) == [(0, 1, 4, 1.0000006), (0, 2, 1, 1.0), (0, 3, 2, 1.0000004)]
+    lists = best_targets(frame(spark, np.array([[1.0]])), frame(spark, targets), k=3, rounded=True)
+    assert rows(lists) == [(0, 1, 4, 1.0000006), (0, 2, 1, 1.0), (0, 3, 2, 1.0000004)]
+
+
+@pytest.fixture
+def work(monkeypatch) -> list[tuple]:
+    """For each search, the number of joined blocks and the number of pairs scored in them."""
+    route, measured = best.visits, []
+
+    def watched(packs, cells, *options):
+        routed = route(packs, cells, *options)
+        joined = routed.join(cells.blocks, ["group", "cell"])
+        measured.append(joined.selectExpr("count(*)", "sum(size(subjects) * size)").first())
+        return routed
 
+    monkeypatch.setattr(best, "visits", watched)
+    return measured
 
-def test_subjects_visit_few_cells(spark, monkeypatch):
-    subjects, targets = clustered_vectors(1, 200), clustered_vectors(2, 3_000)
-    route, visits = Cells.visits, []
-    monkeypatch.setattr(Cells, "visits", lambda *given: visits.append(route(*given)) or visits[-1])
-    with settings(spark, {BROADCAST_BYTES.setting: 1_000, ROWS_PER_TASK.setting: 500}):
-        actual = rows(best_targets(frame(spark, subjects), frame(spark, targets), k=10))
+
+def test_subjects_travel_in_packs_and_score_few_pairs(spark, work):
+    subjects, targets = clustered_vectors(1, 200), clustered_vectors(2, 20_000)
+    actual = rows(best_targets(frame(spark, subjects), frame(spark, targets), k=10))
     assert_close(actual, brute_force.best_targets(by_id(subjects), by_id(targets), 10))
-    n_cells = 64
-    assert sum(table.count() for table in visits) < 0.2 * n_cells * len(subjects)
+    n_joined, n_scored = work[-1]
+    assert n_joined < len(subjects) / 2 and n_scored < 0.2 * len(subjects) * len(targets)
+
+
+def test_a_large_group_is_pruned_too(spark, work):
+    subjects, targets = (
+        frame(spark, vectors).selectExpr("IF(id < 20, 'rare', 'common')", "*")
+        for vectors in (clustered_vectors(1, 200), clustered_vectors(2, 20_000))
+    )
+    assert best_within_groups(subjects, targets, k=7).count() == 7 * 200
+    assert work[-1][1] < 0.2 * 180 * 20_000
 
 
 @pytest.mark.parametrize(
-    ("recall", "draw", "share"),
+    ("draw", "share"),
     [
-        (1.0, clustered_vectors, 0.2),
-        (0.9, clustered_vectors, 0.1),
-        (0.9, lambda seed, count: np.random.default_rng(seed).normal(size=(count, 32)), 0.5),
+        (clustered_vectors, 0.1),
+        (lambda seed, count: np.random.default_rng(seed).normal(size=(count, 32)), 0.5),
     ],
 )
-def test_a_block_scores_only_a_share_of_all_pairs(recall, draw, share):
-    block = Wanted(10, recall=recall).block(pa.table(batch("target_id", draw(1, 40_000))))
-    assert block.search(batch("subject_id", draw(2, 5_000))).n_scored < share * 5_000 * 40_000
+def test_approximate_search_scores_only_a_share_of_all_pairs(spark, work, draw, share):
+    best_targets(frame(spark, draw(2, 500)), frame(spark, draw(1, 40_000)), 10, recall=0.9)
+    assert work[-1][1] < share * 500 * 40_000
+
+
+def test_approximate_lists_do_not_depend_on_partitions(spark):
+    subjects, targets = np.random.default_rng(0).normal(size=(2, 600, 16))
+    subjects, targets = frame(spark, subjects), frame(spark, targets)
+    expected = rows(best_targets(subjects, targets, 10, recall=0.8))
+    shuffled = subjects.repartition(5), targets.repartition(4)
+    with settings(spark, {ROWS_PER_TASK.setting: 250, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert rows(best_targets(*shuffled, 10, recall=0.8)) == expected
 
 
-def test_a_list_does_not_depend_on_the_batch_it_is_in():
+def test_a_list_does_not_depend_on_the_pack_it_is_in():
     draw = np.random.default_rng(0)
-    subjects = batch("subject_id", draw.normal(size=(100, 25)))
-    targets = np.tile(draw.normal(size=(301, 25)), (7, 1))
-    block = Wanted(10).block(pa.table(batch("target_id", targets)))
-    together = block.search(subjects).as_batch()
-    one_by_one = [block.search(subjects.slice(i, 1)).as_batch() for i in range(len(subjects))]
-    assert pa.Table.from_batches(one_by_one).equals(pa.table(together))
-    copies_of_the_best = together["target_id"].to_numpy().reshape(-1, 10)[:, :7]
+    subjects = packed("subject_id", draw.normal(size=(100, 25)))
+    targets = packed("target_id", np.tile(draw.normal(size=(301, 25)), (7, 1)))
+    together = scored(subjects, targets)
+    assert together == [row for i in range(100) for row in scored(subjects.slice(i, 1), targets)]
+    copies_of_the_best = np.array([target for _, target, _ in together]).reshape(-1, 10)[:, :7]
     assert (np.diff(copies_of_the_best) == 301).all()
 
 
@@ -147,8 +174,7 @@ def assert_recall(actual: list[tuple], exact: list[tuple], at_least: float) -> N
 @pytest.mark.parametrize("n_targets", [7, 11, 2_000, 4_000])
 def test_approximate_lists_are_full_and_mostly_right(spark, n_targets):
     subjects, targets = clustered_vectors(1, 600), clustered_vectors(2, n_targets)
-    # Only the largest set of targets is too large to broadcast.
-    with settings(spark, {BROADCAST_BYTES.setting: 200_000, ROWS_PER_TASK.setting: 1_000}):
+    with settings(spark, {ROWS_PER_TASK.setting: 100}):
         actual = rows(best_targets(frame(spark, subjects), frame(spark, targets), 10, recall=0.9))
     assert all(score == pytest.approx(subjects[s] @ targets[t]) for s, _, t, score in actual)
     assert_recall(actual, brute_force.best_targets(by_id(subjects), by_id(targets), 10), 0.85)

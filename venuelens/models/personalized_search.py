@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from venuelens.models.factors import FactorModel
 from venuelens.operators.search import distinct_requests, search_index
 from venuelens.operators.skew import lookup
-from venuelens.retrieval.grouped import best_within_groups
+from venuelens.retrieval.best import best_within_groups
 from venuelens.sources.scratch import materialize
 
 

@@ -1,7 +1,12 @@
-"""The best targets of every subject among all targets."""
+"""The best targets of every subject by dot product, as a join of packed blocks.
+
+Subjects travel in packs of a few thousand. A pack first meets the directory of its group's cells,
+whose leaders give each subject a floor for its list. It is then split among the cells whose bound
+reaches that floor, and joined with their blocks. There is one plan for every size. Where the
+vectors let no cell be ruled out, exact search does score all pairs, though block by block.
+"""
 
 from collections.abc import Iterable, Iterator
-from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -9,16 +14,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuelens.functions.vectors import to_matrix
-from venuelens.limits import BROADCAST_BYTES, shuffle_width
-from venuelens.operators.ranking import RANKING_SCALE
-from venuelens.retrieval.blocks import CALIBRATION_SUBJECTS, Wanted
-from venuelens.retrieval.cells import Cells, example_rows
-from venuelens.retrieval.grouped import merge_shortlists, result_schema, shortlist
-from venuelens.sources.scratch import materialize, materialize_measured
+from venuelens.limits import shuffle_width
+from venuelens.operators.ranking import falling, top_per_group
+from venuelens.retrieval.blocks import best_in_block, floors_among
+from venuelens.retrieval.cells import Cells, example_rows, in_pieces
+from venuelens.retrieval.geometry import upper_bounds
+from venuelens.sources.scratch import materialize_for_join, materialize_measured
 from venuelens.sources.tables import small_table
 
-# From this many targets on, scoring a subject costs far more than shuffling it.
-_WORTH_SPREADING = 5_000
+# Lists for this many subjects tell a recall to about one percent.
+_CALIBRATION_SUBJECTS = 256
+_PAIRS_PER_TASK = 5_000_000
+_PAIR = ["subject_id", "target_id"]
 
 
 def best_targets(
@@ -35,81 +42,137 @@ def best_targets(
     are compared at six decimals if ``rounded``, and ties go to the smaller target id. With a
     ``recall`` below 1 the search is faster, and only about that share of the listed targets are
     truly among the best; scores stay exact and lists stay full.
+    """
+    subjects, targets = (side.select(F.lit(0), "*") for side in (subjects, targets))
+    return _search(subjects, targets, k, excluded, rounded, recall).drop("group")
+
+
+def best_within_groups(subjects: DataFrame, targets: DataFrame, k: int) -> DataFrame:
+    """``(group, subject_id, rank, target_id, score)`` from two ``(group, id, features)`` tables."""
+    return _search(subjects, targets, k, excluded=None, rounded=False, recall=1.0)
+
+
+def visits(packs: DataFrame, cells: Cells, rounded: bool, n_probes: int | None) -> DataFrame:
+    """One row for each pack and cell, with the ``subjects`` that go there and their ``floors``.
 
-    Targets that pass a size check are broadcast. More of them are searched cell by cell.
+    With ``n_probes``, a subject goes to that many of its most promising cells, or to as many
+    more as it takes to fill its list.
     """
-    spark, wanted = subjects.sparkSession, Wanted(k, rounded, recall)
-    subjects = subjects.toDF("subject_id", "features")
-    targets = targets.toDF("target_id", "features")
-    if excluded is not None:
-        excluded = excluded.toDF("subject_id", "target_id")
-    row_bytes = F.expr("8 * size(features) + octet_length(string(target_id)) + 8")
-    n_targets, n_bytes = targets.agg(F.count("*"), F.sum(row_bytes)).first()
-    if not n_targets:
-        return small_table(spark, [], result_schema(subjects, targets))
-    if n_bytes > BROADCAST_BYTES.of(spark):
-        search = _against_cells if recall == 1 else _against_promising_cells
-        return search(subjects, Cells.of(targets, n_targets), wanted, excluded)
+    frame = cells.frame
+
+    def choose(subjects: pa.StructArray, directory: pa.StructArray) -> tuple[np.ndarray, ...]:
+        queries, depths = to_matrix(subjects.field("features")), subjects.field("depth").to_numpy()
+        if n_probes:
+            order, turns = _by_promise(queries, directory)
+            filled = directory.field("size").to_numpy()[order].cumsum(axis=1)
+            needed = np.maximum(n_probes, 1 + (filled < depths[:, None]).sum(axis=1))
+            return turns.T < needed, np.full(len(queries), -np.inf)
+        leaders = directory.field("leaders").flatten().to_numpy().reshape(-1, queries.shape[1])
+        floors, places = floors_among(queries, depths, leaders, rounded), frame.place_queries(queries)
+        boxes = zip(to_matrix(directory.field("low")), to_matrix(directory.field("high")))
+        return np.array([upper_bounds(places, low, high) >= floors for low, high in boxes]), floors
+
+    def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group, pack, directory in _rows(batches, "group", "subjects", "cells"):
+            goes_to, floors = choose(pack.values, directory.values)
+            for cell, goes in zip(directory, goes_to):
+                if goes.any():
+                    keys = [[group], [cell["cell"]], [cell["last_piece"]]]
+                    visitors = pa.ListArray.from_arrays([0, goes.sum()], pack.values.filter(goes))
+                    yield pa.record_batch([*keys, visitors, [floors[goes]]], list(fields))
+
+    types = dict(packs.dtypes)
+    fields = {"group": types["group"], "cell": "bigint", "last_piece": "bigint"}
+    fields |= {"subjects": types["subjects"], "floors": "array<double>"}
+    directed = packs.join(materialize_for_join(cells.directories(), "cell-directories"), "group")
+    return directed.mapInArrow(route, ", ".join(map(" ".join, fields.items())))
+
+
+def _search(
+    subjects: DataFrame,
+    targets: DataFrame,
+    k: int,
+    excluded: DataFrame | None,
+    rounded: bool,
+    recall: float,
+) -> DataFrame:
+    if k < 1 or not 0 < recall <= 1:
+        raise ValueError("Lists need a positive length and a recall above 0 and up to 1.")
+    spark = subjects.sparkSession
+    subjects = subjects.toDF("group", "subject_id", "features").withColumn("depth", F.lit(k))
     if excluded is not None:
-        # A subject's distinct exclusions are no more than the targets, whose size was checked.
-        barred = excluded.groupBy("subject_id").agg(F.collect_set("target_id").alias("excluded"))
-        subjects = subjects.join(barred, "subject_id", "left")
-    if n_targets >= _WORTH_SPREADING:
-        subjects = subjects.repartition(shuffle_width(spark), "subject_id")
-    return _against_broadcast(subjects, targets, wanted)
+        # A subject asks for one more target for each that it may have to pass over.
+        excluded = excluded.toDF(*_PAIR).distinct()
+        counted = subjects.join(excluded.groupBy("subject_id").count(), "subject_id", "left")
+        subjects = counted.withColumn("depth", F.expr("depth + nvl(count, 0)")).drop("count")
+    subjects, asking = materialize_measured(subjects, "subjects")
+    targets, offered = materialize_measured(targets.toDF("group", "target_id", "features"), "targets")
+    n_subjects, n_targets = asking["n_rows"], offered["n_rows"]
+    schema = _scored_schema(subjects, targets)
+    if not n_subjects or not n_targets:
+        return _ranked(small_table(spark, [], schema), k, rounded).drop("cell")
+    cells = Cells.of(targets, n_targets)
+
+    def lists(asking: DataFrame, n_asking: int, n_probes: int | None) -> DataFrame:
+        n_tasks = min(shuffle_width(spark), 1 + n_asking * n_targets // _PAIRS_PER_TASK)
+        pack = F.collect_list(F.struct("subject_id", "features", "depth")).alias("subjects")
+        packs = in_pieces(asking, ["group"], "subject_id").repartition(n_tasks, "group", "piece")
+        routed = visits(packs.groupBy("group", "piece").agg(pack), cells, rounded, n_probes)
+        scored = _scored(routed, cells, rounded, schema)
+        allowed = scored if excluded is None else scored.join(excluded, _PAIR, "left_anti")
+        return _ranked(allowed, k, rounded)
+
+    if recall == 1:
+        return lists(subjects, n_subjects, None).drop("cell")
+    examples = example_rows(subjects, "subject_id", n_subjects, _CALIBRATION_SUBJECTS)
+    truth = lists(examples, _CALIBRATION_SUBJECTS, None).join(examples, "subject_id")
+    return lists(subjects, n_subjects, _probes_for(recall, truth, cells)).drop("cell")
+
+
+def _scored(routed: DataFrame, cells: Cells, rounded: bool, schema: str) -> DataFrame:
+    """Join the visits with the blocks of their cells, and keep each subject's best in each."""
 
+    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = "group", "cell", "subjects", "floors", "targets"
+        for group, cell, subjects, floors, targets in _rows(batches, *names):
+            found = best_in_block(subjects.values, floors.values.to_numpy(), targets.values, rounded)
+            for best in found:
+                best = best.append_column("group", pa.repeat(group, len(best)))
+                yield best.append_column("cell", pa.repeat(cell, len(best)))
 
-def _against_broadcast(subjects: DataFrame, targets: DataFrame, wanted: Wanted) -> DataFrame:
-    shared = subjects.sparkSession.sparkContext.broadcast(targets.toArrow())
+    to_blocks = routed.withColumn("piece", F.expr("explode(sequence(0L, last_piece))"))
+    blocks = cells.blocks.select("group", "cell", "piece", "targets")
+    return to_blocks.join(blocks, ["group", "cell", "piece"]).mapInArrow(score, schema)
 
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = wanted.block(shared.value)
-        for batch in batches:
-            yield block.search(batch).as_batch()
 
-    return subjects.mapInArrow(score, result_schema(subjects, targets))
+def _scored_schema(subjects: DataFrame, targets: DataFrame) -> str:
+    types = dict(subjects.dtypes + targets.dtypes) | {"score": "double", "cell": "bigint"}
+    return ", ".join(f"{name} {types[name]}" for name in (*_PAIR, "score", "group", "cell"))
 
 
-def _against_cells(
-    subjects: DataFrame, cells: Cells, wanted: Wanted, excluded: DataFrame | None
-) -> DataFrame:
-    """Search in two visits.
+def _ranked(scored: DataFrame, k: int, rounded: bool) -> DataFrame:
+    order = [falling("score") if rounded else F.desc("score"), "target_id"]
+    best = top_per_group(scored, ["group", "subject_id"], order, k)
+    return best.select("group", "subject_id", "rank", "target_id", "score", "cell")
 
-    A subject's most promising cell gives a first list. Its last score is a floor for the true
-    list, so the second visit takes only the cells whose upper bound reaches that floor.
-    """
-    first_visits = cells.first_visits(subjects, wanted.k)
-    first = merge_shortlists(shortlist(first_visits, cells.members, wanted, excluded), wanted)
-    first = materialize(first, "lists")
-    floor = F.col("score") - (1 / RANKING_SCALE if wanted.rounded else 0)
-    floors = first.where(F.col("rank") == wanted.k).select("subject_id", floor.alias("floor"))
-    second_visits = cells.further_visits(first_visits.join(floors, "subject_id", "left"))
-    second = shortlist(second_visits, cells.members, wanted, excluded).drop("group")
-    return merge_shortlists(first.drop("rank").unionByName(second), wanted)
-
-
-def _against_promising_cells(
-    subjects: DataFrame, cells: Cells, wanted: Wanted, excluded: DataFrame | None
-) -> DataFrame:
-    """Visit only as many cells as the recall needs, then search exactly where lists stay short.
 
-    Choosing cells and searching within them share the allowed loss equally.
-    """
-    subjects, found = materialize_measured(subjects, "subjects")
-    exact, partial = replace(wanted, recall=1.0), replace(wanted, recall=wanted.recall**0.5)
-    examples = example_rows(subjects, "subject_id", found["n_rows"], CALIBRATION_SUBJECTS)
-    truth = _against_cells(examples, cells, exact, excluded).join(examples, "subject_id")
-    homes = truth.join(cells.members.drop("features"), "target_id").toArrow()
-    in_order = cells.promise_order(wanted.k)
-    depth = 1
-    if homes.num_rows:
-        visited = cells.summary["cell"].to_numpy()[in_order(to_matrix(homes["features"]))]
-        turns = (visited == homes["cell"].to_numpy()[:, None]).argmax(axis=1)
-        depth += int(np.quantile(turns, partial.recall, method="higher"))
-
-    visits = cells.first_visits(subjects, wanted.k, depth)
-    lists = merge_shortlists(shortlist(visits, cells.members, partial, excluded), wanted)
-    lists = materialize(lists, "lists")
-    full = lists.where(F.col("rank") == wanted.k)
-    redone = _against_cells(subjects.join(full, "subject_id", "left_anti"), cells, exact, excluded)
-    return lists.join(full, "subject_id", "left_semi").union(redone)
+def _probes_for(recall: float, truth: DataFrame, cells: Cells) -> int:
+    """How many cells every subject must probe, going by the exact lists of a few of them."""
+    truth = truth.select("features", "cell").toArrow()
+    if not truth.num_rows:
+        return 1
+    directory = cells.directories().toArrow()["cells"][0].values
+    _, turns = _by_promise(to_matrix(truth["features"]), directory)
+    needed = turns[np.arange(len(truth)), np.searchsorted(directory.field("cell"), truth["cell"])]
+    return 1 + int(np.quantile(needed, recall, method="higher"))
+
+
+def _by_promise(queries: np.ndarray, directory: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
+    """For each query, the cells from the best mean score down, and each cell's turn."""
+    order = np.argsort(-queries @ to_matrix(directory.field("center")).T, kind="stable")
+    return order, np.argsort(order)
+
+
+def _rows(batches: Iterable[pa.RecordBatch], *names: str) -> Iterator[tuple[pa.Scalar, ...]]:
+    for batch in batches:
+        yield from zip(*(batch[name] for name in names))

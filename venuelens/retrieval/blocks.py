@@ -1,138 +1,62 @@
-"""Searching one bounded block of ``(target_id, features)`` rows, inside a task."""
+"""The kernel of every search: multiply a pack of subjects by a block of targets, and select."""
 
-import math
-from dataclasses import dataclass
-from typing import NamedTuple
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 
 from venuelens.functions.vectors import to_matrix
-from venuelens.retrieval.geometry import Frame, best_cut, directions, upper_bounds
-from venuelens.retrieval.standings import Standings
+from venuelens.operators.ranking import RANKING_SCALE
 
-# Lists for this many subjects tell a recall to about one percent.
-CALIBRATION_SUBJECTS = 256
+# This many scores are computed at a time, so that they stay in the processor's cache.
+_TILE_SCORES = 1 << 18
 
-# Wider vectors get larger leaves, because their bounds cost more and rule out less.
-_LEAF_TARGETS_PER_COMPONENT = 64
 
+def floors_among(
+    queries: np.ndarray, depths: np.ndarray, vectors: np.ndarray, rounded: bool
+) -> np.ndarray:
+    """For each query, a score below which no target can beat its ``depth`` best of these vectors."""
+    tiles = _tiles(len(queries), len(vectors))
+    return np.concatenate([_floors(queries[t] @ vectors.T, depths[t], rounded) for t in tiles])
 
-@dataclass(frozen=True)
-class Wanted:
-    """The length of the lists, whether scores are rounded for ordering, and the required recall."""
 
-    k: int
-    rounded: bool = False
-    recall: float = 1.0
+def best_in_block(
+    subjects: pa.StructArray, floors: np.ndarray, targets: pa.StructArray, rounded: bool
+) -> Iterator[pa.RecordBatch]:
+    """Each subject's ``depth`` best targets that reach its floor. Ties go to the earlier target.
 
-    def __post_init__(self):
-        if self.k < 1 or not 0 < self.recall <= 1:
-            raise ValueError("Lists need a positive length and a recall above 0 and up to 1.")
-
-    def block(self, targets: pa.Table) -> "ExactBlock":
-        """Prepare at least one target for this kind of search."""
-        return ExactBlock(targets, self) if self.recall == 1 else ProbedBlock(targets, self)
-
-
-class _Box(NamedTuple):
-    low: np.ndarray
-    high: np.ndarray
-    center: np.ndarray
-    positions: np.ndarray
-    number: int
-    halves: list["_Box"]
-
-
-class ExactBlock:
-    """Targets in nested boxes. A subject skips each box that cannot improve its list."""
-
-    def __init__(self, targets: pa.Table, wanted: Wanted):
-        by_id = targets.sort_by("target_id")
-        self._wanted = wanted
-        self._ids = by_id["target_id"].combine_chunks()
-        self._vectors = to_matrix(by_id["features"])
-        self._frame = Frame(self._vectors)
-        self._leaves: list[_Box] = []
-        self._root = self._boxed(self._frame.place_targets(self._vectors), np.arange(len(by_id)))
-
-    def search(self, subjects: pa.RecordBatch) -> Standings:
-        """Offer each subject its most promising box, and then every other one still in reach."""
-        standings = Standings(subjects, self._ids, self._wanted.k, self._wanted.rounded)
-        places = self._frame.place_queries(standings.queries)
-        centers = np.array([leaf.center for leaf in self._leaves])
-        first = (standings.queries @ centers.T).argmax(axis=1)
-        for number, leaf in enumerate(self._leaves):
-            self._offer(standings, np.flatnonzero(first == number), leaf.positions)
-
-        pending = [(self._root, np.arange(len(places)))]
-        while pending:
-            box, rows = pending.pop()
-            rows = rows[upper_bounds(places[rows], box.low, box.high) >= standings.floors(rows)]
-            if not box.halves:
-                self._offer(standings, rows[first[rows] != box.number], box.positions)
-            elif len(rows):
-                pending += [(half, rows) for half in box.halves]
-        return standings
-
-    def _offer(self, standings: Standings, rows: np.ndarray, positions: np.ndarray) -> None:
-        standings.offer(rows, positions, self._vectors[positions])
-
-    def _boxed(self, places: np.ndarray, positions: np.ndarray) -> _Box:
-        halves = []
-        if len(places) > _LEAF_TARGETS_PER_COMPONENT * self._vectors.shape[1]:
-            axis, cut = best_cut(places)
-            is_above = places[:, axis] > cut
-            if is_above.all() or not is_above.any():
-                is_above = np.arange(len(places)) >= len(places) // 2
-            halves = [self._boxed(places[side], positions[side]) for side in (is_above, ~is_above)]
-        center = self._vectors[positions].mean(axis=0)
-        longest_last = sorted(halves, key=lambda half: half.high[-1])
-        box = _Box(places.min(0), places.max(0), center, positions, len(self._leaves), longest_last)
-        if not halves:
-            self._leaves.append(box)
-        return box
-
-
-class ProbedBlock(ExactBlock):
-    """Targets in clusters, of which a subject sees only the most promising.
-
-    How many that takes for the wanted recall depends on how clustered the vectors are. It is
-    measured on a few subjects of each batch, which are also searched exactly. Where that exact
-    search turns out to be the cheaper one, the whole batch gets it.
+    A matrix product finds the contenders. Its last digits depend on the shape of the pack, so
+    contenders are scored again pair by pair: a pair's score is then the same everywhere.
     """
-
-    def __init__(self, targets: pa.Table, wanted: Wanted):
-        super().__init__(targets, wanted)
-        _, self._homes = np.unique(_cluster(directions(self._vectors)), return_inverse=True)
-        self._sizes = np.bincount(self._homes)
-        self._members = np.split(np.argsort(self._homes), np.cumsum(self._sizes)[:-1])
-        self._centers = np.array([self._vectors[group].mean(axis=0) for group in self._members])
-
-    def search(self, subjects: pa.RecordBatch) -> Standings:
-        """Offer each subject its leading clusters, and all the rest if its list is not full."""
-        standings = Standings(subjects, self._ids, self._wanted.k, self._wanted.rounded)
-        turns = np.argsort(np.argsort(-standings.queries @ self._centers.T))
-        examples = np.arange(0, len(subjects), max(1, len(subjects) // CALIBRATION_SUBJECTS))
-        truth = super().search(subjects.take(examples))
-        needed = turns[examples[:, None], self._homes[truth.positions]]
-        is_leading = turns <= np.quantile(needed, self._wanted.recall, method="higher")
-        if truth.n_scored <= (is_leading[examples] @ self._sizes).sum():
-            return super().search(subjects)
-        self._offer_clusters(standings, is_leading)
-        self._offer_clusters(standings, ~is_leading & (standings.scores[:, -1:] == -np.inf))
-        return standings
-
-    def _offer_clusters(self, standings: Standings, chosen: np.ndarray) -> None:
-        for is_chosen, members in zip(chosen.T, self._members):
-            self._offer(standings, np.flatnonzero(is_chosen), members)
-
-
-def _cluster(units: np.ndarray, steps: int = 4) -> np.ndarray:
-    """The cluster of each unit vector, by spherical k-means with ``sqrt(n)`` clusters."""
-    axes = np.random.default_rng(0).choice(units, math.isqrt(len(units)), replace=False)
-    pieces = np.array_split(units, len(axes))
-    for _ in range(steps):
-        homes = np.concatenate([(piece @ axes.T).argmax(axis=1) for piece in pieces])
-        axes = directions(np.transpose([np.bincount(homes, x, len(axes)) for x in units.T]))
-    return homes
+    queries, vectors = (to_matrix(side.field("features")) for side in (subjects, targets))
+    depths = subjects.field("depth").to_numpy()
+    for tile in _tiles(len(queries), len(vectors)):
+        products = queries[tile] @ vectors.T
+        contends = products >= floors[tile, None]
+        crowded = np.flatnonzero(contends.sum(axis=1) > depths[tile])
+        cutoffs = _floors(products[crowded], depths[tile[crowded]], rounded)
+        contends[crowded] = products[crowded] >= cutoffs[:, None]
+        rows, columns = np.divmod(np.flatnonzero(contends), len(vectors))
+        rows = tile[rows]
+        scores = (queries[rows] * vectors[columns]).sum(axis=1)
+        order = np.lexsort((-(np.rint(scores * RANKING_SCALE) if rounded else scores), rows))
+        best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < depths[rows]]
+        yield pa.record_batch(
+            {
+                "subject_id": subjects.field("subject_id").take(rows[best]),
+                "target_id": targets.field("target_id").take(columns[best]),
+                "score": scores[best],
+            }
+        )
+
+
+def _tiles(n_queries: int, n_vectors: int) -> list[np.ndarray]:
+    return np.array_split(np.arange(n_queries), 1 + n_queries * n_vectors // _TILE_SCORES)
+
+
+def _floors(scores: np.ndarray, depths: np.ndarray, rounded: bool) -> np.ndarray:
+    """Just below each row's ``depth``-th best score, or no limit if the row is shorter."""
+    n_scores = scores.shape[1]
+    last = np.sort(scores)[np.arange(len(scores)), -np.minimum(depths, n_scores)]
+    lowered = last - 1e-11 * abs(last) - (1 / RANKING_SCALE if rounded else 0.0)
+    return np.where(depths <= n_scores, lowered, -np.inf)

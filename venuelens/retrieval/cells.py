@@ -1,7 +1,6 @@
-"""A large table of targets divided into cells, so that a subject need visit only a few."""
+"""The search index: targets divided into cells, stored once as two tables."""
 
-import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,106 +9,111 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuelens.functions.vectors import to_matrix, to_vectors
-from venuelens.retrieval.geometry import Frame, best_cut, upper_bounds
-from venuelens.retrieval.grouped import shard_size
-from venuelens.sources.scratch import materialize
+from venuelens.limits import ROWS_PER_TASK
+from venuelens.operators.skew import lookup
+from venuelens.retrieval.geometry import Frame, best_cut
+from venuelens.sources.scratch import discard, materialize
 
-# This bounds the sample and the summary. Cells then grow with the targets, and are sharded.
-_MAX_CELLS = 4_096
+# This bounds the sample and a group's directory. Cells then grow, and are cut into more blocks.
+_MAX_CELLS = 1_024
 _EXAMPLES_PER_CELL = 32
-_TILE = 2_048
+_LEADERS_PER_CELL = 16
+_PACKED_ROWS = 4_096
+_OUTLINE = ("low", "high", "center", "leaders")
 
 
 @dataclass(frozen=True)
 class Cells:
-    """The stored ``(cell, target_id, features)`` members, and each cell's size, center and box."""
+    """The targets of each group by cell.
 
-    members: DataFrame
+    ``blocks`` has one row per ``(group, cell, piece)`` with a bounded array of ``targets`` in id
+    order, the box and the mean of their places, and the longest few of them as ``leaders``.
+    """
+
+    blocks: DataFrame
     frame: Frame
-    summary: pa.Table
 
     @classmethod
     def of(cls, targets: DataFrame, n_targets: int) -> "Cells":
-        """Choose cuts from a sample, like a range partitioner, and apply them to all targets."""
-        n_cells = min(_MAX_CELLS, 1 + math.ceil(n_targets / shard_size(targets.sparkSession)))
+        """Index ``(group, target_id, features)``. Larger groups take more of the same cuts.
+
+        The cuts are chosen from a sample, like those of a range partitioner.
+        """
+        n_cells = int(_cell_count(n_targets))
         sample = example_rows(targets, "target_id", n_targets, n_cells * _EXAMPLES_PER_CELL)
         examples = to_matrix(sample.toArrow()["features"])
-        frame, width = Frame(examples), examples.shape[1]
+        frame = Frame(examples)
         cuts = _choose_cuts(frame.place_targets(examples), n_cells)
 
         def assign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 places = frame.place_targets(to_matrix(batch["features"]))
-                cells = np.zeros(len(places), dtype=np.int64)
+                cells, limits = np.zeros(len(places), np.int64), _cell_count(batch["count"])
                 for new_cell, (cell, axis, cut) in enumerate(cuts, start=1):
-                    cells[(cells == cell) & (places[:, axis] > cut)] = new_cell
-                yield batch.append_column("cell", cells).append_column("place", to_vectors(places))
-
-        schema = f"{targets.schema.toDDL()}, cell bigint, place array<double>"
-        members = materialize(targets.mapInArrow(assign, schema), "cells")
-        summary = members.groupBy("cell").agg(
-            F.count("*").alias("size"),
-            _per_component("avg", "features", width).alias("center"),
-            _per_component("min", "place", 2 * width + 1).alias("low"),
-            _per_component("max", "place", 2 * width + 1).alias("high"),
-        )
-        return cls(members.select("cell", "target_id", "features"), frame, summary.toArrow())
-
-    def promise_order(self, k: int) -> Callable[[np.ndarray], np.ndarray]:
-        """A function that lists the summary's rows for each query, from the best mean score down.
-
-        Cells too small to fill a list of ``k`` come last.
+                    moves = (cells == cell) & (places[:, axis] > cut) & (new_cell < limits)
+                    cells[moves] = new_cell
+                yield batch.drop_columns("count").append_column("cell", cells)
+
+        def pack(block: pa.Table) -> pa.Table:
+            block = block.sort_by("target_id")
+            members = block.select(["target_id", "features"]).to_struct_array().combine_chunks()
+            vectors = to_matrix(block["features"])
+            places = frame.place_targets(vectors)
+            leaders = vectors[np.argsort(-places[:, vectors.shape[1]])[:_LEADERS_PER_CELL]]
+            outline = places.min(axis=0), places.max(axis=0), vectors.mean(axis=0), leaders.ravel()
+            columns = {name: block[name][:1] for name in ("group", "cell", "piece")}
+            columns["size"] = [len(block)]
+            columns["targets"] = pa.ListArray.from_arrays([0, len(block)], members)
+            return pa.table(columns | {name: [values] for name, values in zip(_OUTLINE, outline)})
+
+        sized = lookup(targets, targets.groupBy("group").count(), "group")
+        members = sized.mapInArrow(assign, f"{targets.schema.toDDL()}, cell bigint")
+        members, types = materialize(members, "cells"), dict(targets.dtypes)
+        schema = f"""group {types["group"]}, cell bigint, piece bigint, size bigint,
+            targets array<struct<target_id: {types["target_id"]}, features: array<double>>>,
+            {", ".join(f"{name} array<double>" for name in _OUTLINE)}"""
+        pieces = in_pieces(members, ["group", "cell"], "target_id").groupBy("group", "cell", "piece")
+        blocks = materialize(pieces.applyInArrow(pack, schema), "target-blocks")
+        discard(members)
+        return cls(blocks, frame)
+
+    def directories(self) -> DataFrame:
+        """For each group, an array of its ``cells`` with all that routing needs to know of them.
+
+        A cell's box is exact. Its center and leaders are those of its first piece, a random share.
         """
-        sizes, centers = self.summary["size"].to_numpy(), to_matrix(self.summary["center"])
-        handicaps = np.where(sizes >= min(k, sizes.max()), 0, np.inf)
-        return lambda queries: np.argsort(handicaps - queries @ centers.T)
-
-    def first_visits(self, subjects: DataFrame, k: int, depth: int = 1) -> DataFrame:
-        """Send each subject to its ``depth`` most promising cells."""
-        in_order = self.promise_order(k)
-
-        def choose(tile: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-            leading = in_order(to_matrix(tile["features"]))[:, :depth]
-            return np.arange(len(tile)).repeat(leading.shape[1]), leading.ravel()
-
-        return self.visits(subjects, choose)
-
-    def further_visits(self, first_visits: DataFrame) -> DataFrame:
-        """Send each subject to every other cell whose scores might reach its ``floor``."""
-        frame, numbers = self.frame, self.summary["cell"].to_numpy()
-        lows, highs = to_matrix(self.summary["low"]), to_matrix(self.summary["high"])
-
-        def choose(tile: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-            places = frame.place_queries(to_matrix(tile["features"]))
-            floors, visited = tile["floor"].fill_null(-np.inf).to_numpy(), tile["cell"].to_numpy()
-            in_reach = [upper_bounds(places, low, high) >= floors for low, high in zip(lows, highs)]
-            return np.nonzero(np.transpose(in_reach) & (numbers != visited[:, None]))
-
-        return self.visits(first_visits, choose)
-
-    def visits(self, subjects: DataFrame, choose: Callable[[pa.RecordBatch], tuple]) -> DataFrame:
-        """A stored ``(cell, subject_id, features)`` for each row and cell that ``choose`` pairs."""
-        numbers = self.summary["cell"].to_numpy()
+        cells = self.blocks.groupBy("group", "cell").agg(
+            F.sum("size").alias("size"),
+            F.max("piece").alias("last_piece"),
+            _envelope("low", "least"),
+            _envelope("high", "greatest"),
+            *(F.min_by(name, "piece").alias(name) for name in ("center", "leaders")),
+        )
+        listed = F.sort_array(F.collect_list(F.struct(*cells.columns[1:])))
+        return cells.groupBy("group").agg(listed.alias("cells"))
 
-        def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for tile in pa.Table.from_batches([batch]).to_batches(_TILE):
-                    rows, cells = choose(tile)
-                    visitors = tile.select(["subject_id", "features"]).take(rows)
-                    yield visitors.add_column(0, "cell", numbers[cells])
 
-        schema = f"cell bigint, {subjects.select('subject_id', 'features').schema.toDDL()}"
-        return materialize(subjects.mapInArrow(route, schema), "visits")
+def in_pieces(rows: DataFrame, keys: list[str], id_column: str) -> DataFrame:
+    """Add ``piece``, which splits the rows of each key into shares small enough for one array."""
+    limit = min(_PACKED_ROWS, ROWS_PER_TASK.of(rows.sparkSession))
+    counts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / limit).alias("piece"))
+    return lookup(rows, counts, keys).withColumn("piece", F.pmod(F.xxhash64(id_column), "piece"))
 
 
 def example_rows(rows: DataFrame, key: str, n_rows: int, size: int) -> DataFrame:
     """At most ``size`` of ``n_rows`` rows, drawn by their key, to tune a search on."""
-    draw = F.pmod(F.xxhash64(F.lit("examples"), key), F.lit(n_rows))
+    draw = F.pmod(F.xxhash64(F.lit("examples"), "group", key), F.lit(n_rows))
     return rows.where(draw < 2 * size).orderBy(draw, key).limit(size)
 
 
-def _per_component(aggregate: str, vector: str, width: int) -> Column:
-    return F.array(*[F.expr(f"{aggregate}({vector}[{i}])") for i in range(width)])
+def _cell_count(n_targets: int | pa.Array) -> np.ndarray:
+    return np.minimum(np.ceil(np.sqrt(n_targets) / 2), _MAX_CELLS)
+
+
+def _envelope(vector: str, extreme: str) -> Column:
+    """An aggregate: the least or the greatest of each component."""
+    step = f"(a, b) -> zip_with(a, b, (x, y) -> {extreme}(x, y))"
+    return F.expr(f"reduce(collect_list({vector}), first({vector}), {step})").alias(vector)
 
 
 def _choose_cuts(places: np.ndarray, n_cells: int) -> list[tuple[int, int, float]]:
