@@ -19,7 +19,6 @@ AS_IF_LARGE = {
     limits.ROWS_PER_TASK.setting: 20,
     limits.SMALL_INPUT_BYTES.setting: -1,
     limits.BROADCAST_BYTES.setting: 0,
-    limits.MLLIB_RATINGS_PER_ID.setting: 20,
     limits.HUB_DEGREE.setting: 3,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.coalescePartitions.enabled": "false",

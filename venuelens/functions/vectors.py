@@ -26,6 +26,12 @@ def unit_vector(vector: str) -> Column:
     return F.aggregate(vector, F.lit(0.0), lambda squares, x: squares + x * x, divided)
 
 
+def seeded_vector(key: str, width: int, seed: int) -> Column:
+    """A random vector no longer than 1, which depends only on the key column and the seed."""
+    draw = f"xxhash64({seed}, i, {key}) / {2.0**63 * width**0.5!r}D"
+    return F.expr(f"transform(sequence(1, {width}), i -> {draw})")
+
+
 def weighted_sum(weight: str, vector: str, width: int) -> Column:
     """An aggregate that adds up ``weight * vector``, with one map-side sum per component."""
     sums = (f"sum({weight} * {vector}[{i}])" for i in range(width))

@@ -34,9 +34,6 @@ BROADCAST_BYTES = Limit("spark.venuelens.broadcastBytes", 64 << 20)
 # The largest measured table, uncompressed, that is broadcast in a join instead of shuffled.
 JOIN_BROADCAST_BYTES = Limit("spark.venuelens.joinBroadcastBytes", 32 << 20)
 
-# MLlib's ALS packs all ratings of one id into one task's memory, at about 70 bytes each.
-MLLIB_RATINGS_PER_ID = Limit("spark.venuelens.mllibRatingsPerId", 5_000_000)
-
 # Paths through a person with more onward links than this may be counted without being listed.
 HUB_DEGREE = Limit("spark.venuelens.hubDegree", 1_000)
 

@@ -1,102 +1,73 @@
-"""Training the recommender by alternating least squares."""
+"""Training the recommender by alternating least squares.
 
+There is one trainer for every size. Its start depends only on each user's id and the seed, so the
+model is the same, up to rounding, however the ratings are partitioned or split into blocks.
+"""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from venuelens.limits import MLLIB_RATINGS_PER_ID, task_count
+from venuelens.functions.vectors import seeded_vector
 from venuelens.models.factors import FactorModel, stack_kinds
 from venuelens.models.least_squares import AlsSettings, VectorSolver
+from venuelens.models.rating_blocks import RatingBlocks, Update
 from venuelens.operators.dictionaries import IdDictionary, frequency_dictionary
 from venuelens.operators.skew import lookup
 from venuelens.sources.scratch import discard, materialize
 
-_MAX_MLLIB_IDS = 2**31 - 1
-_SMALLEST_BLOCK = 50_000
+# The messages are stored this often, which bounds what the loss of an executor can undo.
+_ITERATIONS_PER_CHECKPOINT = 3
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Ratings with their id dictionary, ready to be fitted under any number of settings."""
+    """Placed ratings with their id dictionary, ready to be fitted under any number of settings."""
 
-    ratings: DataFrame
+    blocks: RatingBlocks
     dictionary: IdDictionary
-    n_ratings: int
-    heaviest: int
 
     @classmethod
-    def of(cls, ratings: DataFrame) -> "TrainingSet":
-        """Index usable ratings. Repeat reviews are not merged: each adds confidence."""
+    @contextmanager
+    def of(cls, ratings: DataFrame) -> Iterator["TrainingSet"]:
+        """Place usable ratings for the length of a block. Each repeat review adds confidence."""
         ratings = ratings.select("user_id", "business_id", "stars")
         dictionary = frequency_dictionary(ratings)
-        mentions, heaviest = dictionary.entries.agg(F.sum("n_rows"), F.max("n_rows")).first()
-        return cls(ratings, dictionary, (mentions or 0) // 2, heaviest or 0)
+        stored = RatingBlocks.of(ratings, "stars", dictionary)
+        with stored.placed() as blocks:
+            yield cls(blocks, dictionary)
+        discard(stored.table)
 
     def fit(self, settings: AlsSettings = AlsSettings()) -> FactorModel:
-        """Train with MLlib, unless the ratings are beyond it.
-
-        MLlib needs 32-bit ids and keeps all ratings of one user or business in one task. Past
-        either limit the same objective is minimized by alternating aggregations.
-        """
-        fits_mllib = (
-            0 < self.heaviest <= MLLIB_RATINGS_PER_ID.of(self.ratings.sparkSession)
-            and max(self.dictionary.sizes.values()) <= _MAX_MLLIB_IDS
+        """Solve for the businesses and then for the users, ``settings.iterations`` times."""
+        blocks, update = self.blocks, Update(settings.terms, settings.solve, settings.implicit)
+        start = seeded_vector("user_id", settings.rank, settings.seed)
+        messages = stored = blocks.send(
+            "user", self.dictionary.of("user").select("user_idx", start), update
         )
-        entries = self.dictionary.entries.withColumnRenamed("n_rows", "n_ratings")
-        if fits_mllib:
-            factors = entries.join(self._fit_with_mllib(settings), ["kind", "idx"])
-        elif self.n_ratings:
-            factors = entries.join(self._fit_by_aggregation(settings), ["kind", "entity_id"])
-        else:
-            factors = entries.withColumn("features", F.lit(None).cast("array<double>"))
-        factors = factors.select("kind", "entity_id", "idx", "n_ratings", "features")
-        return FactorModel(materialize(factors, "factors"), settings.rank)
-
-    def _fit_with_mllib(self, settings: AlsSettings) -> DataFrame:
-        blocks = task_count(self.ratings.sparkSession, self.n_ratings, _SMALLEST_BLOCK)
-        # MLlib evaluates its input more than once, which would repeat the two joins.
-        encoded = self.dictionary.encode(self.ratings).drop("user_id", "business_id")
-        model = ALS(
-            rank=settings.rank,
-            maxIter=settings.iterations,
-            regParam=settings.regularization,
-            implicitPrefs=settings.implicit,
-            alpha=settings.alpha,
-            seed=settings.seed,
-            userCol="user_idx",
-            itemCol="business_idx",
-            ratingCol="stars",
-            numUserBlocks=blocks,
-            numItemBlocks=blocks,
-        ).fit(materialize(encoded, "encoded-ratings"))
-        both = stack_kinds(model.userFactors, model.itemFactors)
-        return both.selectExpr("kind", "entity_id AS idx", "CAST(features AS array<double>)")
-
-    def _fit_by_aggregation(self, settings: AlsSettings) -> DataFrame:
-        ratings = materialize(self.ratings, "ratings")
-        for_users = VectorSolver(ratings, "user", settings)
-        for_businesses = VectorSolver(ratings, "business", settings)
-        scale = 2.0**63 * settings.rank**0.5
-        draws = [
-            F.xxhash64(F.lit(settings.seed), F.lit(i), "user_id") / scale
-            for i in range(settings.rank)
-        ]
-        users = self.dictionary.of("user").select("user_id", F.array(*draws).alias("features"))
-        businesses = users
-        for _ in range(settings.iterations):
-            outdated = (users, businesses)
-            businesses = materialize(for_businesses.solve(users), "business-factors")
-            users = materialize(for_users.solve(businesses), "user-factors")
-            discard(*outdated)
-        discard(ratings)
-        return stack_kinds(users, businesses).drop("n_ratings")
+        for done in range(1, settings.iterations):
+            messages = blocks.relay("user", blocks.relay("business", messages, update), update)
+            if done % _ITERATIONS_PER_CHECKPOINT == 0:
+                outdated, stored = stored, materialize(messages, "als-messages")
+                messages = stored
+                discard(outdated)
+        businesses = materialize(blocks.receive("business", messages, update), "business-factors")
+        users = blocks.receive("user", blocks.send("business", businesses, update), update)
+        vectors = stack_kinds(users, businesses).withColumnRenamed("entity_id", "idx")
+        factors = self.dictionary.entries.join(vectors, ["kind", "idx"])
+        factors = factors.selectExpr("kind", "entity_id", "idx", "n_rows AS n_ratings", "features")
+        factors = materialize(factors, "factors")
+        discard(stored, businesses)
+        return FactorModel(factors, settings.rank)
 
 
 def fit_als(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> FactorModel:
     """Train a recommender on usable ``(user_id, business_id, stars)`` ratings."""
-    return TrainingSet.of(ratings).fit(settings)
+    with TrainingSet.of(ratings) as training_set:
+        return training_set.fit(settings)
 
 
 def fold_in_users(

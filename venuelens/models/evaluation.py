@@ -130,17 +130,15 @@ def tune_iterations(
     """
     spark = train.sparkSession
     folded = materialize(train.withColumn("fold", review_fold(n_folds)).drop("review_id"), "folds")
-    training_sets = map_concurrently(
-        spark, lambda fold: TrainingSet.of(folded.where(f"fold != {fold}")), range(n_folds)
-    )
 
-    def validate(trial: tuple[int, int]) -> Row:
-        iterations, fold = trial
-        model = training_sets[fold].fit(replace(settings, iterations=iterations))
-        return prediction_error(model.predict(folded.where(f"fold = {fold}")), "stars").first()
+    def validate(fold: int) -> dict[int, Row]:
+        with TrainingSet.of(folded.where(f"fold != {fold}")) as training_set:
+            models = {n: training_set.fit(replace(settings, iterations=n)) for n in candidates}
+        held_out = folded.where(f"fold = {fold}")
+        return {n: prediction_error(m.predict(held_out), "stars").first() for n, m in models.items()}
 
-    trials = list(product(candidates, range(n_folds)))
-    errors = dict(zip(trials, map_concurrently(spark, validate, trials)))
+    by_fold = map_concurrently(spark, validate, range(n_folds))
+    errors = {(n, fold): by_fold[fold][n] for n, fold in product(candidates, range(n_folds))}
 
     def mean_error(iterations: int) -> float:
         folds = [errors[iterations, fold] for fold in range(n_folds)]

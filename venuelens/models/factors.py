@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuelens.functions.vectors import dot, unit_vector
-from venuelens.operators.dictionaries import KINDS
+from venuelens.operators.dictionaries import KINDS, PARTNER
 from venuelens.operators.skew import lookup_each
 from venuelens.retrieval.best import best_targets
 from venuelens.sources.stored import StoredTable
 
-PARTNER = {"user": "business", "business": "user"}
 USER_LISTS_SCHEMA = (
     "user_id string, recommendations array<struct<business_id string, score double>>"
 )

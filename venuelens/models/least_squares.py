@@ -13,11 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuelens.functions.vectors import to_matrix, to_vectors, weighted_sum
-from venuelens.models.factors import PARTNER
 from venuelens.models.linalg import gram_matrix
+from venuelens.operators.dictionaries import PARTNER
 from venuelens.operators.sampling import DEFAULT_SEED
 from venuelens.operators.skew import Salting
 
+_EQUATIONS_AT_ONCE = 4_096
+
 
 @dataclass(frozen=True)
 class AlsSettings:
@@ -35,6 +37,37 @@ class AlsSettings:
     alpha: float = 1.0
     seed: int = DEFAULT_SEED
 
+    def __post_init__(self):
+        if self.rank < 1 or self.iterations < 1:
+            raise ValueError("The rank and the number of iterations must be at least 1.")
+
+    def terms(
+        self, partners: np.ndarray, n_ratings: np.ndarray, stars: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        """What each pair adds to the normal equations: lower triangle, right side and count.
+
+        ``partners`` has a row for each component, and ``stars`` is the total of a pair's ratings.
+        """
+        weight, target = n_ratings, stars
+        if self.implicit:
+            weight, target = self.alpha * stars, n_ratings + self.alpha * stars
+        for i, j in zip(*np.tril_indices(self.rank)):
+            yield weight * partners[i] * partners[j]
+        yield from (target * component for component in partners)
+        yield n_ratings
+
+    def solve(self, sums: np.ndarray, gram: np.ndarray) -> np.ndarray:
+        """The vector for each row of summed ``terms``, given the Gram matrix of all partners."""
+        rows, columns = np.tril_indices(self.rank)
+        vectors = []
+        for own in np.array_split(sums, len(sums) // _EQUATIONS_AT_ONCE + 1):
+            left = np.zeros((len(own), self.rank, self.rank))
+            left[:, rows, columns] = left[:, columns, rows] = own[:, : len(rows)]
+            left += self.regularization * own[:, -1, None, None] * np.eye(self.rank)
+            left += gram if self.implicit else 0.0
+            vectors.append(np.linalg.solve(left, own[:, len(rows) : -1, None])[:, :, 0])
+        return np.vstack(vectors)
+
 
 class VectorSolver:
     """Fits the users or the businesses of one set of ratings, any number of times."""
@@ -52,8 +85,8 @@ class VectorSolver:
         ``partners`` holds all vectors of the other kind: under implicit feedback the unrated
         ones count too, through their Gram matrix.
         """
-        rank, regularization = self._settings.rank, self._settings.regularization
-        background = gram_matrix(partners, rank) if self._settings.implicit else 0.0
+        settings = self._settings
+        gram = gram_matrix(partners, settings.rank) if settings.implicit else None
         partners = partners.select(*self._by_partner.on, "features")
         rated = self._by_partner.join(self._ratings, partners)
         # Vectors are smaller than their outer products, so they are shuffled before summing.
@@ -61,13 +94,9 @@ class VectorSolver:
         equations = placed.groupBy(self._id).agg(*self._sums(), F.count("*").alias("n_ratings"))
 
         def solve_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            rows, columns = np.tril_indices(rank)
             for batch in batches:
-                left = np.zeros((batch.num_rows, rank, rank))
-                left[:, rows, columns] = left[:, columns, rows] = to_matrix(batch["left"])
-                penalty = regularization * batch["n_ratings"].to_numpy()
-                left += background + penalty[:, None, None] * np.eye(rank)
-                vectors = np.linalg.solve(left, to_matrix(batch["right"])[:, :, None])[:, :, 0]
+                sums = to_matrix(batch["left"]), to_matrix(batch["right"]), batch["n_ratings"]
+                vectors = settings.solve(np.column_stack(sums), gram)
                 columns_out = [batch[0], to_vectors(vectors), batch["n_ratings"]]
                 yield pa.record_batch(columns_out, [batch.schema[0].name, "features", "n_ratings"])
 

@@ -1,4 +1,4 @@
-"""Dictionaries that number user and business ids, as matrices and MLlib need them.
+"""Dictionaries that number user and business ids, as matrices and blocks of ratings need them.
 
 A dictionary is a table and never leaves the executors, so it may hold any number of ids.
 """
@@ -15,6 +15,7 @@ from venuelens.operators.skew import lookup, lookup_each
 from venuelens.sources.stored import StoredTable
 
 KINDS = ("user", "business")
+PARTNER = {"user": "business", "business": "user"}
 
 
 @dataclass(frozen=True)
