@@ -20,15 +20,16 @@ from tests.support import (
     rows,
     sql_rows,
     table,
+    write_tables,
 )
 from venuelens import cli
-from venuelens.models.factors import FactorModel, factor_table
+from venuelens.models.factors import FactorModel
 from venuelens.plans.shared_sql import MATCHES
 from venuelens.sources.stored import StoredTable
 from venuelens.sources.tables import small_table, table_path
 from venuelens.streaming import serving
 from venuelens.streaming.ingest import ReviewIngest
-from venuelens.streaming.live_model import LiveRecommender, due_for_refit
+from venuelens.streaming.live_model import LiveRecommender
 from venuelens.streaming.means import DailyRatings, LiveRatingMatrix
 from venuelens.streaming.runner import read_stream
 
@@ -191,20 +192,24 @@ def test_the_live_model_follows_the_ratings(spark, tmp_path, feed, run_with_a_st
     in_last_batch = ("u1", "u2")
     assert all(np.allclose(users[user], best_fits[user]) for user in in_last_batch)
 
-    expected, published = brute_force.best_targets(users, businesses, 10), rows(job.result())
-    assert {row[0] for row in published} == set(users)
-    renewed = ([row for row in side if row[0] in in_last_batch] for side in (published, expected))
-    assert_close(*renewed)
-    job.republish()
-    assert_close(rows(job.result()), expected)
-
-
-def test_a_vector_with_very_many_ratings_is_refitted_in_turns(spark, tmp_path):
-    factors = factor_table(spark, str(tmp_path))
-    known = [("business", "busy", 0, 3_000, [0.0]), ("user", "u1", 0, 5, [0.0])]
-    factors.replace(small_table(spark, known, factors.schema))
-    ids = "user_id string, business_id string"
-    winners = small_table(spark, [("u1", "busy", None)], f"{ids}, replaced struct<{ids}>")
-    batches = [due_for_refit(winners, factors, number) for number in (1, 2, 3)]
-    assert [due["user"].count() for due in batches] == [1, 1, 1]
-    assert sorted(due["business"].count() for due in batches) == [0, 0, 1]
+    assert_close(rows(job.result()), brute_force.best_targets(users, businesses, 10))
+
+
+def test_one_new_review_moves_a_much_reviewed_business_and_every_list(spark, tmp_path):
+    dumped = [(f"u{n % 40}", "busy", 4.0) for n in range(3_000)]
+    dumped += [(f"u{n}", f"b{n % 7}", 1.0 + n % 5) for n in range(40)]
+    reviews = table_path(write_tables(tmp_path, reviews=reviews_of(dumped)), "reviews")
+    line = '{"review_id": "new", "user_id": "u1", "business_id": "busy", "stars": 5}'
+    arrivals = arrive(tmp_path / "in", "review_feed", [[{"line_id": 1, "line": line}]])
+    cli.main(["stream", "live-model", arrivals, f"{tmp_path}/out", reviews])
+
+    job = LiveRecommender(spark, f"{tmp_path}/out")
+    (old_users, old), (users, businesses) = (
+        [dict(rows(job.model(version).vectors(kind))) for kind in ("user", "business")]
+        for version in (0, 1)
+    )
+    its_ratings = [("busy", user, stars) for user, _, stars in dumped[:3_000]]
+    refitted = brute_force.als_vectors([*its_ratings, ("busy", "u1", 5.0)], old_users)
+    assert businesses["busy"] != old["busy"] and np.allclose(businesses["busy"], refitted["busy"])
+    assert rows(job.model().factors.where("entity_id = 'busy'").select("n_ratings")) == [(3_001,)]
+    assert_close(rows(job.result()), brute_force.best_targets(users, businesses, 10))

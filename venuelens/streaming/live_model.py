@@ -17,15 +17,12 @@ from venuelens.sources.scratch import materialize
 from venuelens.sources.stored import StoredTable
 from venuelens.streaming.runner import start_batches
 
-# A batch spends about this many ratings of refitting on each rating that it changes.
-_WORK_PER_CHANGE = 1_000
-
 
 class LiveRecommender:
-    """Trains once, then refits only the businesses and users whose ratings a batch changes.
+    """Trains once, then refits every business and user whose ratings a batch changes.
 
-    Each batch is one ALS iteration restricted to those vectors, and it republishes the lists of
-    those users. Other users' lists age slowly as businesses move; ``republish`` renews them all.
+    Each batch is one ALS iteration restricted to those vectors. A business that moves can enter or
+    leave anyone's list, so the batch ends by publishing all lists anew from the stored vectors.
     """
 
     def __init__(
@@ -36,7 +33,7 @@ class LiveRecommender:
             spark, f"{output_path}/ratings", RATING_VERSION_SCHEMA, key=("review_id",)
         )
         self.factors = factor_table(spark, f"{output_path}/model")
-        self.lists = StoredTable(spark, f"{output_path}/lists", USER_LISTS_SCHEMA, key=("user_id",))
+        self.lists = StoredTable(spark, f"{output_path}/lists", USER_LISTS_SCHEMA)
 
     def start(
         self, feed: DataFrame, reviews: DataFrame, interval: str | None = None
@@ -46,8 +43,7 @@ class LiveRecommender:
         if not self.factors.exists():
             trained = fit_als(usable_ratings(self.ratings.read(0)), self.settings)
             self.factors.replace(trained.factors)
-        if not self.lists.exists():
-            self.republish()
+        self._publish(0)
         return start_batches(feed, self.apply, self.output_path, interval)
 
     def model(self, version: int | None = None) -> FactorModel:
@@ -58,15 +54,11 @@ class LiveRecommender:
         """The published ``(user_id, rank, business_id, score)`` lists."""
         return unpack_lists(self.lists.read())
 
-    def republish(self) -> None:
-        """Recompute every user's list from the latest vectors, while the stream is not running."""
-        self.lists.replace(pack_lists(self.model().recommend(LONG_LIST), "user_id", "business_id"))
-
     def apply(self, lines: DataFrame, version: int) -> None:
         """Merge one batch of lines into the ratings, the vectors and the lists."""
         winners = merge_versions(self.ratings, valid_reviews(lines), version)
         ratings, before = usable_ratings(self.ratings.read(version)), self.model(version - 1)
-        due = due_for_refit(winners, self.factors, version)
+        due = _changed_ids(winners)
         businesses = self._refitted("business", due["business"], ratings, before.vectors("user"))
         unchanged = before.vectors("business").join(businesses, "business_id", "left_anti")
         catalog = unchanged.unionByName(businesses.where("n_ratings > 0").drop("n_ratings"))
@@ -74,11 +66,12 @@ class LiveRecommender:
         users = self._refitted("user", due["user"], ratings, catalog)
         refitted = stack_kinds(users, businesses).withColumn("idx", F.lit(None).cast("bigint"))
         self.factors.upsert(refitted, version, delete_if=F.col("n_ratings") == 0)
+        self._publish(version)
 
-        model = FactorModel(stack_kinds(users.where("n_ratings > 0"), catalog), self.settings.rank)
-        lists = pack_lists(model.recommend(LONG_LIST), "user_id", "business_id")
-        lists = users.select("user_id").join(lists, "user_id", "left")
-        self.lists.upsert(lists, delete_if=F.isnull("recommendations"))
+    def _publish(self, version: int) -> None:
+        if self.lists.version < version:
+            lists = self.model(version).recommend(LONG_LIST)
+            self.lists.replace(pack_lists(lists, "user_id", "business_id"), version)
 
     def _refitted(
         self, kind: str, ids: DataFrame, ratings: DataFrame, partners: DataFrame
@@ -102,16 +95,8 @@ class LiveRecommender:
         )
 
 
-def due_for_refit(winners: DataFrame, factors: StoredTable, version: int) -> dict[str, DataFrame]:
-    """The users and the businesses to refit, among those that gained or lost a rating.
-
-    A few changes hardly move a vector that rests on millions of ratings, while refitting it reads
-    them all. Such a vector takes its turn only every so many batches.
-    """
+def _changed_ids(winners: DataFrame) -> dict[str, DataFrame]:
+    """The users and the businesses that gained or lost a rating."""
     mentions = entity_mentions(winners).union(entity_mentions(winners.select("replaced.*")))
-    changed = mentions.groupBy("kind", "entity_id").count()
-    period = F.expr(f"ceil(coalesce(n_ratings, 1) / (count * {_WORK_PER_CHANGE}))")
-    has_turn = F.pmod(F.hash("entity_id").cast("bigint") + version, period) == 0
-    due = changed.join(factors.rows_for(changed, version - 1), factors.key, "left").where(has_turn)
-    due = materialize(due.select("kind", "entity_id"), "due")
-    return {kind: due.where(due.kind == kind).drop("kind").toDF(f"{kind}_id") for kind in KINDS}
+    ids = materialize(mentions.distinct(), "changed-ids")
+    return {kind: ids.where(ids.kind == kind).drop("kind").toDF(f"{kind}_id") for kind in KINDS}
