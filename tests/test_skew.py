@@ -40,6 +40,12 @@ def test_heavy_keys_and_nulls_are_cut_into_task_sized_shards(spark, skewed):
     assert max(sizes)[0] <= 2 * ROWS_PER_TASK.of(spark)
 
 
+def test_any_number_of_heavy_keys_is_salted(spark):
+    crowded = spark.range(12_000 * 40).selectExpr("id % 12000 AS key", "id")
+    shards = Salting.measure(crowded, "key").spread(crowded).select("key", "_salt").distinct()
+    assert shards.count() == 12_000 * 2
+
+
 def test_identical_rows_are_spread_too(spark):
     copies = spark.range(0, 400, 1, 20).select(F.lit("same").alias("key"))
     assert Salting.measure(copies, "key").spread(copies).distinct().count() >= 8

@@ -63,8 +63,7 @@ def component_summary(graph: FriendGraph, components: DataFrame) -> DataFrame:
 
 def _merges_by_pass(edges: DataFrame, max_passes: int | None) -> Iterator[DataFrame]:
     """Tables of ``(id, root)`` that, applied in turn, leave one root per component."""
-    task_edges = ROWS_PER_TASK.of(edges.sparkSession)
-    is_small = F.col("n_edges") <= task_edges
+    is_small = F.col("n_edges") <= ROWS_PER_TASK.of(edges.sparkSession)
     for n_passes in islice(count(), max_passes):
         labels, are_final = _reach_labels(edges, _FIRST_PATIENCE << n_passes)
         parts, found = materialize_measured(
@@ -80,9 +79,7 @@ def _merges_by_pass(edges: DataFrame, max_passes: int | None) -> Iterator[DataFr
             edges, found = materialize_measured(_contracted(edges, merges), "contracted")
             n_edges = found["n_rows"]
         yield merges
-        if n_edges <= task_edges:
-            if n_edges:
-                yield _solved_locally(edges.withColumn("part", F.lit(0)), n_edges)
+        if not n_edges:
             return
     raise RuntimeError(f"The components were not settled after {max_passes} passes.")
 

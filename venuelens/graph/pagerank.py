@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from venuelens.graph.friends import FriendGraph
 from venuelens.graph.propagation import sending_along
-from venuelens.operators.skew import lookup
-from venuelens.sources.scratch import discard, materialize_measured
+from venuelens.operators.skew import Salting, lookup
+from venuelens.sources.scratch import discard, materialize, materialize_measured
 
 RESET = 0.15
 
@@ -35,7 +35,10 @@ def quick_pagerank(graph: FriendGraph, tolerance: float = 0.1, reset: float = RE
     deltas = [graph.vertices.select("id", F.lit(reset).alias("delta"))]
     n_vertices = graph.vertices.count()
     total = reset * n_vertices
-    with sending_along(_shares(graph.edges.withColumn("weight", F.lit(1.0)))) as send:
+    degrees = materialize(graph.edges.groupBy("src").count(), "out-degrees")
+    hubs = Salting.measure(graph.edges, "src", sizes=degrees)
+    shares = hubs.join(graph.edges, degrees).selectExpr("src", "dst", "1D / count AS share")
+    with sending_along(shares, hubs) as send:
         while True:
             sent = send(deltas[-1].where(is_active))
             step = sent.groupBy("dst").agg(received).withColumnRenamed("dst", "id")

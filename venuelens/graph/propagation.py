@@ -10,15 +10,17 @@ from venuelens.session import cached
 
 
 @contextmanager
-def sending_along(edges: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def sending_along(
+    edges: DataFrame, hubs: Salting | None = None
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Yield a function that joins values keyed by ``id`` to the edges leaving that vertex.
 
     The edges are partitioned and sorted by ``src`` once, with hubs split over several tasks, and
     never move again. Values summed by ``dst`` are already partitioned for the next step, so an
     iteration costs one shuffle of combined messages. Lost cache blocks are rebuilt from the
-    stored edges.
+    stored edges. The ``hubs`` are measured here unless they are known.
     """
-    salting = Salting.measure(edges, "src")
+    salting = hubs or Salting.measure(edges, "src")
     keys = salting.keys
     with cached(salting.spread(edges).repartition(*keys).sortWithinPartitions(*keys)) as placed:
         placed.count()

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuelens.operators.sampling import DEFAULT_SEED
-from venuelens.operators.skew import lookup, lookup_each
+from venuelens.operators.skew import Salting, lookup
 from venuelens.sources.scratch import materialize, materialize_measured
 
 # With this many closed wedges in a sample, the estimate's standard error is at most 2%.
@@ -25,6 +25,7 @@ class Neighborhoods:
     degrees: DataFrame
     forward: DataFrame
     n_forward_wedges: int
+    hubs: Salting
 
     @classmethod
     def of(cls, edges: DataFrame) -> "Neighborhoods":
@@ -36,7 +37,10 @@ class Neighborhoods:
             .groupBy("id")
             .agg(F.count("*").alias("n_neighbors"))
         )
-        weighed = lookup_each(links, {end: degrees.toDF(end, f"degree_{end}") for end in "ab"})
+        degrees, weighed = materialize(degrees, "degrees"), links
+        hubs = Salting.measure(links, "id", sizes=degrees)
+        for end in "ab":
+            weighed = hubs.keyed_by(end).join(weighed, degrees.toDF(end, f"degree_{end}"))
         oriented = weighed.selectExpr(
             "if(degree_a <= degree_b, a, b) AS id", "if(degree_a <= degree_b, b, a) AS other"
         )
@@ -45,7 +49,7 @@ class Neighborhoods:
             "neighbors",
             n_wedges=F.sum(F.expr(_pairs_among("size(ahead)"))),
         )
-        return cls(degrees, forward, found["n_wedges"] or 0)
+        return cls(degrees, forward, found["n_wedges"] or 0, hubs)
 
     def triangles(self) -> DataFrame:
         """Each triangle once, as an array of its three ``corners``."""
@@ -87,7 +91,7 @@ class Neighborhoods:
         """Forward links ``(id, second)`` with the ``thirds`` that lie ahead of both ends."""
         opening = self.forward.where("size(ahead) > 1")
         links = opening.withColumn("second", F.explode("ahead"))
-        both = lookup(links, self.forward.toDF("second", "beyond"), "second")
+        both = self.hubs.keyed_by("second").join(links, self.forward.toDF("second", "beyond"))
         return both.select("id", "second", F.array_intersect("ahead", "beyond").alias("thirds"))
 
     def _closed_wedges(self, stride: int, seed: int) -> int:

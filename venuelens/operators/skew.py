@@ -30,23 +30,20 @@ class Salting:
         *on: str,
         dimension: DataFrame | None = None,
         matches_per_row: int = 1,
+        sizes: DataFrame | None = None,
     ) -> "Salting":
         """Find the keys with more rows than one task should take, in one narrow pass.
 
         The pass is skipped for a small input, and for a ``dimension`` that will be broadcast.
-        Where a row finds many matches, a task takes that many times fewer rows.
+        Where a row finds many matches, a task takes that many times fewer rows. If a table of
+        the keys and their ``sizes`` is at hand, it is read instead of the rows.
         """
         spark = rows.sparkSession
         is_small = input_bytes(rows) * matches_per_row <= SMALL_INPUT_BYTES.of(spark)
         if is_small or (dimension is not None and will_broadcast(dimension)):
             return cls(on)
-        sizes = rows.groupBy(*on).agg((F.count("*") * matches_per_row).alias("_n_rows"))
-        return cls.from_sizes(sizes, *on, size="_n_rows")
-
-    @classmethod
-    def from_sizes(cls, sizes: DataFrame, *on: str, size: str) -> "Salting":
-        """Take the heavy keys, however many, from a table that has the row count of each key."""
-        shards = F.ceil(F.col(size) / ROWS_PER_TASK.of(sizes.sparkSession))
+        sizes = (rows.groupBy(*on).count() if sizes is None else sizes).toDF(*on, "_n_rows")
+        shards = F.ceil(F.col("_n_rows") * matches_per_row / ROWS_PER_TASK.of(spark))
         heavy = (
             sizes.select(F.xxhash64(*on).alias("_key"), shards.alias("_shards"))
             .where("_shards > 1")
@@ -59,6 +56,10 @@ class Salting:
             return cls(on)
         return cls(on, heavy)
 
+    def keyed_by(self, *on: str) -> "Salting":
+        """The same heavy keys under other column names."""
+        return Salting(on, self.heavy_keys)
+
     @property
     def keys(self) -> list[str]:
         """The columns to join or partition by."""
