@@ -6,15 +6,26 @@ glued together would pass as one. These expressions reject such lines.
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Everything up to the next number outside a string, and that number.
+_UP_TO_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)(-?\d[\d.eE+-]*+)'
+# What Spark makes of a number, an array or an object in a string field.
+_NOT_A_STRING = r'^(?:-?\d[\d.E-]*+(?<!-\d\d-\d\d)\z|"-?Infinity"\z|[\[{])'
+
 
 def is_blank(line: str) -> Column:
     """Whether a line is empty or holds only spaces and tabs."""
     return F.btrim(line, F.lit(" \t")) == ""
 
 
+def evaluated_once(value: Column) -> Column:
+    """Pass a value through a generator, so that later filters cannot each get a copy of it."""
+    return F.explode_outer(F.array(value))
+
+
 def parse_object(line: str, data_type: str) -> Column:
     """The line as a struct or map of the given type, or null unless it is exactly one object.
 
@@ -27,6 +38,31 @@ def parse_object(line: str, data_type: str) -> Column:
     return F.when(alone, parsed["record"])
 
 
+def is_one_object(line: str) -> Column:
+    """Whether a line is exactly one object, in the lenient JSON that Spark's file reader takes.
+
+    The line is parsed in an array, ahead of a closing record that it cannot forge.
+    """
+    seal = F.xxhash64(line)
+    sealed = F.concat(F.lit("["), line, F.lit(',{"seal of the line":'), seal, F.lit("}]"))
+    records = F.from_json(sealed, "array<struct<`seal of the line`: bigint>>")
+    is_sealed = F.get(records, 1)["seal of the line"].eqNullSafe(seal)
+    return F.col(line).rlike(r"^\s*\{") & is_sealed
+
+
+def with_numbers_as_written(value: Column, line: str, field: str) -> Column:
+    """A string field of a parsed line, in which numbers are spelled exactly as in the line.
+
+    Spark reads a number into a string by way of a double, so ``1.50`` and ``1.5`` would merge.
+    In the rare lines where that can matter, numbers are put in marked quotes and read again.
+    """
+    mark = F.md5(line)
+    quoted = F.regexp_replace(line, F.lit(_UP_TO_NUMBER), F.concat(F.lit('$1"#'), mark, F.lit('$2"')))
+    reread = F.from_json(quoted, StructType().add(field, "string"))[field]
+    unmarked = F.regexp_replace(reread, F.concat(F.lit('"?#'), mark, F.lit('([^"]*)"?')), F.lit("$1"))
+    return F.coalesce(F.when(value.rlike(_NOT_A_STRING), unmarked), value)
+
+
 def json_kind(value: Column | str) -> Column:
     """What a variant holds: bigint, double, boolean, string, array or struct. Null for null."""
     kinds = {

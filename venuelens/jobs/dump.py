@@ -4,11 +4,18 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from venuelens.operators.profiling import column_profile
 from venuelens.session import cached, map_concurrently
 from venuelens.sources.files import SharedPath
-from venuelens.sources.json_lines import CORRUPT_RECORD, infer_fields, read_json_lines
+from venuelens.sources.json_lines import (
+    CORRUPT_RECORD,
+    infer_fields,
+    infer_schema,
+    read_json_lines,
+    widened,
+)
 from venuelens.sources.schemas import DUMP_ENTITIES, SCHEMAS
 from venuelens.sources.stored import StoredTable
 from venuelens.sources.tables import small_table
@@ -30,9 +37,11 @@ def entity_path(spark: SparkSession, dump_path: str, entity: str) -> str:
     return singular if SharedPath(spark, singular).exists() else f"{dump_path}/{entity}.json"
 
 
-def loaded_table(spark: SparkSession, output_path: str, entity: str) -> StoredTable:
-    """The typed rows of a loaded entity."""
-    return StoredTable(spark, f"{output_path}/{entity}", SCHEMAS[entity])
+def loaded_table(
+    spark: SparkSession, output_path: str, entity: str, schema: StructType | str | None = None
+) -> StoredTable:
+    """The typed rows of a loaded entity. Give a ``schema`` to read fields that are not declared."""
+    return StoredTable(spark, f"{output_path}/{entity}", schema or SCHEMAS[entity])
 
 
 def malformed_table(spark: SparkSession, output_path: str, entity: str) -> StoredTable:
@@ -40,16 +49,21 @@ def malformed_table(spark: SparkSession, output_path: str, entity: str) -> Store
     return StoredTable(spark, f"{output_path}/malformed/{entity}", f"{CORRUPT_RECORD} string")
 
 
-def load_dump(spark: SparkSession, dump_path: str, output_path: str) -> DataFrame:
+def load_dump(
+    spark: SparkSession, dump_path: str, output_path: str, all_fields: bool = False
+) -> DataFrame:
     """Load every entity of a dump into a typed table and account for each stored column.
 
-    Lines that do not fit their schema are set aside. Each table is replaced as a whole, so a
-    rerun never doubles rows.
+    Lines that are not one object of their schema are set aside. Each table is replaced as a whole,
+    so a rerun never doubles rows. With ``all_fields``, undeclared fields are stored as well.
     """
 
     def load(entity: str) -> DataFrame:
-        table = loaded_table(spark, output_path, entity)
-        lines = read_json_lines(spark, entity_path(spark, dump_path, entity), SCHEMAS[entity])
+        path, schema = entity_path(spark, dump_path, entity), SCHEMAS[entity]
+        if all_fields:
+            schema = widened(schema, infer_schema(spark, path))
+        table = loaded_table(spark, output_path, entity, schema)
+        lines = read_json_lines(spark, path, schema)
         with cached(lines):
             malformed_table(spark, output_path, entity).replace(lines.dropna(subset=CORRUPT_RECORD))
             table.replace(lines.where(F.isnull(CORRUPT_RECORD)))

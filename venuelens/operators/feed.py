@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType
 
 from venuelens.functions.strict_json import (
+    evaluated_once,
     is_blank,
     json_integer,
     json_kind,
     json_number,
     parse_object,
+    with_numbers_as_written,
 )
 from venuelens.operators.ratings import has_valid_stars
 from venuelens.operators.skew import lookup
@@ -35,17 +37,15 @@ def _with_review_columns(feed: DataFrame) -> DataFrame:
         read_number = _NUMBER_READERS.get(field.dataType)
         value = F.col(f"record.{field.name}")
         declared.append(f"{field.name}: {'variant' if read_number else 'string'}")
-        columns.append((read_number(value) if read_number else value).alias(field.name))
+        if read_number:
+            columns.append(read_number(value).alias(field.name))
+        else:
+            columns.append(with_numbers_as_written(value, "line", field.name).alias(field.name))
     record = parse_object("line", f"struct<{', '.join(declared)}>")
-    parsed = feed.select("line_id", "line", _evaluated_once(record).alias("record"))
+    parsed = feed.select("line_id", "line", evaluated_once(record).alias("record"))
     return parsed.select("line_id", "line", F.isnotnull("record").alias("is_object"), *columns)
 
 
-def _evaluated_once(value: Column) -> Column:
-    """Pass a value through a generator, so that later filters cannot each get a copy of it."""
-    return F.explode_outer(F.array(value))
-
-
 def parse_lines(feed: DataFrame) -> DataFrame:
     """Typed review columns for each non-blank line; a malformed one stays in ``corrupt_record``."""
     parsed = _with_review_columns(feed.where(~is_blank("line")))
@@ -114,7 +114,7 @@ def _kinds_by_level(feed: DataFrame) -> Iterator[DataFrame]:
 
 def _members(objects: DataFrame) -> DataFrame:
     """One ``(field, kind, value)`` row per member. Of a repeated name, the last one counts."""
-    parsed = objects.select("prefix", _evaluated_once(F.col("members")).alias("members"))
+    parsed = objects.select("prefix", evaluated_once(F.col("members")).alias("members"))
     named = parsed.withColumn("names_backwards", F.reverse(F.map_keys("members")))
     is_last = "array_position(names_backwards, key) + pos = size(names_backwards)"
     return (

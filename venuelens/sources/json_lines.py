@@ -6,6 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from venuelens.functions.strict_json import (
+    evaluated_once,
+    is_blank,
+    is_one_object,
+    with_numbers_as_written,
+)
 from venuelens.sources.schemas import SCHEMAS, extended
 from venuelens.sources.tables import is_parquet
 
@@ -15,12 +21,25 @@ CORRUPT_RECORD = "corrupt_record"
 def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read lines with a declared schema, skipping blank ones.
 
-    A line that is no JSON or does not fit the schema is kept whole in ``corrupt_record``, next
-    to whichever of its fields could be read.
+    A line that is not exactly one object, or does not fit the schema, is kept whole in
+    ``corrupt_record``. In the second case it comes with whichever of its fields could be read.
+    Spark's JSON reader would take the first of two glued records for the line and lose the other.
     """
+    lines = spark.read.text(path).withColumnRenamed("value", "_line").where(~is_blank("_line"))
     with_raw_line = extended(schema, **{CORRUPT_RECORD: StringType()})
-    return spark.read.json(
-        path, with_raw_line, mode="PERMISSIVE", columnNameOfCorruptRecord=CORRUPT_RECORD
+    parsed = F.from_json("_line", with_raw_line, {"columnNameOfCorruptRecord": CORRUPT_RECORD})
+    record = F.col("_record")
+
+    def column(field: StructField) -> Column:
+        if field.name in lines.columns:
+            return F.col(field.name).cast(field.dataType)
+        if field.dataType == StringType():
+            return with_numbers_as_written(record[field.name], "_line", field.name)
+        return record[field.name]
+
+    corrupt = F.when(record.isNull(), F.col("_line")).otherwise(record[CORRUPT_RECORD])
+    return lines.withColumn("_record", evaluated_once(F.when(is_one_object("_line"), parsed))).select(
+        *(column(field).alias(field.name) for field in schema), corrupt.alias(CORRUPT_RECORD)
     )
 
 
@@ -34,7 +53,7 @@ def read_entity(spark: SparkSession, path: str, entity: str, infer: bool = False
     if is_parquet(path):
         return (spark.read if infer else spark.read.schema(schema)).parquet(path)
     if infer:
-        schema = infer_schema(spark, path)
+        schema = widened(schema, infer_schema(spark, path))
     readable = F.isnull(CORRUPT_RECORD) | F.isnotnull(id_column)
     return read_json_lines(spark, path, schema).where(readable).drop(CORRUPT_RECORD)
 
@@ -44,6 +63,16 @@ def infer_schema(spark: SparkSession, path: str) -> StructType:
     return spark.read.json(path, mode="DROPMALFORMED", samplingRatio=1.0).schema
 
 
+def widened(declared: StructType, found: StructType) -> StructType:
+    """The declared fields with their types, and after them, at every level, the others found."""
+    others, fields = {field.name: field.dataType for field in found}, []
+    for field in declared:
+        types = field.dataType, others.pop(field.name, None)
+        is_nested = all(isinstance(data_type, StructType) for data_type in types)
+        fields.append(StructField(field.name, widened(*types)) if is_nested else field)
+    return StructType([*fields, *(StructField(*other) for other in others.items())])
+
+
 def infer_fields(spark: SparkSession, path: str) -> list[StructField]:
     """The inferred fields in order of name. Nested ones are named ``outer.inner``."""
     return sorted(_leaves(infer_schema(spark, path), ""), key=lambda field: field.name)
