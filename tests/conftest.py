@@ -33,6 +33,8 @@ def spark() -> SparkSession:
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """The generated tables. ``TEST_SCALE`` picks another of their sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", False)
     return os.path.join(os.environ["TEST_DATA_DIR"], os.environ.get("TEST_SCALE", "sf0.01"))
 
 

@@ -12,6 +12,7 @@ from tests.support import (
     AS_IF_LARGE,
     assert_close,
     beats_popularity,
+    plan_of,
     ranked_lists,
     reviews_of,
     rows,
@@ -19,10 +20,12 @@ from tests.support import (
     table,
     text_lines,
 )
-from venuelens.models.als import fit_als, fold_in_users
+from venuelens.models.als import TrainingSet, fit_als, fold_in_users
 from venuelens.models.factors import FactorModel
 from venuelens.models.least_squares import AlsSettings
+from venuelens.models.rating_blocks import Update
 from venuelens.plans import als
+from venuelens.plans.inputs import OUTPUT_DIR_SETTING
 from venuelens.plans.shared_sql import FEED, MATCHES, MERGED_REVIEWS, RATINGS
 from venuelens.session import settings
 
@@ -61,6 +64,30 @@ class TestSmallModels:
         best = brute_force.best_targets(users, businesses, 7)
         assert all(int(user[1:]) // 20 == int(business[1:]) // 10 for user, _, business, _ in best)
 
+    @pytest.mark.parametrize("implicit", [True, False])
+    def test_the_model_is_the_same_in_any_blocks_and_with_heavy_ids_split(self, spark, implicit):
+        draw = np.random.default_rng(0)
+        picks = zip(draw.zipf(1.3, 300) % 60, draw.zipf(1.4, 300) % 30, draw.integers(1, 6, 300))
+        ratings = [(f"u{user}", f"b{business}", float(stars)) for user, business, stars in picks]
+        reviews, chosen = table(spark, "reviews", reviews_of(ratings)), AlsSettings(implicit=implicit)
+        whole = fit_als(reviews, chosen)
+        with settings(spark, AS_IF_LARGE), TrainingSet.of(reviews.repartition(5)) as training_set:
+            assert all(s.n_heavy > 1 and s.n_blocks > 9 for s in training_set.blocks.sides.values())
+            split = training_set.fit(chosen)
+        for kind in ("user", "business"):
+            assert_same_vectors(vectors_of(split, kind), vectors_of(whole, kind), 1e-8)
+        solved = brute_force.als_vectors(ratings, vectors_of(split, "business"), implicit)
+        assert_same_vectors(vectors_of(split, "user"), solved, 1e-8)
+
+    def test_a_step_shuffles_only_its_messages(self, spark):
+        reviews, chosen = table(spark, "reviews", reviews_of(PLANTED)), AlsSettings()
+        update = Update(chosen.terms, chosen.solve)
+        with settings(spark, AS_IF_LARGE), TrainingSet.of(reviews) as training_set:
+            start = spark.range(40).selectExpr("id", "array(1D)")
+            sent = training_set.blocks.send("user", start, update)
+            plan = plan_of(training_set.blocks.relay("business", sent, update))
+        assert "InMemoryTableScan" in plan and "ENSURE_REQUIREMENTS" not in plan
+
     @pytest.fixture(scope="class")
     @staticmethod
     def model(spark) -> FactorModel:
@@ -112,9 +139,9 @@ class TestNamedQueries:
         return {key: np.array(vector) for kind, key, _, vector in factors if kind == "business"}
 
     @pytest.fixture
-    def output(self, monkeypatch, tmp_path):
-        monkeypatch.setattr(als, "scratch_path", lambda _, label: f"{tmp_path}/{label}")
-        return tmp_path
+    def output(self, spark, tmp_path):
+        with settings(spark, {OUTPUT_DIR_SETTING: tmp_path}):
+            yield tmp_path
 
     WARM = f"""
         WITH {RATINGS}, warm AS (

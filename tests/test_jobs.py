@@ -3,6 +3,7 @@
 import csv
 import json
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.odd_tables import ODD_TABLES
@@ -14,6 +15,7 @@ from tests.support import (
     ranked_lists,
     reviews_of,
     rows,
+    sql_rows,
     table,
     text_lines,
     write_json_lines,
@@ -26,11 +28,15 @@ from venuelens.jobs.feed import merge_feed, review_table, validate_feed
 from venuelens.jobs.sample import export_sample
 from venuelens.jobs.search import search_catalog
 from venuelens.plans.feed import REVIEW_UPSERT_SQL
+from venuelens.session import settings
 from venuelens.sources.files import SharedPath
+from venuelens.sources.json_lines import read_entity
 from venuelens.sources.schemas import DUMP_ENTITIES, REVIEW_COLUMNS
 from venuelens.sources.tables import table_path
 
+RECORD = '{"review_id": "g", "user_id": "g", "business_id": "g"}'
 DAMAGE = ["", '{"cut off', "upstream timed out"]
+NOT_ONE_OBJECT = [RECORD * 2, f"{RECORD},{RECORD}", f"{RECORD} junk", f"{RECORD}]", f"[{RECORD}]", "null"]
 GRID = [(f"u{u}", f"b{b}", 1.0 + (u + b) % 5) for u in range(14) for b in range(13) if u * b % 3]
 
 
@@ -171,6 +177,17 @@ class TestDump:
         assert report["tips", "compliment_count"] == (4, 0, None)
         assert report["businesses", "attributes"] == (len(ODD_TABLES["businesses"]), 8, None)
 
+    def test_glued_trailing_and_array_lines_are_set_aside_whole(self, spark, dump, tmp_path):
+        whole = '{"business_id": 1.50, "rank": 7, "attributes": {"wifi": "no", "dogs": "yes"}}'
+        path = write_json_lines(tmp_path / "business.json", [*NOT_ONE_OBJECT, whole])
+        run("load-dump", dump, f"{dump}/out", "--all-fields")
+        set_aside = malformed_table(spark, f"{dump}/out", "businesses")
+        assert rows(set_aside.read()) == sorted(zip(NOT_ONE_OBJECT))
+        wider = "business_id string, rank bigint, attributes struct<dogs: string>"
+        loaded = loaded_table(spark, f"{dump}/out", "businesses", wider).read()
+        assert rows(loaded.select("business_id", "rank", "attributes.dogs")) == [("1.50", 7, "yes")]
+        assert read_entity(spark, path, "businesses").count() == 1
+
     def test_only_fields_with_a_value_are_described(self, spark, dump):
         described = rows(describe_dump(spark, dump))
         assert [row[1:] for row in described if row[0] == "businesses"][:3] == [
@@ -239,3 +256,26 @@ def test_a_named_query_is_shown_and_saved(spark, odd_dir, tmp_path, capsys):
     run("--save", tmp_path / "out", "--show", 2, "query", "business_preview", odd_dir)
     assert "business_id" in capsys.readouterr().out
     assert spark.read.parquet(f"{tmp_path}/out").count() == 20
+
+
+def test_a_sample_can_keep_undeclared_fields(spark, tmp_path):
+    path = write_json_lines(tmp_path / "in.json", ['{"review_id": "r", "client": {"os": "x"}}'])
+    sample = export_sample(spark, path, f"{tmp_path}/out", fraction=1.0, all_fields=True)
+    assert rows(sample.select("review_id", "stars", "client")) == [("r", None, '{"os":"x"}')]
+
+
+class TestStoredOutputs:
+    def test_the_matrix_is_sorted_within_and_across_its_files(self, spark, data_dir, tmp_path):
+        with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+            run("query", "rating_matrix", data_dir, "--output", tmp_path)
+        files = [pq.read_table(path).to_pylist() for path in sorted(tmp_path.glob("matrix/part-*"))]
+        places = [(cell["row_idx"], cell["col_idx"]) for cells in files for cell in cells]
+        assert len(files) > 1 and places == sorted(set(places))
+
+    def test_the_graph_has_one_vertex_per_user(self, spark, odd_dir, tmp_path):
+        run("query", "friend_edges", odd_dir, "--output", tmp_path)
+        best_profiles = """
+            SELECT user_id, name, fans FROM user_profiles QUALIFY row_number() OVER (
+                PARTITION BY user_id ORDER BY fans DESC NULLS LAST, name NULLS LAST) = 1"""
+        stored = spark.read.parquet(f"{tmp_path}/graph/vertices")
+        assert rows(stored) == sql_rows(odd_dir, best_profiles)

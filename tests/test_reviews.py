@@ -104,6 +104,10 @@ class TestSampling:
         split = ratings.review_random_split(spark, folder).drop("subset")
         assert_matches_sql(split, folder, f"SELECT {', '.join(split.columns)} FROM reviews")
 
+    def test_the_stored_random_split_holds_out_a_fifth(self, spark, data_dir):
+        sizes = dict(rows(ratings.review_random_split(spark, data_dir).groupBy("subset").count()))
+        assert sizes["test"] / (sizes["train"] + sizes["test"]) == pytest.approx(0.2, abs=0.03)
+
     @pytest.mark.parametrize("fraction", [-0.1, 1.5])
     def test_impossible_fractions_are_refused(self, reviews, fraction):
         with pytest.raises(ValueError):
@@ -151,7 +155,8 @@ class TestStarsFromText:
         assert great == same > 4.5 and awful < 1.5
         assert empty == null == unseen == pytest.approx(3, abs=0.3)
 
-    def test_a_huge_stop_list_is_refused(self, spark):
-        words = spark.range(terms.MAX_STOP_WORDS + 1).selectExpr("string(id) AS word")
-        with pytest.raises(ValueError):
-            terms.stop_word_set(words)
+    def test_a_stop_list_may_be_of_any_length(self, spark):
+        words = spark.range(20_000).selectExpr("string(id) AS word")
+        reviews = table(spark, "reviews", [{"review_id": "r", "text": "7 19999 20000", "stars": 4.0}])
+        assert rows(terms.vocabulary(reviews, words)) == [("20000", 1, 1, 4.0)]
+        assert len(terms.stop_word_set(words)) == 20_000

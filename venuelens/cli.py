@@ -18,7 +18,8 @@ from venuelens.jobs.refresh import refresh_recommendations
 from venuelens.jobs.sample import export_sample
 from venuelens.jobs.saved_lists import convert_saved_lists
 from venuelens.jobs.search import search_catalog
-from venuelens.session import session_builder
+from venuelens.plans.inputs import OUTPUT_DIR_SETTING
+from venuelens.session import session_builder, settings
 from venuelens.sources.json_lines import read_entity
 from venuelens.sources.tables import write_table
 from venuelens.streaming.ingest import ReviewIngest
@@ -53,9 +54,15 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
-def run_query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
-    """Run a named query on a folder of Parquet tables."""
-    return named_queries()[name](spark, data_dir)
+def run_query(
+    spark: SparkSession, name: str, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Run a named query on a folder of Parquet tables.
+
+    The tables and models that it stores are kept only if an ``output`` folder is given.
+    """
+    with settings(spark, {OUTPUT_DIR_SETTING: output} if output else {}):
+        return named_queries()[name](spark, data_dir)
 
 
 def run_stream(
@@ -98,22 +105,24 @@ def build_parser() -> argparse.ArgumentParser:
         return arguments
 
     paths = ("input_path", "output_path")
+    sampling = {"fraction": float, "seed": int, "files": int}
     search = command("search", search_catalog, "input_path", "category", "city", state=str)
-    search.add_argument("--all-fields", action="store_true")
-    recommend = command("recommend", deliver_recommendations, *paths, fraction=float, seed=int)
+    recommend = command("recommend", deliver_recommendations, *paths, **sampling)
     recommend.add_argument("user_ids", nargs="+", help="put -- first if an id starts with a dash")
     command("influence", report_influence, *paths, fraction=float)
     factorize = command("factorize", report_factorization, *paths, fraction=float, rank=int)
     factorize.add_argument("--hold-out", action="store_true")
-    command("sample", export_sample, *paths, fraction=float, seed=int, files=int)
-    command("load-dump", load_dump, "dump_path", "output_path")
+    sample = command("sample", export_sample, *paths, **sampling)
+    load = command("load-dump", load_dump, "dump_path", "output_path")
+    for reader in (search, sample, load):
+        reader.add_argument("--all-fields", action="store_true")
     command("describe-dump", describe_dump, "dump_path")
     command("validate-feed", validate_feed, "feed_path", "output_path")
     command("merge-feed", merge_feed, "reviews_path", "feed_path", "table_path")
     command("refresh", refresh_recommendations, "reviews_path", "feed_path", "output_path")
     command("convert-lists", convert_saved_lists, *paths)
 
-    query = command("query", run_query)
+    query = command("query", run_query, output=str)
     query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="%(choices)s")
     query.add_argument("data_dir")
 

@@ -25,6 +25,7 @@ def deliver_recommendations(
     user_ids: Sequence[str] | DataFrame,
     seed: int = DEFAULT_SEED,
     fraction: float = 0.01,
+    files: int | None = None,
 ) -> DataFrame:
     """Train the recommender on a sample of the reviews and deliver its lists.
 
@@ -34,7 +35,7 @@ def deliver_recommendations(
     stars, so it serves to compare runs, not as the error of a predicted rating.
 
     Below ``output_path`` the job writes the table ``results`` and the text folders ``requested``
-    and ``audience``.
+    and ``audience``, each in as many ``files`` as are asked for.
     """
     require_unused(spark, output_path)
     if not isinstance(user_ids, DataFrame):
@@ -58,5 +59,6 @@ def deliver_recommendations(
     results = write_table(reduce(DataFrame.union, labeled), f"{output_path}/results")
     for name in ("requested", "audience"):
         section = results.where(F.col("section") == name).withColumnRenamed("value", "score")
-        write_list_lines(pack_lists(section, "subject_id", "target_id"), f"{output_path}/{name}")
+        lists = pack_lists(section, "subject_id", "target_id")
+        write_list_lines(lists, f"{output_path}/{name}", files)
     return results

@@ -1,32 +1,34 @@
 """Export a small random sample of the reviews to work on elsewhere."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from venuelens.operators.sampling import random_sample
+from venuelens.operators.sampling import DEFAULT_SEED, random_sample
 from venuelens.sources.csv_files import write_csv
 from venuelens.sources.json_lines import read_entity
 from venuelens.sources.scratch import materialize
 from venuelens.sources.tables import require_unused
 
-# Not the usual 42, with which Spark's 0.1% sample happens to skip the first 7,000 rows.
-SAMPLE_SEED = 0
-
 
 def export_sample(
     spark: SparkSession,
     input_path: str,
     output_path: str,
     fraction: float = 0.001,
-    seed: int = SAMPLE_SEED,
+    seed: int = DEFAULT_SEED,
     files: int = 1,
+    all_fields: bool = False,
 ) -> DataFrame:
     """Export a random sample of the reviews as CSV with a header, to a folder that is new.
 
     The sample is drawn once, in parallel, so the returned rows are exactly the exported ones.
-    Ask for more ``files`` where it is too large for one.
+    Ask for more ``files`` where it is too large for one. With ``all_fields`` the input's undeclared
+    fields are exported too, nested ones as JSON.
     """
     require_unused(spark, output_path)
-    reviews = read_entity(spark, input_path, "reviews")
+    reviews = read_entity(spark, input_path, "reviews", infer=all_fields)
+    nested = [name for name, data_type in reviews.dtypes if "<" in data_type]
+    reviews = reviews.withColumns({name: F.to_json(F.struct("*")[name]) for name in nested})
     sample = materialize(random_sample(reviews, fraction, seed), "sample")
     write_csv(sample, output_path, files=files)
     return sample

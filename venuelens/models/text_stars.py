@@ -12,9 +12,6 @@ from venuelens.functions.text import without_words, words_of
 from venuelens.operators.ratings import HIGHEST_STARS, LOWEST_STARS
 from venuelens.sources.scratch import discard, materialize_measured
 
-# Terms are hashed, so the model has this many weights however large the vocabulary grows.
-_N_WEIGHTS = 1 << 16
-_ITERATIONS = 15
 # The ridge penalty in units of reviews: it tames rare terms and fades as the data grows.
 _PRIOR_REVIEWS = 1.0
 
@@ -27,16 +24,25 @@ class TextStarsModel:
     regression: LinearRegressionModel | None
 
     @classmethod
-    def fit(cls, reviews: DataFrame, stop_words: Collection[str]) -> "TextStarsModel":
-        """Learn from the ``text`` and ``stars`` of reviews."""
-        examples = _with_features(reviews, stop_words).select("features", "stars")
+    def fit(
+        cls,
+        reviews: DataFrame,
+        stop_words: Collection[str],
+        n_weights: int = 1 << 16,
+        iterations: int = 15,
+    ) -> "TextStarsModel":
+        """Learn from the ``text`` and ``stars`` of all reviews, in so many L-BFGS ``iterations``.
+
+        Terms are hashed, so the model has ``n_weights`` however large the vocabulary grows.
+        """
+        examples = _with_features(reviews, stop_words, n_weights).select("features", "stars")
         examples, found = materialize_measured(examples, "text-features")
         regression = None
         if found["n_rows"]:
             regression = LinearRegression(
                 labelCol="stars",
                 solver="l-bfgs",
-                maxIter=_ITERATIONS,
+                maxIter=iterations,
                 regParam=_PRIOR_REVIEWS / found["n_rows"],
                 standardization=False,
             ).fit(examples)
@@ -47,13 +53,14 @@ class TextStarsModel:
         """Add a ``prediction`` on the rating scale, also for empty text and unseen terms."""
         if self.regression is None:
             return reviews.withColumn("prediction", F.lit((LOWEST_STARS + HIGHEST_STARS) / 2))
-        scored = self.regression.transform(_with_features(reviews, self.stop_words))
+        examples = _with_features(reviews, self.stop_words, self.regression.numFeatures)
+        scored = self.regression.transform(examples)
         clipped = F.greatest(F.lit(LOWEST_STARS), F.least(F.lit(HIGHEST_STARS), "prediction"))
         return scored.select(*reviews.columns, clipped.alias("prediction"))
 
 
-def _with_features(reviews: DataFrame, stop_words: Collection[str]) -> DataFrame:
+def _with_features(reviews: DataFrame, stop_words: Collection[str], n_weights: int) -> DataFrame:
     terms = F.coalesce(without_words(words_of("text"), stop_words), F.array())
-    hashing = HashingTF(inputCol="terms", outputCol="counts", numFeatures=_N_WEIGHTS)
+    hashing = HashingTF(inputCol="terms", outputCol="counts", numFeatures=n_weights)
     counted = hashing.transform(reviews.withColumn("terms", terms))
     return Normalizer(inputCol="counts", outputCol="features").transform(counted)

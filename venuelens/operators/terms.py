@@ -12,15 +12,10 @@ from venuelens.operators.ratings import has_valid_stars
 from venuelens.operators.skew import lookup
 from venuelens.sources.scratch import materialize
 
-MAX_STOP_WORDS = 10_000
-
 
 def stop_word_set(stop_words: DataFrame) -> frozenset[str]:
-    """The stop list as a set. It is a setting of the jobs, so a huge one is taken for a mistake."""
-    rows = stop_words.select("word").dropna().take(MAX_STOP_WORDS + 1)
-    if len(rows) > MAX_STOP_WORDS:
-        raise ValueError(f"A stop list may hold at most {MAX_STOP_WORDS} words.")
-    return frozenset(row.word for row in rows)
+    """The stop list as a set, for filtering arrays. It is a setting that does not grow with data."""
+    return frozenset(row.word for row in stop_words.select("word").dropna().collect())
 
 
 def prepare_reviews(reviews: DataFrame, stop_words: Collection[str]) -> DataFrame:
@@ -35,7 +30,7 @@ def _words_per_review(reviews: DataFrame, *columns: str) -> DataFrame:
     return once.select(*columns, words_of("text").alias("words"))
 
 
-def vocabulary(reviews: DataFrame, stop_words: Collection[str]) -> DataFrame:
+def vocabulary(reviews: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Every term with its uses, the reviews that hold it and their mean stars.
 
     A review lists its distinct words and then all of them. Both counts thus come from one
@@ -48,27 +43,20 @@ def vocabulary(reviews: DataFrame, stop_words: Collection[str]) -> DataFrame:
         F.concat("unique", "words").alias("listed"),
     ).select("stars", "n_unique", F.posexplode_outer("listed").alias("position", "term"))
     stands_for_review = F.col("position") < F.col("n_unique")
-    return (
-        _without_stop_words(mentions, stop_words)
-        .groupBy("term")
-        .agg(
-            F.count_if(~stands_for_review).alias("n_uses"),
-            F.count_if(stands_for_review).alias("n_reviews"),
-            F.avg(F.when(stands_for_review, F.col("stars"))).alias("mean_stars"),
-        )
+    counted = mentions.groupBy("term").agg(
+        F.count_if(~stands_for_review).alias("n_uses"),
+        F.count_if(stands_for_review).alias("n_reviews"),
+        F.avg(F.when(stands_for_review, F.col("stars"))).alias("mean_stars"),
     )
+    return _without_stop_words(counted, stop_words)
 
 
-def distinctive_terms(reviews: DataFrame, stop_words: Collection[str], k: int) -> DataFrame:
+def distinctive_terms(reviews: DataFrame, stop_words: DataFrame, k: int) -> DataFrame:
     """Each business's ``k`` terms of highest TF-IDF weight, taking its reviews as one document."""
     worded = _words_per_review(reviews.where(F.isnotnull("business_id")), "business_id")
     mentions = worded.select("business_id", F.explode_outer("words").alias("term"))
-    uses = materialize(
-        _without_stop_words(mentions, stop_words)
-        .groupBy("business_id", "term")
-        .agg(F.count("*").alias("n_uses")),
-        "term-uses",
-    )
+    uses = mentions.groupBy("business_id", "term").agg(F.count("*").alias("n_uses"))
+    uses = materialize(_without_stop_words(uses, stop_words), "term-uses")
     n_businesses = uses.agg(F.count_distinct("business_id")).scalar()
     spread = uses.groupBy("term").agg(F.count("*").alias("n_using"))
     rarity = spread.select("term", F.log(n_businesses / F.col("n_using")).alias("rarity"))
@@ -77,5 +65,7 @@ def distinctive_terms(reviews: DataFrame, stop_words: Collection[str], k: int) -
     return best.select("business_id", "rank", "term", "n_uses", "weight")
 
 
-def _without_stop_words(mentions: DataFrame, stop_words: Collection[str]) -> DataFrame:
-    return mentions.where(F.isnotnull("term") & ~F.col("term").isin(sorted(stop_words)))
+def _without_stop_words(counted: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """Applied after counting, when even the most frequent word has few rows left."""
+    listed = stop_words.select(F.col("word").alias("term"))
+    return counted.where(F.isnotnull("term")).join(listed, "term", "left_anti")

@@ -16,8 +16,8 @@ from venuelens.operators.ranking import LONG_LIST, SHORT_LIST, pack_lists
 from venuelens.operators.ratings import usable_ratings
 from venuelens.operators.sampling import split_reviews, with_subset
 from venuelens.operators.versions import latest_versions
-from venuelens.plans.inputs import read_ratings
-from venuelens.sources.scratch import materialize, scratch_path
+from venuelens.plans.inputs import output_path, read_ratings
+from venuelens.sources.scratch import materialize
 from venuelens.sources.tables import read_table, table_path
 from venuelens.sources.text_files import write_list_lines
 
@@ -26,7 +26,7 @@ _SPOT_CHECKED = 3
 
 def als_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on all reviews, save the model, and return the vectors of the reloaded one."""
-    path = scratch_path(spark, "model")
+    path = output_path(spark, "model")
     fit_als(read_ratings(spark, data_dir)).save(path)
     return FactorModel.load(spark, path).factors.drop("idx")
 
@@ -50,7 +50,7 @@ def als_business_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ten most promising users for every business, and write them as text lines."""
     audiences = materialize(fit_als(read_ratings(spark, data_dir)).audiences(LONG_LIST), "lists")
     lists = pack_lists(audiences, "business_id", "user_id")
-    write_list_lines(lists, scratch_path(spark, "audiences"))
+    write_list_lines(lists, output_path(spark, "audiences"))
     return audiences
 
 
@@ -68,7 +68,7 @@ def als_unseen_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommend ten businesses that are new to each user, and publish the lists as JSON lines."""
     train, _ = split_reviews(read_ratings(spark, data_dir))
     lists = materialize(fit_als(train).recommend(LONG_LIST, excluded=train), "lists")
-    pack_lists(lists, "user_id", "business_id").write.json(scratch_path(spark, "unseen"))
+    pack_lists(lists, "user_id", "business_id").write.json(output_path(spark, "unseen"))
     return lists
 
 
@@ -104,7 +104,7 @@ def als_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         table_path(data_dir, "reviews"),
         table_path(data_dir, "review_feed"),
-        scratch_path(spark, "refresh"),
+        output_path(spark, "refresh"),
     )
 
 

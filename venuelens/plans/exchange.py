@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuelens.operators import saved_lists
-from venuelens.plans.inputs import read_ratings
+from venuelens.plans.inputs import output_path, read_ratings
 from venuelens.plans.shared_sql import RATINGS
 from venuelens.sources.csv_files import read_csv, read_headerless_csv, write_csv
-from venuelens.sources.scratch import scratch_path
 from venuelens.sources.tables import read_table, table_path
 from venuelens.sources.text_files import read_saved_lists
 
@@ -15,12 +14,14 @@ from venuelens.sources.text_files import read_saved_lists
 def review_csv_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all reviews as CSV and load them back, inferring the numbers and sparing the text."""
     reviews = read_table(spark, data_dir, "reviews")
-    path = scratch_path(spark, "reviews-csv")
+    path = output_path(spark, "reviews-csv")
     write_csv(reviews, path)
     text_columns = [name for name, data_type in reviews.dtypes if data_type == "string"]
     reloaded = read_csv(spark, path, text_columns)
     # A number column without a single value is inferred as text.
-    return reloaded.select(*[F.col(name).cast(data_type) for name, data_type in reviews.dtypes])
+    unlike = set(reviews.dtypes) - set(reloaded.dtypes)
+    empty = {name: kind for name, kind in unlike if reloaded.where(F.isnotnull(name)).isEmpty()}
+    return reloaded.withColumns({name: F.col(name).cast(kind) for name, kind in empty.items()})
 
 
 REVIEW_CSV_RELOAD_SQL = """
@@ -33,7 +34,7 @@ FROM reviews"""
 def headerless_ratings_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the ratings as CSV without a header and load them back by column position."""
     ratings = read_ratings(spark, data_dir).drop("review_id")
-    path = scratch_path(spark, "ratings-csv")
+    path = output_path(spark, "ratings-csv")
     write_csv(ratings, path, header=False)
     return read_headerless_csv(spark, path, ratings.schema)
 
@@ -86,5 +87,5 @@ FROM (SELECT *, unnest(pairs) AS pair, generate_subscripts(pairs, 1) AS rank FRO
 def saved_list_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the complete saved lists as JSON lines, in one folder per kind of subject."""
     lists = saved_lists.lists_as_json(_read_saved_lists(spark, data_dir))
-    saved_lists.write_json_lists(lists, scratch_path(spark, "lists-json"))
+    saved_lists.write_json_lists(lists, output_path(spark, "lists-json"))
     return lists

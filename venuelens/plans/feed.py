@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from venuelens.jobs.feed import merge_feed, validate_feed
 from venuelens.operators.feed import parse_lines, profile_fields
+from venuelens.plans.inputs import output_path
 from venuelens.plans.shared_sql import FEED, MERGED_REVIEWS
-from venuelens.sources.scratch import scratch_path
 from venuelens.sources.tables import read_table, table_path
 
 
@@ -22,7 +22,7 @@ FROM parsed WHERE trim(line, ' ' || chr(9)) != ''"""
 
 def review_feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the feed's valid lines, and return the quarantined ones with their reasons."""
-    return validate_feed(spark, table_path(data_dir, "review_feed"), scratch_path(spark, "feed"))
+    return validate_feed(spark, table_path(data_dir, "review_feed"), output_path(spark, "feed"))
 
 
 REVIEW_FEED_QUARANTINE_SQL = f"""
@@ -47,7 +47,7 @@ def review_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         table_path(data_dir, "reviews"),
         table_path(data_dir, "review_feed"),
-        scratch_path(spark, "reviews"),
+        output_path(spark, "reviews"),
     )
 
 

@@ -5,16 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from venuelens.graph import components, friends, pagerank, social
 from venuelens.graph.triangles import Neighborhoods
 from venuelens.operators.ranking import LONG_LIST, SHORT_LIST
-from venuelens.plans.inputs import read_graph, read_ratings
+from venuelens.plans.inputs import output_path, read_graph, read_ratings
 from venuelens.plans.shared_sql import GRAPH, QUICK_PAGERANK, RATINGS, key_fraction_sql
-from venuelens.sources.scratch import scratch_path
 from venuelens.sources.tables import read_table, write_table
 
 
 def friend_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the friend graph as a vertex table and an edge table, and return the edges."""
     profiles = read_table(spark, data_dir, "user_profiles")
-    path = scratch_path(spark, "graph")
+    path = output_path(spark, "graph")
     vertices = write_table(friends.members(profiles), f"{path}/vertices")
     return write_table(friends.resolve_friends(profiles, vertices), f"{path}/edges")
 

@@ -1,12 +1,21 @@
-"""Inputs that many queries derive from a data folder."""
+"""Inputs that many queries derive from a data folder, and where they store their outputs."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from venuelens.graph.friends import FriendGraph
 from venuelens.operators.ratings import usable_ratings
 from venuelens.operators.terms import stop_word_set
+from venuelens.sources.scratch import scratch_path
 from venuelens.sources.tables import read_table
 
+OUTPUT_DIR_SETTING = "spark.venuelens.outputDir"
+
+
+def output_path(spark: SparkSession, name: str) -> str:
+    """Where a query stores a table or model: in the output folder, or without one, in scratch."""
+    folder = spark.conf.get(OUTPUT_DIR_SETTING, None)
+    return f"{folder}/{name}" if folder else scratch_path(spark, name)
+
 
 def read_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviews that have a user, a business and one to five stars."""

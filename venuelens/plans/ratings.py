@@ -10,9 +10,8 @@ from venuelens.operators.numbering import with_surrogate_ids
 from venuelens.operators.ranking import SHORT_LIST
 from venuelens.operators.sampling import keyed_sample, random_split, split_reviews, with_subset
 from venuelens.operators.skew import lookup
-from venuelens.plans.inputs import read_ratings
+from venuelens.plans.inputs import output_path, read_ratings
 from venuelens.plans.shared_sql import FEED, RATINGS, key_fraction_sql
-from venuelens.sources.scratch import scratch_path
 from venuelens.sources.tables import read_table, write_table
 
 _ENTITIES = """
@@ -44,7 +43,7 @@ FROM entities"""
 def frequency_id_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number users and businesses by falling review count, and store a table for each kind."""
     dictionary = dictionaries.frequency_dictionary(read_table(spark, data_dir, "reviews"))
-    return write_table(dictionary.entries, scratch_path(spark, "dictionaries"), "kind")
+    return write_table(dictionary.entries, output_path(spark, "dictionaries"), "kind")
 
 
 FREQUENCY_ID_DICTIONARY_SQL = f"""
@@ -55,7 +54,7 @@ FROM entities"""
 
 def id_dictionary_extend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the id dictionaries, then append the ids that first appear in the feed."""
-    table = dictionaries.dictionary_table(spark, scratch_path(spark, "dictionaries"))
+    table = dictionaries.dictionary_table(spark, output_path(spark, "dictionaries"))
     table.replace(dense_id_dictionary(spark, data_dir).withColumn("is_new", F.lit(False)))
     arrivals = valid_reviews(read_table(spark, data_dir, "review_feed"))
     dictionaries.extend_dictionary(table, arrivals, arrival_order="line_id")
@@ -80,7 +79,7 @@ FROM seen"""
 def rating_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sparse user-by-business matrix of mean stars, sorted by row and column."""
     cells = ratings.indexed_cells(read_ratings(spark, data_dir))
-    return write_table(cells.orderBy("row_idx", "col_idx"), scratch_path(spark, "matrix"))
+    return write_table(cells.orderBy("row_idx", "col_idx"), output_path(spark, "matrix"))
 
 
 RATING_MATRIX_SQL = f"""
@@ -129,7 +128,7 @@ SELECT * FROM reviews WHERE {key_fraction_sql("'sample:' || review_id")} < 0.01"
 def review_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the reviews 80/20 by their ids, and store the training and test sets apart."""
     reviews = read_table(spark, data_dir, "reviews").select("review_id", *ratings.PAIR, "stars")
-    return write_table(with_subset(reviews), scratch_path(spark, "split"), "subset")
+    return write_table(with_subset(reviews), output_path(spark, "split"), "subset")
 
 
 REVIEW_SPLIT_SQL = f"""
@@ -142,7 +141,7 @@ def review_random_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the reviews 80/20 by seeded chance, row by row, and store the two sets apart."""
     reviews = read_table(spark, data_dir, "reviews").select("review_id", *ratings.PAIR, "stars")
     labeled = random_split(reviews, {"train": 0.8, "test": 0.2})
-    return write_table(labeled, scratch_path(spark, "split"), "subset")
+    return write_table(labeled, output_path(spark, "split"), "subset")
 
 
 def cold_start_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,7 +46,7 @@ LEFT JOIN dictionary b ON b.kind = 'business' AND b.entity_id = business_id"""
 def review_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every term with its frequency and the mean stars of the reviews that use it."""
     reviews = read_table(spark, data_dir, "reviews")
-    return terms.vocabulary(reviews, read_stop_words(spark, data_dir))
+    return terms.vocabulary(reviews, read_table(spark, data_dir, "stop_words"))
 
 
 REVIEW_VOCABULARY_SQL = f"""
@@ -59,7 +59,7 @@ FROM (SELECT review_id, stars, term, count(*) AS n FROM terms GROUP BY ALL) GROU
 def business_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each business by the ten terms that most set its reviews apart."""
     reviews = read_table(spark, data_dir, "reviews")
-    return terms.distinctive_terms(reviews, read_stop_words(spark, data_dir), LONG_LIST)
+    return terms.distinctive_terms(reviews, read_table(spark, data_dir, "stop_words"), LONG_LIST)
 
 
 BUSINESS_TOP_TERMS_SQL = f"""

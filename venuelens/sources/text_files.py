@@ -38,12 +38,14 @@ def write_report(lines: DataFrame, path: str) -> None:
     lines.repartition(1).sortWithinPartitions("line_no").select("line").write.text(path)
 
 
-def write_list_lines(lists: DataFrame, path: str) -> None:
+def write_list_lines(lists: DataFrame, path: str, files: int | None = None) -> None:
     """Write one line per ranked list: the subject, then a tab before each ``target:score``.
 
     ``lists`` has two columns, the subject's id and an array of ``(target id, score)`` structs.
+    Every task writes a file of its own, unless a number of ``files`` is asked for.
     """
     subject, entries = lists.columns
     target, score = lists.schema[entries].dataType.elementType.names
     cells = F.transform(entries, lambda e: F.concat_ws(":", on_one_line(e[target]), e[score]))
-    lists.select(F.concat_ws("\t", on_one_line(subject), cells)).write.text(path)
+    lines = lists.select(F.concat_ws("\t", on_one_line(subject), cells))
+    (lines.repartition(files) if files else lines).write.text(path)
