@@ -33,8 +33,14 @@ LAYOUTS = {
         <div><div><p>{SECOND}</div></div>End.</article><article>{NOISE}</article>""",
     "boxes as paragraphs": f"""<div><h1>Title</h1><div>{FIRST}</div><div>Yes.</div>
         <div>{SECOND}</div><div>End.</div></div><div>{NOISE}</div>""",
+    "parts under a headline": f"""<div><h1>Title</h1><div><p>{FIRST}<p>Yes.</div>
+        <div><p>{SECOND}<p>End.</div><div><div>{NOISE}</div></div></div>""",
+    "misleading names": f"""<main><header><h1>Title</h1></header>
+        <div class="post has-comments tag-social">{BODY}<p role=alert>{NOISE}</div></main>""",
+    "closing table": f"""<div><h1>Title</h1><p>{FIRST}<p>Yes.<p>{SECOND}
+        <table><tr><td>End.</table></div><div>{NOISE}</div>""",
     "headline apart": f"<div><h1>Title</h1></div><div class=text>{BODY}</div><div>{NOISE}</div>",
-    "wrapped": f"""<form><div class="with-sidebar"><div>{STORY}</div>
+    "wrapped": f"""<form><div class="sidebar-layout"><div>{STORY}</div>
         <div class="sidebar">{NOISE * 9}</div></div></form>""",
     "code and hidden": f"""<title>{NOISE}</title><SCRIPT>if (a<b) x = "</p>{NOISE}"</SCRIPT>
         <div data-x="a>b">{STORY}<!-- <p>{NOISE}</p> --><p hidden>{NOISE}</p><style>p {{}}</style>

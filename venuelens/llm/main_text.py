@@ -80,12 +80,14 @@ def _article(lines: list[Line | None], window: int, surge: int) -> list[Line]:
     if not stretches:
         return []
     main = max(stretches, key=lambda stretch: stretch.weight)
-    related = [stretch for stretch in stretches if _continues(stretch.container, main.container)]
-    surging = [
-        number
-        for number, stretch in enumerate(related)
-        if stretch.peak >= surge or stretch.has_headline or stretch is main or main.container.article
-    ]
+    headed = {stretch.container for stretch in stretches if stretch.has_headline}
+    related = [own for own in stretches if _continues(own.container, main.container, headed)]
+
+    def surges(stretch: _Stretch) -> bool:
+        is_marked = stretch.has_headline or stretch.container.tag == "td" or main.container.article
+        return bool(stretch.peak >= surge or stretch is main or is_marked)
+
+    surging = [number for number, stretch in enumerate(related) if surges(stretch)]
     kept = related[surging[0] : surging[-1] + 1]
     if not any(stretch.has_headline for stretch in kept):
         # The headline may stand in a box of its own, with at most a byline after it.
@@ -94,9 +96,11 @@ def _article(lines: list[Line | None], window: int, surge: int) -> list[Line]:
     return [line for stretch in kept for line in stretch.lines]
 
 
-def _continues(container: Element, main: Element) -> bool:
+def _continues(container: Element, main: Element, headed: set[Element]) -> bool:
     """Whether a part of the layout belongs to the same article as the main one."""
-    is_next_part = _are_alike(container, main) and (main.tag == "section" or bool(main.classes))
+    is_under_headline = main.parent in headed and main.parent.tag not in ("", "body")
+    comes_in_parts = main.tag == "section" or bool(main.classes) or is_under_headline
+    is_next_part = comes_in_parts and _are_alike(container, main)
     return (main.article or main).holds(container) or is_next_part
 
 

@@ -17,6 +17,8 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([\w-]++)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# Names such as "has-sidebar" and "tag-social" tell what an element has, not what it is.
+_MODIFIER = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -30,14 +32,14 @@ _BLOCK = _LAYOUT | frozenset(
 )
 _CLOSED_BY_SIBLING = frozenset("a dd dt li td th tr".split())
 
-# Words in a class, id or role that mark a page's masthead, its readers' part and other furniture.
+# Words in a class, id or role that mark a page's masthead, and its other furniture.
 _MASTHEAD_WORDS = frozenset("banner header logo masthead topbar".split())
-_READER_WORDS = frozenset("comment comments discussion replies reply respond responses".split())
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement advertising adverts breadcrumb breadcrumbs complementary consent
-    contentinfo cookie cookies copyright footer gdpr menu modal nav navbar navigation newsletter
-    notice pager pagination popup promo recommended related share sharing side sidebar signup social
-    sponsor sponsored subscribe toolbar widget""".split()
+    """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment
+    comments complementary consent contentinfo cookie cookies copyright dialog discussion footer gdpr
+    menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended
+    related replies reply respond responses share sharing side sidebar signup social sponsor
+    sponsored subscribe toolbar widget""".split()
 )
 
 
@@ -136,11 +138,12 @@ class _LineReader:
 def _element(tag: str, attributes: str, number: int, parent: Element) -> Element:
     """Classify an element. It is suspect if only a name or a form suggests that it is furniture."""
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
+    names = _MODIFIER.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role")))
     is_frame = tag in ("html", "body", "main") or values.get("role") == "main"
     words = set() if is_frame else {word.lower() for word in _NAME_WORD.findall(names)}
     is_masthead = tag == "header" or (tag != "h1" and bool(words & _MASTHEAD_WORDS))
     is_hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
+    is_in_story = parent.article is not None or parent.container.tag == "main"
 
     element = Element(tag, number, parent, values.get("class", ""))
     element.container = element if tag in _LAYOUT else parent.container
@@ -150,11 +153,10 @@ def _element(tag: str, attributes: str, number: int, parent: Element) -> Element
         parent.is_furniture
         or tag in _FURNITURE
         or is_hidden
-        or bool(words & _READER_WORDS)
-        or (is_masthead and not parent.article and not words & {"article", "entry", "post"})
+        or (is_masthead and not is_in_story and not words & {"article", "entry", "post"})
     )
     if (is_frame or tag == "h1") and not element.is_furniture:
-        # What holds the headline wraps the page, even if it is a form or named "with-sidebar".
+        # What holds the headline wraps the page, even if it is a form or named "sidebar-layout".
         wrapper = element
         while wrapper.is_suspect:
             wrapper.is_suspect, wrapper = False, wrapper.parent
