@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.support import ODD_DOCUMENTS, documents, prose
+from venuelens.llm.__main__ import main
 from venuelens.llm.byte_bpe import decode
 from venuelens.llm.queries import multilingual_tokenizer
 from venuelens.sources.tables import small_table
@@ -54,3 +55,11 @@ def test_each_stage_takes_any_documents(spark, folder, stage, records):
     result = stage(spark, docs, folder)
     assert {row.doc_id for row in result.collect()} <= {key for key, _ in records}
     assert stage is corpus_pipeline.tokenize or result.dtypes == docs.dtypes
+
+
+def test_the_command_line_writes_a_query_once(spark, folder, tmp_path):
+    command = ["license_scan", folder, f"{tmp_path}/out"]
+    main(command)
+    assert spark.read.parquet(command[-1]).count() == len(CLEAN | JUNK | CASES) + 1
+    with pytest.raises(FileExistsError):
+        main(command)
