@@ -207,6 +207,28 @@ class TestTwoHops:
             )
         assert_close(rows(actual), brute_force.two_hop(first, second, excluded, k=4))
 
+    def test_hundreds_of_overlapping_hubs(self, spark):
+        draw, hubs = random.Random(0), range(200)
+        popularity = [1 / (10 + hub) for hub in hubs]
+
+        def some_hubs() -> set[int]:
+            return set(draw.choices(hubs, popularity, k=draw.choice([1, 3, 5, 6, 6, 7, 30])))
+
+        second = {(hub, t): 1.0 + t % 3 for t in range(1_500) for hub in some_hubs()}
+        # Each hub also has followers of its own, so that all of them count as hubs.
+        second |= {(hub, -1 - 200 * hub - n): 1.0 for hub in hubs for n in range(200)}
+        second = [(*step, weight) for step, weight in second.items()]
+        first = [(subject, hub) for subject in range(60) for hub in some_hubs()]
+        excluded = {(subject, t) for subject in range(0, 60, 7) for t in range(0, 1_500, 9)}
+        with settings(spark, {HUB_DEGREE.setting: 100}):
+            actual = best_two_hop(
+                small_table(spark, first, "subject long, via long"),
+                small_table(spark, second, "via long, target long, weight double"),
+                small_table(spark, excluded, "subject long, target long"),
+                k=150,
+            )
+        assert_close(rows(actual), brute_force.two_hop(first, second, excluded, k=150))
+
     def test_a_hub_with_a_billion_paths_through_it(self, spark):
         fans = [f"u{i:05d}" for i in range(32_000)]
         star = {"hub": fans} | {fan: ["hub"] for fan in fans}

@@ -5,10 +5,11 @@ second steps, then by id. Listing all paths through a hub would take the product
 degrees, so only paths through ordinary people are listed. Hubs still count in full:
 
 * What hubs add to a candidate follows from the short lists of hubs at its two ends.
-* A target reached through just one hub, and no one else, can only be among the best if it is
-  near the head of that hub's own ranking.
-* Subjects with the same hubs are interchangeable, and so are targets. Targets that share several
-  hubs with a subject are therefore ranked once per combination of hubs, not once per subject.
+* A target reached through just one set of hubs, and no one else, can only be among the best if it
+  is near the head of that set's own ranking. Whoever has few hubs is therefore filed under each
+  subset of them, and such subjects and targets are never compared with each other.
+* That leaves the rare subjects and targets with many hubs. Those with the same hubs are
+  interchangeable, so they are compared once per combination of hubs.
 
 The result is exact for any hub threshold.
 """
@@ -23,6 +24,9 @@ from venuelens.sources.scratch import materialize
 
 _ENDS = ["subject", "target"]
 
+# Up to this many hubs, listing all subsets of them costs less than comparing.
+_FEW_HUBS = 6
+
 
 def best_two_hop(first: DataFrame, second: DataFrame, excluded: DataFrame, k: int) -> DataFrame:
     """Each subject's best ``k`` targets as ``(subject, rank, target, n_paths, weight)``.
@@ -140,20 +144,40 @@ def _with_shared_hubs(pairs: DataFrame) -> DataFrame:
 
 
 def _nominees(subjects: DataFrame, targets: DataFrame, from_hubs: DataFrame) -> DataFrame:
-    """For each subject, the head of the ranking of each of its hubs and of their combination."""
+    """For each subject, the head of the ranking of each set of its hubs and of their combination."""
     of_one_hub = from_hubs.select(
         _digest(F.array("via")).alias("ranking"), "target", F.lit(1).alias("n_paths"), "weight"
     )
-    rankings = of_one_hub.unionByName(_rankings_of_combinations(subjects, targets))
-    wanted = F.array_union(
-        F.transform("hubs", lambda hub: _digest(F.array(hub))), F.array("subject_class")
+    of_several = (
+        targets.where(F.size("steps").between(2, _FEW_HUBS))
+        .select("target", F.explode(_subsets(F.col("steps"))).alias("shared"))
+        .where("size(shared) > 1")
+        .select(
+            _digest("shared.via"),
+            "target",
+            F.size("shared"),
+            F.expr("aggregate(shared.weight, 0D, (total, w) -> total + w) / size(shared)"),
+        )
     )
+    rankings = of_one_hub.union(of_several).union(_rankings_of_combinations(subjects, targets))
+    hub_sets = F.when(F.size("hubs") <= _FEW_HUBS, _subsets(F.sort_array("hubs")))
+    hub_sets = hub_sets.otherwise(F.transform("hubs", lambda hub: F.array(hub)))
+    wanted = F.array_union(F.transform(hub_sets, lambda own: _digest(own)), F.array("subject_class"))
     requests = subjects.select("subject", "depth", F.explode(wanted).alias("ranking"))
     return take_heads(requests, materialize(rankings, "hub-rankings"), "ranking", _best_first())
 
 
+def _subsets(items: Column) -> Column:
+    """Every subset of a short array but the empty one, each in the array's order."""
+    masks = F.sequence(F.lit(1), F.pow(F.lit(2), F.size(items)).cast("int") - 1)
+    return F.transform(masks, lambda mask: F.filter(items, lambda _, i: F.getbit(mask, i) == 1))
+
+
 def _rankings_of_combinations(subjects: DataFrame, targets: DataFrame) -> DataFrame:
-    """Per combination of hubs, the leading targets of each class that shares several."""
+    """Per combination of hubs, the leading targets of each class that shares several.
+
+    Only pairs in which at least one side has many hubs are formed.
+    """
     combinations = (
         subjects.where("size(hubs) > 1")
         .groupBy(F.col("subject_class").alias("ranking"), "hubs")
@@ -163,8 +187,12 @@ def _rankings_of_combinations(subjects: DataFrame, targets: DataFrame) -> DataFr
     classes = members.select("target_class", "steps").distinct()
     # Of two shared hubs at least one is not the combination's largest, so that one is skipped.
     seeking = combinations.withColumn("via", F.expr("explode(slice(hubs, 2, size(hubs)))"))
-    salting = Salting.measure(seeking, "via", matches_per_row=HUB_DEGREE.of(seeking.sparkSession))
-    touching = salting.join(seeking, classes.withColumn("via", F.explode("steps.via")))
+    sought = f"explode(IF(size(hubs) > {_FEW_HUBS}, array(true, false), array(true)))"
+    seeking = seeking.withColumn("has_many", F.expr(sought))
+    classes = classes.selectExpr("*", f"size(steps) > {_FEW_HUBS} has_many", "explode(steps.via) via")
+    fan_out = HUB_DEGREE.of(seeking.sparkSession)
+    salting = Salting.measure(seeking, "via", "has_many", matches_per_row=fan_out)
+    touching = salting.join(seeking, classes)
     related = (
         _with_shared_hubs(touching)
         .where("n_shared > 1")
