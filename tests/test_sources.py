@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.support import rows, text_lines, write_json_lines
+from venuelens.limits import SMALL_INPUT_BYTES, input_bytes
 from venuelens.session import settings
 from venuelens.sources import scratch
 from venuelens.sources.csv_files import read_csv, read_headerless_csv, write_csv
@@ -177,3 +178,19 @@ class TestScratch:
         for size, total in ((4, 6), (0, None)):
             _, found = scratch.materialize_measured(spark.range(size), "numbers", total=F.sum("id"))
             assert found == {"n_rows": size, "total": total}
+
+
+def test_a_few_keys_read_a_small_part_of_a_stored_table(spark, tmp_path):
+    def bytes_read() -> int:
+        statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics()
+        return statistics.get("file").getLong("bytesRead")
+
+    reviews = spark.range(400_000).selectExpr("md5(string(id)) review_id", "sha(string(id)) text")
+    stored = StoredTable(spark, str(tmp_path), reviews.schema, key=("review_id",))
+    with settings(spark, {"parquet.block.size": 100_000}):
+        stored.replace(reviews)
+    wanted = reviews.take(25)
+    with settings(spark, {SMALL_INPUT_BYTES.setting: 0, "parquet.hadoop.vectored.io.enabled": False}):
+        before = bytes_read()
+        assert rows(stored.rows_for(small_table(spark, wanted, reviews.schema))) == sorted(wanted)
+    assert 0 < bytes_read() - before < input_bytes(stored.read()) / 5

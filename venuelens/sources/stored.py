@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
-from venuelens.limits import input_bytes
+from venuelens.limits import SMALL_INPUT_BYTES, input_bytes
 from venuelens.sources.files import SharedPath
 from venuelens.sources.schemas import extended
+from venuelens.sources.tables import narrowed_to
 
 # What a write holds: the whole table, new rows, one set of changes, or all changes since the
 # last whole table.
@@ -69,10 +70,16 @@ class StoredTable:
         return self._changed(self._scan(base), self._scan(change_sets))
 
     def rows_for(self, keys: DataFrame, version: int | None = None) -> DataFrame:
-        """The stored rows whose key occurs in ``keys``. For few keys, the table is not shuffled."""
+        """The stored rows whose key occurs in ``keys``.
+
+        For few keys the table is not shuffled. As it is stored in key order, they are also handed
+        to the Parquet reader, which then skips all pages but theirs.
+        """
         base, change_sets = self._in_force(version)
-        wanted = keys.select(*self.key).distinct()
-        return self._current(self._scan(base + change_sets).join(wanted, self.key, "left_semi"))
+        stored, wanted = self._scan(base + change_sets), keys.select(*self.key).distinct()
+        if input_bytes(stored) > SMALL_INPUT_BYTES.of(self.spark):
+            stored = narrowed_to(stored, wanted)
+        return self._current(stored.join(wanted, self.key, "left_semi"))
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table."""
@@ -117,7 +124,8 @@ class StoredTable:
 
     def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
         name = f"{version:010d}-{kind}-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/data/{name}")
+        in_order = rows.orderBy(*self.key) if self.key and kind in (_FULL, _FOLDED) else rows
+        in_order.write.parquet(f"{self.path}/data/{name}")
         SharedPath(self.spark, f"{self.path}/commits/{name}").create_empty()
 
     def _commits(self) -> list[_Commit]:

@@ -1,15 +1,22 @@
 """Plain Parquet tables. A data folder keeps each of its tables under ``<name>.parquet``."""
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import or_
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from venuelens.sources.files import SharedPath
 from venuelens.sources.schemas import DUMP_ENTITIES, SCHEMAS
 
+_MAX_PUSHED_KEYS = 1_000
+# Of a longer list of values, Parquet would use only the smallest and the largest to skip pages.
+_VALUES_PER_FILTER = 10
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the named table."""
@@ -38,6 +45,18 @@ def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return stored.select(*rows.columns) if partition_by else stored
 
 
+def narrowed_to(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """A table with at least its rows for these keys. Few keys become filters on the Parquet scan."""
+    listed = keys.take(_MAX_PUSHED_KEYS + 1)
+    if len(listed) > _MAX_PUSHED_KEYS:
+        return table
+    for name, values in zip(keys.columns, zip(*listed)):
+        starts = range(0, len(values), _VALUES_PER_FILTER)
+        tests = (F.col(name).isin(*values[at : at + _VALUES_PER_FILTER]) for at in starts)
+        table = table.where(reduce(or_, tests))
+    return table
+
+
 def require_unused(spark: SparkSession, path: str) -> None:
     """Refuse an output path that exists, before any work is spent on the output."""
     if SharedPath(spark, path).exists():
