@@ -69,7 +69,8 @@ class TestSmallModels:
         draw = np.random.default_rng(0)
         picks = zip(draw.zipf(1.3, 300) % 60, draw.zipf(1.4, 300) % 30, draw.integers(1, 6, 300))
         ratings = [(f"u{user}", f"b{business}", float(stars)) for user, business, stars in picks]
-        reviews, chosen = table(spark, "reviews", reviews_of(ratings)), AlsSettings(implicit=implicit)
+        reviews = table(spark, "reviews", reviews_of(ratings))
+        chosen = AlsSettings(implicit=implicit)
         whole = fit_als(reviews, chosen)
         with settings(spark, AS_IF_LARGE), TrainingSet.of(reviews.repartition(5)) as training_set:
             assert all(s.n_heavy > 1 and s.n_blocks > 9 for s in training_set.blocks.sides.values())

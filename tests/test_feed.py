@@ -81,8 +81,9 @@ def test_fields_are_typed_by_all_of_their_values(spark, any_size):
 
 
 def test_numbers_in_string_columns_stay_as_written(spark):
-    values = ["1.50", "1e2", "1e999", "-0", "0.12345678901234567890123", '[1.0,{"a 2":-2E+1},"3.0"]']
-    lines = [f'{{"text": "a \\"1.0\\"", "review_id" : {value}, "date": "2.50"}}' for value in values]
+    values = ["1.50", "1e2", "1e999", "-0", "0.12345678901234567890123"]
+    values.append('[1.0,{"a 2":-2E+1},"3.0"]')
+    lines = [f'{{"text": "a \\"1.0\\"", "review_id" : {v}, "date": "2.50"}}' for v in values]
     parsed = parse_lines(table(spark, "review_feed", feed_of(lines)))
     expected = [(number, value, 'a "1.0"', "2.50") for number, value in enumerate(values, 1)]
     assert rows(parsed.select("line_id", "review_id", "text", "date")) == expected

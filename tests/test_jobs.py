@@ -36,7 +36,8 @@ from venuelens.sources.tables import table_path
 
 RECORD = '{"review_id": "g", "user_id": "g", "business_id": "g"}'
 DAMAGE = ["", '{"cut off', "upstream timed out"]
-NOT_ONE_OBJECT = [RECORD * 2, f"{RECORD},{RECORD}", f"{RECORD} junk", f"{RECORD}]", f"[{RECORD}]", "null"]
+NOT_ONE_OBJECT = [RECORD + rest for rest in (RECORD, f",{RECORD}", " junk", "]")]
+NOT_ONE_OBJECT += [f"[{RECORD}]", "null"]
 GRID = [(f"u{u}", f"b{b}", 1.0 + (u + b) % 5) for u in range(14) for b in range(13) if u * b % 3]
 
 

@@ -157,6 +157,6 @@ class TestStarsFromText:
 
     def test_a_stop_list_may_be_of_any_length(self, spark):
         words = spark.range(20_000).selectExpr("string(id) AS word")
-        reviews = table(spark, "reviews", [{"review_id": "r", "text": "7 19999 20000", "stars": 4.0}])
+        reviews = table(spark, "reviews", [{"text": "7 19999 20000", "stars": 4.0}])
         assert rows(terms.vocabulary(reviews, words)) == [("20000", 1, 1, 4.0)]
         assert len(terms.stop_word_set(words)) == 20_000

@@ -190,7 +190,9 @@ def test_a_few_keys_read_a_small_part_of_a_stored_table(spark, tmp_path):
     with settings(spark, {"parquet.block.size": 100_000}):
         stored.replace(reviews)
     wanted = reviews.take(25)
-    with settings(spark, {SMALL_INPUT_BYTES.setting: 0, "parquet.hadoop.vectored.io.enabled": False}):
+    # Hadoop does not count the bytes of vectored reads.
+    counted = {SMALL_INPUT_BYTES.setting: 0, "parquet.hadoop.vectored.io.enabled": False}
+    with settings(spark, counted):
         before = bytes_read()
         assert rows(stored.rows_for(small_table(spark, wanted, reviews.schema))) == sorted(wanted)
     assert 0 < bytes_read() - before < input_bytes(stored.read()) / 5

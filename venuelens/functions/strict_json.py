@@ -56,10 +56,13 @@ def with_numbers_as_written(value: Column, line: str, field: str) -> Column:
     Spark reads a number into a string by way of a double, so ``1.50`` and ``1.5`` would merge.
     In the rare lines where that can matter, numbers are put in marked quotes and read again.
     """
-    mark = F.md5(line)
-    quoted = F.regexp_replace(line, F.lit(_UP_TO_NUMBER), F.concat(F.lit('$1"#'), mark, F.lit('$2"')))
+
+    def marked(template: str) -> Column:
+        return F.format_string(template, F.md5(line))
+
+    quoted = F.regexp_replace(line, F.lit(_UP_TO_NUMBER), marked('$1"#%s$2"'))
     reread = F.from_json(quoted, StructType().add(field, "string"))[field]
-    unmarked = F.regexp_replace(reread, F.concat(F.lit('"?#'), mark, F.lit('([^"]*)"?')), F.lit("$1"))
+    unmarked = F.regexp_replace(reread, marked('"?#%s([^"]*)"?'), F.lit("$1"))
     return F.coalesce(F.when(value.rlike(_NOT_A_STRING), unmarked), value)
 
 

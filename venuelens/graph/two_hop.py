@@ -144,7 +144,7 @@ def _with_shared_hubs(pairs: DataFrame) -> DataFrame:
 
 
 def _nominees(subjects: DataFrame, targets: DataFrame, from_hubs: DataFrame) -> DataFrame:
-    """For each subject, the head of the ranking of each set of its hubs and of their combination."""
+    """For each subject, the heads of the rankings of its sets of hubs and of its class."""
     of_one_hub = from_hubs.select(
         _digest(F.array("via")).alias("ranking"), "target", F.lit(1).alias("n_paths"), "weight"
     )
@@ -162,7 +162,7 @@ def _nominees(subjects: DataFrame, targets: DataFrame, from_hubs: DataFrame) ->
     rankings = of_one_hub.union(of_several).union(_rankings_of_combinations(subjects, targets))
     hub_sets = F.when(F.size("hubs") <= _FEW_HUBS, _subsets(F.sort_array("hubs")))
     hub_sets = hub_sets.otherwise(F.transform("hubs", lambda hub: F.array(hub)))
-    wanted = F.array_union(F.transform(hub_sets, lambda own: _digest(own)), F.array("subject_class"))
+    wanted = F.array_union(F.transform(hub_sets, _digest), F.array("subject_class"))
     requests = subjects.select("subject", "depth", F.explode(wanted).alias("ranking"))
     return take_heads(requests, materialize(rankings, "hub-rankings"), "ranking", _best_first())
 
@@ -189,10 +189,10 @@ def _rankings_of_combinations(subjects: DataFrame, targets: DataFrame) -> DataFr
     seeking = combinations.withColumn("via", F.expr("explode(slice(hubs, 2, size(hubs)))"))
     sought = f"explode(IF(size(hubs) > {_FEW_HUBS}, array(true, false), array(true)))"
     seeking = seeking.withColumn("has_many", F.expr(sought))
-    classes = classes.selectExpr("*", f"size(steps) > {_FEW_HUBS} has_many", "explode(steps.via) via")
+    classes = classes.withColumn("has_many", F.size("steps") > _FEW_HUBS)
     fan_out = HUB_DEGREE.of(seeking.sparkSession)
     salting = Salting.measure(seeking, "via", "has_many", matches_per_row=fan_out)
-    touching = salting.join(seeking, classes)
+    touching = salting.join(seeking, classes.withColumn("via", F.explode("steps.via")))
     related = (
         _with_shared_hubs(touching)
         .where("n_shared > 1")

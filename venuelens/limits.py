@@ -1,7 +1,7 @@
 """Size limits that choose between a cheap plan and one that holds at any size.
 
-Each limit is a Spark session setting. It decides how a result is computed, never which rows
-the result holds.
+Each limit is a Spark session setting. It decides how a result is computed, and changes the
+result at most by the rounding of sums.
 """
 
 import math

@@ -9,7 +9,6 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from venuelens.functions.vectors import seeded_vector
 from venuelens.models.factors import FactorModel, stack_kinds

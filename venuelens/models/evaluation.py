@@ -134,8 +134,8 @@ def tune_iterations(
     def validate(fold: int) -> dict[int, Row]:
         with TrainingSet.of(folded.where(f"fold != {fold}")) as training_set:
             models = {n: training_set.fit(replace(settings, iterations=n)) for n in candidates}
-        held_out = folded.where(f"fold = {fold}")
-        return {n: prediction_error(m.predict(held_out), "stars").first() for n, m in models.items()}
+        scored = {n: model.predict(folded.where(f"fold = {fold}")) for n, model in models.items()}
+        return {n: prediction_error(rows, "stars").first() for n, rows in scored.items()}
 
     by_fold = map_concurrently(spark, validate, range(n_folds))
     errors = {(n, fold): by_fold[fold][n] for n, fold in product(candidates, range(n_folds))}

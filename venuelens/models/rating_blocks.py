@@ -44,7 +44,7 @@ class Update(NamedTuple):
 
 
 class _Side(NamedTuple):
-    """Ids are numbered by falling frequency and dealt to the blocks in turn, the heavy ones first."""
+    """Ids are numbered by falling frequency and dealt to the blocks in turn, heavy ones first."""
 
     n_ids: int
     n_heavy: int
@@ -60,7 +60,7 @@ class RatingBlocks:
 
     @classmethod
     def of(cls, ratings: DataFrame, value: str, dictionary: IdDictionary) -> "RatingBlocks":
-        """Count the ratings of each pair and total their ``value``, given a frequency dictionary."""
+        """Count each pair's ratings and total their ``value``, given a frequency dictionary."""
         spark = ratings.sparkSession
         n_heavy = F.count_if(F.col("n_rows") > ROWS_PER_TASK.of(spark))
         sides = dict.fromkeys(KINDS, _Side(0, 0, 1))
@@ -80,8 +80,8 @@ class RatingBlocks:
         pairs = held.groupBy("kind", "block", "own", "partner")
         pairs = pairs.agg(F.count("*").alias("n"), F.sum(value).alias("total"))
         pair = F.when(F.isnotnull("partner"), F.struct("own", "partner", "n", "total"))
-        blocks = pairs.groupBy("kind", "block").agg(F.sort_array(F.collect_list(pair)).alias("pairs"))
-        return cls(materialize(blocks, "rating-blocks"), sides)
+        listed = F.sort_array(F.collect_list(pair)).alias("pairs")
+        return cls(materialize(pairs.groupBy("kind", "block").agg(listed), "rating-blocks"), sides)
 
     @contextmanager
     def placed(self) -> Iterator["RatingBlocks"]:

@@ -14,7 +14,7 @@ from venuelens.sources.scratch import materialize
 
 
 def stop_word_set(stop_words: DataFrame) -> frozenset[str]:
-    """The stop list as a set, for filtering arrays. It is a setting that does not grow with data."""
+    """The stop list as a set, for filtering arrays. As a setting, it does not grow with data."""
     return frozenset(row.word for row in stop_words.select("word").dropna().collect())
 
 

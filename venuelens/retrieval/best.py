@@ -17,7 +17,7 @@ from venuelens.functions.vectors import to_matrix
 from venuelens.limits import shuffle_width
 from venuelens.operators.ranking import falling, top_per_group
 from venuelens.retrieval.blocks import best_in_block, floors_among
-from venuelens.retrieval.cells import Cells, example_rows, in_pieces
+from venuelens.retrieval.cells import BLOCK_KEY, Cells, example_rows, in_pieces
 from venuelens.retrieval.geometry import upper_bounds
 from venuelens.sources.scratch import materialize_for_join, materialize_measured
 from venuelens.sources.tables import small_table
@@ -68,7 +68,8 @@ def visits(packs: DataFrame, cells: Cells, rounded: bool, n_probes: int | None)
             needed = np.maximum(n_probes, 1 + (filled < depths[:, None]).sum(axis=1))
             return turns.T < needed, np.full(len(queries), -np.inf)
         leaders = directory.field("leaders").flatten().to_numpy().reshape(-1, queries.shape[1])
-        floors, places = floors_among(queries, depths, leaders, rounded), frame.place_queries(queries)
+        floors = floors_among(queries, depths, leaders, rounded)
+        places = frame.place_queries(queries)
         boxes = zip(to_matrix(directory.field("low")), to_matrix(directory.field("high")))
         return np.array([upper_bounds(places, low, high) >= floors for low, high in boxes]), floors
 
@@ -106,7 +107,8 @@ def _search(
         counted = subjects.join(excluded.groupBy("subject_id").count(), "subject_id", "left")
         subjects = counted.withColumn("depth", F.expr("depth + nvl(count, 0)")).drop("count")
     subjects, asking = materialize_measured(subjects, "subjects")
-    targets, offered = materialize_measured(targets.toDF("group", "target_id", "features"), "targets")
+    targets = targets.toDF("group", "target_id", "features")
+    targets, offered = materialize_measured(targets, "targets")
     n_subjects, n_targets = asking["n_rows"], offered["n_rows"]
     schema = _scored_schema(subjects, targets)
     if not n_subjects or not n_targets:
@@ -135,14 +137,14 @@ def _scored(routed: DataFrame, cells: Cells, rounded: bool, schema: str) -> Data
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = "group", "cell", "subjects", "floors", "targets"
         for group, cell, subjects, floors, targets in _rows(batches, *names):
-            found = best_in_block(subjects.values, floors.values.to_numpy(), targets.values, rounded)
-            for best in found:
+            floors = floors.values.to_numpy()
+            for best in best_in_block(subjects.values, floors, targets.values, rounded):
                 best = best.append_column("group", pa.repeat(group, len(best)))
                 yield best.append_column("cell", pa.repeat(cell, len(best)))
 
     to_blocks = routed.withColumn("piece", F.expr("explode(sequence(0L, last_piece))"))
-    blocks = cells.blocks.select("group", "cell", "piece", "targets")
-    return to_blocks.join(blocks, ["group", "cell", "piece"]).mapInArrow(score, schema)
+    blocks = cells.blocks.select(*BLOCK_KEY, "targets")
+    return to_blocks.join(blocks, BLOCK_KEY).mapInArrow(score, schema)
 
 
 def _scored_schema(subjects: DataFrame, targets: DataFrame) -> str:

@@ -15,7 +15,7 @@ _TILE_SCORES = 1 << 18
 def floors_among(
     queries: np.ndarray, depths: np.ndarray, vectors: np.ndarray, rounded: bool
 ) -> np.ndarray:
-    """For each query, a score below which no target can beat its ``depth`` best of these vectors."""
+    """For each query, a score that it takes to join its ``depth`` best of these vectors."""
     tiles = _tiles(len(queries), len(vectors))
     return np.concatenate([_floors(queries[t] @ vectors.T, depths[t], rounded) for t in tiles])
 

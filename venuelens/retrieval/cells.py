@@ -8,12 +8,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from venuelens.functions.vectors import to_matrix, to_vectors
+from venuelens.functions.vectors import to_matrix
 from venuelens.limits import ROWS_PER_TASK
 from venuelens.operators.skew import lookup
 from venuelens.retrieval.geometry import Frame, best_cut
 from venuelens.sources.scratch import discard, materialize
 
+BLOCK_KEY = ["group", "cell", "piece"]
+
 # This bounds the sample and a group's directory. Cells then grow, and are cut into more blocks.
 _MAX_CELLS = 1_024
 _EXAMPLES_PER_CELL = 32
@@ -61,7 +63,7 @@ class Cells:
             places = frame.place_targets(vectors)
             leaders = vectors[np.argsort(-places[:, vectors.shape[1]])[:_LEADERS_PER_CELL]]
             outline = places.min(axis=0), places.max(axis=0), vectors.mean(axis=0), leaders.ravel()
-            columns = {name: block[name][:1] for name in ("group", "cell", "piece")}
+            columns = {name: block[name][:1] for name in BLOCK_KEY}
             columns["size"] = [len(block)]
             columns["targets"] = pa.ListArray.from_arrays([0, len(block)], members)
             return pa.table(columns | {name: [values] for name, values in zip(_OUTLINE, outline)})
@@ -72,7 +74,7 @@ class Cells:
         schema = f"""group {types["group"]}, cell bigint, piece bigint, size bigint,
             targets array<struct<target_id: {types["target_id"]}, features: array<double>>>,
             {", ".join(f"{name} array<double>" for name in _OUTLINE)}"""
-        pieces = in_pieces(members, ["group", "cell"], "target_id").groupBy("group", "cell", "piece")
+        pieces = in_pieces(members, ["group", "cell"], "target_id").groupBy(*BLOCK_KEY)
         blocks = materialize(pieces.applyInArrow(pack, schema), "target-blocks")
         discard(members)
         return cls(blocks, frame)

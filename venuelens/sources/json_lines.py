@@ -38,9 +38,9 @@ def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataF
         return record[field.name]
 
     corrupt = F.when(record.isNull(), F.col("_line")).otherwise(record[CORRUPT_RECORD])
-    return lines.withColumn("_record", evaluated_once(F.when(is_one_object("_line"), parsed))).select(
-        *(column(field).alias(field.name) for field in schema), corrupt.alias(CORRUPT_RECORD)
-    )
+    columns = [column(field).alias(field.name) for field in schema]
+    records = lines.withColumn("_record", evaluated_once(F.when(is_one_object("_line"), parsed)))
+    return records.select(*columns, corrupt.alias(CORRUPT_RECORD))
 
 
 def read_entity(spark: SparkSession, path: str, entity: str, infer: bool = False) -> DataFrame:

@@ -46,7 +46,7 @@ def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
 
 
 def narrowed_to(table: DataFrame, keys: DataFrame) -> DataFrame:
-    """A table with at least its rows for these keys. Few keys become filters on the Parquet scan."""
+    """At least the rows for these keys. Few keys become filters on the Parquet scan."""
     listed = keys.take(_MAX_PUSHED_KEYS + 1)
     if len(listed) > _MAX_PUSHED_KEYS:
         return table
