@@ -6,6 +6,7 @@ scanned but hardly shuffled. Only DataFrame functions are used.
 """
 
 from dataclasses import dataclass
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,14 +15,15 @@ from venuelens.llm.corpus import DOCUMENT_KEY, keyed, text_or_empty
 from venuelens.operators.skew import lookup
 from venuelens.sources.scratch import discard, materialize, materialize_for_join
 
-# A word is a run of ASCII letters, digits and any characters beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-_UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+# A word is a run of ASCII letters, digits and any characters beyond ASCII. Java looks single
+# characters up in a table, which is ten times as fast as testing the same set written as ranges.
+_SEPARATORS = "".join(f"\\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+_WORD = f"[^{_SEPARATORS}]+"
 
 
 def words_of(text: Column) -> Column:
-    """The index terms of a text, in order."""
-    return F.transform(_raw_words(text), _term)
+    """The index terms of a text, in order. Only A-Z are lower-cased."""
+    return _raw_words(F.translate(text, ascii_uppercase, ascii_lowercase))
 
 
 def word_count(text: Column) -> Column:
@@ -34,9 +36,9 @@ def word_postings(docs: DataFrame, vocabulary: DataFrame | None = None) -> DataF
 
     If the searches are known, a ``vocabulary`` of their distinct terms leaves out all others.
     """
-    words = keyed(docs, _raw_words(text_or_empty()).alias("words"))
-    postings = words.select(*DOCUMENT_KEY, F.posexplode("words").alias("position", "term"))
-    postings = postings.withColumn("term", _term(F.col("term")))
+    # Exploding a named column would make Spark add a filter that splits every text a second time.
+    words = F.posexplode(words_of(text_or_empty())).alias("position", "term")
+    postings = keyed(docs, F.col("text")).select(*DOCUMENT_KEY, words)
     return postings if vocabulary is None else lookup(postings, vocabulary, "term", "left_semi")
 
 
@@ -82,7 +84,8 @@ class PhraseIndex:
         """Each phrase with its two rarest words, unless the index lacks one of its words."""
         counts = self.postings.groupBy("term").count()
         slots = phrases.select("phrase_id", F.posexplode("words").alias("offset", "term"))
-        counts = materialize_for_join(counts.join(slots, "term", "left_semi"), "term-counts")
+        counts = counts.join(slots.select("term").distinct(), "term", "left_semi")
+        counts = materialize_for_join(counts, "term-counts")
         rarity = F.struct(F.coalesce("count", F.lit(0)).alias("count"), "term", "offset")
         ranked = lookup(slots, counts, "term", "left").groupBy("phrase_id")
         ranked = ranked.agg(F.sort_array(F.collect_list(rarity)).alias("ranked"))
@@ -126,10 +129,3 @@ def _having(rows: DataFrame, others: DataFrame, *columns: str) -> DataFrame:
 
 def _raw_words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_WORD), 0)
-
-
-def _term(word: Column) -> Column:
-    """Lower-case A-Z only. For ASCII words ``lower`` does just that, and is much faster."""
-    is_ascii = F.length(word) == F.octet_length(word)
-    translated = F.translate(word, _UPPER_CASE, _UPPER_CASE.lower())
-    return F.when(is_ascii, F.lower(word)).otherwise(translated)
