@@ -37,10 +37,11 @@ KINDS = (
         "email",
         r"[\p{L}\p{N}_][\p{L}\p{N}_.%+-]{0,127}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}",
         tail=r"\p{L}{2,24}",
+        after="",
     ),
     Kind(
         "secret",
-        r"""(?=[^\s"']{0,64}\d)[\w+/=~.-]{7,4096}[\w=]""",
+        r"(?=[\w+/=~.-]{0,64}\d)[\w+/=~.-]{7,4096}[\w=]",
         lead=r"""\w{0,40}(?i:api[_-]?key|access[_-]?key|secret(?:_key)?|token|passw(?:or)?d)"""
         r"""["']? ?[:=] ?["']?""",
     ),
@@ -63,7 +64,8 @@ _LOOKS_TECHNICAL = r"""(?=[\p{L}.]{0,128}+(?:[\d@_%+(:="'-]| [:=])|A[KS]IA)"""
 # A known given name or a title, then a family name. A word that merely repeats is no name.
 _FULL_NAME = (
     rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}}){_WORD_START}(?!(\p{{L}}++) \1{_WORD_END})"
-    rf"(?:(?:{_TITLE} ){{1,3}}+(?:{_NAME} )?|(?:{_GIVEN} ){{1,3}}(?:\p{{Lu}}\. )?){_NAME}{_WORD_END}"
+    rf"(?:(?:{_TITLE} ){{1,3}}+(?:{_NAME} )?|(?:{_GIVEN} ){{1,3}}(?:\p{{Lu}}\. )?)"
+    rf"{_NAME}{_WORD_END}"
 )
 
 
@@ -84,7 +86,7 @@ def mention_pattern(names: Column) -> Column:
 
 def parse_mention(mention: Column) -> Column:
     """A struct of the mention's ``kind`` and its ``lead``, ``value`` and ``tail``."""
-    name = Kind("name", r".{2,}?", tail=f"(?:{'|'.join(GENDERED_ENDINGS)})?")
+    name = Kind("name", rf"{_GIVEN}\z|.{{2,}}?", tail=f"(?:{'|'.join(GENDERED_ENDINGS)})?")
     readings = []
     for kind in (*KINDS, name):
         pattern = rf"\A({kind.lead})({kind.value})({kind.tail})\z"

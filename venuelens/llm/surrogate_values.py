@@ -60,7 +60,8 @@ def invent(kind: Column, identity: Column, seed: Column, attempt: int) -> Column
     def redraw_octet(octet: Column, place: Column) -> Column:
         lowest, count = (F.lit(row)[F.length(octet) - 1] for row in (_LOWEST_OCTET, _OCTET_COUNT))
         draw = F.xxhash64(seed, place)
-        return (F.pmod(draw, F.lit(256)) if n_extra else lowest + F.pmod(draw, count)).cast("string")
+        drawn = F.pmod(draw, F.lit(256)) if n_extra else lowest + F.pmod(draw, count)
+        return drawn.cast("string")
 
     redrawn = F.array_join(F.transform(F.split(model, ""), redraw), "")
     address = F.array_join(F.transform(F.split(identity, r"\."), redraw_octet), ".")

@@ -9,13 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from venuelens.llm.corpus import (
-    DOCUMENT_KEY,
-    join_findings,
-    keyed,
-    text_or_empty,
-    unused_name,
-)
+from venuelens.llm.corpus import DOCUMENT_KEY, join_findings, keyed, text_or_empty, unused_name
 from venuelens.llm.personal_data import mention_pattern, names_in, parse_mention
 from venuelens.llm.surrogate_values import (
     identity_of,
@@ -57,8 +51,9 @@ def replace_personal_data(
     spellings = materialize(spellings, "spellings")
     kind, parsed = F.col("parsed.kind"), F.col("parsed")
     named = spellings.withColumns({"kind": kind, "identity": identity_of(kind, parsed["value"])})
-    written = named.join(assign_surrogates(named.select(_ENTITY).distinct(), key), _ENTITY)
-    written = written.select("mention", "kind", render(parsed, F.col("surrogate")).alias("surrogate"))
+    assigned = assign_surrogates(named.select(_ENTITY).distinct(), key)
+    rendered = render(parsed, F.col("surrogate")).alias("surrogate")
+    written = named.join(assigned, _ENTITY).select("mention", "kind", rendered)
     written = materialize(written, "replacements")
     edits = (
         lookup(mentions, written, "mention")
@@ -69,7 +64,8 @@ def replace_personal_data(
         )
     )
     edits = materialize_for_join(edits, "edits")
-    discard(mentions, spellings, written)
+    # These tables hold the original values, and must not outlast the need for them.
+    discard(mentions, spellings, assigned, written)
     return _rewritten(docs, edits, report, length)
 
 
@@ -88,7 +84,9 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
         rounds.append(drawn)
         settled = reduce(DataFrame.union, rounds).where("surrogate IS NOT NULL")
         if not size["n_open"]:
-            return settled
+            assigned = materialize(settled, "surrogates")
+            discard(*rounds)
+            return assigned
         proposed = (
             drawn.where("surrogate IS NULL")
             .withColumn("seed", keyed_seed(kind, identity, attempt, key))
