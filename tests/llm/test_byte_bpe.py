@@ -48,7 +48,8 @@ def test_unreachable_tokens_gaps_in_the_ranks_and_ties(spark):
     ranks = BYTES | {b"aa": 300, b"xyz": 302, b"bc": 303, b"ab": 304, b"aaa": 310}
     texts = ["xyz", "xyzz", "aaaaa", "abc", "aaabc ab"]
     coded = encode(documents(spark, enumerate(texts)), Tokenizer(serialize_model(ranks)))
-    assert unordered(coded.select("doc_id", "token_ids")) == [*enumerate(map(encoder(ranks), texts))]
+    expected = list(enumerate(map(encoder(ranks), texts)))
+    assert unordered(coded.select("doc_id", "token_ids")) == expected
 
 
 def test_ids_that_stand_for_nothing_decode_to_null(spark):

@@ -31,8 +31,8 @@ def scattered(seed: int, count: int) -> np.ndarray:
 
 
 def embeddings(spark, records):
-    rows = [(key, vector, "own", "own") for key, vector in records]
-    return small_table(spark, rows, "vec_id long, embedding array<double>, node string, kept string")
+    rows = [(key, vector, 7, "own") for key, vector in records]
+    return small_table(spark, rows, "vec_id long, embedding array<double>, node int, kept string")
 
 
 def compared(spark, vectors: np.ndarray, **options) -> tuple[float, float]:

@@ -48,7 +48,8 @@ def expected_scores(texts: list, retained: list, tuning: list, order: int) -> li
     events, weights = defaultdict(list), defaultdict(lambda: np.ones(order + 1))
     for gram in (gram for text in tuning for gram in ngrams(text, order)):
         bucket, (uniform, *ratios) = deleted.estimates(gram)
-        events[bucket].append([uniform, *(p and 2 ** (round(2 * math.log2(p)) / 2) for p in ratios)])
+        to_half_octaves = (p and 2 ** (round(2 * math.log2(p)) / 2) for p in ratios)
+        events[bucket].append([uniform, *to_half_octaves])
     for bucket, estimates in events.items():
         estimates = np.array(estimates)
         for _ in range(200):
@@ -75,9 +76,10 @@ def assert_scores_match(spark, order: int) -> None:
     texts = [text for _, text in records]
     retained = [text for text, fold in zip(texts, folds) if fold in (2, 3, 4)]
     tuning = [text for text, fold in zip(texts, folds) if fold == 0]
+    by_text = expected_scores(texts, retained, tuning, order)
     expected = [
         (key, fold not in (None, 1), *scores)
-        for (key, _), fold, scores in zip(records, folds, expected_scores(texts, retained, tuning, order))
+        for (key, _), fold, scores in zip(records, folds, by_text)
     ]
     fold = F.pmod("doc_id", F.lit(5))
     actual = score_documents(documents(spark, records), fold != 1, fold == 0, order)

@@ -21,7 +21,7 @@ from venuelens.llm.licenses import inverse_document_frequencies, scan_licenses
 def base_places(text: str | None) -> list[tuple[int, str]]:
     words, names = plain_words(text), [(plain_words(name.text), name.label) for name in BASE_NAMES]
     starts = range(len(words))
-    return [(at, label) for at in starts for own, label in names if words[at : at + len(own)] == own]
+    return [(i, label) for i in starts for own, label in names if words[i : i + len(own)] == own]
 
 
 def test_base_names_are_found_wherever_their_words_are_consecutive(spark):

@@ -26,8 +26,8 @@ LAYOUTS = {
         <div><h3>About</h3><p>{NOISE}</p></div><div>{NOISE}</div>""",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<td>{NOISE}<tr><td>{NOISE}</table>",
     "flat": f"<p>Welcome</p>{LINKS}{STORY}{LINKS}<p>(c) Someone</p>",
-    "interrupted": f"""<div><h1>Title</h1><p>{FIRST}</p><div class="ad-slot">{NOISE}</div><p>Yes.</p>
-        {LINKS}<form><label>{NOISE}</label><input></form><p>{SECOND}</p><p>End.</p></div>""",
+    "interrupted": f"""<div><h1>Title</h1><p>{FIRST}</p><div class="ad-slot">{NOISE}</div>
+        <p>Yes.</p>{LINKS}<form><label>{NOISE}</label><input></form><p>{SECOND}<p>End.</div>""",
     "sections": f"""<article><header><h1><a href="/">Title</a></h1></header>
         <section><p>{FIRST}</section><section>Yes.</section>
         <div><div><p>{SECOND}</div></div>End.</article><article>{NOISE}</article>""",
@@ -50,8 +50,8 @@ LAYOUTS = {
 
 
 def extracted(spark, pages: list[str | None]) -> list[str]:
-    rows = [(number, page, "old", "own") for number, page in enumerate(pages)]
-    result = extract_main_text(small_table(spark, rows, "n int, html string, text string, x string"))
+    rows = [(number, page, "old", 7) for number, page in enumerate(pages)]
+    result = extract_main_text(small_table(spark, rows, "n int, html string, text string, x int"))
     assert result.columns == ["n", "html", "text", "x"]
     return [row.text for row in result.orderBy("n").collect()]
 
@@ -62,7 +62,8 @@ def test_the_article_is_found_in_every_layout(spark):
 
 
 def test_references_and_white_space(spark):
-    page = "<p> a&amp;b &lt;p&gt;\n\t&#233;&#x4E2D;&nbsp; un<b>bro</b>ken <a>link</a> 1 < 2 &amp;lt;"
+    page = "<p> a&amp;b &lt;p&gt;\n\t&#233;&#x4E2D;&nbsp;"
+    page += " un<b>bro</b>ken <a>link</a> 1 < 2 &amp;lt;"
     assert extracted(spark, [page]) == ["a&b <p> é中 unbroken link 1 < 2 &lt;"]
 
 

@@ -100,7 +100,7 @@ def test_exactly_one_row_of_each_group_stays(spark):
     kept = drop_near_duplicates(documents(spark, [*COPIES, (None, "no id"), (None, "No id")]))
     firsts = {(key, digits) for key, digits, first in expected_groups(COPIES) if key == first}
     firsts.add((None, f"{plain_fingerprint('no id'):016x}"))
-    actual = [(key, f"{plain_fingerprint(text):016x}", *rest) for key, text, *rest in kept.collect()]
+    actual = [(row[0], f"{plain_fingerprint(row.text):016x}", *row[2:]) for row in kept.collect()]
     assert unordered(actual) == unordered((*first, *CLASHING) for first in firsts)
 
 

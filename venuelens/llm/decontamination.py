@@ -7,12 +7,7 @@ ASCII, compared with A-Z lower-cased.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from venuelens.llm.corpus import (
-    DOCUMENT_KEY,
-    keyed,
-    text_or_empty,
-    without_documents,
-)
+from venuelens.llm.corpus import DOCUMENT_KEY, keyed, text_or_empty, without_documents
 from venuelens.llm.phrase_index import PhraseIndex, word_count, word_postings, words_of
 from venuelens.operators.skew import lookup
 from venuelens.sources.scratch import discard, materialize, materialize_for_join

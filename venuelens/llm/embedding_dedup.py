@@ -105,7 +105,7 @@ def _core_links(points: DataFrame) -> DataFrame:
 def _exact_link_counts(
     points: DataFrame, n_points: int, audit_rows: int, min_cosine: float
 ) -> DataFrame:
-    """The true number of links of a bounded sample, which every block of vectors is compared with."""
+    """The true number of links of a bounded sample, from comparing it with every vector."""
     sample = bounded_sample(points, F.col("check"), n_points, audit_rows).select("node", "vector")
     shared = points.sparkSession.sparkContext.broadcast(dict(_by_length(sample.toArrow())))
 

@@ -36,8 +36,8 @@ _CLOSED_BY_SIBLING = frozenset("a dd dt li td th tr".split())
 _MASTHEAD_WORDS = frozenset("banner header logo masthead topbar".split())
 _FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies copyright dialog discussion footer gdpr
-    menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended
+    comments complementary consent contentinfo cookie cookies copyright dialog discussion footer
+    gdpr menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended
     related replies reply respond responses share sharing side sidebar signup social sponsor
     sponsored subscribe toolbar widget""".split()
 )

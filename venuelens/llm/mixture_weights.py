@@ -52,7 +52,9 @@ def learn_weights(events: DataFrame, order: int, uniform: float) -> Weights:
     return dict(fitted.collect())
 
 
-def mix(estimates: np.ndarray, contexts: np.ndarray, uniform: float, weights: Weights) -> np.ndarray:
+def mix(
+    estimates: np.ndarray, contexts: np.ndarray, uniform: float, weights: Weights
+) -> np.ndarray:
     """The probability of each token. An order whose context was never seen takes no share."""
     buckets, place = np.unique(_buckets(contexts), return_inverse=True)
     even = [1.0] * (len(contexts) + 1)

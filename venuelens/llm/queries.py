@@ -66,7 +66,7 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def labelled_quality_model(spark: SparkSession, data_dir: str) -> Forest:
-    """The quality classifier of a data folder, which never sees the held-out third of the labels."""
+    """The quality classifier of a data folder, fitted without a held-out third of the labels."""
     labels = read_corpus_table(spark, data_dir, "labels").where(~_is_held_out_label())
     return fit_quality_model(_documents(spark, data_dir), labels)
 
@@ -111,7 +111,8 @@ split AS MATERIALIZED (
 widths AS (SELECT DISTINCT least(len(words), 10) AS n FROM split WHERE side = 'item' AND n > 0),
 windows AS MATERIALIZED (
     SELECT row_no, side, item, n, unnest(range(len(words) - n + 1)) AS start,
-           unnest([array_to_string(words[i + 1:i + n], ' ') FOR i IN range(len(words) - n + 1)]) phrase
+           unnest([array_to_string(words[i + 1:i + n], ' ')
+                   FOR i IN range(len(words) - n + 1)]) AS phrase
     FROM split, widths),
 hits AS (
     SELECT found.row_no, sought.item, unnest(range(found.start, found.start + found.n)) AS place
@@ -145,9 +146,10 @@ WITH split AS MATERIALIZED (
     SELECT row_number() OVER () AS row_no, doc_id,
            regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
     FROM documents),
-placed AS (SELECT row_no, doc_id, unnest(range(len(words))) AS place, unnest(words) word FROM split),
+placed AS (
+    SELECT row_no, doc_id, unnest(range(len(words))) AS place, unnest(words) AS word FROM split),
 windows AS (
-    SELECT *, CASE WHEN count(*) OVER ahead = 50 THEN md5(string_agg(word, ' ') OVER ahead) END passage
+    SELECT *, if(count(*) OVER ahead = 50, md5(string_agg(word, ' ') OVER ahead), NULL) AS passage
     FROM placed
     WINDOW ahead AS (PARTITION BY row_no ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)),
 judged AS (
@@ -155,7 +157,8 @@ judged AS (
     FROM windows),
 kept AS (
     SELECT row_no, place, word FROM judged
-    QUALIFY bool_or(repeats) OVER (PARTITION BY row_no ORDER BY place ROWS 49 PRECEDING) IS NOT TRUE)
+    WINDOW behind AS (PARTITION BY row_no ORDER BY place ROWS 49 PRECEDING)
+    QUALIFY bool_or(repeats) OVER behind IS NOT TRUE)
 SELECT doc_id, len(words) AS n_words, n_words - coalesce(n_kept, 0) AS n_removed,
        sha256(coalesce(text, '')) AS kept_sha256
 FROM split LEFT JOIN (

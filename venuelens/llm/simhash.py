@@ -13,13 +13,7 @@ from xxhash import xxh64_digest
 
 from venuelens.llm.batches import map_texts
 from venuelens.llm.components import with_components
-from venuelens.llm.corpus import (
-    DOCUMENT_KEY,
-    keyed,
-    only_documents,
-    text_hash,
-    without_documents,
-)
+from venuelens.llm.corpus import DOCUMENT_KEY, keyed, only_documents, text_hash, without_documents
 from venuelens.llm.pigeonhole import hamming_links
 from venuelens.operators.skew import lookup
 from venuelens.sources.scratch import (

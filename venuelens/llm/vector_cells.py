@@ -1,4 +1,4 @@
-"""Overlapping clusters of vectors: centres from a bounded sample, and each vector's nearest ones."""
+"""Overlapping clusters of vectors: centres from a bounded sample, and each one's members."""
 
 import math
 

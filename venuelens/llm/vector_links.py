@@ -105,7 +105,9 @@ def _build(shard: pa.Table, options: GraphOptions) -> pa.Table:
     return pa.table({"node": nodes, "near": near})
 
 
-def _search(shard: pa.Table, queries: pa.Table, min_cosine: float, options: GraphOptions) -> pa.Table:
+def _search(
+    shard: pa.Table, queries: pa.Table, min_cosine: float, options: GraphOptions
+) -> pa.Table:
     shard = shard.sort_by("draw")
     both = pa.concat_tables([side.select(["node", "draw", "copies"]) for side in (shard, queries)])
     nodes, draws, copies = (column.to_numpy() for column in both.columns)
