@@ -59,7 +59,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each reads the Parquet table of the one before."""
+    """Apply all stages to the folder's documents. Each reads the table of the one before."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs, spent = materialize(stage(spark, docs, sf_dir), name), docs
