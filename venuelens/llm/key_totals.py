@@ -9,7 +9,7 @@ Where there are too many ranges for those arrays to stay long, the keys pass thr
 combines a coarse range of many blocks, and then asks for the totals like a block itself.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from itertools import pairwise
 
@@ -78,23 +78,39 @@ def with_answers(
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(function, schema)
 
 
+def sorted_totals(answers: pa.Table, n_values: int) -> np.ndarray:
+    """The totals of a block's distinct keys, with a column for each in rising order."""
+    parts = [unpack(packed) for packed in answers.sort_by("range")["numbers"].to_pylist()]
+    return np.hstack([np.empty((n_values, 0), np.int64), *parts])
+
+
 def totals_of(keys: np.ndarray, answers: pa.Table, n_values: int) -> np.ndarray:
     """The totals for the very keys that a block sent, with a column for each of them."""
-    parts = [unpack(packed) for packed in answers.sort_by("range")["numbers"].to_pylist()]
-    totals = np.hstack([np.empty((n_values, 0), np.int64), *parts])
-    return totals.take(np.unique(keys, return_inverse=True)[1], axis=1)
+    return sorted_totals(answers, n_values).take(np.unique(keys, return_inverse=True)[1], axis=1)
 
 
-def pack(numbers: np.ndarray) -> bytes:
-    """A matrix of 64-bit numbers, compressed byte plane by byte plane."""
-    planes = np.ascontiguousarray(numbers, np.int64).view(np.uint8).reshape(len(numbers), -1, 8)
-    return bytes([len(numbers)]) + zstandard.compress(planes.swapaxes(1, 2).tobytes(), 1)
+def pack(rows: Iterable[np.ndarray]) -> bytes:
+    """Equally long rows of 64-bit numbers, as the compressed byte planes that they make use of."""
+    rows = [row.astype(np.uint64) for row in rows]
+    widths = [(int(row.max(initial=1)).bit_length() + 7) // 8 for row in rows]
+    planes = (_byte_planes(row)[:width].copy() for row, width in zip(rows, widths))
+    return bytes([len(rows), *widths]) + zstandard.compress(b"".join(planes), 1)
 
 
 def unpack(packed: bytes) -> np.ndarray:
-    """The inverse of ``pack``."""
-    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], 8, -1)
-    return planes.swapaxes(1, 2).copy().view(np.int64)[:, :, 0]
+    """The rows that were packed, as a matrix."""
+    widths = packed[1 : 1 + packed[0]]
+    planes = np.frombuffer(zstandard.decompress(packed[1 + len(widths) :]), np.uint8)
+    rows = np.zeros((len(widths), len(planes) // sum(widths)), np.int64)
+    planes = iter(planes.reshape(sum(widths), -1))
+    for row, width in zip(rows, widths):
+        for target, plane in zip(_byte_planes(row)[:width], planes):
+            target[:] = plane
+    return rows
+
+
+def _byte_planes(row: np.ndarray) -> np.ndarray:
+    return row.view(np.uint8).reshape(-1, 8).T
 
 
 @dataclass(frozen=True)
@@ -116,13 +132,14 @@ def _next_hop(spark: SparkSession, hop: _Hop) -> _Hop:
 
 def _requests(hop: _Hop, sender: pa.Table, keys: np.ndarray, values: np.ndarray) -> pa.Table:
     """A block's or relay's own totals, as one message for each range that it has keys in."""
-    keys, values, _ = _tally(hop.total, keys, values)
+    if (keys[1:] <= keys[:-1]).any():
+        keys, values, _ = _tally(hop.total, keys, values)
     ranges = (keys >> 1 >> 63 - hop.bits).view(np.int64)
     starts = np.flatnonzero(np.diff(ranges, prepend=-1))
     gaps = np.diff(keys, prepend=np.uint64(0))
     gaps[starts] = keys[starts]
-    numbers = np.vstack([gaps.view(np.int64), values])
-    packed = [pack(numbers[:, start:end]) for start, end in pairwise([*starts, len(keys)])]
+    spans = pairwise([*starts, len(keys)])
+    packed = [pack([gaps[start:end], *values[:, start:end]]) for start, end in spans]
     senders = np.full(len(starts), sender["block"][0].as_py())
     columns = [senders, ranges[starts], pa.array(packed, pa.binary())]
     return pa.table(columns, ["block", "range", "numbers"])

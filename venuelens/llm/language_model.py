@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuelens.llm.corpus import text_or_empty
-from venuelens.llm.key_totals import Entries, key_totals, totals_of, with_answers
+from venuelens.llm.key_totals import Entries, key_totals, pack, sorted_totals, unpack, with_answers
 from venuelens.llm.mixture_weights import EVENT_SCHEMA, held_out_events, learn_weights, mix
 from venuelens.llm.word_blocks import Words, block_documents, pair_names, store_blocks
 
@@ -50,7 +50,8 @@ def score_documents(
         raise ValueError(f"The order must lie between 1 and {_MAX_ORDER}.")
     part = F.when(is_training & is_tuning, _TUNING).when(is_training, _COUNTED)
     part = part.otherwise(_SCORED_ONLY).alias("part")
-    blocks, n_words = store_blocks(docs.select("doc_id", text_or_empty().alias("text"), part))
+    texts = docs.select("doc_id", text_or_empty().alias("text"), part)
+    blocks, n_words = store_blocks(texts, _coded_tokens, keep_text=False)
     by_order = [
         key_totals(blocks, partial(_entries, n), np.add, n_words).withColumn("order", F.lit(n))
         for n in range(1, order + 1)
@@ -89,14 +90,20 @@ def score_documents(
     return with_answers(blocks, answers, score, schema)
 
 
+def _coded_tokens(_: pa.RecordBatch, words: Words) -> list[bytes]:
+    """A block's vocabulary with the end token first, and each token's place in it."""
+    vocabulary, codes = Words(pc.ascii_lower(words.strings), words.bounds).coded()
+    return [pack([np.insert(vocabulary, 0, _END)]), pack([np.insert(codes + 1, words.bounds[1:], 0)])]
+
+
 class _Tokens:
     """The tokens of a block's documents in one row, and where each document starts."""
 
     def __init__(self, block: pa.Table | pa.RecordBatch):
         self.docs = block_documents(block)
-        words = Words.of(pc.ascii_lower(self.docs["text"]))
-        self.names = np.insert(words.names(), words.bounds[1:], _END)
-        self.starts = words.bounds[:-1] + np.arange(len(self.docs))
+        [vocabulary], [codes] = map(unpack, block["summary"][0].as_py())
+        self.names = vocabulary.view(np.uint64).take(codes)
+        self.starts = np.append(0, np.flatnonzero(codes[:-1] == 0) + 1)
 
     def ngrams(self) -> Iterator[np.ndarray]:
         """For order 1, 2 and so on, the name of the n-gram that ends at each token."""
@@ -109,12 +116,10 @@ class _Tokens:
         self, answers: pa.Table, order: int, which: int, n_tokens: int
     ) -> tuple[np.ndarray, np.ndarray]:
         """By order and token, the count of the n-gram and the count of its context."""
-        ngrams = np.array(
-            [
-                totals_of(names, answers.filter(pc.equal(answers["order"], n)), 2)[which]
-                for n, names in zip(range(1, order + 1), self.ngrams())
-            ]
-        )
+        ngrams = np.empty((order, len(self.names)), np.int64)
+        for n, names in zip(range(order), self.ngrams()):
+            totals = sorted_totals(answers.filter(pc.equal(answers["order"], n + 1)), 2)[which]
+            ngrams[n, names.argsort()] = totals.repeat(np.unique(names, return_counts=True)[1])
         # Every word is followed by a token, so a context is as frequent as the shorter n-gram
         # before. The start is as frequent as the end.
         longer = [self._preceding(shorter, ngrams[0, -1]) for shorter in ngrams[:-1]]
@@ -128,8 +133,8 @@ class _Tokens:
 
 def _entries(order: int, block: pa.RecordBatch) -> Entries:
     names = next(islice(_Tokens(block).ngrams(), order - 1, None))
-    adds = np.array(_ADDS_TO_COUNTS[block["part"][0].as_py()], np.int8)
-    return names, adds[:, None].repeat(len(names), axis=1)
+    distinct, counts = np.unique(names, return_counts=True)
+    return distinct, np.outer(_ADDS_TO_COUNTS[block["part"][0].as_py()], counts)
 
 
 def _estimates(ngrams: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

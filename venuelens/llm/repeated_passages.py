@@ -45,7 +45,7 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 50) -> DataFra
     rows = docs.select(
         F.col("doc_id").cast("long"), text_or_empty().alias("text"), F.lit(0).alias("part")
     )
-    blocks, n_words = store_blocks(rows, partial(_anchor_runs, window_words))
+    blocks, n_words = store_blocks(rows, partial(_anchor_runs, window_words), keep_text=True)
     anchors = key_totals(blocks.select("block", "summary"), _anchor_owners, np.minimum, n_words)
 
     def candidates(block: pa.Table, answers: pa.Table) -> Entries:
@@ -56,7 +56,8 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 50) -> DataFra
         is_anchor = answers["is_anchor"].to_numpy()
         found = _Candidates(block, answers.filter(is_anchor), window_words)
         first_ids = totals_of(found.names, answers.filter(~is_anchor), 1)[0]
-        return _without(found.docs, found.words, found.starts[first_ids < found.doc_ids], window_words)
+        repeated = found.starts[first_ids < found.doc_ids]
+        return _without(found.docs, found.words, repeated, window_words)
 
     windows = follow_up_totals(blocks, anchors, candidates, np.minimum, n_words)
     answers = anchors.withColumn("is_anchor", F.lit(True))
@@ -70,7 +71,7 @@ class _Candidates:
     def __init__(self, block: pa.Table, anchor_answers: pa.Table, width: int):
         self.docs = block_documents(block)
         self.words = Words.of(self.docs["text"])
-        anchors, doc_ids, lengths = unpack(block["summary"][0].as_py())
+        anchors, doc_ids, lengths = unpack(block["summary"][0][0].as_py())
         smallest, inverted_largest = totals_of(anchors.view(np.uint64), anchor_answers, 2)
         is_shared = (smallest != ~inverted_largest).repeat(lengths)
         self.starts = _window_starts(self.docs, self.words, width)[is_shared]
@@ -85,7 +86,7 @@ def _window_starts(docs: pa.RecordBatch, words: Words, width: int) -> np.ndarray
     return np.flatnonzero(np.arange(len(words.strings)) <= last_start[words.owners()])
 
 
-def _anchor_runs(width: int, docs: pa.RecordBatch, words: Words) -> bytes:
+def _anchor_runs(width: int, docs: pa.RecordBatch, words: Words) -> list[bytes]:
     """The anchor, document and length of each run of windows that agree in the first two."""
     starts = _window_starts(docs, words, width)
     anchors = window_anchors(words.names(), width)[starts].view(np.int64)
@@ -93,12 +94,12 @@ def _anchor_runs(width: int, docs: pa.RecordBatch, words: Words) -> bytes:
     is_first = np.ones(len(starts), bool)
     is_first[1:] = (anchors[1:] != anchors[:-1]) | (doc_ids[1:] != doc_ids[:-1])
     first = np.flatnonzero(is_first)
-    return pack(np.array([anchors[first], doc_ids[first], np.diff(first, append=len(starts))]))
+    return [pack([anchors[first], doc_ids[first], np.diff(first, append=len(starts))])]
 
 
 def _anchor_owners(block: pa.RecordBatch) -> Entries:
     """Inverting the bits reverses the order of ids, so one minimum finds both extremes."""
-    anchors, doc_ids, _ = unpack(block["summary"][0].as_py())
+    anchors, doc_ids, _ = unpack(block["summary"][0][0].as_py())
     return anchors.view(np.uint64), np.array([doc_ids, ~doc_ids])
 
 

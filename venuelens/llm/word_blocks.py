@@ -40,11 +40,15 @@ class Words:
         """The words that the mask selects."""
         return Words(self.strings.filter(keep), np.append(0, keep.cumsum())[self.bounds])
 
-    def names(self) -> np.ndarray:
-        """The name of every word."""
+    def coded(self) -> tuple[np.ndarray, np.ndarray]:
+        """The names of the distinct words, and every word's place among them."""
         coded = self.strings.view(pa.binary()).dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64)[coded.indices.to_numpy()]
+        return np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64), coded.indices.to_numpy()
+
+    def names(self) -> np.ndarray:
+        """The name of every word."""
+        return np.take(*self.coded())
 
     def owners(self) -> np.ndarray:
         """For every word, the number of its text."""
@@ -65,7 +69,7 @@ def pair_names(left: np.ndarray, right: np.ndarray | int) -> np.ndarray:
 
 
 def store_blocks(
-    docs: DataFrame, summarize: Callable[[pa.RecordBatch, Words], bytes] | None = None
+    docs: DataFrame, summarize: Callable[[pa.RecordBatch, Words], list[bytes]], keep_text: bool
 ) -> tuple[DataFrame, int]:
     """Store rows with ``text`` and ``part`` as compressed blocks, and count their words.
 
@@ -78,11 +82,11 @@ def store_blocks(
             for part in pc.unique(batch["part"]):
                 for rows in slices(batch.filter(pc.equal(batch["part"], part)), max_bytes):
                     words = Words.of(rows["text"])
-                    summary = pa.array([summarize(rows, words) if summarize else None], pa.binary())
-                    columns = [[part], [_compress(rows)], summary, [len(words.strings)]]
+                    kept = _compress(rows if keep_text else rows.drop_columns("text"))
+                    columns = [[part], [kept], [summarize(rows, words)], [len(words.strings)]]
                     yield pa.record_batch(columns, ["part", "docs", "summary", "n_words"])
 
-    blocks = docs.mapInArrow(pack, "part int, docs binary, summary binary, n_words long")
+    blocks = docs.mapInArrow(pack, "part int, docs binary, summary array<binary>, n_words long")
     blocks = blocks.withColumn("block", F.monotonically_increasing_id())
     blocks, size = materialize_measured(blocks, "word-blocks", n_words=F.sum("n_words"))
     return blocks, size["n_words"] or 0
