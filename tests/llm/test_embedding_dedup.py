@@ -73,6 +73,11 @@ def test_the_search_widens_until_the_audit_is_satisfied(spark):
     assert compared(spark, vectors, options=narrow)[1] >= 0.95
 
 
+def test_cells_are_found_in_several_levels(spark):
+    vectors = np.vstack([scattered(0, 400), turned(scattered(0, 400), 0.93, 1)])
+    assert compared(spark, vectors, min_recall=0, options=replace(SMALL_SHARDS, fan_out=3))[1] > 0.9
+
+
 def test_walks_from_the_medoid_reach_near_copies_past_a_dense_group():
     points = np.vstack([scattered(0, 1_500), turned(scattered(1, 1)[[0] * 500], 0.99, 2)])
     queries = turned(points[::10], 0.92, 3).astype(np.float32)

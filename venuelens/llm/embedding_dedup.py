@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from venuelens.llm.components import with_components
 from venuelens.llm.corpus import bounded_sample
 from venuelens.llm.proximity_graph import row_chunks
-from venuelens.llm.vector_cells import fit_centres, unit_vectors, with_cells
+from venuelens.llm.vector_cells import unit_vectors, with_cells
 from venuelens.llm.vector_links import GraphOptions, graph_links
 from venuelens.operators.skew import lookup
 from venuelens.sources.scratch import (
@@ -65,18 +65,18 @@ def group_embeddings(
     distinct = distinct.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
     distinct = distinct.withColumn("node", F.monotonically_increasing_id())
     distinct, size = materialize_measured(distinct, "distinct-vectors")
-    n_points = size["n_rows"]
-    n_centres = math.ceil(2 * n_points * options.overlap / options.shard_rows)
-    centres = fit_centres(distinct, n_points, n_centres, min_cosine, options.max_sample)
+    # Cells are aimed at half a shard, so that few of them need to be split.
+    n_points, cell_rows = size["n_rows"], options.shard_rows / options.overlap / 2
     audited = materialize(_exact_link_counts(distinct, n_points, audit_rows, min_cosine), "audit")
 
     while True:
         n_cells = max(options.probes, options.overlap)
-        points = materialize(with_cells(distinct, centres, n_cells, min_cosine), "placed-vectors")
+        points = with_cells(distinct, n_points, cell_rows, options.fan_out, n_cells, min_cosine)
         links = _core_links(points).unionByName(graph_links(points, min_cosine, options))
         counts = materialize(links.groupBy("node").agg(F.sum("n_links").alias("n_links")), "counts")
         recall = _recall(audited, counts)
-        if recall >= min_recall or (n_cells >= len(centres) and options.beam >= options.shard_rows):
+        is_exhaustive = n_cells * cell_rows >= 2 * n_points and options.beam >= options.shard_rows
+        if recall >= min_recall or is_exhaustive:
             break
         discard(points, counts)
         options = replace(options, probes=2 * n_cells, beam=2 * options.beam)

@@ -1,19 +1,26 @@
-"""Overlapping clusters of vectors: centres from a bounded sample, and each one's members."""
+"""Overlapping clusters of vectors, by spherical k-means in as many levels as their number takes.
+
+All vectors of one length start in one cell. At each level, every cell fits centres on a bounded
+sample of its own vectors, and every vector moves on to the nearest centres within its current
+cells. The centres are a table like any other, so there may be millions of them.
+"""
 
 import math
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from venuelens.llm.batches import map_slices
-from venuelens.llm.corpus import bounded_sample, with_fields
+from venuelens.functions.vectors import to_vectors
 from venuelens.llm.proximity_graph import most_similar, row_chunks
+from venuelens.operators.skew import lookup
+from venuelens.sources.scratch import discard, materialize, materialize_for_join
 
-_SAMPLE_PER_CENTRE, _LEAST_PER_CENTRE = 64, 8
+_SAMPLE_PER_CENTRE = 64
 _ITERATIONS = 8
+_TILE_ROWS = 8_192
 
 
 def unit_vectors(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -22,59 +29,84 @@ def unit_vectors(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return _normalized(rows / np.abs(rows).max(axis=1, keepdims=True))
 
 
-def fit_centres(
-    points: DataFrame, n_points: int, n_centres: int, min_cosine: float, max_sample: int
-) -> np.ndarray:
-    """Spherical k-means on at most ``max_sample`` vectors, for those of the most common length.
+def with_cells(
+    points: DataFrame, n_points: int, cell_rows: float, fan_out: int, count: int, min_cosine: float
+) -> DataFrame:
+    """Store the points with ``cells``, their nearest ``count`` cells in order, and their ``core``.
 
-    Centres that are near copies of each other are merged, lest they split a group of copies.
-    """
-    n_sampled = min(max_sample, n_centres * _SAMPLE_PER_CENTRE)
-    sample = bounded_sample(points, F.col("draw"), n_points, n_sampled).toArrow()["vector"]
-    if not len(sample):
-        return np.empty((0, 0), np.float32)
-    lengths = pc.list_value_length(sample)
-    rows = unit_vectors(sample.filter(pc.equal(lengths, pc.mode(lengths)[0]["mode"])))
-    rows = rows.astype(np.float32)
-    centres = rows[: min(n_centres, len(rows) // _LEAST_PER_CENTRE + 1)]
-    for _ in range(_ITERATIONS):
-        centres = _without_near_copies(centres, min_cosine)
-        sums = 1e-3 * centres
-        np.add.at(sums, most_similar(rows, centres, 1)[:, 0], rows)
-        centres = _normalized(sums)
-    return centres
-
-
-def with_cells(points: DataFrame, centres: np.ndarray, count: int, min_cosine: float) -> DataFrame:
-    """Add ``cells``, the nearest ``count`` centres in order, and the vector's ``core``.
+    A cell is the nearest for about ``cell_rows`` vectors. No fit makes more than ``fan_out``
+    centres, or samples much more than 64 vectors for each.
 
     A core holds the vectors within half the linking angle of their nearest centre. By the triangle
-    inequality all of them link with each other. Other vectors have core -1. Those of another
-    length than the centres have one cell, which is their length negated.
+    inequality all of them link with each other. Other vectors have core -1.
     """
-    shared = points.sparkSession.sparkContext.broadcast(centres)
-    core_cosine = math.cos(math.acos(min_cosine) / 2) + 1e-9
-
-    def place(vectors: pa.Array, length: int) -> pa.Array:
-        cells, core = np.full((len(vectors), 1), -length), np.full(len(vectors), -1)
-        if length == shared.value.shape[1]:
-            rows = unit_vectors(vectors)
-            cells = most_similar(rows.astype(np.float32), shared.value, count)
-            nearest = _normalized(shared.value[cells[:, 0]].astype(np.float64))
-            core = np.where((rows * nearest).sum(axis=1) >= core_cosine, cells[:, 0], -1)
-        lists = pa.ListArray.from_arrays(np.arange(len(cells) + 1) * cells.shape[1], cells.ravel())
-        return pa.StructArray.from_arrays([lists, core], ["cells", "core"])
-
-    def kernel(vectors: pa.Array) -> pa.Array:
-        lengths = vectors.value_lengths().to_numpy()
-        placed = [place(vectors.filter(lengths == n), n) for n in np.unique(lengths).tolist()]
-        return pa.concat_arrays(placed).take(np.argsort(lengths, kind="stable").argsort())
-
-    routes = map_slices(F.col("vector"), lambda: kernel, "struct<cells: array<long>, core: long>")
-    return with_fields(points, routes)
+    n_levels = math.ceil(math.log(max(n_points / cell_rows, 2), fan_out))
+    is_central = F.col("near")[0]["cosine"] >= math.cos(math.acos(min_cosine) / 2) + 1e-9
+    core = F.when(is_central, F.col("near")[0]["cell"]).otherwise(-1).alias("core")
+    placed = points.withColumn("cells", F.array(F.size("vector").cast("long")))
+    for remaining in range(n_levels, 0, -1):
+        n_centres = F.ceil((F.col("count") / cell_rows) ** (1 / remaining))
+        centres = materialize(_fit_centres(placed, n_centres, min_cosine), "centres")
+        # The nearest cells of the last level need not lie in the very nearest of those above.
+        nearest = _nearest_centres(placed, centres, count if remaining == 1 else 2 * count)
+        nearest = nearest.select("node", F.col("near.cell").alias("cells"), core)
+        placed, outdated = materialize(points.join(nearest, "node"), "placed-vectors"), placed
+        discard(outdated, centres)
+    return placed
+
+
+def _fit_centres(placed: DataFrame, n_centres: Column, min_cosine: float) -> DataFrame:
+    """Rows of a ``parent`` cell, one ``centre`` within it and the number of its new ``cell``."""
+
+    def fit(sample: pa.Table) -> pa.Table:
+        rows = unit_vectors(sample.sort_by("draw")["vector"]).astype(np.float32)
+        centres = rows[: sample["n_centres"][0].as_py()]
+        for _ in range(_ITERATIONS):
+            centres = _without_near_copies(centres, min_cosine)
+            sums = 1e-3 * centres
+            np.add.at(sums, most_similar(rows, centres, 1)[:, 0], rows)
+            centres = _normalized(sums)
+        return pa.table({"parent": sample["parent"][: len(centres)], "centre": to_vectors(centres)})
+
+    members = placed.selectExpr("cells[0] AS parent", "draw", "vector")
+    sizes = members.groupBy("parent").count().withColumn("n_centres", n_centres)
+    is_drawn = F.pmod("draw", "count") < F.col("n_centres") * _SAMPLE_PER_CENTRE
+    sample = lookup(members, materialize_for_join(sizes, "cell-sizes"), "parent").where(is_drawn)
+    fitted = sample.groupBy("parent").applyInArrow(fit, "parent long, centre array<double>")
+    return fitted.withColumn("cell", F.shiftrightunsigned(F.xxhash64("parent", "centre"), 1))
+
+
+def _nearest_centres(placed: DataFrame, centres: DataFrame, count: int) -> DataFrame:
+    """For each ``node``, the ``cosine`` and ``cell`` of the centres that are ``near`` it."""
+
+    def compare(visitors: pa.Table, offered: pa.Table) -> pa.Table:
+        rows = found = cosines = np.zeros(0, int)
+        if len(visitors) and len(offered):
+            offered = offered.sort_by("cell")
+            vectors, axes = unit_vectors(visitors["vector"]), unit_vectors(offered["centre"])
+            nearest = most_similar(vectors, axes, count).T
+            cosines = np.concatenate([(vectors * axes[own]).sum(axis=1) for own in nearest])
+            rows, found = np.tile(np.arange(len(vectors)), len(nearest)), nearest.ravel()
+        columns = [visitors["node"].take(rows), cosines.astype(float), offered["cell"].take(found)]
+        return pa.table(columns, ["node", "cosine", "cell"])
+
+    visits = placed.selectExpr("explode(cells) AS parent", "node", "draw", "vector")
+    tiles = visits.groupBy("parent").agg(F.ceil(F.count("*") / _TILE_ROWS).alias("n_tiles"))
+    tiles = materialize_for_join(tiles, "cell-tiles")
+    visits = lookup(visits, tiles, "parent").selectExpr(
+        "parent AS parent", "pmod(draw, n_tiles) + 1 AS tile", "node", "vector"
+    )
+    offers = lookup(centres, tiles, "parent").selectExpr(
+        "parent AS parent", "explode(sequence(1, n_tiles)) AS tile", "cell", "centre"
+    )
+    compared = visits.groupBy("parent", "tile").cogroup(offers.groupBy("parent", "tile"))
+    compared = compared.applyInArrow(compare, "node long, cosine double, cell long")
+    ranked = F.sort_array(F.collect_list(F.struct("cosine", "cell")), asc=False)
+    return compared.groupBy("node").agg(F.slice(ranked, 1, count).alias("near"))
 
 
 def _without_near_copies(centres: np.ndarray, min_cosine: float) -> np.ndarray:
+    """Several centres within one group of copies would split it."""
     earlier = np.arange(len(centres))
     is_copy = [
         ((centres[own] @ centres.T >= min_cosine) & (earlier < own[:, None])).any(axis=1)

@@ -38,7 +38,8 @@ class GraphOptions:
 
     A vector is stored in ``overlap`` cells and searches ``probes`` cells with a ``beam`` of that
     many points. A shard holds about ``shard_rows`` vectors at most, each with up to ``degree``
-    edges, pruned with the factor ``alpha``. The centres are fitted on ``max_sample`` vectors.
+    edges, pruned with the factor ``alpha``. Cells are found by splitting at most ``fan_out`` ways
+    at a time, on a sample of about 64 vectors for each new cell.
     """
 
     overlap: int = 3
@@ -47,7 +48,7 @@ class GraphOptions:
     shard_rows: int = 4096
     degree: int = 24
     alpha: float = 1.2
-    max_sample: int = 131_072
+    fan_out: int = 1024
 
 
 def graph_links(points: DataFrame, min_cosine: float, options: GraphOptions) -> DataFrame:
