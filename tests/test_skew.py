@@ -4,10 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import AS_IF_LARGE, plan_of, rows
-from venuelens.limits import ROWS_PER_TASK
+from venuelens.limits import JOIN_BROADCAST_BYTES, ROWS_PER_TASK
 from venuelens.operators.numbering import number_rows, with_surrogate_ids
 from venuelens.operators.ranking import take_heads, top_overall, top_per_group
 from venuelens.operators.skew import Salting, lookup
+from venuelens.operators.versions import distinct_reviews
 from venuelens.session import settings
 from venuelens.sources.tables import small_table
 
@@ -92,3 +93,13 @@ def test_heads_of_any_depth_are_taken_whole(spark):
         ("long", 21_000, 21_000, 4_005, 25_004),
         ("short", 9, 5, 0, 4),
     ]
+
+
+@pytest.mark.parametrize("limit", [0, 1_000])
+def test_copies_are_removed_whether_or_not_their_ids_can_be_broadcast(spark, limit):
+    records = [("a", "x"), ("a", "x"), ("a", "y"), ("b", "x"), (None, "x"), (None, "x")]
+    reviews = small_table(spark, records, "review_id string, text string")
+    with settings(spark, {JOIN_BROADCAST_BYTES.setting: limit}):
+        once = distinct_reviews(reviews)
+    assert rows(once) == rows(reviews.distinct())
+    assert ("Broadcast" in plan_of(once)) == bool(limit)

@@ -10,6 +10,7 @@ from venuelens.operators.dictionaries import frequency_dictionary
 from venuelens.operators.ranking import falling, top_per_group
 from venuelens.operators.ratings import has_valid_stars
 from venuelens.operators.skew import lookup
+from venuelens.operators.versions import distinct_reviews
 from venuelens.sources.scratch import materialize
 
 
@@ -26,8 +27,8 @@ def prepare_reviews(reviews: DataFrame, stop_words: Collection[str]) -> DataFram
 
 
 def _words_per_review(reviews: DataFrame, *columns: str) -> DataFrame:
-    once = reviews.where(F.isnotnull("text")).select("review_id", "text", *columns).distinct()
-    return once.select(*columns, words_of("text").alias("words"))
+    written = reviews.where(F.isnotnull("text")).select("review_id", "text", *columns)
+    return distinct_reviews(written).select(*columns, words_of("text").alias("words"))
 
 
 def vocabulary(reviews: DataFrame, stop_words: DataFrame) -> DataFrame:

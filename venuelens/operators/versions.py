@@ -10,8 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from venuelens.limits import SMALL_INPUT_BYTES, input_bytes, will_broadcast
 from venuelens.operators.ratings import usable_ratings
-from venuelens.sources.scratch import materialize
+from venuelens.sources.scratch import materialize, materialize_for_join
 from venuelens.sources.stored import StoredTable
 
 RATING_VERSION_SCHEMA = (
@@ -33,6 +34,22 @@ def rating_versions(reviews: DataFrame) -> DataFrame:
     return as_versions(reviews.select("review_id", "user_id", "business_id", "stars", "date"))
 
 
+def distinct_reviews(reviews: DataFrame) -> DataFrame:
+    """The rows without their exact copies.
+
+    Few ids repeat, so in a large table only their rows are shuffled, and the other texts stay put.
+    """
+    if input_bytes(reviews) <= SMALL_INPUT_BYTES.of(reviews.sparkSession):
+        return reviews.distinct()
+    counts = reviews.groupBy(F.xxhash64("review_id").alias("_repeated")).count()
+    repeated = materialize_for_join(counts.where("count > 1").drop("count"), "repeated-ids")
+    if not will_broadcast(repeated):
+        return reviews.distinct()
+    is_listed = F.xxhash64("review_id") == F.col("_repeated")
+    copies = reviews.join(repeated, is_listed, "left_semi")
+    return reviews.join(repeated, is_listed, "left_anti").union(copies.distinct())
+
+
 def latest_versions(
     versions: DataFrame, key: Sequence[str] = ("review_id",), summed: Sequence[str] = ()
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from venuelens.operators import terms
 from venuelens.operators.ranking import LONG_LIST
 from venuelens.operators.ratings import has_valid_stars
 from venuelens.operators.sampling import split_reviews
+from venuelens.operators.versions import distinct_reviews
 from venuelens.plans.inputs import read_stop_words
 from venuelens.plans.ratings import FREQUENCY_ID_DICTIONARY_SQL
 from venuelens.sources.tables import read_table
@@ -81,6 +82,6 @@ FROM weighted QUALIFY rank <= 10"""
 def stars_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn stars from the words of the training reviews, and predict those of the test reviews."""
     reviews = read_table(spark, data_dir, "reviews").where(has_valid_stars())
-    train, test = split_reviews(reviews.select("review_id", "stars", "text").distinct())
+    train, test = split_reviews(distinct_reviews(reviews.select("review_id", "stars", "text")))
     model = TextStarsModel.fit(train, read_stop_words(spark, data_dir))
     return model.predict(test).drop("text")
