@@ -47,9 +47,9 @@ def expected_scores(texts: list, retained: list, tuning: list, order: int) -> li
     deleted, whole = Counts(retained, order), Counts(retained + tuning, order)
     events, weights = defaultdict(list), defaultdict(lambda: np.ones(order + 1))
     for gram in (gram for text in tuning for gram in ngrams(text, order)):
-        bucket, (uniform, *ratios) = deleted.estimates(gram)
+        bucket, (_, *ratios) = deleted.estimates(gram)
         to_half_octaves = (p and 2 ** (round(2 * math.log2(p)) / 2) for p in ratios)
-        events[bucket].append([uniform, *to_half_octaves])
+        events[bucket].append([1 / (whole.n_types + 1), *to_half_octaves])
     for bucket, estimates in events.items():
         estimates = np.array(estimates)
         for _ in range(200):

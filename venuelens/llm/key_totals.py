@@ -1,4 +1,4 @@
-"""Aggregates values by key over all blocks of a corpus, and tells each block the totals of its keys.
+"""Aggregates values by key over all blocks of a corpus, and tells each the totals of its keys.
 
 This is a group-by and a join back, for keys about as numerous as the words. A block sends each of
 its keys once, so a frequent key is no hot spot. Keys travel as sorted, compressed arrays, one row

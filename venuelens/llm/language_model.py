@@ -21,15 +21,17 @@ from venuelens.llm.corpus import text_or_empty
 from venuelens.llm.key_totals import Entries, key_totals, pack, sorted_totals, unpack, with_answers
 from venuelens.llm.mixture_weights import EVENT_SCHEMA, held_out_events, learn_weights, mix
 from venuelens.llm.word_blocks import Words, block_documents, pair_names, store_blocks
+from venuelens.sources.scratch import materialize_for_join
 
-# Every n-gram has two counts: in all training documents, and in those that are not for tuning.
-_ALL, _RETAINED = 0, 1
+# Every n-gram has two counts: in all training documents, and in those deleted for tuning.
+_ALL, _DELETED = 0, 1
 _SCORED_ONLY, _TUNING, _COUNTED = 0, 1, 2
-_ADDS_TO_COUNTS = {_SCORED_ONLY: [0, 0], _TUNING: [1, 0], _COUNTED: [1, 1]}
+_ADDS_TO_COUNTS = {_SCORED_ONLY: [0, 0], _TUNING: [1, 1], _COUNTED: [1, 0]}
 
 # The names of what precedes a text and of the token that ends it.
 _START, _END = 1, 2
 _MAX_ORDER = 5
+_TOKENS_AT_ONCE = 1 << 15
 
 
 def score_documents(
@@ -57,29 +59,32 @@ def score_documents(
         for n in range(1, order + 1)
     ]
     answers = reduce(DataFrame.union, by_order).drop("n_keys", "sums")
-    n_tokens, n_types = _sizes(by_order[0])
+    n_tokens, n_deleted, n_types = _sizes(by_order[0])
+    uniform = 1 / (n_types + 1)
 
     def predict_deleted(block: pa.Table, own_answers: pa.Table) -> pa.Table:
-        counts = _Tokens(block).counts(own_answers, order, _RETAINED, n_tokens[_RETAINED])
+        counts = _Tokens(block).counts(own_answers, order, n_tokens - n_deleted, deleting=True)
         return held_out_events(*_estimates(*counts))
 
     tuning = blocks.where(F.col("part") == _TUNING)
-    tuning_answers = answers.join(tuning.select("block"), "block", "left_semi")
+    tuning_blocks = materialize_for_join(tuning.select("block"), "tuning-blocks")
+    tuning_answers = answers.join(tuning_blocks, "block", "left_semi")
     events = with_answers(tuning, tuning_answers, predict_deleted, EVENT_SCHEMA)
-    weights = learn_weights(events, order, uniform=1 / (n_types[_RETAINED] + 1))
+    weights = learn_weights(events, order, uniform)
 
     def score(block: pa.Table, own_answers: pa.Table) -> pa.Table:
         tokens = _Tokens(block)
-        ngrams, contexts = tokens.counts(own_answers, order, _ALL, n_tokens[_ALL])
-        base = (ngrams[0] + additive) / (n_tokens[_ALL] + additive * (n_types[_ALL] + 1))
-        mixed = mix(*_estimates(ngrams, contexts), 1 / (n_types[_ALL] + 1), weights)
+        ngrams, _ = counts = tokens.counts(own_answers, order, n_tokens, deleting=False)
+        base = (ngrams[0] + additive) / (n_tokens + additive * (n_types + 1))
+        chunks = np.array_split(counts, len(base) // _TOKENS_AT_ONCE + 1, axis=-1)
+        mixed = np.concatenate([mix(*_estimates(*chunk), uniform, weights) for chunk in chunks])
         return pa.table(
             {
                 "doc_id": tokens.docs["doc_id"],
                 "is_training": pc.not_equal(tokens.docs["part"], _SCORED_ONLY),
                 "n_tokens": np.diff(tokens.starts, append=len(base)),
                 "n_known": np.add.reduceat(ngrams[0] > 0, tokens.starts),
-                "train_tokens": np.full(len(tokens.docs), n_tokens[_ALL]),
+                "train_tokens": np.full(len(tokens.docs), n_tokens),
                 "base_score": np.add.reduceat(np.log10(base), tokens.starts),
                 "score": np.add.reduceat(np.log10(mixed), tokens.starts),
             }
@@ -93,7 +98,8 @@ def score_documents(
 def _coded_tokens(_: pa.RecordBatch, words: Words) -> list[bytes]:
     """A block's vocabulary with the end token first, and each token's place in it."""
     vocabulary, codes = Words(pc.ascii_lower(words.strings), words.bounds).coded()
-    return [pack([np.insert(vocabulary, 0, _END)]), pack([np.insert(codes + 1, words.bounds[1:], 0)])]
+    vocabulary, codes = np.insert(vocabulary, 0, _END), np.insert(codes + 1, words.bounds[1:], 0)
+    return [pack([vocabulary]), pack([codes])]
 
 
 class _Tokens:
@@ -112,18 +118,17 @@ class _Tokens:
             yield names
             names = pair_names(self._preceding(names, _START), self.names)
 
-    def counts(
-        self, answers: pa.Table, order: int, which: int, n_tokens: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """By order and token, the count of the n-gram and the count of its context."""
-        ngrams = np.empty((order, len(self.names)), np.int64)
+    def counts(self, answers: pa.Table, order: int, n_tokens: int, deleting: bool) -> np.ndarray:
+        """The counts of the n-grams and those of their contexts, each by order and token."""
+        ngrams, contexts = counts = np.empty((2, order, len(self.names)), np.int64)
         for n, names in zip(range(order), self.ngrams()):
-            totals = sorted_totals(answers.filter(pc.equal(answers["order"], n + 1)), 2)[which]
-            ngrams[n, names.argsort()] = totals.repeat(np.unique(names, return_counts=True)[1])
-        # Every word is followed by a token, so a context is as frequent as the shorter n-gram
-        # before. The start is as frequent as the end.
-        longer = [self._preceding(shorter, ngrams[0, -1]) for shorter in ngrams[:-1]]
-        return ngrams, np.array([np.full(len(self.names), n_tokens), *longer])
+            totals = sorted_totals(answers.filter(pc.equal(answers["order"], n + 1)), 2)
+            totals = totals[_ALL] - totals[_DELETED] if deleting else totals[_ALL]
+            ngrams[n][names.argsort()] = totals.repeat(np.unique(names, return_counts=True)[1])
+            # Every word is followed by a token, so a context is as frequent as the shorter n-gram
+            # before. The start is as frequent as the end.
+            contexts[n] = self._preceding(ngrams[n - 1], ngrams[0, -1]) if n else n_tokens
+        return counts
 
     def _preceding(self, values: np.ndarray, at_start: int) -> np.ndarray:
         shifted = np.roll(values, 1)
@@ -141,10 +146,7 @@ def _estimates(ngrams: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np
     return ngrams / np.maximum(contexts, 1), contexts
 
 
-def _sizes(unigram_answers: DataFrame) -> tuple[list[int], list[int]]:
-    """The numbers of tokens and of distinct tokens, under both kinds of count."""
-    both = (
-        F.array(*(F.coalesce(F.sum(F.col(name)[which]), F.lit(0)) for which in (_ALL, _RETAINED)))
-        for name in ("sums", "n_keys")
-    )
-    return tuple(unigram_answers.agg(*both).first())
+def _sizes(unigram_answers: DataFrame) -> list[int]:
+    """The numbers of training tokens, of deleted ones among them, and of distinct ones."""
+    sums = f"sum(sums[{_ALL}])", f"sum(sums[{_DELETED}])", f"sum(n_keys[{_ALL}])"
+    return [total or 0 for total in unigram_answers.selectExpr(*sums).first()]

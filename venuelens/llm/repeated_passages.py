@@ -3,7 +3,7 @@
 Recompression gives every window of words an anchor, a high-level symbol that all its occurrences
 share. A first shuffle, of about one anchor per nine words, reveals those that several documents
 have. A second verifies just the windows on such anchors by the name of their whole content, and
-finds the first document of each. Both aggregate, so a passage in a million documents forms no pairs.
+finds the first document of each. Both aggregate, so even a million copies form no pairs.
 """
 
 from functools import partial
