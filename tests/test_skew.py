@@ -7,7 +7,7 @@ from tests.support import AS_IF_LARGE, plan_of, rows
 from venuelens.limits import JOIN_BROADCAST_BYTES, ROWS_PER_TASK
 from venuelens.operators.numbering import number_rows, with_surrogate_ids
 from venuelens.operators.ranking import take_heads, top_overall, top_per_group
-from venuelens.operators.skew import Salting, lookup
+from venuelens.operators.skew import Salting, lookup, possible_matches
 from venuelens.operators.versions import distinct_reviews
 from venuelens.session import settings
 from venuelens.sources.tables import small_table
@@ -103,3 +103,15 @@ def test_copies_are_removed_whether_or_not_their_ids_can_be_broadcast(spark, lim
         once = distinct_reviews(reviews)
     assert rows(once) == rows(reviews.distinct())
     assert ("Broadcast" in plan_of(once)) == bool(limit)
+
+
+@pytest.mark.parametrize("filter_bytes, most_passing", [(0, 20_000), (4_096, 600), (1 << 20, 205)])
+def test_a_bounded_filter_loses_no_match(spark, filter_bytes, most_passing):
+    table = spark.range(20_000).selectExpr("nullif(id, 0) AS key", "string(id % 7) AS tag", "id")
+    keys = table.where("id % 100 = 0").select("key", "tag")
+    with settings(spark, {JOIN_BROADCAST_BYTES.setting: filter_bytes}):
+        passing = possible_matches(table, keys)
+        assert possible_matches(table, keys.limit(0)).isEmpty()
+    ids = [row.id for row in passing.collect()]
+    assert set(range(0, 20_000, 100)) <= set(ids) and len(set(ids)) == len(ids) <= most_passing
+    assert "BroadcastHashJoin" in plan_of(passing)

@@ -12,9 +12,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from venuelens.limits import ROWS_PER_TASK, SMALL_INPUT_BYTES, input_bytes, will_broadcast
+from venuelens.limits import (
+    JOIN_BROADCAST_BYTES,
+    ROWS_PER_TASK,
+    SMALL_INPUT_BYTES,
+    input_bytes,
+    will_broadcast,
+)
 from venuelens.sources.scratch import discard, materialize_for_join
 
+# What one 64-bit word of a Bloom filter takes up as a broadcast row.
+_FILTER_ROW_BYTES = 32
+
 
 @dataclass(frozen=True)
 class Salting:
@@ -115,3 +124,21 @@ def lookup_each(
     for salting, table in zip(saltings, dimensions.values()):
         rows = salting.join(rows, table, how)
     return rows
+
+
+def possible_matches(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All rows that equal one of the ``keys`` in its columns, and a few others, without a shuffle.
+
+    This thins a large table ahead of an exact join. The keys are broadcast as a blocked Bloom
+    filter, whose size is bounded however many they are: more keys only let more rows pass.
+    Nulls match each other, and the key columns must have the same types on both sides.
+    """
+    n_words = max(1, JOIN_BROADCAST_BYTES.of(rows.sparkSession) // _FILTER_ROW_BYTES)
+    hashed = F.xxhash64(*keys.columns)
+    word = F.shiftrightunsigned(hashed, 12) % n_words
+    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (0, 6))
+    first, second = (F.call_function("shiftleft", F.lit(1).cast("long"), at) for at in places)
+    mask = first.bitwiseOR(second)
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    return rows.join(F.broadcast(words), is_set, "left_semi")
