@@ -12,7 +12,7 @@ from tests.support import assert_close, plan_of, ranked_lists, rows, sql_rows
 from venuelens.functions.vectors import to_vectors
 from venuelens.limits import ROWS_PER_TASK
 from venuelens.plans import stored_factors
-from venuelens.retrieval import best
+from venuelens.retrieval import best, renewal
 from venuelens.retrieval.best import best_targets, best_within_groups
 from venuelens.retrieval.blocks import best_in_block
 from venuelens.session import settings
@@ -197,3 +197,28 @@ def test_the_named_approximate_lists(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     actual = rows(stored_factors.stored_factor_top_businesses_approx(spark, data_dir))
     assert_recall(actual, sql_rows(data_dir, stored_factors.STORED_FACTOR_TOP_BUSINESSES_SQL), 0.85)
+
+
+@pytest.mark.parametrize("k", [5, 70])
+def test_renewed_lists_equal_a_whole_search_and_need_less_of_one(spark, monkeypatch, k):
+    def stored(vectors: dict):
+        return small_table(spark, vectors.items(), "id long, features array<double>")
+
+    def counted_search(subjects, targets, depth):
+        n_pairs.append(subjects.count() * targets.count())
+        return best_targets(subjects, targets, depth)
+
+    users = dict(enumerate(coarse_vectors(1, 200).tolist()))
+    shops = dict(enumerate(coarse_vectors(2, 60).tolist()))
+    before = brute_force.best_targets(users, shops, k)
+    lists = small_table(spark, before, "user long, rank int, shop long, score double")
+    del users[0], shops[3]
+    users |= {1: [4.0, -1.0, 0.0], 500: [1.0, 1.0, 1.0]}
+    shops |= {7: [-x for x in shops[7]], 20: [x / 2 for x in shops[20]], 99: [16.0, 0.0, -16.0]}
+    changed = (small_table(spark, zip(ids), "id long") for ids in ([0, 1, 500], [3, 7, 20, 99]))
+
+    n_pairs = []
+    monkeypatch.setattr(renewal, "best_targets", counted_search)
+    renewed = renewal.renewed_lists(lists, stored(users), stored(shops), *changed, k)
+    assert_close(rows(renewed), brute_force.best_targets(users, shops, k))
+    assert sum(n_pairs) < len(users) * len(shops) / 2

@@ -11,9 +11,10 @@ from venuelens.operators.dictionaries import KINDS, entity_mentions
 from venuelens.operators.feed import valid_reviews
 from venuelens.operators.ranking import LONG_LIST, pack_lists, unpack_lists
 from venuelens.operators.ratings import usable_ratings
-from venuelens.operators.skew import lookup
+from venuelens.operators.skew import lookup_each
 from venuelens.operators.versions import RATING_VERSION_SCHEMA, merge_versions, rating_versions
-from venuelens.sources.scratch import materialize
+from venuelens.retrieval.renewal import renewed_lists
+from venuelens.sources.scratch import materialize, materialize_for_join
 from venuelens.sources.stored import StoredTable
 from venuelens.streaming.runner import start_batches
 
@@ -22,7 +23,7 @@ class LiveRecommender:
     """Trains once, then refits every business and user whose ratings a batch changes.
 
     Each batch is one ALS iteration restricted to those vectors. A business that moves can enter or
-    leave anyone's list, so the batch ends by publishing all lists anew from the stored vectors.
+    leave anyone's list, so the batch ends by holding all lists against the businesses that moved.
     """
 
     def __init__(
@@ -43,7 +44,8 @@ class LiveRecommender:
         if not self.factors.exists():
             trained = fit_als(usable_ratings(self.ratings.read(0)), self.settings)
             self.factors.replace(trained.factors)
-        self._publish(0)
+        if not self.lists.exists():
+            self._publish(self.model(0).recommend(LONG_LIST), 0)
         return start_batches(feed, self.apply, self.output_path, interval)
 
     def model(self, version: int | None = None) -> FactorModel:
@@ -57,21 +59,22 @@ class LiveRecommender:
     def apply(self, lines: DataFrame, version: int) -> None:
         """Merge one batch of lines into the ratings, the vectors and the lists."""
         winners = merge_versions(self.ratings, valid_reviews(lines), version)
-        ratings, before = usable_ratings(self.ratings.read(version)), self.model(version - 1)
-        due = _changed_ids(winners)
+        due, before = _changed_ids(winners), self.model(version - 1)
+        ratings = _ratings_of(due, usable_ratings(self.ratings.read(version)))
         businesses = self._refitted("business", due["business"], ratings, before.vectors("user"))
         unchanged = before.vectors("business").join(businesses, "business_id", "left_anti")
         catalog = unchanged.unionByName(businesses.where("n_ratings > 0").drop("n_ratings"))
-        catalog = materialize(catalog, "catalog")
         users = self._refitted("user", due["user"], ratings, catalog)
         refitted = stack_kinds(users, businesses).withColumn("idx", F.lit(None).cast("bigint"))
         self.factors.upsert(refitted, version, delete_if=F.col("n_ratings") == 0)
-        self._publish(version)
-
-    def _publish(self, version: int) -> None:
         if self.lists.version < version:
-            lists = self.model(version).recommend(LONG_LIST)
-            self.lists.replace(pack_lists(lists, "user_id", "business_id"), version)
+            vectors = map(self.model(version).vectors, ("user", "business"))
+            lists = renewed_lists(self.result(), *vectors, due["user"], due["business"], LONG_LIST)
+            self._publish(lists, version)
+
+    def _publish(self, lists: DataFrame, version: int) -> None:
+        lists = lists.toDF("user_id", "rank", "business_id", "score")
+        self.lists.replace(pack_lists(lists, "user_id", "business_id"), version)
 
     def _refitted(
         self, kind: str, ids: DataFrame, ratings: DataFrame, partners: DataFrame
@@ -82,7 +85,7 @@ class LiveRecommender:
         at the zero vector.
         """
         key = f"{kind}_id"
-        theirs = materialize(lookup(ratings.drop("review_id"), ids, key, "left_semi"), "ratings")
+        theirs = ratings.where(f"{kind}_is_due")
         solved = VectorSolver(theirs, kind, self.settings).solve(partners).drop("n_ratings")
         refitted = ids.join(theirs.groupBy(key).count(), key, "left").join(solved, key, "left")
         return materialize(
@@ -99,4 +102,12 @@ def _changed_ids(winners: DataFrame) -> dict[str, DataFrame]:
     """The users and the businesses that gained or lost a rating."""
     mentions = entity_mentions(winners).union(entity_mentions(winners.select("replaced.*")))
     ids = materialize(mentions.distinct(), "changed-ids")
-    return {kind: ids.where(ids.kind == kind).drop("kind").toDF(f"{kind}_id") for kind in KINDS}
+    due = {kind: ids.where(ids.kind == kind).drop("kind").toDF(f"{kind}_id") for kind in KINDS}
+    return {kind: materialize_for_join(own, "due-ids") for kind, own in due.items()}
+
+
+def _ratings_of(due: dict[str, DataFrame], ratings: DataFrame) -> DataFrame:
+    """From one scan, the ratings of which ``user_is_due`` or ``business_is_due``."""
+    marks = {f"{kind}_id": due[kind].withColumn(f"{kind}_is_due", F.lit(True)) for kind in KINDS}
+    marked = lookup_each(ratings.drop("review_id"), marks, "left")
+    return materialize(marked.where("user_is_due OR business_is_due"), "ratings")
