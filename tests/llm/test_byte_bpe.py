@@ -10,7 +10,8 @@ import tiktoken
 
 from tests.llm.support import CLASHING, ODD_DOCUMENTS, corpus_sql, documents, unordered
 from venuelens.llm import queries
-from venuelens.llm.byte_bpe import SPLIT_PATTERN, Tokenizer, decode, encode, round_trip
+from venuelens.llm.byte_bpe import Tokenizer, decode, encode, round_trip
+from venuelens.llm.pre_tokens import SPLIT_PATTERN, splitter
 from venuelens.llm.sentencepiece_model import read_ranks, serialize_model
 from venuelens.sources.tables import small_table
 
@@ -35,6 +36,7 @@ def test_awkward_texts_encode_alike_and_come_back(spark, expected_ids):
         "<|endoftext|> <free 3>",
         " " * 3_000 + "\n" * 700 + "=" * 5_001,
         "a".join(signs[::7]),
+        "\U000323b0's \ua7ce't 1\U00011de0'll",
         *("".join(draw.choices(pieces, k=60)) for _ in range(200)),
     ]
     records, tokenizer = [*ODD_DOCUMENTS, *enumerate(texts)], queries.multilingual_tokenizer()
@@ -44,6 +46,20 @@ def test_awkward_texts_encode_alike_and_come_back(spark, expected_ids):
     assert unordered(coded.select("doc_id", "token_ids", "decoded")) == unordered(expected)
 
 
+@pytest.mark.parametrize("neighbour", ["a", "1", "!"])
+def test_every_character_is_classed_alike(neighbour):
+    # The neighbour merges with the byte after it unless a split lies between them.
+    ranks = BYTES | {neighbour.encode() + byte: 256 + rank for byte, rank in BYTES.items()}
+    signs = [chr(code) for code in range(0x80, 0x40000) if not 0xD800 <= code < 0xE000]
+    text = "".join(f"{neighbour}{sign}\n" for sign in signs)
+    ids = encoder(ranks)(text)
+    expected = [number > 255 for number in ids if number > 255 or number == ord(neighbour)]
+    pre_tokens = splitter()(text.encode())
+    joined = [len(piece) > 1 for piece in pre_tokens if piece.startswith(neighbour)]
+    assert "".join(pre_tokens) == text
+    assert [sign for sign, a, b in zip(signs, joined, expected, strict=True) if a != b] == []
+
+
 def test_unreachable_tokens_gaps_in_the_ranks_and_ties(spark):
     ranks = BYTES | {b"aa": 300, b"xyz": 302, b"bc": 303, b"ab": 304, b"aaa": 310}
     texts = ["xyz", "xyzz", "aaaaa", "abc", "aaabc ab"]

@@ -11,18 +11,15 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from venuelens.llm.batches import map_slices, text_bytes
 from venuelens.llm.corpus import with_fields
+from venuelens.llm.pre_tokens import SPLIT_PATTERN, splitter
 from venuelens.llm.sentencepiece_model import from_piece, read_ranks, serialize_model, to_piece
 
-# The customary split into pre-tokens: contractions, words, numbers, symbols and white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 # A task forgets the pre-tokens it has encoded once they take about this much memory.
 _CACHE_BYTES = 64 << 20
 _BYTES_PER_ENTRY = 150
@@ -67,7 +64,7 @@ class _Codec:
     """A tokenizer as loaded by one task, with the packed ids of the pre-tokens met so far."""
 
     def __init__(self, tokenizer: Tokenizer):
-        self._split = regex.compile(tokenizer.pattern).findall
+        self._split = splitter(tokenizer.pattern)
         self._model = SentencePieceProcessor(model_proto=tokenizer.model)
         pieces = self._model.id_to_piece(list(range(len(self._model))))
         tokens = [None if piece.startswith("<") else from_piece(piece) for piece in pieces]
@@ -77,7 +74,7 @@ class _Codec:
         self._cached_bytes = 0
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        split = [self._split(text.decode(errors="replace")) for text in texts.to_pylist()]
+        split = [self._split(text) for text in texts.to_pylist()]
         self._learn(set(chain.from_iterable(split)))
         packed = [b"".join(map(self._cache.__getitem__, pre_tokens)) for pre_tokens in split]
         offsets = np.cumsum([0, *map(len, packed)]) // 4
