@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuelens.llm.corpus import DOCUMENT_KEY, keyed, text_or_empty
-from venuelens.operators.skew import lookup
+from venuelens.operators.skew import lookup, possible_matches
 from venuelens.sources.scratch import discard, materialize, materialize_for_join
 
 # A word is a run of ASCII letters, digits and any characters beyond ASCII. Java looks single
@@ -60,7 +60,7 @@ class PhraseIndex:
         shifts = F.explode(F.lit(list(range(-slop, slop + 1)))).alias("shift")
         seeds = materialize_for_join(self._rarest_pairs(phrases), "phrase-seeds")
         starts = materialize(self._possible_starts(seeds, shifts), "phrase-starts")
-        documents = materialize_for_join(starts.select(*DOCUMENT_KEY).distinct(), "suspects")
+        of_suspects = possible_matches(self.postings, starts.select(*DOCUMENT_KEY))
         occurrence = [*DOCUMENT_KEY, "phrase_id", "start", "length"]
         expected = (
             starts.withColumn("length", F.size("words"))
@@ -68,7 +68,7 @@ class PhraseIndex:
             .select("*", shifts)
             .withColumn("position", F.expr("start + offset + shift"))
         )
-        found = _having(expected, _having(self.postings, documents), "position", "term")
+        found = _having(expected, of_suspects, "position", "term")
         in_place = F.when(F.col("shift") == 0, F.col("offset"))
         matches = found.groupBy(*occurrence).agg(
             F.sort_array(F.collect_set("position")).alias("positions"),
@@ -77,7 +77,7 @@ class PhraseIndex:
         )
         whole = matches.where("n_found = length AND size(positions) >= length")
         whole = materialize(whole.drop("start", "length", "n_found"), "phrase-matches")
-        discard(seeds, starts, documents)
+        discard(seeds, starts)
         return whole
 
     def _rarest_pairs(self, phrases: DataFrame) -> DataFrame:
