@@ -7,16 +7,31 @@ text. Rows that agree in both are the same document and get the same result.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from venuelens.limits import SMALL_INPUT_BYTES, input_bytes
 from venuelens.sources.tables import table_path
 
 DOCUMENT_KEY = ("doc_id", "text_hash")
 
+_SMALLEST_TASK_BYTES = 1 << 20
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table of the data folder with whatever columns it has."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like ``read_corpus_table``, and spread a small table that has too few files for the cores.
+
+    Text costs far more to process than to move, and a small file is often a single row group.
+    """
+    table = read_corpus_table(spark, data_dir, name)
+    n_bytes = input_bytes(table)
+    n_tasks = min(spark.sparkContext.defaultParallelism, n_bytes // _SMALLEST_TASK_BYTES)
+    is_cramped = n_bytes <= SMALL_INPUT_BYTES.of(spark) and 2 * len(table.inputFiles()) < n_tasks
+    return table.repartition(n_tasks) if is_cramped else table
+
+
 def text_or_empty(column: str = "text") -> Column:
     """A text column in which null reads as the empty text."""
     return F.coalesce(F.col(column).cast("string"), F.lit(""))

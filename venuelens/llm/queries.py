@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from venuelens.llm.boosted_trees import Forest
 from venuelens.llm.byte_bpe import Tokenizer, round_trip
-from venuelens.llm.corpus import id_fold, read_corpus_table
+from venuelens.llm.corpus import id_fold, read_corpus_table, read_texts
 from venuelens.llm.decontamination import contamination_report
 from venuelens.llm.embedding_dedup import group_embeddings
 from venuelens.llm.language_model import score_documents
@@ -61,7 +61,7 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the article from each web page."""
-    pages = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    pages = extract_main_text(read_texts(spark, data_dir, "pages"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
@@ -186,7 +186,7 @@ def personal_data_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return read_texts(spark, data_dir, "documents").select("doc_id", "text")
 
 
 def _is_held_out_label() -> Column:
