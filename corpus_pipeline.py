@@ -8,7 +8,7 @@ empty texts, to null and repeated ids and to repeated rows; an empty table passe
 from pyspark.sql import DataFrame, SparkSession
 
 from venuelens.llm.byte_bpe import round_trip
-from venuelens.llm.corpus import read_corpus_table
+from venuelens.llm.corpus import read_corpus_table, read_texts
 from venuelens.llm.decontamination import drop_contaminated
 from venuelens.llm.quality import keep_good_documents
 from venuelens.llm.queries import (
@@ -60,7 +60,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each reads the table of the one before."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs = read_texts(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs, spent = materialize(stage(spark, docs, sf_dir), name), docs
         discard(spent)
