@@ -6,10 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuelens.functions.lists import friend_list
+from venuelens.limits import ROWS_PER_TASK
 from venuelens.operators.numbering import with_surrogate_ids
 from venuelens.operators.skew import Salting, lookup
 from venuelens.sources.scratch import materialize
 
+# Enough sampled entries of a hub to know its size within a few percent.
+_SAMPLED_PER_HUB = 1_000
+
 
 @dataclass(frozen=True)
 class FriendGraph:
@@ -30,7 +34,8 @@ class FriendGraph:
         # Listers are numbered before their lists are expanded, so only one join sees every entry.
         listers = lookup(profiles.select("user_id", "friends"), numbers, "user_id")
         entries = listers.select("id", F.explode(friend_list())).toDF("src", "dst_id")
-        salting = Salting.measure(listed_friends(profiles), "dst_id", dimension=numbers)
+        sizes = _times_listed(profiles)
+        salting = Salting.measure(entries, "dst_id", dimension=numbers, sizes=sizes)
         edges = salting.join(entries, numbers.toDF("dst_id", "dst")).select("src", "dst")
         return cls(vertices, materialize(edges, "edges"))
 
@@ -51,6 +56,13 @@ def listed_friends(profiles: DataFrame) -> DataFrame:
     return profiles.select("user_id", F.explode(friend_list())).toDF("src_id", "dst_id")
 
 
+def _times_listed(profiles: DataFrame) -> DataFrame:
+    """About how often each hub is listed, from few lists. It only decides how a join is salted."""
+    fraction = min(1.0, _SAMPLED_PER_HUB / ROWS_PER_TASK.of(profiles.sparkSession))
+    sampled = listed_friends(profiles.sample(fraction, seed=0))
+    return sampled.groupBy("dst_id").agg(F.count("*") / fraction)
+
+
 def resolve_friends(profiles: DataFrame, vertices: DataFrame) -> DataFrame:
     """The entries that name a vertex, with that vertex's fans as ``dst_fans``."""
     listed = vertices.select("user_id", "fans").toDF("dst_id", "dst_fans")

@@ -36,10 +36,16 @@ def report_factorization(
     """
     require_unused(spark, output_path)
     ratings = usable_ratings(read_entity(spark, input_path, "reviews"))
-    cells = materialize(mean_ratings(keyed_sample(ratings, "review_id", fraction)), "cells")
-    train, test = split_cells(cells)
-    model = truncated_svd(train if hold_out else cells, rank).model()
-    figures = prediction_error(model.predict(test, unknown=0.0), "rating").select(
+    cells = mean_ratings(keyed_sample(ratings, "review_id", fraction))
+    if hold_out:
+        cells = materialize(cells, "cells")
+        train, test = split_cells(cells)
+        svd = truncated_svd(train, rank)
+    else:
+        svd = truncated_svd(cells, rank)
+        cells = svd.cells
+        _, test = split_cells(cells)
+    figures = prediction_error(svd.model().predict(test, unknown=0.0), "rating").select(
         cells.agg(F.count_distinct("user_id")).scalar().alias("n_users"),
         cells.agg(F.count_distinct("business_id")).scalar().alias("n_businesses"),
         F.col("n_scored").alias("n_test"),

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
 from venuelens.operators.feed import accepted, judge_lines, rejected, valid_reviews
-from venuelens.operators.versions import as_versions, superseding
+from venuelens.operators.versions import as_versions, distinct_reviews, superseding
 from venuelens.session import cached
 from venuelens.sources.json_lines import read_entity
 from venuelens.sources.schemas import SCHEMAS, extended
 from venuelens.sources.stored import StoredTable
-from venuelens.sources.tables import require_unused, write_table
+from venuelens.sources.tables import is_parquet, require_unused, write_table
 
 
 def validate_feed(spark: SparkSession, feed_path: str, output_path: str) -> DataFrame:
@@ -37,7 +37,9 @@ def merge_feed(
     """
     table = review_table(spark, table_path)
     if not table.exists():
-        reviews = read_entity(spark, reviews_path, "reviews").distinct()
+        reviews = read_entity(spark, reviews_path, "reviews")
+        # Finding the repeated ids first would parse JSON three times, to save a single shuffle.
+        reviews = distinct_reviews(reviews) if is_parquet(reviews_path) else reviews.distinct()
         table.replace(as_versions(reviews).withColumn("outcome", F.lit("kept")))
     stored = table.read().select("review_id", "date", "line_id", "outcome")
     winners = superseding(valid_reviews(read_entity(spark, feed_path, "review_feed")), stored)

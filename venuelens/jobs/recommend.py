@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from venuelens.models.least_squares import AlsSettings
 from venuelens.operators.ranking import LONG_LIST, SHORT_LIST, pack_lists
 from venuelens.operators.ratings import of_users, usable_ratings
 from venuelens.operators.sampling import DEFAULT_SEED, random_sample, with_subset
+from venuelens.session import map_concurrently
 from venuelens.sources.json_lines import read_entity
 from venuelens.sources.scratch import materialize
 from venuelens.sources.tables import require_unused, small_table, write_table
@@ -45,11 +47,15 @@ def deliver_recommendations(
     model = fit_als(ratings.where("subset = 'train'"), AlsSettings(seed=seed))
 
     error = prediction_error(model.predict(ratings.where("subset = 'test'")), "stars")
-    everyone = materialize(model.recommend(LONG_LIST), "lists")
+    searches = (
+        lambda: materialize(model.recommend(LONG_LIST), "lists"),
+        lambda: model.audiences(SHORT_LIST, businesses=of_users(ratings, user_ids)),
+    )
+    everyone, audiences = map_concurrently(spark, call, searches)
     sections = {
         "all_users": everyone,
         "requested": of_users(everyone.where(F.col("rank") <= SHORT_LIST), user_ids),
-        "audience": model.audiences(SHORT_LIST, businesses=of_users(ratings, user_ids)),
+        "audience": audiences,
         "rmse": error.selectExpr("'test'", "1", "string(NULL)", "rmse"),
     }
     labeled = [
