@@ -6,10 +6,10 @@ import numpy as np
 import pytest
 
 from tests.llm.support import corpus_sql, smallest_reachable, unordered
-from venuelens.llm import queries
+from venuelens.llm import embedding_dedup, queries
 from venuelens.llm.embedding_dedup import group_embeddings
 from venuelens.llm.proximity_graph import build_graph, medoid, range_search
-from venuelens.llm.vector_links import GraphOptions
+from venuelens.llm.vector_links import GraphOptions, graph_links
 from venuelens.sources.tables import small_table
 
 SMALL_SHARDS = GraphOptions(shard_rows=200)
@@ -46,7 +46,10 @@ def compared(spark, vectors: np.ndarray, **options) -> tuple[float, float]:
     assert ((n_links > 0) == (np.bincount(firsts)[firsts] > 1)).all()
     has_links = linked.sum(axis=1) > 1
     by_vector = np.mean(n_links[has_links] / (linked.sum(axis=1) - 1)[has_links])
-    return groups.recall, min(by_vector, n_links.sum() / (linked.sum() - len(ids)))
+    sizes = np.maximum(np.bincount(firsts)[firsts], linked.sum(axis=1))[has_links]
+    found = n_links[has_links] / (linked.sum(axis=1) - 1)[has_links]
+    by_group = np.average(found, weights=1 / sizes)
+    return groups.recall, min(by_vector, by_group, n_links.sum() / (linked.sum() - len(ids)))
 
 
 def test_pairs_chains_and_groups_larger_than_a_shard(spark):
@@ -73,6 +76,29 @@ def test_the_search_widens_until_the_audit_is_satisfied(spark):
     assert compared(spark, vectors, options=narrow)[1] >= 0.95
 
 
+@pytest.mark.parametrize("n_hot", [0, 1_500], ids=["rare pairs", "beside a hot group"])
+def test_the_audit_notices_a_few_missed_pairs(spark, n_hot):
+    base = scattered(0, 600)
+    vectors = [turned(base[:12], 0.901, 1), base, turned(base[[-1] * n_hot], 0.999, 2)]
+    table = embeddings(spark, enumerate(np.vstack(vectors).tolist()))
+    narrow = replace(SMALL_SHARDS, overlap=1, probes=1)
+    groups = group_embeddings(table, audit_rows=10, options=narrow)
+    pairs = groups.rows.where("vec_id < 24").orderBy("vec_id").collect()
+    assert ([row.component_id for row in pairs], groups.recall) == ([*range(12)] * 2, 1)
+
+
+def test_more_cells_get_more_probes(spark, monkeypatch):
+    def recorded(points, min_cosine, options):
+        probes.append(options.probes)
+        return graph_links(points, min_cosine, options)
+
+    probes = []
+    monkeypatch.setattr(embedding_dedup, "graph_links", recorded)
+    table = embeddings(spark, enumerate(scattered(0, 2_000).tolist()))
+    assert group_embeddings(table, options=SMALL_SHARDS).recall == 1
+    assert probes == [5]
+
+
 def test_cells_are_found_in_several_levels(spark):
     vectors = np.vstack([scattered(0, 400), turned(scattered(0, 400), 0.93, 1)])
     assert compared(spark, vectors, min_recall=0, options=replace(SMALL_SHARDS, fan_out=3))[1] > 0.9

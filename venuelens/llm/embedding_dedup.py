@@ -7,11 +7,11 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from venuelens.limits import BROADCAST_BYTES
 from venuelens.llm.components import with_components
-from venuelens.llm.corpus import bounded_sample
 from venuelens.llm.proximity_graph import row_chunks
 from venuelens.llm.vector_cells import unit_vectors, with_cells
 from venuelens.llm.vector_links import GraphOptions, graph_links
@@ -28,6 +28,13 @@ _CONTENT = ["draw", "check"]
 _IS_USABLE = """exists(vector, x -> x != 0)
     AND forall(vector, x -> x IS NOT NULL AND abs(x) < double('Infinity'))"""
 
+# The audit grows until its linked vectors, each counted as its share of its group, add up to this
+# many groups. That takes at least 1,000 vectors, and a large group gives at most one of the 500.
+_AUDITED_GROUPS = 500
+
+# Up to this many cells the given probes are used as they are.
+_FEW_CELLS = 16
+
 
 @dataclass(frozen=True)
 class VectorGroups:
@@ -46,9 +53,11 @@ def group_embeddings(
 ) -> VectorGroups:
     """Link the vectors whose cosine, in double precision, is at least ``min_cosine``.
 
-    Every vector is indexed and searched for, and every link is verified. Up to ``audit_rows``
-    vectors are also compared with all others. While they show less than ``min_recall``, the search
-    is repeated with twice the probes and beam.
+    Every vector is indexed and searched for, with probes that grow with the number of cells, and
+    every link is verified. An audit compares blocks of about ``audit_rows`` vectors with all others
+    until it holds enough linked groups, or every vector: the rarer the links, the more it costs.
+    While it shows less than ``min_recall`` by link, by vector or by group, the search is repeated
+    with twice the probes and beam.
 
     Each row has its ``vec_id``, ``n_links`` to other rows, ``component_id``, the smallest id that
     links lead to, and whether it is ``kept`` for being that id. Null, empty and zero vectors and
@@ -64,26 +73,30 @@ def group_embeddings(
     distinct = rows.where(_IS_USABLE).groupBy(*_CONTENT, "vector")
     distinct = distinct.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
     distinct = distinct.withColumn("node", F.monotonically_increasing_id())
-    distinct, size = materialize_measured(distinct, "distinct-vectors")
+    distinct, size = materialize_measured(
+        distinct, "distinct-vectors", n_numbers=F.sum(F.size("vector"))
+    )
     # Cells are aimed at half a shard, so that few of them need to be split.
     n_points, cell_rows = size["n_rows"], options.shard_rows / options.overlap / 2
-    audited = materialize(_exact_link_counts(distinct, n_points, audit_rows, min_cosine), "audit")
+    options = replace(options, probes=_scaled_probes(options.probes, n_points / cell_rows))
+    audit = _Audit(distinct, n_points, size["n_numbers"] or 0, audit_rows, min_cosine)
 
     while True:
         n_cells = max(options.probes, options.overlap)
         points = with_cells(distinct, n_points, cell_rows, options.fan_out, n_cells, min_cosine)
         links = _core_links(points).unionByName(graph_links(points, min_cosine, options))
-        counts = materialize(links.groupBy("node").agg(F.sum("n_links").alias("n_links")), "counts")
-        recall = _recall(audited, counts)
+        counts = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+        links = links.where("node != other").drop("n_links")
+        nodes = with_components(distinct.drop("vector"), links)
+        nodes = materialize(nodes.join(counts, "node", "left"), "vector-groups")
+        recall = audit.recall(nodes)
         is_exhaustive = n_cells * cell_rows >= 2 * n_points and options.beam >= options.shard_rows
         if recall >= min_recall or is_exhaustive:
             break
-        discard(points, counts)
+        discard(points, nodes)
         options = replace(options, probes=2 * n_cells, beam=2 * options.beam)
 
-    nodes = with_components(distinct.drop("vector"), links.where("node != other").drop("n_links"))
-    nodes = materialize(nodes.join(counts, "node", "left"), "vector-groups")
-    discard(distinct, audited, points, counts)
+    discard(distinct, audit.linked, points)
     keys = rows.selectExpr("vec_id", f"IF({_IS_USABLE}, draw, NULL) AS draw", "check")
     grouped = lookup(keys, nodes, _CONTENT, "left").selectExpr(
         "vec_id",
@@ -102,12 +115,62 @@ def _core_links(points: DataFrame) -> DataFrame:
     return members.selectExpr("node", "size - copies AS n_links", "other")
 
 
-def _exact_link_counts(
-    points: DataFrame, n_points: int, audit_rows: int, min_cosine: float
-) -> DataFrame:
-    """The true number of links of a bounded sample, from comparing it with every vector."""
-    sample = bounded_sample(points, F.col("check"), n_points, audit_rows).select("node", "vector")
-    shared = points.sparkSession.sparkContext.broadcast(dict(_by_length(sample.toArrow())))
+def _scaled_probes(probes: int, n_cells: float) -> int:
+    """Finer cells part more close pairs, so the probes grow with the logarithm of their number."""
+    return math.ceil(probes * math.log(max(n_cells, _FEW_CELLS), _FEW_CELLS))
+
+
+class _Audit:
+    """The true links of as many random blocks of the vectors as it takes to judge a search."""
+
+    def __init__(
+        self, points: DataFrame, n_points: int, n_numbers: int, block_rows: int, min_cosine: float
+    ):
+        self._points, self._min_cosine = points, min_cosine
+        self._n_blocks, self._n_done = max(1, math.ceil(n_points / block_rows)), 1
+        share = BROADCAST_BYTES.of(points.sparkSession) / max(1, 8 * (n_numbers + n_points))
+        self._blocks_at_once = max(1, int(share * self._n_blocks))
+        self.linked = self._compare(0, 1)
+
+    def recall(self, nodes: DataFrame) -> float:
+        """The recall of a search, given the ``n_links`` and ``first_node`` that it found."""
+        sizes = nodes.groupBy("first_node").agg(F.count("*").alias("n_members"))
+        sizes = materialize(sizes.where("n_members > 1"), "group-sizes")
+        measured = self._measure(nodes, sizes)
+        while measured.n_groups < _AUDITED_GROUPS and self._n_done < self._n_blocks:
+            self._enlarge()
+            measured = self._measure(nodes, sizes)
+        discard(sizes)
+        # An audit that ends without a link has covered every vector, so there was none to miss.
+        return measured.recall if measured.n_groups else 1.0
+
+    def _measure(self, nodes: DataFrame, sizes: DataFrame) -> Row:
+        """The lowest of the recall by link, by vector and by group, and the groups it rests on."""
+        compared = lookup(self.linked.join(nodes, "node"), sizes, "first_node", "left")
+        # A group that the search broke up holds at least a vector and its true neighbours.
+        compared = compared.withColumn("share", F.expr("1 / greatest(n_members, n_near + 1)"))
+        by_link, by_vector = "sum(n_links) / sum(n_true)", "avg(n_links / n_true)"
+        by_group = "sum(n_links / n_true * share) / sum(share)"
+        lowest = f"least({by_link}, {by_vector}, {by_group}) AS recall"
+        n_groups = "coalesce(sum(share), 0) AS n_groups"
+        return compared.fillna({"n_links": 0}).selectExpr(lowest, n_groups).first()
+
+    def _enlarge(self) -> None:
+        """Double the audit, as far as one broadcast allows."""
+        end = min(2 * self._n_done, self._n_done + self._blocks_at_once, self._n_blocks)
+        earlier, added = self.linked, self._compare(self._n_done, end)
+        self.linked, self._n_done = materialize(earlier.union(added), "audit"), end
+        discard(earlier, added)
+
+    def _compare(self, start: int, end: int) -> DataFrame:
+        is_drawn = F.pmod("check", F.lit(self._n_blocks)).between(start, end - 1)
+        return _exact_link_counts(self._points.where(is_drawn), self._points, self._min_cosine)
+
+
+def _exact_link_counts(sample: DataFrame, points: DataFrame, min_cosine: float) -> DataFrame:
+    """Store how many rows (``n_true``) and points (``n_near``) each sampled point links with."""
+    by_length = dict(_by_length(sample.select("node", "vector").toArrow()))
+    shared = points.sparkSession.sparkContext.broadcast(by_length)
 
     def count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for length, (rows, vectors) in (part for batch in batches for part in _by_length(batch)):
@@ -116,14 +179,21 @@ def _exact_link_counts(
             sampled, queries = shared.value[length]
             for own in row_chunks(len(queries)):
                 nodes = sampled["node"].to_numpy()[own]
-                is_other = nodes[:, None] != rows["node"].to_numpy()
-                asker, other = np.nonzero(is_other & (queries[own] @ vectors.T >= min_cosine))
+                close = np.flatnonzero(queries[own] @ vectors.T >= min_cosine)
+                asker, other = np.divmod(close, len(vectors))
+                is_other = nodes[asker] != rows["node"].to_numpy()[other]
+                asker, other = asker[is_other], other[is_other]
                 n_true = np.bincount(asker, rows["copies"].to_numpy()[other], len(own)).astype(int)
-                yield pa.record_batch({"node": nodes, "n_true": n_true}).filter(n_true > 0)
+                n_near = np.bincount(asker, minlength=len(own))
+                found = pa.record_batch({"node": nodes, "n_true": n_true, "n_near": n_near})
+                yield found.filter(n_true > 0)
 
     counts = points.select("node", "copies", "vector")
-    counts = counts.mapInArrow(count_links, "node long, n_true long")
-    return counts.groupBy("node").agg(F.sum("n_true").alias("n_true"))
+    counts = counts.mapInArrow(count_links, "node long, n_true long, n_near long")
+    sums = (F.sum(name).alias(name) for name in ("n_true", "n_near"))
+    counts = materialize(counts.groupBy("node").agg(*sums), "audit")
+    shared.destroy()
+    return counts
 
 
 def _by_length(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[int, tuple]]:
@@ -132,10 +202,3 @@ def _by_length(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[int, tuple]]:
     for length in np.unique(lengths).tolist():
         own = rows.filter(lengths == length)
         yield length, (own.drop_columns("vector"), unit_vectors(own["vector"]))
-
-
-def _recall(audited: DataFrame, counts: DataFrame) -> float:
-    """The lower of the recall by link and by vector, so that one large group cannot hide misses."""
-    compared = audited.join(counts, "node", "left").fillna({"n_links": 0})
-    lower = "least(sum(n_links) / sum(n_true), avg(n_links / n_true), 1D)"
-    return compared.selectExpr(lower).first()[0]

@@ -39,7 +39,8 @@ class GraphOptions:
     A vector is stored in ``overlap`` cells and searches ``probes`` cells with a ``beam`` of that
     many points. A shard holds about ``shard_rows`` vectors at most, each with up to ``degree``
     edges, pruned with the factor ``alpha``. Cells are found by splitting at most ``fan_out`` ways
-    at a time, on a sample of about 64 vectors for each new cell.
+    at a time, on a sample of about 64 vectors for each new cell. The ``probes`` are meant for up
+    to 16 cells; ``group_embeddings`` adds as many again for each factor of 16 beyond that.
     """
 
     overlap: int = 3
