@@ -61,6 +61,23 @@ def test_the_article_is_found_in_every_layout(spark):
     assert actual == dict.fromkeys(LAYOUTS, ARTICLE)
 
 
+def test_text_runs_on_through_unlike_boxes_until_it_dives(spark):
+    lead = [prose(4, 40), prose(5, 40)]
+    box, text = "<div class=intro><p>{}<p>{}</div>".format(*lead), f"<div class=text>{BODY}</div>"
+    title, body = "<h1>Title</h1>", ARTICLE.split("\n")[1:]
+    cases = {
+        f"<main>{title}{box}{text}</main>": [*lead, *body],
+        f"{title}<section>{box}</section><div>Photo</div>{text}": [*lead, "Photo", *body],
+        f"<main>{title}{box}<article>{BODY}</article></main>": [*lead, *body],
+        f"{title}{text}{box}<div class=more>{NOISE}</div>": [*body, *lead, NOISE],
+        f"{title}{text}{box}{text}": [*body, *lead, *body],
+        f"{title}{text}{LINKS}{box}": body,
+        f"{box}<div>{STORY}</div>": body,
+        f"<main>{title}{text}</main>{box}": body,
+    }
+    assert extracted(spark, [*cases]) == ["\n".join(["Title", *own]) for own in cases.values()]
+
+
 def test_references_and_white_space(spark):
     page = "<p> a&amp;b &lt;p&gt;\n\t&#233;&#x4E2D;&nbsp;"
     page += " un<b>bro</b>ken <a>link</a> 1 < 2 &amp;lt;"

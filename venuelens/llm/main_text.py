@@ -4,9 +4,11 @@ Once the markup is stripped, a page is a column of lines: long ones in the artic
 where links and layout were. Summed over a sliding window, the lengths surge where running text
 begins and dive to zero where it ends. The article lies between the surge and the dive of the
 largest such stretch, and of the stretches that continue it past a table, picture or advert.
+Stretches are weighed box by box, but text that surges in the next box with no dive between joins.
 """
 
 from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -40,10 +42,13 @@ def extract_main_text(pages: DataFrame, window: int = 3, surge: int = 80) -> Dat
 
 
 class _Stretch:
-    """The lines between a rise of the window sums from zero and their next dive to zero."""
+    """The lines between a rise of the window sums from zero and their next dive to zero.
 
-    def __init__(self, lines: list[Line], peak: int):
-        self.lines, self.peak = lines, peak
+    Stretches that only a change of box parts, and no dive of the text itself, share their ``run``.
+    """
+
+    def __init__(self, lines: list[Line], peak: int, run: int):
+        self.lines, self.peak, self.run = lines, peak, run
         self.container = lines[0].container
         self.has_headline = any(line.is_headline for line in lines)
         marks = self.has_headline + (self.container.article is not None)
@@ -69,8 +74,14 @@ def _stretches(lines: list[Line | None], window: int) -> list[_Stretch]:
     lengths = [line.length if line else 0 for line in lines]
     sums = np.convolve([*lengths, 0], np.ones(window, int))
     rises, dives = np.flatnonzero(np.diff(sums > 0, prepend=False)).reshape(-1, 2).T
+    runs, run, n_blank = [], 0, 0
+    for line in lines:
+        if line:
+            n_blank = 0 if line.length else n_blank + 1
+            run += n_blank == window
+        runs.append(run)
     return [
-        _Stretch(lines[rise : dive - window + 1], sums[rise:dive].max())
+        _Stretch(lines[rise : dive - window + 1], sums[rise:dive].max(), runs[rise])
         for rise, dive in zip(rises, dives)
     ]
 
@@ -88,7 +99,8 @@ def _article(lines: list[Line | None], window: int, surge: int) -> list[Line]:
         return bool(stretch.peak >= surge or stretch is main or is_marked)
 
     surging = [number for number, stretch in enumerate(related) if surges(stretch)]
-    kept = related[surging[0] : surging[-1] + 1]
+    frame = _frame(main.container, headed)
+    kept = _with_adjacent(stretches, set(related[surging[0] : surging[-1] + 1]), frame, surge)
     if not any(stretch.has_headline for stretch in kept):
         # The headline may stand in a box of its own, with at most a byline after it.
         before = stretches[: stretches.index(kept[0])][-2:]
@@ -96,6 +108,53 @@ def _article(lines: list[Line | None], window: int, surge: int) -> list[Line]:
     return [line for stretch in kept for line in stretch.lines]
 
 
+def _with_adjacent(
+    stretches: list[_Stretch], kept: set[_Stretch], frame: Element, surge: int
+) -> list[_Stretch]:
+    """The kept stretches and those that surge before or after them, whatever their boxes."""
+
+    def surges(stretch: _Stretch, height: int) -> bool:
+        is_inside = frame.holds(stretch.container) and stretch.container.article is frame.article
+        return is_inside and stretch.peak >= height
+
+    def precedes(edge: _Stretch, stretch: _Stretch) -> bool:
+        return not edge.has_headline and surges(stretch, surge)
+
+    def follows(edge: _Stretch, stretch: _Stretch) -> bool:
+        # A box that ends on a short line may end the text, so a brief note does not take it up.
+        return surges(stretch, surge if edge.lines[-1].length >= surge else 2 * surge)
+
+    before = set(_running_on(reversed(stretches), kept, precedes))
+    joined = kept.union(before, _running_on(stretches, kept, follows))
+    return [stretch for stretch in stretches if stretch in joined]
+
+
+def _running_on(
+    stretches: Iterable[_Stretch], kept: set[_Stretch], joins: Callable[[_Stretch, _Stretch], bool]
+) -> Iterator[_Stretch]:
+    """From each kept stretch on, all up to the last one that joins before the text dives."""
+    edge, passed = None, []
+    for stretch in stretches:
+        if stretch in kept:
+            edge, passed = stretch, []
+        elif edge and edge.run == stretch.run:
+            passed.append(stretch)
+            if joins(edge, stretch):
+                yield from passed
+                edge, passed = stretch, []
+
+
+def _frame(container: Element, headed: set[Element]) -> Element:
+    """The ``article`` or ``main`` around a box, preferably with the headline, or else the page."""
+    frames = {}
+    while container.parent:
+        if container.tag in ("article", "main"):
+            frames.setdefault(container.tag, container)
+        container = container.parent
+    with_headline = [frame for frame in frames.values() if any(map(frame.holds, headed))]
+    return [*with_headline, *frames.values(), container][0]
+
+
 def _continues(container: Element, main: Element, headed: set[Element]) -> bool:
     """Whether a part of the layout belongs to the same article as the main one."""
     is_under_headline = main.parent in headed and main.parent.tag not in ("", "body")
