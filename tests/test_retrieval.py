@@ -102,6 +102,25 @@ def test_subjects_travel_in_packs_and_score_few_pairs(spark, work):
     assert n_joined < len(subjects) / 2 and n_scored < 0.2 * len(subjects) * len(targets)
 
 
+@pytest.mark.parametrize("n_shelves", [1, 4])
+def test_a_subject_travels_once_per_shelf_and_one_list_returns(spark, monkeypatch, n_shelves):
+    score, traffic = best._scored, []
+
+    def watched(met, *options):
+        found = score(met, *options)
+        traffic.extend([met.selectExpr("sum(array_size(travelers))").first()[0], found.count()])
+        return found
+
+    monkeypatch.setattr(best, "_scored", watched)
+    draw = np.random.default_rng(0)
+    subjects, targets = draw.normal(size=(100, 32)), draw.normal(size=(4_000, 32))
+    with settings(spark, {ROWS_PER_TASK.setting: len(targets) // n_shelves}):
+        actual = rows(best_targets(frame(spark, subjects), frame(spark, targets), k=5))
+    assert_close(actual, brute_force.best_targets(by_id(subjects), by_id(targets), 5))
+    n_sent, n_returned = traffic
+    assert n_sent <= n_shelves * len(subjects) and n_returned <= 5 * n_sent
+
+
 def test_a_large_group_is_pruned_too(spark, work):
     subjects, targets = (
         frame(spark, vectors).selectExpr("IF(id < 20, 'rare', 'common')", "*")

@@ -2,11 +2,15 @@
 
 Subjects travel in packs of a few thousand. A pack first meets the directory of its group's cells,
 whose leaders give each subject a floor for its list. It is then split among the cells whose bound
-reaches that floor, and joined with their blocks. There is one plan for every size. Where the
-vectors let no cell be ruled out, exact search does score all pairs, though block by block.
+reaches that floor. It travels once to each shelf that holds any of those cells, and one list per
+subject comes back. There is one plan for every size. Where the vectors let no cell be ruled out,
+exact search does score all pairs, though block by block.
 """
 
+import math
 from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +20,11 @@ from pyspark.sql import functions as F
 from venuelens.functions.vectors import to_matrix
 from venuelens.limits import shuffle_width
 from venuelens.operators.ranking import falling, top_per_group
-from venuelens.retrieval.blocks import best_in_block, floors_among
-from venuelens.retrieval.cells import BLOCK_KEY, Cells, example_rows, in_pieces
+from venuelens.operators.skew import lookup
+from venuelens.retrieval.blocks import floors_among
+from venuelens.retrieval.cells import Cells, example_rows, in_pieces, piece_counts
 from venuelens.retrieval.geometry import upper_bounds
+from venuelens.retrieval.shelves import Shelf
 from venuelens.sources.scratch import materialize_for_join, materialize_measured
 from venuelens.sources.tables import small_table
 
@@ -26,6 +32,8 @@ from venuelens.sources.tables import small_table
 _CALIBRATION_SUBJECTS = 256
 _PAIRS_PER_TASK = 5_000_000
 _PAIR = ["subject_id", "target_id"]
+# The packs of a crew share one copy of each shelf, whose blocks have no pack and so come first.
+_MEETING = ["group", "shelf", "crew"]
 
 
 def best_targets(
@@ -53,8 +61,9 @@ def best_within_groups(subjects: DataFrame, targets: DataFrame, k: int) -> DataF
 
 
 def visits(packs: DataFrame, cells: Cells, rounded: bool, n_probes: int | None) -> DataFrame:
-    """One row for each pack and cell, with the ``subjects`` that go there and their ``floors``.
+    """One row for each pack, shelf and cell, with the positions of the ``subjects`` that go there.
 
+    The first row of a pack and shelf carries those ``travelers`` and their ``floors`` for all.
     With ``n_probes``, a subject goes to that many of its most promising cells, or to as many
     more as it takes to fill its list.
     """
@@ -74,17 +83,33 @@ def visits(packs: DataFrame, cells: Cells, rounded: bool, n_probes: int | None)
         return np.array([upper_bounds(places, low, high) >= floors for low, high in boxes]), floors
 
     def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group, pack, directory in _rows(batches, "group", "subjects", "cells"):
-            goes_to, floors = choose(pack.values, directory.values)
-            for cell, goes in zip(directory, goes_to):
-                if goes.any():
-                    keys = [[group], [cell["cell"]], [cell["last_piece"]]]
-                    visitors = pa.ListArray.from_arrays([0, goes.sum()], pack.values.filter(goes))
-                    yield pa.record_batch([*keys, visitors, [floors[goes]]], list(fields))
+        for pack in _rows(batches):
+            subjects, directory = pack["subjects"].values, pack["cells"].values
+            goes_to, floors = choose(subjects, directory)
+            listed = directory.field("shelves")
+            owners = np.repeat(np.arange(len(directory)), listed.value_lengths())
+            is_visited = goes_to.any(axis=1)[owners]
+            owners, shelves = owners[is_visited], listed.flatten().to_numpy()[is_visited]
+            for shelf in np.unique(shelves):
+                visited = owners[shelves == shelf]
+                travels = goes_to[visited].any(axis=0)
+                goes = goes_to[visited][:, travels]
+                ends = np.cumsum([0, *goes.sum(axis=1)])
+                in_first_row = [0] + [travels.sum()] * len(visited)
+                columns = [
+                    *(pa.repeat(pack[name], len(visited)) for name in ("group", "crew", "piece")),
+                    np.full(len(visited), shelf),
+                    directory.field("cell").take(visited),
+                    pa.ListArray.from_arrays(ends, pa.array(goes.nonzero()[1], pa.int16())),
+                    pa.ListArray.from_arrays(in_first_row, subjects.filter(travels)),
+                    pa.ListArray.from_arrays(in_first_row, floors[travels]),
+                ]
+                yield pa.record_batch(columns, list(fields))
 
     types = dict(packs.dtypes)
-    fields = {"group": types["group"], "cell": "bigint", "last_piece": "bigint"}
-    fields |= {"subjects": types["subjects"], "floors": "array<double>"}
+    fields = {"group": types["group"]} | dict.fromkeys(("crew", "pack", "shelf", "cell"), "bigint")
+    fields |= {"subjects": "array<smallint>", "travelers": types["subjects"]}
+    fields |= {"floors": "array<double>"}
     directed = packs.join(materialize_for_join(cells.directories(), "cell-directories"), "group")
     return directed.mapInArrow(route, ", ".join(map(" ".join, fields.items())))
 
@@ -113,14 +138,21 @@ def _search(
     schema = _scored_schema(subjects, targets)
     if not n_subjects or not n_targets:
         return _ranked(small_table(spark, [], schema), k, rounded).drop("cell")
-    cells = Cells.of(targets, n_targets)
+    cells, n_cores = Cells.of(targets, n_targets), spark.sparkContext.defaultParallelism
 
     def lists(asking: DataFrame, n_asking: int, n_probes: int | None) -> DataFrame:
         n_tasks = min(shuffle_width(spark), 1 + n_asking * n_targets // _PAIRS_PER_TASK)
         pack = F.collect_list(F.struct("subject_id", "features", "depth")).alias("subjects")
-        packs = in_pieces(asking, ["group"], "subject_id").repartition(n_tasks, "group", "piece")
-        routed = visits(packs.groupBy("group", "piece").agg(pack), cells, rounded, n_probes)
-        scored = _scored(routed, cells, rounded, schema)
+        counts = piece_counts(asking, ["group"])
+        n_crews = _crew_count(n_asking, n_targets, cells.shelf_size, min(n_tasks, n_cores))
+        crew = F.expr(f"explode(sequence(0L, least(n_pieces, {n_crews}) - 1)) AS crew")
+        packs = in_pieces(asking, counts, ["group"], "subject_id")
+        packs = packs.repartition(n_tasks, "group", "piece").groupBy("group", "piece").agg(pack)
+        packs = packs.withColumn("crew", F.col("piece") % n_crews)
+        routed = visits(packs, cells, rounded, n_probes)
+        n_meetings = n_crews * math.ceil(n_targets / cells.shelf_size)
+        met = _with_shelves(routed, cells, counts.select("group", crew), n_crews, n_meetings)
+        scored = _scored(met, cells, rounded, schema)
         allowed = scored if excluded is None else scored.join(excluded, _PAIR, "left_anti")
         return _ranked(allowed, k, rounded)
 
@@ -131,25 +163,46 @@ def _search(
     return lists(subjects, n_subjects, _probes_for(recall, truth, cells)).drop("cell")
 
 
-def _scored(routed: DataFrame, cells: Cells, rounded: bool, schema: str) -> DataFrame:
-    """Join the visits with the blocks of their cells, and keep each subject's best in each."""
+def _crew_count(n_subjects: int, n_targets: int, shelf_size: int, n_tasks: int) -> int:
+    """Enough crews that none outgrows a shelf, and that ``n_tasks`` all have work."""
+    n_shelves = math.ceil(n_targets / shelf_size)
+    return max(math.ceil(n_subjects / shelf_size), math.ceil(n_tasks / n_shelves))
+
+
+def _with_shelves(
+    routed: DataFrame, cells: Cells, crews: DataFrame, n_crews: int, n_meetings: int
+) -> DataFrame:
+    """For each shelf and crew, the blocks of the shelf and then the visits to it, pack by pack."""
+    blocks = cells.blocks.select("group", "shelf", "cell", "targets", "low", "high")
+    copies = lookup(blocks, materialize_for_join(crews, "crews"), "group")
+    n_tasks = min(n_meetings, shuffle_width(routed.sparkSession))
+    task = F.expr(f"int(pmod(hash(group) + shelf * {n_crews} + crew, {n_tasks}))")
+    met = copies.unionByName(routed, allowMissingColumns=True).repartitionById(n_tasks, task)
+    return met.sortWithinPartitions(*_MEETING, "pack", "cell")
+
+
+def _scored(met: DataFrame, cells: Cells, rounded: bool, schema: str) -> DataFrame:
+    """Each subject's best targets on each shelf that it visits."""
+    frame = cells.frame
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = "group", "cell", "subjects", "floors", "targets"
-        for group, cell, subjects, floors, targets in _rows(batches, *names):
-            floors = floors.values.to_numpy()
-            for best in best_in_block(subjects.values, floors, targets.values, rounded):
-                best = best.append_column("group", pa.repeat(group, len(best)))
-                yield best.append_column("cell", pa.repeat(cell, len(best)))
+        names = *_MEETING, "pack"
+        for (group, *_, pack), rows in groupby(_rows(batches), itemgetter(*names)):
+            rows = list(rows)
+            if not pack.is_valid:
+                shelf = Shelf(rows, frame, rounded)
+                continue
+            stops = ((row["cell"].as_py(), row["subjects"].values.to_numpy()) for row in rows)
+            subjects, floors = rows[0]["travelers"].values, rows[0]["floors"].values.to_numpy()
+            best = shelf.best(subjects, floors, stops)
+            yield best.append_column("group", pa.repeat(group, len(best)))
 
-    to_blocks = routed.withColumn("piece", F.expr("explode(sequence(0L, last_piece))"))
-    blocks = cells.blocks.select(*BLOCK_KEY, "targets")
-    return to_blocks.join(blocks, BLOCK_KEY).mapInArrow(score, schema)
+    return met.mapInArrow(score, schema)
 
 
 def _scored_schema(subjects: DataFrame, targets: DataFrame) -> str:
     types = dict(subjects.dtypes + targets.dtypes) | {"score": "double", "cell": "bigint"}
-    return ", ".join(f"{name} {types[name]}" for name in (*_PAIR, "score", "group", "cell"))
+    return ", ".join(f"{name} {types[name]}" for name in (*_PAIR, "score", "cell", "group"))
 
 
 def _ranked(scored: DataFrame, k: int, rounded: bool) -> DataFrame:
@@ -175,6 +228,7 @@ def _by_promise(queries: np.ndarray, directory: pa.StructArray) -> tuple[np.ndar
     return order, np.argsort(order)
 
 
-def _rows(batches: Iterable[pa.RecordBatch], *names: str) -> Iterator[tuple[pa.Scalar, ...]]:
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, pa.Scalar]]:
     for batch in batches:
-        yield from zip(*(batch[name] for name in names))
+        names = batch.schema.names
+        yield from (dict(zip(names, values)) for values in zip(*batch.columns))

@@ -50,6 +50,11 @@ def best_in_block(
         )
 
 
+def just_below(scores: np.ndarray, rounded: bool) -> np.ndarray:
+    """Floors that everything reaches which could tie with these scores."""
+    return scores - 1e-11 * abs(scores) - (1 / RANKING_SCALE if rounded else 0.0)
+
+
 def _tiles(n_queries: int, n_vectors: int) -> list[np.ndarray]:
     return np.array_split(np.arange(n_queries), 1 + n_queries * n_vectors // _TILE_SCORES)
 
@@ -58,5 +63,4 @@ def _floors(scores: np.ndarray, depths: np.ndarray, rounded: bool) -> np.ndarray
     """Just below each row's ``depth``-th best score, or no limit if the row is shorter."""
     n_scores = scores.shape[1]
     last = np.sort(scores)[np.arange(len(scores)), -np.minimum(depths, n_scores)]
-    lowered = last - 1e-11 * abs(last) - (1 / RANKING_SCALE if rounded else 0.0)
-    return np.where(depths <= n_scores, lowered, -np.inf)
+    return np.where(depths <= n_scores, just_below(last, rounded), -np.inf)

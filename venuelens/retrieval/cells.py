@@ -5,14 +5,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from venuelens.functions.vectors import to_matrix
 from venuelens.limits import ROWS_PER_TASK
 from venuelens.operators.skew import lookup
 from venuelens.retrieval.geometry import Frame, best_cut
-from venuelens.sources.scratch import discard, materialize
+from venuelens.sources.scratch import discard, materialize, materialize_for_join
 
 BLOCK_KEY = ["group", "cell", "piece"]
 
@@ -21,6 +21,8 @@ _MAX_CELLS = 1_024
 _EXAMPLES_PER_CELL = 32
 _LEADERS_PER_CELL = 16
 _PACKED_ROWS = 4_096
+# The vectors of the targets that one task searches take about this much.
+_SHELF_BYTES = 32 << 20
 _OUTLINE = ("low", "high", "center", "leaders")
 
 
@@ -30,10 +32,12 @@ class Cells:
 
     ``blocks`` has one row per ``(group, cell, piece)`` with a bounded array of ``targets`` in id
     order, the box and the mean of their places, and the longest few of them as ``leaders``.
+    Blocks of neighboring cells share a ``shelf`` of about ``shelf_size`` targets.
     """
 
     blocks: DataFrame
     frame: Frame
+    shelf_size: int
 
     @classmethod
     def of(cls, targets: DataFrame, n_targets: int) -> "Cells":
@@ -46,6 +50,8 @@ class Cells:
         examples = to_matrix(sample.toArrow()["features"])
         frame = Frame(examples)
         cuts = _choose_cuts(frame.place_targets(examples), n_cells)
+        limit = ROWS_PER_TASK.of(targets.sparkSession)
+        shelf_size = min(limit, _SHELF_BYTES // max(1, examples[0].nbytes))
 
         def assign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -63,7 +69,7 @@ class Cells:
             places = frame.place_targets(vectors)
             leaders = vectors[np.argsort(-places[:, vectors.shape[1]])[:_LEADERS_PER_CELL]]
             outline = places.min(axis=0), places.max(axis=0), vectors.mean(axis=0), leaders.ravel()
-            columns = {name: block[name][:1] for name in BLOCK_KEY}
+            columns = {name: block[name][:1] for name in (*BLOCK_KEY, "shelf")}
             columns["size"] = [len(block)]
             columns["targets"] = pa.ListArray.from_arrays([0, len(block)], members)
             return pa.table(columns | {name: [values] for name, values in zip(_OUTLINE, outline)})
@@ -71,13 +77,16 @@ class Cells:
         sized = lookup(targets, targets.groupBy("group").count(), "group")
         members = sized.mapInArrow(assign, f"{targets.schema.toDDL()}, cell bigint")
         members, types = materialize(members, "cells"), dict(targets.dtypes)
-        schema = f"""group {types["group"]}, cell bigint, piece bigint, size bigint,
+        schema = f"""group {types["group"]}, cell bigint, piece bigint, shelf bigint, size bigint,
             targets array<struct<target_id: {types["target_id"]}, features: array<double>>>,
             {", ".join(f"{name} array<double>" for name in _OUTLINE)}"""
-        pieces = in_pieces(members, ["group", "cell"], "target_id").groupBy(*BLOCK_KEY)
+        counts = _shelved(piece_counts(members, ["group", "cell"]), cuts)
+        shelf = F.expr(f"(n_before + piece * n_rows DIV n_pieces) DIV {shelf_size} AS shelf")
+        pieces = in_pieces(members, counts, ["group", "cell"], "target_id")
+        pieces = pieces.select(*members.columns, "piece", shelf).groupBy(*BLOCK_KEY)
         blocks = materialize(pieces.applyInArrow(pack, schema), "target-blocks")
         discard(members)
-        return cls(blocks, frame)
+        return cls(blocks, frame, shelf_size)
 
     def directories(self) -> DataFrame:
         """For each group, an array of its ``cells`` with all that routing needs to know of them.
@@ -86,7 +95,7 @@ class Cells:
         """
         cells = self.blocks.groupBy("group", "cell").agg(
             F.sum("size").alias("size"),
-            F.max("piece").alias("last_piece"),
+            F.collect_set("shelf").alias("shelves"),
             _envelope("low", "least"),
             _envelope("high", "greatest"),
             *(F.min_by(name, "piece").alias(name) for name in ("center", "leaders")),
@@ -95,11 +104,16 @@ class Cells:
         return cells.groupBy("group").agg(listed.alias("cells"))
 
 
-def in_pieces(rows: DataFrame, keys: list[str], id_column: str) -> DataFrame:
-    """Add ``piece``, which splits the rows of each key into shares small enough for one array."""
+def piece_counts(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Each key's ``n_rows``, and the ``n_pieces`` that make them small enough for one array."""
     limit = min(_PACKED_ROWS, ROWS_PER_TASK.of(rows.sparkSession))
-    counts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / limit).alias("piece"))
-    return lookup(rows, counts, keys).withColumn("piece", F.pmod(F.xxhash64(id_column), "piece"))
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("n_rows"))
+    return counts.withColumn("n_pieces", F.ceil(F.col("n_rows") / limit))
+
+
+def in_pieces(rows: DataFrame, counts: DataFrame, keys: list[str], id_column: str) -> DataFrame:
+    """Add the ``piece_counts`` of each row's key, and the ``piece`` that the row falls into."""
+    return lookup(rows, counts, keys).withColumn("piece", F.pmod(F.xxhash64(id_column), "n_pieces"))
 
 
 def example_rows(rows: DataFrame, key: str, n_rows: int, size: int) -> DataFrame:
@@ -112,6 +126,16 @@ def _cell_count(n_targets: int | pa.Array) -> np.ndarray:
     return np.minimum(np.ceil(np.sqrt(n_targets) / 2), _MAX_CELLS)
 
 
+def _shelved(counts: DataFrame, cuts: list[tuple[int, int, float]]) -> DataFrame:
+    """Add ``n_before``, the targets ahead of a cell if each follows the one it was cut from."""
+    in_line = [0]
+    for new_cell, (cell, _, _) in enumerate(cuts, start=1):
+        in_line.insert(in_line.index(cell) + 1, new_cell)
+    turn = F.expr(f"array({', '.join(map(str, np.argsort(in_line)))})[cell]")
+    through = F.sum("n_rows").over(Window.partitionBy("group").orderBy(turn))
+    return materialize_for_join(counts.withColumn("n_before", through - F.col("n_rows")), "shelved")
+
+
 def _envelope(vector: str, extreme: str) -> Column:
     """An aggregate: the least or the greatest of each component."""
     step = f"(a, b) -> zip_with(a, b, (x, y) -> {extreme}(x, y))"
