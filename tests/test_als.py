@@ -89,6 +89,20 @@ class TestSmallModels:
             plan = plan_of(training_set.blocks.relay("business", sent, update))
         assert "InMemoryTableScan" in plan and "ENSURE_REQUIREMENTS" not in plan
 
+    def test_a_step_sends_bare_numbers_and_solves_few_ids_at_a_time(self, spark):
+        def finish(sums, _):
+            assert len(sums) <= 5_000
+            return sums
+
+        rated = spark.range(12_000).selectExpr("string(id) user_id", "'b' business_id", "2D stars")
+        update = Update(lambda vectors, _, stars: stars * vectors, finish)
+        with TrainingSet.of(rated) as training_set:
+            blocks = training_set.blocks
+            sent = blocks.send("business", spark.range(1).selectExpr("id", "array(1D, 3D)"), update)
+            replies = blocks.relay("user", sent, update)
+            assert rows(blocks.receive("business", replies, update)) == [(0, [48_000, 144_000])]
+            assert rows(replies.selectExpr("sum(length(vectors))")) == [(12_000 * 2 * 8,)]
+
     @pytest.fixture(scope="class")
     @staticmethod
     def model(spark) -> FactorModel:

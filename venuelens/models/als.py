@@ -18,7 +18,7 @@ from venuelens.operators.dictionaries import IdDictionary, frequency_dictionary
 from venuelens.operators.skew import lookup
 from venuelens.sources.scratch import discard, materialize
 
-# The messages are stored this often, which bounds what the loss of an executor can undo.
+# The vectors are stored this often, which bounds what the loss of an executor can undo.
 _ITERATIONS_PER_CHECKPOINT = 3
 
 
@@ -44,22 +44,23 @@ class TrainingSet:
         """Solve for the businesses and then for the users, ``settings.iterations`` times."""
         blocks, update = self.blocks, Update(settings.terms, settings.solve, settings.implicit)
         start = seeded_vector("user_id", settings.rank, settings.seed)
-        messages = stored = blocks.send(
-            "user", self.dictionary.of("user").select("user_idx", start), update
-        )
-        for done in range(1, settings.iterations):
-            messages = blocks.relay("user", blocks.relay("business", messages, update), update)
-            if done % _ITERATIONS_PER_CHECKPOINT == 0:
-                outdated, stored = stored, materialize(messages, "als-messages")
-                messages = stored
+        messages = blocks.send("user", self.dictionary.of("user").select("user_idx", start), update)
+        businesses = messages
+        for done in range(1, settings.iterations + 1):
+            if done % _ITERATIONS_PER_CHECKPOINT and done < settings.iterations:
+                replies = blocks.relay("business", messages, update)
+            else:
+                outdated, solved = businesses, blocks.receive("business", messages, update)
+                businesses = materialize(solved, "business-factors")
                 discard(outdated)
-        businesses = materialize(blocks.receive("business", messages, update), "business-factors")
-        users = blocks.receive("user", blocks.send("business", businesses, update), update)
+                replies = blocks.send("business", businesses, update)
+            messages = blocks.relay("user", replies, update)
+        users = blocks.receive("user", replies, update)
         vectors = stack_kinds(users, businesses).withColumnRenamed("entity_id", "idx")
         factors = self.dictionary.entries.join(vectors, ["kind", "idx"])
         factors = factors.selectExpr("kind", "entity_id", "idx", "n_rows AS n_ratings", "features")
         factors = materialize(factors, "factors")
-        discard(stored, businesses)
+        discard(businesses)
         return FactorModel(factors, settings.rank)
 
 

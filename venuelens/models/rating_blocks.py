@@ -3,6 +3,7 @@
 Every id has a home block, which holds its ratings. In each step, a block sums a term of the other
 party's vector over the ratings of each of its ids, makes new vectors of the sums, and sends each
 vector once to every block that needs it. That is one shuffle, and the ratings are not part of it.
+Both ends know beforehand which vectors a message holds and in what order, so it is bare numbers.
 
 A *heavy* id has too many ratings for one block. Its sums are made in parts by the blocks of its
 partners, which hold those ratings anyway, and its home block only adds the parts up.
@@ -25,9 +26,10 @@ from venuelens.session import cached
 from venuelens.sources.scratch import materialize
 
 _SMALLEST_BLOCK = 50_000
-_VECTORS = "array<struct<idx: bigint, features: array<double>>>"
+# A step works on this many ids and pairs at a time, however large its block is.
+_IDS_AT_ONCE, _PAIRS_AT_ONCE = 4_096, 32_768
 _MESSAGES = (
-    f"block int, sender int, width int, gram array<double>, vectors {_VECTORS}, parts {_VECTORS}"
+    "block int, sender int, width int, gram binary, vectors binary, heavy binary, parts binary"
 )
 
 
@@ -51,6 +53,28 @@ class _Side(NamedTuple):
     n_blocks: int
 
 
+class _Layout(NamedTuple):
+    """What a block knows before any step. An id's slot is its place among the block's ids.
+
+    The pairs come in order of their ``slots``. ``sources`` tells where each partner's vector lies
+    among the arriving ones. The pairs ``for_heavy`` make parts for their ``heavy_partners``.
+    ``outgoing`` lists the slots to send, and ``ends`` where each receiver's share of them ends.
+    """
+
+    slots: np.ndarray
+    sources: np.ndarray
+    counts: np.ndarray
+    totals: np.ndarray
+    for_heavy: np.ndarray
+    heavy_partners: np.ndarray
+    outgoing: np.ndarray
+    ends: np.ndarray
+
+
+_STORED_AS = dict.fromkeys(_Layout._fields, np.int32) | {"counts": float, "totals": float}
+_BLOCKS = ", ".join(["kind string", "block int", *(f"{name} binary" for name in _STORED_AS)])
+
+
 @dataclass(frozen=True)
 class RatingBlocks:
     """The stored blocks, one row for each, and how both kinds of id are dealt to them."""
@@ -62,11 +86,11 @@ class RatingBlocks:
     def of(cls, ratings: DataFrame, value: str, dictionary: IdDictionary) -> "RatingBlocks":
         """Count each pair's ratings and total their ``value``, given a frequency dictionary."""
         spark = ratings.sparkSession
-        n_heavy = F.count_if(F.col("n_rows") > ROWS_PER_TASK.of(spark))
+        smallest_block = min(_SMALLEST_BLOCK, ROWS_PER_TASK.of(spark))
+        n_heavy = F.count_if(F.col("n_rows") > smallest_block)
         sides = dict.fromkeys(KINDS, _Side(0, 0, 1))
         for row in dictionary.entries.groupBy("kind").agg(F.sum("n_rows"), n_heavy).collect():
-            n_tasks = task_count(spark, row[1], min(_SMALLEST_BLOCK, ROWS_PER_TASK.of(spark)))
-            n_ids = dictionary.sizes[row.kind]
+            n_ids, n_tasks = dictionary.sizes[row.kind], task_count(spark, row[1], smallest_block)
             sides[row.kind] = _Side(n_ids, row[2], min(n_ids, n_tasks))
 
         def home(kind: str) -> Column:
@@ -76,17 +100,22 @@ class RatingBlocks:
             # Ratings that are not held shrink to one row, so that their block still exists.
             return F.struct(*place, own.alias("own"), F.when(is_held, partner).alias("partner"))
 
+        def pack(key: tuple[pa.Scalar, ...], pairs: pa.Table) -> pa.Table:
+            kind = key[0].as_py()
+            layout = _layout_of(pairs, sides[kind], sides[PARTNER[kind]])._asdict()
+            arrays = {name: [layout[name].astype(to).tobytes()] for name, to in _STORED_AS.items()}
+            return pa.table({"kind": [kind], "block": [key[1]], **arrays})
+
         held = dictionary.encode(ratings).select(F.inline(F.array(*map(home, KINDS))), value)
         pairs = held.groupBy("kind", "block", "own", "partner")
         pairs = pairs.agg(F.count("*").alias("n"), F.sum(value).alias("total"))
-        pair = F.when(F.isnotnull("partner"), F.struct("own", "partner", "n", "total"))
-        listed = F.sort_array(F.collect_list(pair)).alias("pairs")
-        return cls(materialize(pairs.groupBy("kind", "block").agg(listed), "rating-blocks"), sides)
+        blocks = _by_block(pairs, sides).groupBy("kind", "block").applyInArrow(pack, _BLOCKS)
+        return cls(materialize(blocks, "rating-blocks"), sides)
 
     @contextmanager
     def placed(self) -> Iterator["RatingBlocks"]:
         """Keep every block cached in a partition of its own. A lost one is read again."""
-        with cached(self._by_block(self.table)) as table:
+        with cached(_by_block(self.table, self.sides)) as table:
             table.count()
             yield RatingBlocks(table, self.sides)
 
@@ -95,15 +124,15 @@ class RatingBlocks:
         vectors = vectors.toDF("idx", "features")
         at_home = vectors.select(_block_of(F.col("idx"), self.sides[kind]), "*")
 
-        def step(block: _Block, own: pa.StructArray) -> pa.RecordBatch:
-            return block.messages(_unpacked(own)[1], update)
+        def step(block: _Block, own: pa.Table) -> pa.Table:
+            return block.messages(to_matrix(own["features"])[np.argsort(own["idx"])], update)
 
         return self._each_block(kind, at_home, step, _MESSAGES)
 
     def relay(self, kind: str, messages: DataFrame, update: Update) -> DataFrame:
         """Update this kind's vectors from the messages, and return the messages in reply."""
 
-        def step(block: _Block, inbox: pa.StructArray) -> pa.RecordBatch:
+        def step(block: _Block, inbox: pa.Table) -> pa.Table:
             return block.messages(block.updated(inbox, update), update)
 
         return self._each_block(kind, messages, step, _MESSAGES)
@@ -111,88 +140,128 @@ class RatingBlocks:
     def receive(self, kind: str, messages: DataFrame, update: Update) -> DataFrame:
         """Update this kind's vectors from the messages, and return them as ``(idx, features)``."""
 
-        def step(block: _Block, inbox: pa.StructArray) -> pa.RecordBatch:
+        def step(block: _Block, inbox: pa.Table) -> pa.Table:
             features = to_vectors(block.updated(inbox, update))
-            return pa.record_batch({"idx": block.ids, "features": features})
+            return pa.table({"idx": block.ids, "features": features})
 
         return self._each_block(kind, messages, step, "idx bigint, features array<double>")
 
-    def _by_block(self, rows: DataFrame) -> DataFrame:
-        return rows.repartitionById(max(side.n_blocks for side in self.sides.values()), "block")
-
     def _each_block(self, kind: str, rows: DataFrame, step: Callable, schema: str) -> DataFrame:
         own, other = self.sides[kind], self.sides[PARTNER[kind]]
 
-        def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for number, pairs, inbox in zip(batch["block"], batch["pairs"], batch["inbox"]):
-                    yield step(_Block(number.as_py(), pairs.values, own, other), inbox.values)
+        def run(stored: pa.Table, inbox: pa.Table) -> pa.Table:
+            arrays = (_numbers(stored[name][0], as_type) for name, as_type in _STORED_AS.items())
+            return step(_Block(stored["block"][0].as_py(), _Layout(*arrays), own, other), inbox)
 
-        inboxes = self._by_block(rows).groupBy("block").agg(F.expr("collect_list(struct(*)) inbox"))
-        blocks = self.table.where(F.col("kind") == kind)
-        return blocks.join(inboxes.hint("merge"), "block").mapInArrow(run, schema)
+        blocks = self.table.where(F.col("kind") == kind).toDF(*self.table.columns)
+        inboxes = _by_block(rows, self.sides).groupBy("block")
+        return blocks.groupBy("block").cogroup(inboxes).applyInArrow(run, schema)
 
 
 def _block_of(idx: Column, side: _Side) -> Column:
     return (idx % side.n_blocks).cast("int").alias("block")
 
 
+def _by_block(rows: DataFrame, sides: dict[str, _Side]) -> DataFrame:
+    return rows.repartitionById(max(side.n_blocks for side in sides.values()), "block")
+
+
+def _layout_of(pairs: pa.Table, own: _Side, other: _Side) -> _Layout:
+    """Vectors arrive by sender and then by id: those of all partners, and of every heavy id."""
+    pairs = pairs.select(["own", "partner", "n", "total"]).filter(pairs["partner"].is_valid())
+    order = np.lexsort((pairs["partner"].to_numpy(), pairs["own"].to_numpy()))
+    ids, partners, counts, totals = (column.to_numpy()[order] for column in pairs.columns)
+    slots = ids // own.n_blocks
+
+    arriving = np.concatenate([partners, np.arange(other.n_heavy)])
+    _, sources = np.unique(arriving % other.n_blocks * other.n_ids + arriving, return_inverse=True)
+
+    is_light = ids >= own.n_heavy
+    for_heavy = np.flatnonzero(is_light & (partners < other.n_heavy))
+    routes = (partners % other.n_blocks * own.n_ids + slots)[is_light & (partners >= other.n_heavy)]
+    routes.sort()
+    receivers, outgoing = np.divmod(routes[np.diff(routes, prepend=-1) > 0], own.n_ids)
+    ends = receivers.searchsorted(np.arange(other.n_blocks), side="right")
+    sources = sources[: len(slots)]
+    return _Layout(slots, sources, counts, totals, for_heavy, partners[for_heavy], outgoing, ends)
+
+
 class _Block:
-    """One block inside a task. An id's slot is its place among the block's ids."""
+    """One block inside a task."""
 
-    def __init__(self, number: int, pairs: pa.StructArray, own: _Side, other: _Side):
+    def __init__(self, number: int, layout: _Layout, own: _Side, other: _Side):
         self.ids = np.arange(number, own.n_ids, own.n_blocks)
-        self._number, self._own, self._other = number, own, other
-        ids, self._partners, self._counts, self._totals = (c.to_numpy() for c in pairs.flatten())
-        self._slots = ids // own.n_blocks
+        self._number, self._layout, self._own, self._other = number, layout, own, other
 
-    def updated(self, inbox: pa.StructArray, update: Update) -> np.ndarray:
+    def updated(self, inbox: pa.Table, update: Update) -> np.ndarray:
         """The new vector of every id."""
-        inbox = inbox.take(np.argsort(inbox.field("sender")))
-        gram = to_matrix(inbox.field("gram")).sum(axis=0)
-        width = inbox.field("width")[0].as_py()
-        known, vectors = _unpacked(inbox.field("vectors").flatten())
-        rated = vectors.reshape(-1, width).T.take(np.searchsorted(known, self._partners), axis=1)
-        sums = _sums(update.terms(rated, self._counts, self._totals), self._slots, len(self.ids))
-        heavy, parts = _unpacked(inbox.field("parts").flatten())
-        np.add.at(sums, heavy // self._own.n_blocks, parts.reshape(-1, sums.shape[1]))
-        return update.finish(sums, gram.reshape(-1, width))
-
-    def messages(self, vectors: np.ndarray, update: Update) -> pa.RecordBatch:
+        layout, width = self._layout, inbox["width"][0].as_py()
+        by_sender = np.argsort(inbox["sender"]).tolist()
+
+        def arrived(name: str, as_type: type = float) -> np.ndarray:
+            return np.concatenate([_numbers(inbox[name][i], as_type) for i in by_sender])
+
+        gram = arrived("gram").reshape(len(inbox), -1).sum(axis=0).reshape(-1, width)
+        vectors, parts = arrived("vectors").reshape(-1, width), arrived("parts")
+        heavy = arrived("heavy", np.int32) // self._own.n_blocks
+        firsts = np.arange(0, len(self.ids), _IDS_AT_ONCE)
+        bounds = [*layout.slots.searchsorted(firsts), len(layout.slots)]
+        finished = []
+        for first, pairs in zip(firsts, map(slice, bounds, bounds[1:])):
+            n_ids, slots = min(_IDS_AT_ONCE, len(self.ids) - first), layout.slots[pairs] - first
+            sums = self._sums(update, pairs, vectors, layout.sources[pairs], slots, n_ids)
+            is_here = (heavy >= first) & (heavy < first + n_ids)
+            np.add.at(sums, heavy[is_here] - first, parts.reshape(-1, sums.shape[1])[is_here])
+            finished.append(update.finish(sums, gram))
+        return np.vstack(finished)
+
+    def messages(self, vectors: np.ndarray, update: Update) -> pa.Table:
         """For each block of the other kind: the vectors it needs, and parts for its heavy ids."""
-        n_blocks, is_heavy = self._other.n_blocks, self.ids < self._own.n_heavy
-        is_part = (self._partners < self._other.n_heavy) & ~is_heavy[self._slots]
-        heavy, groups = np.unique(self._partners[is_part], return_inverse=True)
-        rated = vectors.T[:, self._slots[is_part]], self._counts[is_part], self._totals[is_part]
-        parts = _sums(update.terms(*rated), groups, len(heavy))
-        to_partners = (self._slots * n_blocks + self._partners % n_blocks)[~is_part]
-        to_everyone = np.arange(is_heavy.sum() * n_blocks)
-        slots, receivers = np.divmod(np.union1d(to_partners, to_everyone), n_blocks)
-        gram = (vectors.T @ vectors).ravel() if update.uses_gram else np.zeros(0)
-        return pa.record_batch(
+        layout, n_blocks = self._layout, self._other.n_blocks
+        heavy, groups = np.unique(layout.heavy_partners, return_inverse=True)
+        raters = layout.slots[layout.for_heavy]
+        parts = self._sums(update, layout.for_heavy, vectors, raters, groups, len(heavy))
+        by_home = np.argsort(heavy % n_blocks, kind="stable")
+        n_parts = np.bincount(heavy % n_blocks, minlength=n_blocks)
+        to_everyone = np.flatnonzero(self.ids < self._own.n_heavy)
+        shares = [np.append(to_everyone, to) for to in np.split(layout.outgoing, layout.ends[:-1])]
+        gram = (vectors.T @ vectors).tobytes() if update.uses_gram else b""
+        return pa.table(
             {
                 "block": np.arange(n_blocks, dtype=np.int32),
                 "sender": np.full(n_blocks, self._number, np.int32),
                 "width": np.full(n_blocks, vectors.shape[1], np.int32),
-                "gram": to_vectors(np.tile(gram, (n_blocks, 1))),
-                "vectors": _packed(self.ids[slots], vectors[slots], receivers, n_blocks),
-                "parts": _packed(heavy, parts, heavy % n_blocks, n_blocks),
+                "gram": [gram] * n_blocks,
+                "vectors": _packed(vectors[np.concatenate(shares)], list(map(len, shares))),
+                "heavy": _packed(heavy[by_home, None], n_parts),
+                "parts": _packed(parts[by_home], n_parts),
             }
         )
 
-
-def _sums(terms: Iterable[np.ndarray], groups: np.ndarray, n_groups: int) -> np.ndarray:
-    return np.array([np.bincount(groups, term, n_groups) for term in terms], float).T
-
-
-def _packed(ids: np.ndarray, rows: np.ndarray, receivers: np.ndarray, n_blocks: int) -> pa.Array:
-    order = np.argsort(receivers, kind="stable")
-    entries = pa.StructArray.from_arrays([ids[order], to_vectors(rows[order])], ["idx", "features"])
-    return pa.ListArray.from_arrays(receivers[order].searchsorted(range(n_blocks + 1)), entries)
-
-
-def _unpacked(entries: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
-    """The ids in order, and their rows."""
-    ids = entries.field("idx").to_numpy()
-    order = np.argsort(ids, kind="stable")
-    return ids[order], to_matrix(entries.field("features"))[order]
+    def _sums(
+        self,
+        update: Update,
+        pairs: slice | np.ndarray,
+        vectors: np.ndarray,
+        sources: np.ndarray,
+        groups: np.ndarray,
+        n_groups: int,
+    ) -> np.ndarray:
+        """The terms of some pairs, each with the vector at its source, added up by group."""
+        counts, totals, sums = self._layout.counts[pairs], self._layout.totals[pairs], 0.0
+        for start in range(0, max(len(groups), 1), _PAIRS_AT_ONCE):
+            at = slice(start, start + _PAIRS_AT_ONCE)
+            terms = update.terms(vectors[sources[at]].T.copy(), counts[at], totals[at])
+            sums += np.array([np.bincount(groups[at], term, n_groups) for term in terms], float)
+        return sums.T
+
+
+def _packed(rows: np.ndarray, sizes: Iterable[int]) -> pa.Array:
+    """Runs of so many rows as one binary value each, without a copy."""
+    offsets = pa.array(np.cumsum([0, *sizes]) * rows.shape[1] * rows.itemsize, pa.int32())
+    buffers = [None, offsets.buffers()[1], pa.py_buffer(rows.ravel())]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def _numbers(value: pa.BinaryScalar, as_type: type) -> np.ndarray:
+    return np.frombuffer(value.as_buffer(), as_type)
