@@ -23,7 +23,7 @@ from tests.support import (
 from venuelens.models.als import TrainingSet, fit_als, fold_in_users
 from venuelens.models.factors import FactorModel
 from venuelens.models.least_squares import AlsSettings
-from venuelens.models.rating_blocks import Update
+from venuelens.models.rating_blocks import RatingBlocks, Update
 from venuelens.plans import als
 from venuelens.plans.inputs import OUTPUT_DIR_SETTING
 from venuelens.plans.shared_sql import FEED, MATCHES, MERGED_REVIEWS, RATINGS
@@ -103,6 +103,20 @@ class TestSmallModels:
             assert rows(blocks.receive("business", replies, update)) == [(0, [48_000, 144_000])]
             assert rows(replies.selectExpr("sum(length(vectors))")) == [(12_000 * 2 * 8,)]
 
+    def test_shorter_fits_are_stages_of_the_longest(self, spark, monkeypatch):
+        relay, relayed = RatingBlocks.relay, []
+
+        def counted(blocks, kind, *arguments):
+            relayed.append(kind)
+            return relay(blocks, kind, *arguments)
+
+        with TrainingSet.of(table(spark, "reviews", reviews_of(PLANTED))) as training_set:
+            apart = {n: training_set.fit(AlsSettings(rank=2, iterations=n)) for n in (2, 4)}
+            monkeypatch.setattr(RatingBlocks, "relay", counted)
+            together = training_set.fit_stages(AlsSettings(rank=2), (4, 2))
+        assert relayed.count("user") <= 4
+        assert all(rows(together[n].factors) == rows(apart[n].factors) for n in (2, 4))
+
     @pytest.fixture(scope="class")
     @staticmethod
     def model(spark) -> FactorModel:

@@ -4,7 +4,7 @@ There is one trainer for every size. Its start depends only on each user's id an
 model is the same, up to rounding, however the ratings are partitioned or split into blocks.
 """
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -42,26 +42,36 @@ class TrainingSet:
 
     def fit(self, settings: AlsSettings = AlsSettings()) -> FactorModel:
         """Solve for the businesses and then for the users, ``settings.iterations`` times."""
+        return self.fit_stages(settings, [settings.iterations])[settings.iterations]
+
+    def fit_stages(self, settings: AlsSettings, stages: Collection[int]) -> dict[int, FactorModel]:
+        """The model after each of several numbers of iterations, all from the longest run."""
+        if min(stages) < 1:
+            raise ValueError("The number of iterations must be at least 1.")
         blocks, update = self.blocks, Update(settings.terms, settings.solve, settings.implicit)
         start = seeded_vector("user_id", settings.rank, settings.seed)
         messages = blocks.send("user", self.dictionary.of("user").select("user_idx", start), update)
-        businesses = messages
-        for done in range(1, settings.iterations + 1):
-            if done % _ITERATIONS_PER_CHECKPOINT and done < settings.iterations:
-                replies = blocks.relay("business", messages, update)
-            else:
-                outdated, solved = businesses, blocks.receive("business", messages, update)
+        models, stored = {}, []
+        for done in range(1, max(stages) + 1):
+            if done in stages or done % _ITERATIONS_PER_CHECKPOINT == 0:
+                solved = blocks.receive("business", messages, update)
                 businesses = materialize(solved, "business-factors")
-                discard(outdated)
-                replies = blocks.send("business", businesses, update)
+                discard(*stored)
+                stored, replies = [businesses], blocks.send("business", businesses, update)
+            else:
+                replies = blocks.relay("business", messages, update)
+            if done in stages:
+                users = blocks.receive("user", replies, update)
+                models[done] = FactorModel(self._factors(users, businesses), settings.rank)
             messages = blocks.relay("user", replies, update)
-        users = blocks.receive("user", replies, update)
+        discard(*stored)
+        return models
+
+    def _factors(self, users: DataFrame, businesses: DataFrame) -> DataFrame:
         vectors = stack_kinds(users, businesses).withColumnRenamed("entity_id", "idx")
         factors = self.dictionary.entries.join(vectors, ["kind", "idx"])
         factors = factors.selectExpr("kind", "entity_id", "idx", "n_rows AS n_ratings", "features")
-        factors = materialize(factors, "factors")
-        discard(businesses)
-        return FactorModel(factors, settings.rank)
+        return materialize(factors, "factors")
 
 
 def fit_als(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> FactorModel:

@@ -133,7 +133,7 @@ def tune_iterations(
 
     def validate(fold: int) -> dict[int, Row]:
         with TrainingSet.of(folded.where(f"fold != {fold}")) as training_set:
-            models = {n: training_set.fit(replace(settings, iterations=n)) for n in candidates}
+            models = training_set.fit_stages(settings, candidates)
         scored = {n: model.predict(folded.where(f"fold = {fold}")) for n, model in models.items()}
         return {n: prediction_error(rows, "stars").first() for n, rows in scored.items()}
 
