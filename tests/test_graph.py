@@ -8,6 +8,7 @@ import pytest
 
 from tests import brute_force
 from tests.support import assert_close, plan_of, profiles_of, rows, sql_rows, table
+from venuelens.graph import two_hop
 from venuelens.graph.components import kosaraju, strong_components
 from venuelens.graph.friends import FriendGraph, members
 from venuelens.graph.pagerank import converged_pagerank, quick_pagerank
@@ -242,6 +243,22 @@ class TestTwoHops:
         reach = rows(estimate_reach(FriendGraph.of(profiles)).select("reach").distinct())
         assert all(estimate == pytest.approx(32_000, rel=0.06) for (estimate,) in reach)
 
+    def test_paths_carry_numbers_and_are_summed_in_bounded_tasks(self, spark, monkeypatch):
+        merge, merged = two_hop._merged, []
+
+        def watched(*arguments):
+            merged.append(merge(*arguments))
+            return merged[-1]
+
+        monkeypatch.setattr(two_hop, "_merged", watched)
+        fans = sorted(f"u{i}" for i in range(500))
+        star = {"host": fans} | {fan: ["host"] for fan in fans}
+        with settings(spark, {ROWS_PER_TASK.setting: 50_000}):
+            actual = rows(suggest_friends(table(spark, "user_profiles", profiles_of(star)), k=1))
+        assert actual == [(fan, 1, fans[fan == fans[0]], 1) for fan in fans]
+        assert merged[0].dtypes[:2] == [("subject", "bigint"), ("target", "bigint")]
+        assert merged[0].rdd.getNumPartitions() >= 500 * 500 / 50_000
+
     def test_reach_is_close_for_everyone(self, spark, data_dir, vertices, edges):
         onward = brute_force.successors(edges)
         estimates = rows(friends.approx_friend_reach(spark, data_dir))

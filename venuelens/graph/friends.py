@@ -30,13 +30,7 @@ class FriendGraph:
     def of(cls, profiles: DataFrame) -> "FriendGraph":
         """Build and store the graph, so that several algorithms can share it."""
         vertices = with_surrogate_ids(members(profiles), "id")
-        numbers = vertices.select("user_id", "id")
-        # Listers are numbered before their lists are expanded, so only one join sees every entry.
-        listers = lookup(profiles.select("user_id", "friends"), numbers, "user_id")
-        entries = listers.select("id", F.explode(friend_list())).toDF("src", "dst_id")
-        sizes = _times_listed(profiles)
-        salting = Salting.measure(entries, "dst_id", dimension=numbers, sizes=sizes)
-        edges = salting.join(entries, numbers.toDF("dst_id", "dst")).select("src", "dst")
+        edges = _numbered_edges(profiles, vertices.select("user_id", "id"))
         return cls(vertices, materialize(edges, "edges"))
 
     def with_profiles(self, metric: DataFrame) -> DataFrame:
@@ -56,6 +50,15 @@ def listed_friends(profiles: DataFrame) -> DataFrame:
     return profiles.select("user_id", F.explode(friend_list())).toDF("src_id", "dst_id")
 
 
+def _numbered_edges(profiles: DataFrame, numbers: DataFrame) -> DataFrame:
+    """``(src, dst)`` for each entry that names a member, given their ``(user_id, id)`` numbers."""
+    # Listers are numbered before their lists are expanded, so only one join sees every entry.
+    listers = lookup(profiles.select("user_id", "friends"), numbers, "user_id")
+    entries = listers.select("id", F.explode(friend_list())).toDF("src", "dst_id")
+    salting = Salting.measure(entries, "dst_id", dimension=numbers, sizes=_times_listed(profiles))
+    return salting.join(entries, numbers.toDF("dst_id", "dst")).select("src", "dst")
+
+
 def _times_listed(profiles: DataFrame) -> DataFrame:
     """About how often each hub is listed, from few lists. It only decides how a join is salted."""
     fraction = min(1.0, _SAMPLED_PER_HUB / ROWS_PER_TASK.of(profiles.sparkSession))
@@ -69,22 +72,29 @@ def resolve_friends(profiles: DataFrame, vertices: DataFrame) -> DataFrame:
     return lookup(listed_friends(profiles), listed, "dst_id").select("src_id", "dst_id", "dst_fans")
 
 
-def ties(profiles: DataFrame) -> DataFrame:
-    """Each two different members joined by an edge, once, and whether they list each other."""
-    known = profiles.select(F.col("user_id").alias("dst_id")).distinct()
-    edges = lookup(listed_friends(profiles).where("src_id != dst_id"), known, "dst_id", "left_semi")
+def ties(profiles: DataFrame, numbers: DataFrame | None = None) -> DataFrame:
+    """Each two different members joined by an edge, once, and whether they list each other.
+
+    Given ``(user_id, idx)`` ``numbers`` for all members, these stand in for the ids.
+    """
+    if numbers is None:
+        known = profiles.select(F.col("user_id").alias("dst_id")).distinct()
+        edges = lookup(listed_friends(profiles), known, "dst_id", "left_semi")
+    else:
+        edges = _numbered_edges(profiles, numbers.toDF("user_id", "id")).toDF("src_id", "dst_id")
+    edges = edges.where("src_id != dst_id")
     ascending = F.col("src_id") < F.col("dst_id")
     return edges.groupBy(
         F.least("src_id", "dst_id").alias("low"), F.greatest("src_id", "dst_id").alias("high")
     ).agg(F.bool_or(ascending).alias("low_lists"), F.bool_or(~ascending).alias("high_lists"))
 
 
-def acquaintances(profiles: DataFrame) -> DataFrame:
+def acquaintances(profiles: DataFrame, numbers: DataFrame | None = None) -> DataFrame:
     """Every tie from both ends: whether ``user_id`` ``lists`` ``other_id`` and ``is_listed``."""
     ends = F.stack(
         F.lit(2), "low", "high", "low_lists", "high_lists", "high", "low", "high_lists", "low_lists"
     )
-    return ties(profiles).select(ends.alias("user_id", "other_id", "lists", "is_listed"))
+    return ties(profiles, numbers).select(ends.alias("user_id", "other_id", "lists", "is_listed"))
 
 
 def degrees(profiles: DataFrame) -> DataFrame:

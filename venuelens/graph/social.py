@@ -12,6 +12,7 @@ from venuelens.graph.pagerank import quick_pagerank
 from venuelens.graph.triangles import Neighborhoods
 from venuelens.graph.two_hop import best_two_hop
 from venuelens.operators.labels import with_every_label
+from venuelens.operators.numbering import number_rows
 from venuelens.operators.ranking import falling, top_per_group
 from venuelens.operators.ratings import mean_ratings
 from venuelens.operators.sampling import SAMPLE_SALT
@@ -23,8 +24,12 @@ _SKETCH_PRECISION = 12
 
 
 def suggest_friends(profiles: DataFrame, k: int) -> DataFrame:
-    """For each user, the ``k`` strangers with whom they share the most mutual friends."""
-    known = materialize(acquaintances(profiles), "acquaintances")
+    """For each user, the ``k`` strangers with whom they share the most mutual friends.
+
+    Paths far outnumber users, so they carry numbers, which are given in id order to settle ties.
+    """
+    numbers = number_rows(profiles.select("user_id").distinct(), ["user_id"]).rows
+    known = materialize(acquaintances(profiles, numbers), "acquaintances")
     mutual = known.where("lists AND is_listed").select("user_id", "other_id")
     themselves = mutual.select("user_id").distinct().select("user_id", "user_id")
     best = best_two_hop(
@@ -33,7 +38,12 @@ def suggest_friends(profiles: DataFrame, k: int) -> DataFrame:
         excluded=known.select("user_id", "other_id").union(themselves).toDF("subject", "target"),
         k=k,
     )
-    return best.drop("weight").toDF("user_id", "rank", "candidate_id", "n_common")
+    names = {
+        "target": numbers.toDF("candidate_id", "target"),
+        "subject": numbers.toDF("user_id", "subject"),
+    }
+    named = lookup_each(materialize(best.drop("weight"), "suggestions"), names)
+    return named.select("user_id", "rank", "candidate_id", F.col("n_paths").alias("n_common"))
 
 
 def recommend_from_friends(profiles: DataFrame, ratings: DataFrame, k: int) -> DataFrame:

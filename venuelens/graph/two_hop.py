@@ -17,15 +17,16 @@ The result is exact for any hub threshold.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from venuelens.limits import HUB_DEGREE
+from venuelens.limits import HUB_DEGREE, task_count
 from venuelens.operators.ranking import falling, take_heads, top_per_group
 from venuelens.operators.skew import Salting, lookup, lookup_each
-from venuelens.sources.scratch import materialize
+from venuelens.sources.scratch import materialize, materialize_measured
 
 _ENDS = ["subject", "target"]
 
 # Up to this many hubs, listing all subsets of them costs less than comparing.
 _FEW_HUBS = 6
+_FEWEST_PATHS_PER_TASK = 50_000
 
 
 def best_two_hop(first: DataFrame, second: DataFrame, excluded: DataFrame, k: int) -> DataFrame:
@@ -37,9 +38,10 @@ def best_two_hop(first: DataFrame, second: DataFrame, excluded: DataFrame, k: in
     fan_out = second.groupBy("via").agg(F.count("*").alias("fan_out"))
     if smallest_hub := _smallest_hub(fan_out):
         hubs = materialize(fan_out.where(F.col("fan_out") >= smallest_hub), "hubs")
-        candidates = _candidates_with_hubs(first, second, excluded, hubs, k)
+        n_listed = _path_count(first, fan_out.where(F.col("fan_out") < smallest_hub))
+        candidates = _candidates_with_hubs(first, second, excluded, hubs, n_listed, k)
     else:
-        candidates = _merged(_paths(first, second), excluded)
+        candidates = _merged(_paths(first, second), _path_count(first, fan_out), excluded)
     scored = candidates.withColumn("weight", F.expr("weight / n_paths"))
     best = top_per_group(scored, "subject", _best_first(), k)
     return best.select("subject", "rank", "target", "n_paths", "weight")
@@ -66,42 +68,63 @@ def _best_first() -> list[Column]:
     return [F.desc("n_paths"), falling("weight"), F.asc("target")]
 
 
+def _path_count(first: DataFrame, fan_out: DataFrame) -> int:
+    through = first.groupBy("via").count().join(fan_out, "via")
+    return through.agg(F.expr("nvl(sum(count * fan_out), 0)")).first()[0]
+
+
 def _paths(first: DataFrame, second: DataFrame) -> DataFrame:
-    """Every path, where no one in the middle is a hub."""
-    onward = second.groupBy("via").agg(F.collect_list(F.struct("target", "weight")).alias("onward"))
-    return lookup(first, onward, "via").selectExpr("subject", "inline(onward)", "1L AS n_paths")
+    """Every path, where no one in the middle is a hub, with the other columns of both steps."""
+    onward = F.collect_list(F.struct(*second.drop("via").columns)).alias("onward")
+    joined = lookup(first, second.groupBy("via").agg(onward), "via")
+    return joined.selectExpr(*first.drop("via").columns, "inline(onward)", "1L AS n_paths")
+
 
+def _merged(paths: DataFrame, n_listed: int, excluded: DataFrame, *of_pair: str) -> DataFrame:
+    """The number and total weight of the paths between each pair that may be offered.
 
-def _merged(paths: DataFrame, excluded: DataFrame) -> DataFrame:
-    """The number and total weight of the paths between each pair that may be offered."""
+    The columns ``of_pair`` are the same on all paths of a pair, and are kept.
+    """
     marks = excluded.select(*_ENDS, F.lit(True).alias("is_excluded"))
+    n_tasks = task_count(paths.sparkSession, n_listed + marks.count(), _FEWEST_PATHS_PER_TASK)
     pairs = (
         paths.unionByName(marks, allowMissingColumns=True)
+        # Paths of one pair seldom start in one task, so adding up before the shuffle only spills.
+        .repartition(n_tasks, *_ENDS)
         .groupBy(*_ENDS)
         .agg(
             F.sum("n_paths").alias("n_paths"),
             F.sum("weight").alias("weight"),
             F.bool_or("is_excluded").alias("is_excluded"),
+            *(F.max(name).alias(name) for name in of_pair),
         )
     )
     return pairs.where(F.isnull("is_excluded")).drop("is_excluded")
 
 
 def _candidates_with_hubs(
-    first: DataFrame, second: DataFrame, excluded: DataFrame, hubs: DataFrame, k: int
+    first: DataFrame, second: DataFrame, excluded: DataFrame, hubs: DataFrame, n_listed: int, k: int
 ) -> DataFrame:
-    """A set of pairs that holds every subject's best ``k``, with their full path totals."""
+    """A set of pairs that holds every subject's best ``k``, with their full path totals.
+
+    The hubs of both ends are looked up for the steps, which are far fewer than the paths.
+    """
     to_hubs, from_hubs = lookup(first, hubs, "via"), lookup(second, hubs, "via")
     subjects = _subjects_of_hubs(to_hubs, excluded, k)
     targets = _targets_of_hubs(from_hubs)
-    nominees = _nominees(subjects, targets, from_hubs).selectExpr(*_ENDS, "0L n_paths", "0D weight")
-    ordinary = _paths(first, lookup(second, hubs, "via", "left_anti"))
-    pairs = materialize(_merged(ordinary.unionByName(nominees), excluded), "candidates")
     of_ends = {
         "subject": subjects.select("subject", "hubs"),
         "target": targets.select("target", "steps"),
     }
-    return _with_shared_hubs(lookup_each(pairs, of_ends, "left")).selectExpr(
+    nominees = _nominees(subjects, targets, from_hubs).selectExpr(*_ENDS, "0L n_paths", "0D weight")
+    nominees, nominated = materialize_measured(nominees, "nominees")
+    ordinary = _paths(
+        lookup(first, of_ends["subject"], "subject", "left"),
+        lookup(lookup(second, hubs, "via", "left_anti"), of_ends["target"], "target", "left"),
+    )
+    paths = _with_shared_hubs(ordinary.unionByName(lookup_each(nominees, of_ends, "left")))
+    paths, n_listed = paths.drop("hubs", "steps"), n_listed + nominated["n_rows"]
+    return _merged(paths, n_listed, excluded, "n_shared", "shared_weight").selectExpr(
         *_ENDS, "n_paths + n_shared AS n_paths", "weight + shared_weight AS weight"
     )
 
