@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.support import AS_IF_LARGE, plan_of, rows
 from venuelens.limits import JOIN_BROADCAST_BYTES, ROWS_PER_TASK
+from venuelens.operators.dictionaries import frequency_dictionary
 from venuelens.operators.numbering import number_rows, with_surrogate_ids
 from venuelens.operators.ranking import take_heads, top_overall, top_per_group
 from venuelens.operators.skew import Salting, lookup, possible_matches
@@ -58,6 +59,23 @@ def test_nothing_is_salted_where_it_cannot_help(spark, skewed):
         assert "_salt" not in plan_of(lookup(skewed, spark.range(5).toDF("key"), "key"))
 
 
+@pytest.mark.parametrize("user", ["id % 101", "key"])
+def test_wide_rows_are_encoded_without_counting_their_ids_again(skewed, monkeypatch, user):
+    measure, recounted = Salting.measure, []
+
+    def watched(table, *on, **options):
+        recounted.extend(() if "sizes" in options else on)
+        return measure(table, *on, **options)
+
+    ids = f"string(nullif({user}, 5)) AS user_id", "string(key) AS business_id"
+    reviews = skewed.selectExpr(*ids, "id")
+    dictionary = frequency_dictionary(reviews)
+    expected = dictionary.encode(reviews, "left")
+    monkeypatch.setattr(Salting, "measure", watched)
+    assert rows(dictionary.encode_wide(reviews).select(expected.columns)) == rows(expected)
+    assert recounted == (["_pair"] if user == "key" else [])
+
+
 def test_rows_are_numbered_across_many_ranges(spark):
     items = spark.range(500).selectExpr("chr(97 + id % 3) AS part", "id % 7 AS weight", "id")
     with settings(spark, {"spark.sql.shuffle.partitions": 11}):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from venuelens.limits import will_broadcast
 from venuelens.operators.numbering import number_rows
-from venuelens.operators.skew import lookup, lookup_each
+from venuelens.operators.skew import Salting, lookup_each
 from venuelens.sources.stored import StoredTable
 
 KINDS = ("user", "business")
@@ -35,13 +35,27 @@ class IdDictionary:
         return lookup_each(rows, {f"{kind}_id": self.of(kind) for kind in KINDS}, how)
 
     def encode_wide(self, rows: DataFrame) -> DataFrame:
-        """Like a left ``encode`` for rows with a payload such as text, which moves at most once."""
+        """Like a left ``encode`` of the counted rows. A payload such as text moves at most once."""
         if any(will_broadcast(self.of(kind)) for kind in KINDS):
             return self.encode(rows, "left")
+        saltings = {kind: self._salting(rows, kind) for kind in KINDS}
+        pairs = rows.select("user_id", "business_id")
+        for kind, salting in saltings.items():
+            pairs = salting.join(pairs, self.of(kind), "left")
         pair = F.struct("user_id", "business_id").alias("_pair")
-        pairs = self.encode(rows.select("user_id", "business_id").distinct(), "left")
-        indexes = pairs.select(pair, "user_idx", "business_idx")
-        return lookup(rows.select("*", pair), indexes, "_pair").drop("_pair")
+        numbers = (F.max(f"{kind}_idx").alias(f"{kind}_idx") for kind in KINDS)
+        indexes, keyed = pairs.groupBy(pair).agg(*numbers), rows.select("*", pair)
+        # A pair can only be heavy if both of its ids are.
+        may_be_heavy = all(salting.heavy_keys is not None for salting in saltings.values())
+        by_pair = Salting.measure(keyed, "_pair") if may_be_heavy else Salting(("_pair",))
+        return by_pair.join(keyed, indexes).drop("_pair")
+
+    def _salting(self, rows: DataFrame, kind: str) -> Salting:
+        """The heavy ids by the dictionary's own counts, which lack only the null id."""
+        key = f"{kind}_id"
+        counted = self.entries.where(F.col("kind") == kind).select("entity_id", "n_rows")
+        sizes = counted.union(rows.where(F.isnull(key)).groupBy(key).count())
+        return Salting.measure(rows, key, sizes=sizes)
 
 
 def entity_mentions(rows: DataFrame, *keep: str) -> DataFrame:
