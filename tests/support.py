@@ -2,8 +2,9 @@
 
 import json
 import math
+import tracemalloc
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from pathlib import Path
 
 import duckdb
@@ -89,6 +90,15 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def with_peak_bytes(action: Callable[[], object]) -> tuple[object, int]:
+    """The result of an action, and the most memory that Python and NumPy held for it."""
+    tracemalloc.start()
+    try:
+        return action(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over a data folder, with each table as a view."""
     with duckdb.connect() as database:
