@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuelens.functions.vectors import dot, unit_vector
+from venuelens.limits import will_broadcast
 from venuelens.operators.dictionaries import KINDS, PARTNER
 from venuelens.operators.skew import lookup_each
 from venuelens.retrieval.best import best_targets
@@ -59,9 +60,11 @@ class FactorModel:
 
     def with_vectors(self, pairs: DataFrame, how: str = "inner") -> DataFrame:
         """Add ``user_features`` and ``business_features`` to rows that hold both ids."""
+        # Rows that carry a vector are shuffled by user, as popular businesses would pile them up.
+        kinds = KINDS if will_broadcast(self.vectors("business")) else reversed(KINDS)
         vectors = {
             f"{kind}_id": self.vectors(kind).withColumnRenamed("features", f"{kind}_features")
-            for kind in KINDS
+            for kind in kinds
         }
         return lookup_each(pairs, vectors, how)
 
