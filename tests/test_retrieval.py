@@ -241,3 +241,17 @@ def test_renewed_lists_equal_a_whole_search_and_need_less_of_one(spark, monkeypa
     renewed = renewal.renewed_lists(lists, stored(users), stored(shops), *changed, k)
     assert_close(rows(renewed), brute_force.best_targets(users, shops, k))
     assert sum(n_pairs) < len(users) * len(shops) / 2
+
+
+def shuffles_after_scoring(result) -> int:
+    return plan_of(result).split("MapInArrow score")[0].count("Exchange hashpartitioning")
+
+
+def test_lists_with_exclusions_are_shuffled_once(spark):
+    subjects, targets = coarse_vectors(1, 20), coarse_vectors(2, 30)
+    excluded = [(s, t) for s in range(20) for t in range(30) if (s + t) % 3 == 0]
+    barred = small_table(spark, [*excluded * 2, (1, None), (None, 1)], "subject long, target long")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        actual = best_targets(frame(spark, subjects), frame(spark, targets), 4, barred)
+        assert shuffles_after_scoring(actual) == 1
+    assert rows(actual) == brute_force.best_targets(by_id(subjects), by_id(targets), 4, excluded)

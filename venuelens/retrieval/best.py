@@ -14,13 +14,13 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from venuelens.functions.vectors import to_matrix
 from venuelens.limits import shuffle_width
 from venuelens.operators.ranking import falling, top_per_group
-from venuelens.operators.skew import lookup
+from venuelens.operators.skew import Salting, lookup
 from venuelens.retrieval.blocks import floors_among
 from venuelens.retrieval.cells import Cells, example_rows, in_pieces, piece_counts
 from venuelens.retrieval.geometry import upper_bounds
@@ -128,8 +128,9 @@ def _search(
     subjects = subjects.toDF("group", "subject_id", "features").withColumn("depth", F.lit(k))
     if excluded is not None:
         # A subject asks for one more target for each that it may have to pass over.
-        excluded = excluded.toDF(*_PAIR).distinct()
-        counted = subjects.join(excluded.groupBy("subject_id").count(), "subject_id", "left")
+        excluded = excluded.toDF(*_PAIR)
+        n_excluded = excluded.distinct().groupBy("subject_id").count()
+        counted = subjects.join(n_excluded, "subject_id", "left")
         subjects = counted.withColumn("depth", F.expr("depth + nvl(count, 0)")).drop("count")
     subjects, asking = materialize_measured(subjects, "subjects")
     targets = targets.toDF("group", "target_id", "features")
@@ -139,6 +140,7 @@ def _search(
     if not n_subjects or not n_targets:
         return _ranked(small_table(spark, [], schema), k, rounded).drop("cell")
     cells, n_cores = Cells.of(targets, n_targets), spark.sparkContext.defaultParallelism
+    n_shelves = math.ceil(n_targets / cells.shelf_size)
 
     def lists(asking: DataFrame, n_asking: int, n_probes: int | None) -> DataFrame:
         n_tasks = min(shuffle_width(spark), 1 + n_asking * n_targets // _PAIRS_PER_TASK)
@@ -150,10 +152,10 @@ def _search(
         packs = packs.repartition(n_tasks, "group", "piece").groupBy("group", "piece").agg(pack)
         packs = packs.withColumn("crew", F.col("piece") % n_crews)
         routed = visits(packs, cells, rounded, n_probes)
-        n_meetings = n_crews * math.ceil(n_targets / cells.shelf_size)
+        n_meetings = n_crews * n_shelves
         met = _with_shelves(routed, cells, counts.select("group", crew), n_crews, n_meetings)
         scored = _scored(met, cells, rounded, schema)
-        allowed = scored if excluded is None else scored.join(excluded, _PAIR, "left_anti")
+        allowed = scored if excluded is None else _without(scored, excluded, n_shelves)
         return _ranked(allowed, k, rounded)
 
     if recall == 1:
@@ -200,6 +202,20 @@ def _scored(met: DataFrame, cells: Cells, rounded: bool, schema: str) -> DataFra
     return met.mapInArrow(score, schema)
 
 
+def _without(scored: DataFrame, excluded: DataFrame, n_shelves: int) -> DataFrame:
+    """Drop the excluded pairs in the shuffle by subject that ranking needs anyway.
+
+    If that would bring too many rows of one subject together, they are spread by pair instead.
+    """
+    salting = Salting.measure(excluded, "subject_id", matches_per_row=n_shelves)
+    if salting.heavy_keys is not None:
+        return scored.join(excluded.distinct(), _PAIR, "left_anti")
+    barred = excluded.na.drop().withColumn("is_barred", F.lit(True))
+    both = scored.unionByName(barred, allowMissingColumns=True).repartition("subject_id")
+    marked = both.withColumn("is_barred", F.max("is_barred").over(Window.partitionBy(*_PAIR)))
+    return marked.where(F.isnull("is_barred")).drop("is_barred")
+
+
 def _scored_schema(subjects: DataFrame, targets: DataFrame) -> str:
     types = dict(subjects.dtypes + targets.dtypes) | {"score": "double", "cell": "bigint"}
     return ", ".join(f"{name} {types[name]}" for name in (*_PAIR, "score", "cell", "group"))
