@@ -11,6 +11,7 @@ from tests import brute_force
 from tests.support import assert_close, plan_of, ranked_lists, rows, sql_rows
 from venuelens.functions.vectors import to_vectors
 from venuelens.limits import ROWS_PER_TASK
+from venuelens.operators.ranking import pack_lists, unpack_lists
 from venuelens.plans import stored_factors
 from venuelens.retrieval import best, renewal
 from venuelens.retrieval.best import best_targets, best_within_groups
@@ -255,3 +256,12 @@ def test_lists_with_exclusions_are_shuffled_once(spark):
         actual = best_targets(frame(spark, subjects), frame(spark, targets), 4, barred)
         assert shuffles_after_scoring(actual) == 1
     assert rows(actual) == brute_force.best_targets(by_id(subjects), by_id(targets), 4, excluded)
+
+
+def test_lists_are_packed_where_they_were_ranked(spark):
+    subjects, targets = coarse_vectors(1, 20), coarse_vectors(2, 30)
+    with settings(spark, {ROWS_PER_TASK.setting: 10}):
+        ranked = best_targets(frame(spark, subjects), frame(spark, targets), k=4)
+    lists = pack_lists(ranked, "subject_id", "target_id")
+    assert shuffles_after_scoring(lists) == 1
+    assert rows(unpack_lists(lists)) == brute_force.best_targets(by_id(subjects), by_id(targets), 4)

@@ -52,12 +52,13 @@ def best_targets(
     truly among the best; scores stay exact and lists stay full.
     """
     subjects, targets = (side.select(F.lit(0), "*") for side in (subjects, targets))
-    return _search(subjects, targets, k, excluded, rounded, recall).drop("group")
+    return _search(subjects, targets, ["subject_id"], k, excluded, rounded, recall).drop("group")
 
 
 def best_within_groups(subjects: DataFrame, targets: DataFrame, k: int) -> DataFrame:
     """``(group, subject_id, rank, target_id, score)`` from two ``(group, id, features)`` tables."""
-    return _search(subjects, targets, k, excluded=None, rounded=False, recall=1.0)
+    list_key = ["group", "subject_id"]
+    return _search(subjects, targets, list_key, k, excluded=None, rounded=False, recall=1.0)
 
 
 def visits(packs: DataFrame, cells: Cells, rounded: bool, n_probes: int | None) -> DataFrame:
@@ -117,6 +118,7 @@ def visits(packs: DataFrame, cells: Cells, rounded: bool, n_probes: int | None)
 def _search(
     subjects: DataFrame,
     targets: DataFrame,
+    list_key: list[str],
     k: int,
     excluded: DataFrame | None,
     rounded: bool,
@@ -138,7 +140,7 @@ def _search(
     n_subjects, n_targets = asking["n_rows"], offered["n_rows"]
     schema = _scored_schema(subjects, targets)
     if not n_subjects or not n_targets:
-        return _ranked(small_table(spark, [], schema), k, rounded).drop("cell")
+        return _ranked(small_table(spark, [], schema), list_key, k, rounded).drop("cell")
     cells, n_cores = Cells.of(targets, n_targets), spark.sparkContext.defaultParallelism
     n_shelves = math.ceil(n_targets / cells.shelf_size)
 
@@ -156,7 +158,7 @@ def _search(
         met = _with_shelves(routed, cells, counts.select("group", crew), n_crews, n_meetings)
         scored = _scored(met, cells, rounded, schema)
         allowed = scored if excluded is None else _without(scored, excluded, n_shelves)
-        return _ranked(allowed, k, rounded)
+        return _ranked(allowed, list_key, k, rounded)
 
     if recall == 1:
         return lists(subjects, n_subjects, None).drop("cell")
@@ -221,9 +223,9 @@ def _scored_schema(subjects: DataFrame, targets: DataFrame) -> str:
     return ", ".join(f"{name} {types[name]}" for name in (*_PAIR, "score", "cell", "group"))
 
 
-def _ranked(scored: DataFrame, k: int, rounded: bool) -> DataFrame:
+def _ranked(scored: DataFrame, list_key: list[str], k: int, rounded: bool) -> DataFrame:
     order = [falling("score") if rounded else F.desc("score"), "target_id"]
-    best = top_per_group(scored, ["group", "subject_id"], order, k)
+    best = top_per_group(scored, list_key, order, k)
     return best.select("group", "subject_id", "rank", "target_id", "score", "cell")
 
 

@@ -12,7 +12,12 @@ from venuelens.operators.feed import valid_reviews
 from venuelens.operators.ranking import LONG_LIST, pack_lists, unpack_lists
 from venuelens.operators.ratings import usable_ratings
 from venuelens.operators.skew import lookup_each
-from venuelens.operators.versions import RATING_VERSION_SCHEMA, merge_versions, rating_versions
+from venuelens.operators.versions import (
+    RATING_VERSION_SCHEMA,
+    distinct_reviews,
+    merge_versions,
+    rating_versions,
+)
 from venuelens.retrieval.renewal import renewed_lists
 from venuelens.sources.scratch import materialize, materialize_for_join
 from venuelens.sources.stored import StoredTable
@@ -40,7 +45,8 @@ class LiveRecommender:
         self, feed: DataFrame, reviews: DataFrame, interval: str | None = None
     ) -> StreamingQuery:
         """Train on the dumped reviews, or resume, and follow a stream of feed lines."""
-        self.ratings.replace(rating_versions(reviews).distinct(), version=0)
+        if not self.ratings.exists():
+            self.ratings.replace(distinct_reviews(rating_versions(reviews)))
         if not self.factors.exists():
             trained = fit_als(usable_ratings(self.ratings.read(0)), self.settings)
             self.factors.replace(trained.factors)
