@@ -103,8 +103,9 @@ class RatingBlocks:
         def pack(key: tuple[pa.Scalar, ...], pairs: pa.Table) -> pa.Table:
             kind = key[0].as_py()
             layout = _layout_of(pairs, sides[kind], sides[PARTNER[kind]])._asdict()
-            arrays = {name: [layout[name].astype(to).tobytes()] for name, to in _STORED_AS.items()}
-            return pa.table({"kind": [kind], "block": [key[1]], **arrays})
+            arrays = {name: np.asarray(layout[name], to) for name, to in _STORED_AS.items()}
+            stored = {name: _packed(values[None], [1]) for name, values in arrays.items()}
+            return pa.table({"kind": [kind], "block": [key[1]], **stored})
 
         held = dictionary.encode(ratings).select(F.inline(F.array(*map(home, KINDS))), value)
         pairs = held.groupBy("kind", "block", "own", "partner")
@@ -167,23 +168,48 @@ def _by_block(rows: DataFrame, sides: dict[str, _Side]) -> DataFrame:
 
 
 def _layout_of(pairs: pa.Table, own: _Side, other: _Side) -> _Layout:
-    """Vectors arrive by sender and then by id: those of all partners, and of every heavy id."""
-    pairs = pairs.select(["own", "partner", "n", "total"]).filter(pairs["partner"].is_valid())
-    order = np.lexsort((pairs["partner"].to_numpy(), pairs["own"].to_numpy()))
-    ids, partners, counts, totals = (column.to_numpy()[order] for column in pairs.columns)
-    slots = ids // own.n_blocks
+    """Lay out the pairs one column at a time, so that few copies of them exist at once."""
+    order = np.lexsort((_column(pairs, "partner"), _column(pairs, "own"))).astype(np.int32)
+    order = order[_column(pairs, "partner")[order] >= 0]
+    partners = _column(pairs, "partner")[order]
+    sources = _sources_of(partners, other)
+    slots = (_column(pairs, "own") // own.n_blocks).astype(np.int32)[order]
+
+    is_light = (_column(pairs, "own") >= own.n_heavy)[order]
+    for_heavy = np.flatnonzero(is_light & (partners < other.n_heavy))
+    is_sent = is_light & (partners >= other.n_heavy)
+    outgoing, ends = _routes_of(slots[is_sent], partners[is_sent] % other.n_blocks, own, other)
+    counts, totals = (_column(pairs, name, float)[order] for name in ("n", "total"))
+    return _Layout(slots, sources, counts, totals, for_heavy, partners[for_heavy], outgoing, ends)
+
+
+def _column(pairs: pa.Table, name: str, as_type: type = np.int64) -> np.ndarray:
+    """One copy of a column, with -1 for null."""
+    return np.concatenate([chunk.fill_null(-1) for chunk in pairs[name].chunks], dtype=as_type)
+
 
+def _sources_of(partners: np.ndarray, other: _Side) -> np.ndarray:
+    """Vectors arrive by sender and then by id: those of all partners, and of every heavy id."""
     arriving = np.concatenate([partners, np.arange(other.n_heavy)])
-    _, sources = np.unique(arriving % other.n_blocks * other.n_ids + arriving, return_inverse=True)
+    arriving += arriving % other.n_blocks * other.n_ids
+    return _distinct(arriving.copy()).searchsorted(arriving[: len(partners)]).astype(np.int32)
 
-    is_light = ids >= own.n_heavy
-    for_heavy = np.flatnonzero(is_light & (partners < other.n_heavy))
-    routes = (partners % other.n_blocks * own.n_ids + slots)[is_light & (partners >= other.n_heavy)]
-    routes.sort()
-    receivers, outgoing = np.divmod(routes[np.diff(routes, prepend=-1) > 0], own.n_ids)
-    ends = receivers.searchsorted(np.arange(other.n_blocks), side="right")
-    sources = sources[: len(slots)]
-    return _Layout(slots, sources, counts, totals, for_heavy, partners[for_heavy], outgoing, ends)
+
+def _routes_of(
+    slots: np.ndarray, receivers: np.ndarray, own: _Side, other: _Side
+) -> tuple[np.ndarray, np.ndarray]:
+    """The slots to send, once to each receiver, and where each receiver's share of them ends."""
+    routes = _distinct(receivers * own.n_ids + slots)
+    ends = routes.searchsorted(np.arange(1, other.n_blocks + 1) * own.n_ids)
+    return (routes % own.n_ids).astype(np.int32), ends
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """Like ``np.unique``, but sorts the given array in place."""
+    values.sort()
+    is_first = np.ones(len(values), bool)
+    is_first[1:] = values[1:] > values[:-1]
+    return values[is_first]
 
 
 class _Block:
