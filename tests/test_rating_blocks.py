@@ -3,8 +3,10 @@
 import numpy as np
 import pyarrow as pa
 
-from tests.support import with_peak_bytes
-from venuelens.models.rating_blocks import _layout_of, _Side
+from tests.support import plan_of, reviews_of, table, with_peak_bytes
+from venuelens.models import rating_blocks
+from venuelens.models.rating_blocks import RatingBlocks, _layout_of, _Side
+from venuelens.operators.dictionaries import frequency_dictionary
 
 N_PAIRS, N_BLOCKS = 400_000, 4
 OWN, OTHER = _Side(1_000, 0, 1), _Side(N_PAIRS, 0, N_BLOCKS)
@@ -24,3 +26,12 @@ def test_a_block_is_laid_out_in_twice_the_memory_of_the_result():
     _, peak = with_peak_bytes(lambda: _layout_of(pairs, OWN, OTHER))
     stored_pair = 24
     assert peak < 2 * stored_pair * N_PAIRS
+
+
+def test_a_pair_is_totaled_once_before_it_goes_to_both_of_its_blocks(spark, monkeypatch):
+    ratings = table(spark, "reviews", reviews_of([("u1", "b", 2.0), ("u1", "b", 3.0)]))
+    monkeypatch.setattr(rating_blocks, "materialize", lambda blocks, _: blocks)
+    blocks = RatingBlocks.of(ratings, "stars", frequency_dictionary(ratings)).table
+    plan = plan_of(blocks)
+    assert plan.index("Generate inline") < plan.index("HashAggregate")
+    assert [np.frombuffer(block.totals).tolist() for block in blocks.collect()] == [[5.0], [5.0]]

@@ -24,6 +24,7 @@ from venuelens.limits import ROWS_PER_TASK, task_count
 from venuelens.operators.dictionaries import KINDS, PARTNER, IdDictionary
 from venuelens.session import cached
 from venuelens.sources.scratch import materialize
+from venuelens.sources.tables import small_table
 
 _SMALLEST_BLOCK = 50_000
 # A step works on this many ids and pairs at a time, however large its block is.
@@ -97,7 +98,6 @@ class RatingBlocks:
             own, partner = F.col(f"{kind}_idx"), F.col(f"{PARTNER[kind]}_idx")
             is_held = (own >= sides[kind].n_heavy) | (partner < sides[PARTNER[kind]].n_heavy)
             place = F.lit(kind).alias("kind"), _block_of(own, sides[kind])
-            # Ratings that are not held shrink to one row, so that their block still exists.
             return F.struct(*place, own.alias("own"), F.when(is_held, partner).alias("partner"))
 
         def pack(key: tuple[pa.Scalar, ...], pairs: pa.Table) -> pa.Table:
@@ -107,10 +107,17 @@ class RatingBlocks:
             stored = {name: _packed(values[None], [1]) for name, values in arrays.items()}
             return pa.table({"kind": [kind], "block": [key[1]], **stored})
 
-        held = dictionary.encode(ratings).select(F.inline(F.array(*map(home, KINDS))), value)
-        pairs = held.groupBy("kind", "block", "own", "partner")
+        pairs = dictionary.encode(ratings).groupBy("user_idx", "business_idx")
         pairs = pairs.agg(F.count("*").alias("n"), F.sum(value).alias("total"))
-        blocks = _by_block(pairs, sides).groupBy("kind", "block").applyInArrow(pack, _BLOCKS)
+        held = pairs.select(F.inline(F.array(*map(home, KINDS))), "n", "total")
+        # A row without a partner keeps a block in existence even if all of its ids are heavy.
+        spare = [
+            (kind, block, block, None, 0, 0)
+            for kind, side in sides.items()
+            for block in range(min(side.n_heavy, side.n_blocks))
+        ]
+        held = held.where("partner IS NOT NULL").union(small_table(spark, spare, held.schema))
+        blocks = _by_block(held, sides).groupBy("kind", "block").applyInArrow(pack, _BLOCKS)
         return cls(materialize(blocks, "rating-blocks"), sides)
 
     @contextmanager
