@@ -11,6 +11,7 @@ from tests import brute_force
 from tests.support import assert_close, plan_of, ranked_lists, rows, sql_rows
 from venuelens.functions.vectors import to_vectors
 from venuelens.limits import ROWS_PER_TASK
+from venuelens.models.factors import FactorModel
 from venuelens.operators.ranking import pack_lists, unpack_lists
 from venuelens.plans import stored_factors
 from venuelens.retrieval import best, renewal
@@ -265,3 +266,13 @@ def test_lists_are_packed_where_they_were_ranked(spark):
     lists = pack_lists(ranked, "subject_id", "target_id")
     assert shuffles_after_scoring(lists) == 1
     assert rows(unpack_lists(lists)) == brute_force.best_targets(by_id(subjects), by_id(targets), 4)
+
+
+def test_a_business_is_left_out_of_its_own_list_without_a_table_of_pairs(spark):
+    units = np.array([[1.0, 0.0]] * 5 + [[0.0, 1.0], [0.0, 0.0], [-1.0, 0.0]])
+    factors = frame(spark, 2 * units).selectExpr("'business' kind", "id entity_id", "features")
+    with settings(spark, {ROWS_PER_TASK.setting: 4}):
+        similar = FactorModel(factors, 2).similar_businesses(3)
+    assert "LocalTableScan" not in plan_of(similar) and shuffles_after_scoring(similar) == 1
+    itself = {(key, key) for key in by_id(units)}
+    assert rows(similar) == brute_force.best_targets(by_id(units), by_id(units), 3, itself)

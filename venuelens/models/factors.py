@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from venuelens.functions.vectors import dot, unit_vector
 from venuelens.limits import will_broadcast
 from venuelens.operators.dictionaries import KINDS, PARTNER
+from venuelens.operators.ranking import top_per_group
 from venuelens.operators.skew import lookup_each
 from venuelens.retrieval.best import best_targets
 from venuelens.sources.stored import StoredTable
@@ -86,9 +87,11 @@ class FactorModel:
 
     def similar_businesses(self, k: int) -> DataFrame:
         """For each business, the ``k`` others whose vectors are closest to its own by cosine."""
+        if k < 1:
+            raise ValueError("Lists need a positive length.")
         directions = self.vectors("business").withColumn("features", unit_vector("features"))
-        itself = directions.select("business_id", "business_id").toDF("subject_id", "target_id")
-        nearest = best_targets(directions, directions, k, excluded=itself)
+        others = best_targets(directions, directions, k + 1).where("subject_id != target_id")
+        nearest = top_per_group(others, "subject_id", [F.desc("score"), "target_id"], k)
         clipped = nearest.withColumn("score", F.expr("greatest(-1D, least(1D, score))"))
         return clipped.toDF("business_id", "rank", "similar_id", "similarity")
 
