@@ -5,7 +5,7 @@ import pyarrow as pa
 
 from tests.support import plan_of, reviews_of, table, with_peak_bytes
 from venuelens.models import rating_blocks
-from venuelens.models.rating_blocks import RatingBlocks, _layout_of, _Side
+from venuelens.models.rating_blocks import RatingBlocks, Update, _Block, _layout_of, _Side
 from venuelens.operators.dictionaries import frequency_dictionary
 
 N_PAIRS, N_BLOCKS = 400_000, 4
@@ -35,3 +35,17 @@ def test_a_pair_is_totaled_once_before_it_goes_to_both_of_its_blocks(spark, monk
     plan = plan_of(blocks)
     assert plan.index("Generate inline") < plan.index("HashAggregate")
     assert [np.frombuffer(block.totals).tolist() for block in blocks.collect()] == [[5.0], [5.0]]
+
+
+def test_a_step_reads_the_arriving_vectors_in_place_and_in_any_order():
+    block = _Block(0, _layout_of(pairs_with_distinct_partners(), OWN, OTHER), OWN, OTHER)
+    vectors, senders = np.arange(10.0 * N_PAIRS).reshape(-1, 10), [2, 0, 3, 1]
+    sent = {"sender": senders, "vectors": [vectors[i::N_BLOCKS].tobytes() for i in senders]}
+    unused = dict.fromkeys(("gram", "heavy", "parts"), [b""] * N_BLOCKS)
+    inbox = pa.table(sent | unused | {"width": [10] * N_BLOCKS})
+    update = Update(lambda partners, *_: partners, lambda sums, _: sums)
+    expected = vectors.reshape(-1, OWN.n_ids, 10).sum(axis=0)
+    in_chunks = pa.Table.from_batches(inbox.to_batches(3))
+    assert np.array_equal(block.updated(in_chunks, update), expected)
+    sums, peak = with_peak_bytes(lambda: block.updated(inbox, update))
+    assert np.array_equal(sums, expected) and peak < vectors.nbytes / 2

@@ -235,14 +235,15 @@ class _Block:
             return np.concatenate([_numbers(inbox[name][i], as_type) for i in by_sender])
 
         gram = arrived("gram").reshape(len(inbox), -1).sum(axis=0).reshape(-1, width)
-        vectors, parts = arrived("vectors").reshape(-1, width), arrived("parts")
-        heavy = arrived("heavy", np.int32) // self._own.n_blocks
+        vectors, edges = _unpacked(inbox["vectors"], width)
+        places = np.concatenate([np.arange(*edges[i : i + 2], dtype=np.int32) for i in by_sender])
+        heavy, parts = arrived("heavy", np.int32) // self._own.n_blocks, arrived("parts")
         firsts = np.arange(0, len(self.ids), _IDS_AT_ONCE)
         bounds = [*layout.slots.searchsorted(firsts), len(layout.slots)]
         finished = []
         for first, pairs in zip(firsts, map(slice, bounds, bounds[1:])):
             n_ids, slots = min(_IDS_AT_ONCE, len(self.ids) - first), layout.slots[pairs] - first
-            sums = self._sums(update, pairs, vectors, layout.sources[pairs], slots, n_ids)
+            sums = self._sums(update, pairs, vectors, places[layout.sources[pairs]], slots, n_ids)
             is_here = (heavy >= first) & (heavy < first + n_ids)
             np.add.at(sums, heavy[is_here] - first, parts.reshape(-1, sums.shape[1])[is_here])
             finished.append(update.finish(sums, gram))
@@ -296,5 +297,14 @@ def _packed(rows: np.ndarray, sizes: Iterable[int]) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
+def _unpacked(runs: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of ``_packed`` vectors and the edges of their runs. One chunk is not copied."""
+    runs = runs.chunk(0) if runs.num_chunks == 1 else runs.combine_chunks()
+    runs = runs.cast(pa.large_binary())
+    _, offsets, values = runs.buffers()
+    edges = np.frombuffer(offsets, np.int64, len(runs) + 1, 8 * runs.offset) // (8 * width)
+    return np.frombuffer(values or b"", float, edges[-1] * width).reshape(-1, width), edges
+
+
 def _numbers(value: pa.BinaryScalar, as_type: type) -> np.ndarray:
     return np.frombuffer(value.as_buffer(), as_type)
