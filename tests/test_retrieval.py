@@ -8,7 +8,7 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
 from tests import brute_force
-from tests.support import assert_close, plan_of, ranked_lists, rows, sql_rows
+from tests.support import assert_close, plan_of, ranked_lists, rows, sql_rows, write_tables
 from venuelens.functions.vectors import to_vectors
 from venuelens.limits import ROWS_PER_TASK
 from venuelens.models.factors import FactorModel
@@ -276,3 +276,20 @@ def test_a_business_is_left_out_of_its_own_list_without_a_table_of_pairs(spark):
     assert "LocalTableScan" not in plan_of(similar) and shuffles_after_scoring(similar) == 1
     itself = {(key, key) for key in by_id(units)}
     assert rows(similar) == brute_force.best_targets(by_id(units), by_id(units), 3, itself)
+
+
+def test_stored_floats_travel_as_floats_and_are_scored_as_doubles(spark, tmp_path, monkeypatch):
+    score, types = best._scored, {}
+
+    def watched(met, *options):
+        types.update(met.dtypes)
+        return score(met, *options)
+
+    monkeypatch.setattr(best, "_scored", watched)
+    vectors = np.random.default_rng(0).normal(size=(60, 64)).astype(np.float32).tolist()
+    stored = [{"vec_id": key, "embedding": vector} for key, vector in enumerate(vectors)]
+    folder = write_tables(tmp_path, embeddings=stored)
+    actual = rows(stored_factors.stored_factor_top_businesses(spark, folder))
+    assert all("array<float>" in types[side] for side in ("travelers", "targets"))
+    users, businesses = (dict(list(enumerate(np.array(vectors)))[first::2]) for first in (0, 1))
+    assert_close(actual, brute_force.best_targets(users, businesses, 10), 1e-12)

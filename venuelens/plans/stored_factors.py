@@ -18,7 +18,7 @@ _COLUMNS = ("user_idx", "rank", "business_idx", "score")
 def _users_and_businesses(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     stored = read_table(spark, data_dir, "embeddings")
     intact = stored.where(is_finite_vector("embedding", VECTOR_WIDTH))
-    vectors = intact.select("vec_id", F.col("embedding").cast("array<double>"))
+    vectors = intact.select("vec_id", "embedding")
     is_user = F.col("vec_id") % 2 == 0
     return vectors.where(is_user), vectors.where(~is_user)
 

@@ -44,8 +44,9 @@ def best_targets(
     rounded: bool = False,
     recall: float = 1.0,
 ) -> DataFrame:
-    """``(subject_id, rank, target_id, score)`` from two ``(id, array<double>)`` tables.
+    """``(subject_id, rank, target_id, score)`` from two ``(id, features)`` tables.
 
+    Vectors of floats travel as they are, and are scored in double precision like any others.
     ``excluded`` holds pairs of a subject and one of the targets that must not be listed. Scores
     are compared at six decimals if ``rounded``, and ties go to the smaller target id. With a
     ``recall`` below 1 the search is faster, and only about that share of the listed targets are

@@ -78,7 +78,7 @@ class Cells:
         members = sized.mapInArrow(assign, f"{targets.schema.toDDL()}, cell bigint")
         members, types = materialize(members, "cells"), dict(targets.dtypes)
         schema = f"""group {types["group"]}, cell bigint, piece bigint, shelf bigint, size bigint,
-            targets array<struct<target_id: {types["target_id"]}, features: array<double>>>,
+            targets array<struct<target_id: {types["target_id"]}, features: {types["features"]}>>,
             {", ".join(f"{name} array<double>" for name in _OUTLINE)}"""
         counts = _shelved(piece_counts(members, ["group", "cell"]), cuts)
         shelf = F.expr(f"(n_before + piece * n_rows DIV n_pieces) DIV {shelf_size} AS shelf")
