@@ -293,3 +293,17 @@ def test_stored_floats_travel_as_floats_and_are_scored_as_doubles(spark, tmp_pat
     assert all("array<float>" in types[side] for side in ("travelers", "targets"))
     users, businesses = (dict(list(enumerate(np.array(vectors)))[first::2]) for first in (0, 1))
     assert_close(actual, brute_force.best_targets(users, businesses, 10), 1e-12)
+
+
+def test_a_few_subjects_load_only_the_cells_that_they_visit(spark, monkeypatch):
+    score, loaded = best._scored, []
+
+    def watched(met, *options):
+        loaded.append(met.selectExpr("sum(array_size(targets))").first()[0])
+        return score(met, *options)
+
+    monkeypatch.setattr(best, "_scored", watched)
+    subjects, targets = clustered_vectors(1, 3), clustered_vectors(2, 10_000)
+    actual = rows(best_targets(frame(spark, subjects), frame(spark, targets), k=7))
+    assert_close(actual, brute_force.best_targets(by_id(subjects), by_id(targets), 7))
+    assert loaded[0] < len(targets) / 2

@@ -25,12 +25,14 @@ from venuelens.retrieval.blocks import floors_among
 from venuelens.retrieval.cells import Cells, example_rows, in_pieces, piece_counts
 from venuelens.retrieval.geometry import upper_bounds
 from venuelens.retrieval.shelves import Shelf
-from venuelens.sources.scratch import materialize_for_join, materialize_measured
+from venuelens.sources.scratch import materialize, materialize_for_join, materialize_measured
 from venuelens.sources.tables import small_table
 
 # Lists for this many subjects tell a recall to about one percent.
 _CALIBRATION_SUBJECTS = 256
 _PAIRS_PER_TASK = 5_000_000
+# Below this, it pays to store the visits and leave behind the cells that get none.
+_FEW_SUBJECTS_PER_TARGET = 0.001
 _PAIR = ["subject_id", "target_id"]
 # The packs of a crew share one copy of each shelf, whose blocks have no pack and so come first.
 _MEETING = ["group", "shelf", "crew"]
@@ -156,7 +158,11 @@ def _search(
         packs = packs.withColumn("crew", F.col("piece") % n_crews)
         routed = visits(packs, cells, rounded, n_probes)
         n_meetings = n_crews * n_shelves
-        met = _with_shelves(routed, cells, counts.select("group", crew), n_crews, n_meetings)
+        needed = cells
+        if n_asking < _FEW_SUBJECTS_PER_TARGET * n_targets:
+            routed = materialize(routed, "visits")
+            needed = cells.visited_by(routed)
+        met = _with_shelves(routed, needed, counts.select("group", crew), n_crews, n_meetings)
         scored = _scored(met, cells, rounded, schema)
         allowed = scored if excluded is None else _without(scored, excluded, n_shelves)
         return _ranked(allowed, list_key, k, rounded)

@@ -1,7 +1,7 @@
 """The search index: targets divided into cells, stored once as two tables."""
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -88,6 +88,11 @@ class Cells:
         discard(members)
         return cls(blocks, frame, shelf_size)
 
+    def visited_by(self, visits: DataFrame) -> "Cells":
+        """Only the cells whose ``(group, cell)`` occurs in ``visits``."""
+        visited = materialize_for_join(visits.select("group", "cell").distinct(), "visited-cells")
+        return replace(self, blocks=lookup(self.blocks, visited, visited.columns, "left_semi"))
+
     def directories(self) -> DataFrame:
         """For each group, an array of its ``cells`` with all that routing needs to know of them.
 
