@@ -3,10 +3,12 @@
 import numpy as np
 import pyarrow as pa
 
-from tests.support import plan_of, reviews_of, table, with_peak_bytes
+from tests.support import AS_IF_LARGE, plan_of, reviews_of, table, with_peak_bytes
 from venuelens.models import rating_blocks
 from venuelens.models.rating_blocks import RatingBlocks, Update, _Block, _layout_of, _Side
+from venuelens.operators import skew
 from venuelens.operators.dictionaries import frequency_dictionary
+from venuelens.session import settings
 
 N_PAIRS, N_BLOCKS = 400_000, 4
 OWN, OTHER = _Side(1_000, 0, 1), _Side(N_PAIRS, 0, N_BLOCKS)
@@ -49,3 +51,18 @@ def test_a_step_reads_the_arriving_vectors_in_place_and_in_any_order():
     assert np.array_equal(block.updated(in_chunks, update), expected)
     sums, peak = with_peak_bytes(lambda: block.updated(inbox, update))
     assert np.array_equal(sums, expected) and peak < vectors.nbytes / 2
+
+
+def test_heavy_ids_are_taken_from_the_counts_of_the_dictionary(spark, monkeypatch):
+    store, found = skew.materialize_for_join, []
+
+    def watched(heavy, label):
+        found.append((bool(heavy.inputFiles()), heavy.count()))
+        return store(heavy, label)
+
+    monkeypatch.setattr(skew, "materialize_for_join", watched)
+    ratings = table(spark, "reviews", reviews_of((f"u{n}", "busy", 4.0) for n in range(50)))
+    with settings(spark, AS_IF_LARGE):
+        blocks = RatingBlocks.of(ratings, "stars", frequency_dictionary(ratings))
+    assert found == [(True, 0), (True, 1)]
+    assert sum(np.frombuffer(block.counts).sum() for block in blocks.table.collect()) == 50

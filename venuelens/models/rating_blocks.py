@@ -107,7 +107,7 @@ class RatingBlocks:
             stored = {name: _packed(values[None], [1]) for name, values in arrays.items()}
             return pa.table({"kind": [kind], "block": [key[1]], **stored})
 
-        pairs = dictionary.encode(ratings).groupBy("user_idx", "business_idx")
+        pairs = dictionary.encode_counted(ratings).groupBy("user_idx", "business_idx")
         pairs = pairs.agg(F.count("*").alias("n"), F.sum(value).alias("total"))
         held = pairs.select(F.inline(F.array(*map(home, KINDS))), "n", "total")
         # A row without a partner keeps a block in existence even if all of its ids are heavy.

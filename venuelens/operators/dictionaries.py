@@ -34,6 +34,15 @@ class IdDictionary:
         """Add ``user_idx`` and ``business_idx``. A left join keeps null and unknown ids."""
         return lookup_each(rows, {f"{kind}_id": self.of(kind) for kind in KINDS}, how)
 
+    def encode_counted(self, rows: DataFrame) -> DataFrame:
+        """Like ``encode`` of the counted rows, whose heavy ids need not be counted again."""
+        saltings = {
+            kind: self._salting(rows, kind) for kind in KINDS if not will_broadcast(self.of(kind))
+        }
+        for kind in KINDS:
+            rows = saltings.get(kind, Salting((f"{kind}_id",))).join(rows, self.of(kind))
+        return rows
+
     def encode_wide(self, rows: DataFrame) -> DataFrame:
         """Like a left ``encode`` of the counted rows. A payload such as text moves at most once."""
         if any(will_broadcast(self.of(kind)) for kind in KINDS):
