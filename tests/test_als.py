@@ -21,6 +21,7 @@ from tests.support import (
     text_lines,
 )
 from venuelens.models.als import TrainingSet, fit_als, fold_in_users
+from venuelens.models.evaluation import ranking_quality
 from venuelens.models.factors import FactorModel
 from venuelens.models.least_squares import AlsSettings
 from venuelens.models.rating_blocks import RatingBlocks, Update
@@ -311,3 +312,11 @@ class TestNamedQueries:
         actual = rows(als.als_refresh(spark, data_dir))
         assert {row[0]: row[2] for row in actual} == Counter(user for user, _ in merged)
         assert beats_popularity(ranked_lists((*row[:2], *row[3:]) for row in actual), merged)
+
+
+def test_only_likely_hits_are_shuffled_to_the_relevant_pairs(spark):
+    train = table(spark, "reviews", reviews_of([("u1", "b1", 5.0)] * 2 + [("u2", "b2", 5.0)]))
+    test = table(spark, "reviews", reviews_of([("u1", "b1", 4.0), ("u1", "b2", 4.0)]))
+    quality = ranking_quality(fit_als(train, AlsSettings(rank=1, iterations=1)), train, test, 1)
+    assert "bit_or" in plan_of(quality)
+    assert rows(quality) == [(name, 1, 1, 1, 1.0, 1.0) for name in ("als", "popular")]

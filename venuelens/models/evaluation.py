@@ -16,7 +16,7 @@ from venuelens.operators.dictionaries import KINDS
 from venuelens.operators.labels import with_every_label
 from venuelens.operators.ratings import PAIR
 from venuelens.operators.sampling import review_fold
-from venuelens.operators.skew import lookup_each
+from venuelens.operators.skew import lookup_each, possible_matches
 from venuelens.retrieval.best import best_targets
 from venuelens.session import map_concurrently
 from venuelens.sources.scratch import materialize
@@ -85,8 +85,8 @@ def ranking_quality(model: FactorModel, train: DataFrame, test: DataFrame, k: in
 
     A pair is relevant if it occurs in the test set only, and both of its ids were trained.
     """
-    seen = train.select(*PAIR).distinct()
-    new_pairs = test.select(*PAIR).distinct().join(seen, PAIR, "left_anti")
+    seen, tested = train.select(*PAIR), test.select(*PAIR)
+    new_pairs = materialize(tested.distinct().join(seen.distinct(), PAIR, "left_anti"), "new-pairs")
     relevant = materialize(model.with_vectors(new_pairs).select(*PAIR), "relevant")
     users = relevant.select("user_id").distinct()
     # Popularity is a factor model of rank one: 1 for every user, the count for a business.
@@ -102,7 +102,9 @@ def ranking_quality(model: FactorModel, train: DataFrame, test: DataFrame, k: in
         "popular": popular.toDF("user_id", "rank", "business_id", "score"),
     }
     hits = [
-        listed.join(relevant, PAIR).agg(F.lit(name).alias("model"), F.count("*").alias("hits"))
+        possible_matches(listed, relevant)
+        .join(relevant, PAIR)
+        .agg(F.lit(name).alias("model"), F.count("*").alias("hits"))
         for name, listed in lists.items()
     ]
     n_users, n_relevant = relevant.agg(F.count_distinct("user_id"), F.count("*")).first()
