@@ -53,6 +53,32 @@ def test_a_step_reads_the_arriving_vectors_in_place_and_in_any_order():
     assert np.array_equal(sums, expected) and peak < vectors.nbytes / 2
 
 
+def test_vectors_that_arrive_in_several_batches_are_not_copied():
+    block = _Block(0, _layout_of(pairs_with_distinct_partners(), OWN, OTHER), OWN, OTHER)
+    vectors, senders = np.arange(10.0 * N_PAIRS).reshape(-1, 10), [3, 1, 0, 2]
+    sent = {"sender": senders, "vectors": [vectors[i::N_BLOCKS].tobytes() for i in senders]}
+    unused = dict.fromkeys(("gram", "heavy", "parts"), [b""] * N_BLOCKS)
+    batches = pa.table(sent | unused | {"width": [10] * N_BLOCKS}).to_batches(3)
+    before, in_arrow = pa.total_allocated_bytes(), []
+
+    def terms(partners, *_):
+        in_arrow.append(pa.total_allocated_bytes() - before)
+        return partners
+
+    update = Update(terms, lambda sums, _: sums)
+    sums, in_numpy = with_peak_bytes(lambda: block.updated(pa.Table.from_batches(batches), update))
+    assert np.array_equal(sums, vectors.reshape(-1, OWN.n_ids, 10).sum(axis=0))
+    assert max(in_arrow) + in_numpy < vectors.nbytes / 2
+
+
+def test_stored_numbers_are_read_in_place():
+    numbers = np.arange(6, dtype=np.int32)
+    stored = rating_blocks._packed(numbers[:, None], [1, 2, 0, 3])
+    runs = rating_blocks._unpacked(pa.chunked_array([stored[:1], stored[1:]]), np.int32)
+    assert [run.tolist() for run in runs] == [[0], [1, 2], [], [3, 4, 5]]
+    assert all(np.shares_memory(run, numbers) for run in runs if len(run))
+
+
 def test_heavy_ids_are_taken_from_the_counts_of_the_dictionary(spark, monkeypatch):
     store, found = skew.materialize_for_join, []
 

@@ -12,6 +12,7 @@ partners, which hold those ratings anyway, and its home block only adds the part
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -158,7 +159,7 @@ class RatingBlocks:
         own, other = self.sides[kind], self.sides[PARTNER[kind]]
 
         def run(stored: pa.Table, inbox: pa.Table) -> pa.Table:
-            arrays = (_numbers(stored[name][0], as_type) for name, as_type in _STORED_AS.items())
+            arrays = (_unpacked(stored[name], as_type)[0] for name, as_type in _STORED_AS.items())
             return step(_Block(stored["block"][0].as_py(), _Layout(*arrays), own, other), inbox)
 
         blocks = self.table.where(F.col("kind") == kind).toDF(*self.table.columns)
@@ -231,19 +232,20 @@ class _Block:
         layout, width = self._layout, inbox["width"][0].as_py()
         by_sender = np.argsort(inbox["sender"]).tolist()
 
-        def arrived(name: str, as_type: type = float) -> np.ndarray:
-            return np.concatenate([_numbers(inbox[name][i], as_type) for i in by_sender])
+        def arrived(name: str, as_type: type = float) -> list[np.ndarray]:
+            runs = _unpacked(inbox[name], as_type)
+            return [runs[i] for i in by_sender]
 
-        gram = arrived("gram").reshape(len(inbox), -1).sum(axis=0).reshape(-1, width)
-        vectors, edges = _unpacked(inbox["vectors"], width)
-        places = np.concatenate([np.arange(*edges[i : i + 2], dtype=np.int32) for i in by_sender])
-        heavy, parts = arrived("heavy", np.int32) // self._own.n_blocks, arrived("parts")
+        gram = np.sum(arrived("gram"), axis=0).reshape(-1, width)
+        vectors = [run.reshape(-1, width) for run in arrived("vectors")]
+        heavy = np.concatenate(arrived("heavy", np.int32)) // self._own.n_blocks
+        parts = np.concatenate(arrived("parts"))
         firsts = np.arange(0, len(self.ids), _IDS_AT_ONCE)
         bounds = [*layout.slots.searchsorted(firsts), len(layout.slots)]
         finished = []
         for first, pairs in zip(firsts, map(slice, bounds, bounds[1:])):
             n_ids, slots = min(_IDS_AT_ONCE, len(self.ids) - first), layout.slots[pairs] - first
-            sums = self._sums(update, pairs, vectors, places[layout.sources[pairs]], slots, n_ids)
+            sums = self._sums(update, pairs, vectors, layout.sources[pairs], slots, n_ids)
             is_here = (heavy >= first) & (heavy < first + n_ids)
             np.add.at(sums, heavy[is_here] - first, parts.reshape(-1, sums.shape[1])[is_here])
             finished.append(update.finish(sums, gram))
@@ -254,7 +256,7 @@ class _Block:
         layout, n_blocks = self._layout, self._other.n_blocks
         heavy, groups = np.unique(layout.heavy_partners, return_inverse=True)
         raters = layout.slots[layout.for_heavy]
-        parts = self._sums(update, layout.for_heavy, vectors, raters, groups, len(heavy))
+        parts = self._sums(update, layout.for_heavy, [vectors], raters, groups, len(heavy))
         by_home = np.argsort(heavy % n_blocks, kind="stable")
         n_parts = np.bincount(heavy % n_blocks, minlength=n_blocks)
         to_everyone = np.flatnonzero(self.ids < self._own.n_heavy)
@@ -276,7 +278,7 @@ class _Block:
         self,
         update: Update,
         pairs: slice | np.ndarray,
-        vectors: np.ndarray,
+        vectors: list[np.ndarray],
         sources: np.ndarray,
         groups: np.ndarray,
         n_groups: int,
@@ -285,7 +287,7 @@ class _Block:
         counts, totals, sums = self._layout.counts[pairs], self._layout.totals[pairs], 0.0
         for start in range(0, max(len(groups), 1), _PAIRS_AT_ONCE):
             at = slice(start, start + _PAIRS_AT_ONCE)
-            terms = update.terms(vectors[sources[at]].T.copy(), counts[at], totals[at])
+            terms = update.terms(_gathered(vectors, sources[at]).T.copy(), counts[at], totals[at])
             sums += np.array([np.bincount(groups[at], term, n_groups) for term in terms], float)
         return sums.T
 
@@ -297,14 +299,22 @@ def _packed(rows: np.ndarray, sizes: Iterable[int]) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
-def _unpacked(runs: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The rows of ``_packed`` vectors and the edges of their runs. One chunk is not copied."""
-    runs = runs.chunk(0) if runs.num_chunks == 1 else runs.combine_chunks()
-    runs = runs.cast(pa.large_binary())
-    _, offsets, values = runs.buffers()
-    edges = np.frombuffer(offsets, np.int64, len(runs) + 1, 8 * runs.offset) // (8 * width)
-    return np.frombuffer(values or b"", float, edges[-1] * width).reshape(-1, width), edges
-
-
-def _numbers(value: pa.BinaryScalar, as_type: type) -> np.ndarray:
-    return np.frombuffer(value.as_buffer(), as_type)
+def _unpacked(values: pa.ChunkedArray, as_type: type) -> list[np.ndarray]:
+    """The numbers of each binary value, in place. Arrow would copy a value to make it a scalar."""
+    runs = []
+    for chunk in values.cast(pa.large_binary()).chunks:
+        _, offsets, data = chunk.buffers()
+        edges = np.frombuffer(offsets, np.int64, len(chunk) + 1, 8 * chunk.offset)
+        data = np.frombuffer(data or b"", np.uint8)
+        runs += [data[start:end].view(as_type) for start, end in pairwise(edges)]
+    return runs
+
+
+def _gathered(runs: list[np.ndarray], places: np.ndarray) -> np.ndarray:
+    """Like ``np.vstack(runs)[places]``, but copies only the rows at those places."""
+    starts, order = np.cumsum([0, *map(len, runs[:-1])]), np.argsort(places)
+    rows = np.empty((len(places), runs[0].shape[1]))
+    shares = np.split(order, places[order].searchsorted(starts[1:]))
+    for run, start, share in zip(runs, starts, shares):
+        rows[share] = run[places[share] - start]
+    return rows
