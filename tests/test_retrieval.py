@@ -1,5 +1,8 @@
 """Top-k search by dot product, against scoring every pair."""
 
+import weakref
+from types import SimpleNamespace
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -17,6 +20,7 @@ from venuelens.plans import stored_factors
 from venuelens.retrieval import best, renewal
 from venuelens.retrieval.best import best_targets, best_within_groups
 from venuelens.retrieval.blocks import best_in_block
+from venuelens.retrieval.shelves import Shelf
 from venuelens.session import settings
 from venuelens.sources.tables import small_table
 
@@ -307,3 +311,27 @@ def test_a_few_subjects_load_only_the_cells_that_they_visit(spark, monkeypatch):
     actual = rows(best_targets(frame(spark, subjects), frame(spark, targets), k=7))
     assert_close(actual, brute_force.best_targets(by_id(subjects), by_id(targets), 7))
     assert loaded[0] < len(targets) / 2
+
+
+def test_a_task_lets_go_of_a_shelf_before_it_loads_the_next(spark, monkeypatch):
+    score, alive, n_held = best._scored, weakref.WeakSet(), []
+
+    def counted(*contents):
+        alive.add(shelf := Shelf(*contents))
+        n_held.append(len(alive))
+        return shelf
+
+    def in_this_process(met, *options):
+        def run(task, _):
+            found = task(met.toArrow().to_batches(5))
+            return spark.createDataFrame(pa.Table.from_batches(found))
+
+        return score(SimpleNamespace(mapInArrow=run), *options)
+
+    monkeypatch.setattr(best, "Shelf", counted)
+    monkeypatch.setattr(best, "_scored", in_this_process)
+    subjects, targets = coarse_vectors(1, 30), coarse_vectors(2, 400)
+    with settings(spark, {ROWS_PER_TASK.setting: 100}):
+        actual = rows(best_targets(frame(spark, subjects), frame(spark, targets), k=5))
+    assert actual == brute_force.best_targets(by_id(subjects), by_id(targets), 5)
+    assert n_held == [1] * 4

@@ -196,17 +196,19 @@ def _scored(met: DataFrame, cells: Cells, rounded: bool, schema: str) -> DataFra
     """Each subject's best targets on each shelf that it visits."""
     frame = cells.frame
 
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = *_MEETING, "pack"
-        for (group, *_, pack), rows in groupby(_rows(batches), itemgetter(*names)):
-            rows = list(rows)
-            if not pack.is_valid:
-                shelf = Shelf(rows, frame, rounded)
-                continue
+    def meet(meeting: Iterable[dict[str, pa.Scalar]]) -> Iterator[pa.RecordBatch]:
+        """A shelf holds on to the batches that it came in, so it must not outlast its meeting."""
+        packs = (list(rows) for _, rows in groupby(meeting, itemgetter("pack")))
+        shelf = Shelf(next(packs), frame, rounded)
+        for rows in packs:
             stops = ((row["cell"].as_py(), row["subjects"].values.to_numpy()) for row in rows)
             subjects, floors = rows[0]["travelers"].values, rows[0]["floors"].values.to_numpy()
             best = shelf.best(subjects, floors, stops)
-            yield best.append_column("group", pa.repeat(group, len(best)))
+            yield best.append_column("group", pa.repeat(rows[0]["group"], len(best)))
+
+    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, meeting in groupby(_rows(batches), itemgetter(*_MEETING)):
+            yield from meet(meeting)
 
     return met.mapInArrow(score, schema)
 
